@@ -1,0 +1,21 @@
+"""The few file system calls that Spark's readers and writers lack, for any store Hadoop can reach."""
+
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import SparkSession
+
+
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM."""
+    return getattr(spark._jvm, name)
+
+
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
+    path = java_class(spark, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders in ``parent`` whose Spark write ran to its end."""
+    file_system, markers = locate(spark, f"{parent}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]

@@ -1,0 +1,63 @@
+"""Scratch space in the cluster's shared checkpoint folder.
+
+Intermediate results are written as Parquet instead of being cached: they outlive any executor, cut the
+lineage of iterative jobs, and give the planner true sizes for its choice of joins.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.filesystem import locate
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder that all executors see. It is removed when the application ends."""
+    folder = _new_name(spark, label)
+    file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes inside the block at its end, for jobs that run for long."""
+    folder = _new_name(spark, "scope")
+    token = _open_scope.set(folder)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        file_system, path = locate(spark, folder)
+        file_system.delete(path, True)
+
+
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Compute the rows once and continue from the stored result."""
+    spark = rows.sparkSession
+    folder = f"{_open_scope.get() or scratch_folder(spark, label)}/{label}-{uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _new_name(spark: SparkSession, label: str) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/tillhouse-{label}-{uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
