@@ -43,7 +43,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = [_plain(row) for row in table.to_pylist()]
-    return sorted(rows, key=lambda row: [(value is None, repr(value) if type(value) is tuple else value) for value in row])
+    return sorted(rows, key=lambda row: [(v is None, repr(v) if isinstance(v, tuple) else v) for v in row])
 
 
 def _plain(value):

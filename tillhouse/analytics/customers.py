@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.windows import RunningSum, range_slices, sliced_window
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.facts import with_date, with_user
+from tillhouse.warehouse.facts import events_per_day, sales_per_day, with_date, with_user
 
 TOP_SCORE = 5
 
@@ -18,7 +18,7 @@ def weekly_retention(fact_events: DataFrame, dim_date: DataFrame, dim_users: Dat
 
     Events are reduced to one row per person and week first, so no window group outgrows the calendar.
     """
-    events = with_user(with_date(fact_events, dim_date), dim_users)
+    events = with_user(with_date(events_per_day(fact_events), dim_date), dim_users)
     weeks = events.select("user_id", F.trunc("date", "week").alias("week")).distinct()
     active = (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
@@ -37,7 +37,7 @@ def weekly_retention(fact_events: DataFrame, dim_date: DataFrame, dim_users: Dat
 
 def cohort_value(fact_sales: DataFrame, dim_date: DataFrame, dim_users: DataFrame) -> DataFrame:
     """For the customers who first bought in each month, their buyers and cumulative spend month by month."""
-    sales = with_user(with_date(fact_sales, dim_date), dim_users)
+    sales = with_user(with_date(sales_per_day(fact_sales, "user_sk"), dim_date), dim_users)
     spend = sales.groupBy("user_id", F.trunc("date", "month").alias("month")).agg(F.sum("amount").alias("amount"))
     monthly = materialize(
         spend.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
@@ -84,7 +84,7 @@ def rfm_scores(fact_sales: DataFrame, dim_date: DataFrame, dim_users: DataFrame,
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
     values = customers.select(*(merit.alias(name) for name, merit in merits.items()))
     counts = values.unpivot([], list(merits), "scale", "merit").groupBy("scale", "merit").count()
-    counts = range_slices(counts, ["scale"], ["merit"])
+    counts = range_slices(counts, ["scale", "merit"])
     counts = sliced_window(counts, ["scale"], ["merit"], no_better=RunningSum(F.col("count")))
     worse = F.col("no_better") - F.col("count")
     score = 1 + F.call_function("div", TOP_SCORE * worse, F.lit(max(customers.count(), 1)))

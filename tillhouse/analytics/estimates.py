@@ -12,7 +12,7 @@ from tillhouse.quality.feeds import document_times
 from tillhouse.schemas import BINARY, DATE, LONG, schema
 from tillhouse.sources.shop import Documents
 from tillhouse.sources.tables import Layout
-from tillhouse.warehouse.facts import with_date, with_product, with_user
+from tillhouse.warehouse.facts import events_per_day, with_date, with_product, with_user
 
 # Distinct-count sketches have 2 ** 14 slots, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -30,10 +30,10 @@ DAILY_AUDIENCE = Layout(
 
 def daily_audience(fact_events: DataFrame, dim_date: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Per day, the number of events and a HyperLogLog sketch of the people behind them."""
-    events = with_user(with_date(fact_events, dim_date), dim_users)
+    events = with_user(with_date(events_per_day(fact_events), dim_date), dim_users)
     # The sketch would skip an empty string, which is an id like any other.
     people = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS)
-    return events.groupBy("date").agg(F.count("*").alias("event_count"), people.alias("users"))
+    return events.groupBy("date").agg(F.sum("events").alias("event_count"), people.alias("users"))
 
 
 def active_users(audience: DataFrame, spans: Mapping[str, int] = ACTIVITY_SPANS) -> DataFrame:
@@ -79,7 +79,10 @@ def heavy_hitters(rows: DataFrame, fields: tuple[str, ...], min_share: float = 0
     merged = (
         grouped.unpivot("_rows", list(fields), "field", "sketch")
         .groupBy("field")
-        .agg(F.sum("_rows").alias("rows"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
+        .agg(
+            F.sum("_rows").alias("rows"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        )
     )
     return (
         merged.select("field", "rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)))
@@ -94,11 +97,13 @@ def category_overlap(fact_sales: DataFrame, dim_users: DataFrame, dim_products:
     Buyers are reduced to one theta sketch per category. Only those sketches are paired, once for each
     row of the report.
     """
-    sales = with_product(with_user(fact_sales, dim_users), dim_products, "category")
+    purchases = with_product(fact_sales, dim_products, "category").select("user_sk", "category").distinct()
+    sales = with_user(purchases, dim_users)
     sketches = sales.groupBy("category").agg(F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("buyers"))
-    numbered = sliced_window(range_slices(sketches, [], ["category"]), [], ["category"], place=row_number()).drop(SLICE)
+    numbered = sliced_window(range_slices(sketches, ["category"]), [], ["category"], place=row_number()).drop(SLICE)
     earlier_place = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
-    later = numbered.where(F.col("place") > 1).withColumn("place", earlier_place).toDF("category_b", "buyers_b", "place")
+    later = numbered.toDF("category_b", "buyers_b", "place").where(F.col("place") > 1)
+    later = later.withColumn("place", earlier_place)
     pairs = numbered.toDF("category_a", "buyers_a", "place").join(later, "place")
     either = F.theta_sketch_estimate(F.theta_union("buyers_a", "buyers_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b"))

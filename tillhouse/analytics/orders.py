@@ -71,4 +71,6 @@ def price_periods(documents: DataFrame) -> DataFrame:
         previous_price=Previous(F.col("price")),
         valid_to=Next(F.col("valid_from")),
     )
-    return periods.select("product_id", F.col("version").cast("int"), "price", "previous_price", "valid_from", "valid_to")
+    return periods.select(
+        "product_id", F.col("version").cast("int"), "price", "previous_price", "valid_from", "valid_to"
+    )

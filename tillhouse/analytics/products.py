@@ -20,7 +20,9 @@ def product_pairs(contents: DataFrame, min_orders: int = 2) -> DataFrame:
     popular = _popular_products(contents, min_orders)
     lines = with_basket_sizes(lookup(contents, popular, ["item"], "left_semi"))
     pairs = frequent_sets(lines, min_orders, max_size=2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), F.col("baskets").alias("orders_both")
+        F.col("items")[0].alias("product_a"),
+        F.col("items")[1].alias("product_b"),
+        F.col("baskets").alias("orders_both"),
     )
     for side in ("a", "b"):
         pairs = lookup(pairs, popular.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])

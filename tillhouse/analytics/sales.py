@@ -1,17 +1,18 @@
 """Sales by segment, over time, by the buyer's country, and by product rank."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import age_group, price_category
 from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import as_of_join
+from tillhouse.operators.merge import first_per_key
 from tillhouse.operators.windows import RunningSum, range_slices, row_number, sliced_window
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.facts import with_date, with_product, with_user
+from tillhouse.warehouse.facts import sales_per_day, with_date, with_product, with_user
 
 SEGMENTS = ("country", "age_group", "price_category")
 
@@ -19,26 +20,28 @@ SEGMENTS = ("country", "age_group", "price_category")
 def segment_cube(fact_sales: DataFrame, dim_users: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Revenue, units, orders and customers for every subset of country, age group and price band.
 
-    A cube copies each row eight times, and two distinct counts would triple that. Orders and customers
-    are therefore cubed apart, each from rows that are already reduced to one per order or customer.
+    ``cube`` with two distinct counts would shuffle 24 copies of every fact. Here facts are reduced to
+    one row per segment and order or customer, and those are brought together by id. The eight subsets
+    are then made and counted inside each task.
     """
     sales = with_user(fact_sales, dim_users, "country", age_group(F.col("age")).alias("age_group"))
     sales = with_product(sales, dim_products, price_category(F.col("price")).alias("price_category"))
-    counted = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("id")) for kind in ("order_id", "user_id")]
-    reduced = (
-        sales.select(*SEGMENTS, "amount", "quantity", F.inline(F.array(*counted)))
-        .groupBy(*SEGMENTS, "kind", "id")
-        .agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"))
-    )
-    subsets = [[s for place, s in enumerate(SEGMENTS) if chosen >> place & 1] for chosen in range(2 ** len(SEGMENTS))]
-    cubed = reduced.groupingSets([[*subset, "kind"] for subset in subsets], *SEGMENTS, "kind").agg(
-        money_sum("amount").alias("revenue"), F.sum("quantity").alias("units"), F.count_distinct("id").alias("ids")
-    )
-    return cubed.groupBy(*SEGMENTS).agg(
-        F.max("revenue").alias("revenue"),
-        F.max("units").alias("units"),
-        F.max(F.when(F.col("kind") == "order_id", F.col("ids"))).alias("order_count"),
-        F.max(F.when(F.col("kind") == "user_id", F.col("ids"))).alias("customers"),
+    totals = [F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity")]
+    cells = sales.unpivot([*SEGMENTS, "amount", "quantity"], ["order_id", "user_id"], "kind", "id")
+    cells = cells.groupBy(*SEGMENTS, "kind", "id").agg(*totals).repartition("id")
+    for segment in SEGMENTS:
+        cells = cells.withColumn(segment, F.explode(F.array(segment, F.lit(None))))
+    is_order = F.col("kind") == "order_id"
+    return (
+        cells.groupBy(*SEGMENTS, "kind", "id")
+        .agg(*totals)
+        .groupBy(*SEGMENTS)
+        .agg(
+            money_sum(F.when(is_order, F.col("amount"))).alias("revenue"),
+            F.sum(F.when(is_order, F.col("quantity"))).alias("units"),
+            F.count_if(is_order).alias("order_count"),
+            F.count_if(~is_order).alias("customers"),
+        )
     )
 
 
@@ -47,7 +50,7 @@ def category_trend(fact_sales: DataFrame, dim_date: DataFrame, dim_products: Dat
 
     The windows run over one row per day, so their groups are bounded by the calendar.
     """
-    sales = with_product(with_date(fact_sales, dim_date), dim_products, "category")
+    sales = with_product(with_date(sales_per_day(fact_sales, "product_sk"), dim_date), dim_products, "category")
     daily = materialize(sales.groupBy("category", "date").agg(F.sum("amount").alias("amount")), "daily")
     span = F.sequence(daily.agg(F.min("date")).scalar(), daily.agg(F.max("date")).scalar())
     every_day = daily.select("category").distinct().withColumn("span", span)
@@ -76,18 +79,17 @@ def sales_by_country_then(fact_sales: DataFrame, dim_date: DataFrame, dim_users:
     ``moved_lines`` counts the facts for which that gives another country. Sales from before a user's
     first version go to that version.
     """
-    totals = fact_sales.groupBy("user_sk", "date_sk").agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
-    sales = with_user(with_date(totals, dim_date), dim_users, F.col("country").alias("loaded_country"))
+    sales = with_date(sales_per_day(fact_sales, "user_sk"), dim_date)
+    sales = with_user(sales, dim_users, F.col("country").alias("loaded_country"))
     versions = dim_users.select("user_id", "valid_from", "user_sk", "country")
-    earliest = versions.groupBy("user_id").agg(F.min(F.struct("valid_from", "user_sk", "country")).alias("first"))
-    since_ever = earliest.select("user_id", "first.*").withColumn("valid_from", F.make_date(F.lit(0), F.lit(1), F.lit(1)))
+    earliest = first_per_key(versions, ["user_id"], ["valid_from", "user_sk"])
+    since_ever = earliest.withColumn("valid_from", F.lit(date.min.isoformat()).cast("date"))
     located = as_of_join(
-        sales.drop("user_sk", "date_sk"),
+        sales.select("user_id", "date", "loaded_country", "lines", "amount"),
         versions.unionByName(since_ever),
         ["user_id"],
-        _midnight("date"),
-        _midnight("valid_from"),
-        slice_width=timedelta(days=1),
+        "date",
+        "valid_from",
     )
     moved = F.when(F.col("country") != F.col("loaded_country"), F.col("lines")).otherwise(0)
     return located.groupBy(F.trunc("date", "month").alias("sale_month"), "country").agg(
@@ -97,8 +99,8 @@ def sales_by_country_then(fact_sales: DataFrame, dim_date: DataFrame, dim_users:
 
 def rank_products(product_sales: DataFrame) -> DataFrame:
     """Every product's rank by revenue, overall and in its category, and the revenue share down to it."""
-    order = ("shortfall", "product_id")
-    products = range_slices(product_sales.withColumn("shortfall", -F.col("total_revenue")), [], order)
+    order = [-F.col("total_revenue"), "product_id"]
+    products = range_slices(product_sales, order)
     ranked = sliced_window(products, ["category"], order, category_rank=row_number())
     ranked = sliced_window(ranked, [], order, rank=row_number(), revenue_so_far=RunningSum(F.col("total_revenue")))
     all_revenue = products.agg(money_sum("total_revenue")).scalar()
@@ -111,7 +113,3 @@ def rank_products(product_sales: DataFrame) -> DataFrame:
         "category_rank",
         F.try_divide(F.col("revenue_so_far").cast("double"), all_revenue).alias("cumulative_share"),
     )
-
-
-def _midnight(day: str) -> Column:
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)

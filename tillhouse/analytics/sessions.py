@@ -63,7 +63,8 @@ def funnel(events: DataFrame) -> DataFrame:
             F.min(F.when(_is("view_product"), at)).alias("first_view"),
             F.max(F.when(_is("purchase"), at)).alias("last_purchase"),
         )
-        .select(*SESSION, utc_date("first.timestamp").alias("session_date"), "first.device", "first_view", "last_purchase"),
+        .withColumns({"session_date": utc_date("first.timestamp"), "device": F.col("first.device")})
+        .drop("first"),
         "sessions",
     )
     inner_steps = steps.where(_is("add_to_cart") | _is("start_checkout")).drop("device")
@@ -122,7 +123,9 @@ def attribute_orders(orders: DataFrame, events: DataFrame, window: timedelta = A
 def match_checkouts(checkouts: DataFrame, orders: DataFrame, window: timedelta = CHECKOUT_WINDOW) -> DataFrame:
     """Each checkout with the user's first order within ``window`` after ``checkout_at``, if there is one."""
     placed = orders.select("user_id", "order_id", F.col("created_at").alias("ordered_at"))
-    return as_of_join(checkouts, placed, ["user_id"], "checkout_at", "ordered_at", direction="forward", tolerance=window)
+    return as_of_join(
+        checkouts, placed, ["user_id"], "checkout_at", "ordered_at", direction="forward", tolerance=window
+    )
 
 
 def _is(event_type: str) -> Column:

@@ -24,7 +24,8 @@ def screen(raw: DataFrame, collection: Collection, further_checks: Rules | None
     Only rejected documents keep their text. Store the result before filtering it: Spark would copy the
     parsing into the filter once for every field.
     """
-    checked = apply_rules(decode(raw.where(F.col("collection") == collection.name), collection), field_rules(collection))
+    decoded = decode(raw.where(F.col("collection") == collection.name), collection)
+    checked = apply_rules(decoded, field_rules(collection))
     outcome = F.when(~F.col("decoded") | F.col("doc_seq").isNull(), UNDECODABLE)
     outcome = outcome.when(F.col("errors") != "", INVALID)
     for name, check in (further_checks or {}).items():

@@ -19,6 +19,9 @@ NUMBER_PATTERN = r"\A-?\d+(\.\d+)?\z"
 NONZERO_FRACTION_PATTERN = r"\.0*[1-9]\d*\z"
 TIME_PATTERN = r"\A(?!0000)(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 
+# How Spark's name for a variant's type starts, and the JSON type. All other types are numbers.
+VARIANT_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
 # The epoch seconds of the years 1 to 9999.
 EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -31,98 +34,96 @@ def parse_body(body: Column) -> Column:
     """
     seal = F.xxhash64(body)
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.transform(
-        F.array(wrapped),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "long") == seal, F.try_variant_get(parsed, "$[0]", "variant")
-        ),
-    )[0]
-
 
-def member(value: Column, name: str) -> Column:
-    """The object's field of exactly that name; null if it is missing or the value is no object."""
-    return F.try_variant_get(value, f"$['{name}']", "variant")
+    def unwrap(parsed: Column) -> Column:
+        return F.when(_read_as(parsed, "long", "$[1]") == seal, _read_as(parsed, "variant", "$[0]"))
 
-
-def is_absent(value: Column) -> Column:
-    """True for a missing field and for JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    # Going through an array names the parsed value, so that using it twice does not parse twice.
+    return F.transform(F.array(wrapped), unwrap)[0]
 
 
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, null, array and object."""
-    names = F.create_map(
-        *map(F.lit, ("STR", "string", "BOO", "boolean", "VOI", "null", "ARR", "array", "OBJ", "object"))
-    )
-    named = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
-    return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
+    names = F.create_map(*(F.lit(name) for pair in VARIANT_TYPES.items() for name in pair))
+    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
+
 
+def pick(value: Column, target: DataType) -> Column:
+    """What ``target`` needs of a variant, in the same shape, with each scalar's ``text`` and ``is_string``.
 
-def convert(value: Column, target: DataType) -> Column:
-    """The variant as ``target``, or null if it has no such form. Nested values convert one by one."""
+    A missing value, JSON null, and anything else in place of an array or object give null. Put the
+    result in a column of its own: :func:`convert` looks at each value several times.
+    """
     if isinstance(target, ArrayType):
-        elements = F.try_variant_get(value, "$", "array<variant>")
-        return F.transform(elements, lambda element: convert(element, target.elementType))
+        return F.transform(_read_as(value, "array<variant>"), lambda element: pick(element, target.elementType))
     if isinstance(target, StructType):
-        fields = [convert(member(value, field.name), field.dataType).alias(field.name) for field in target]
-        return F.when(json_type(value) == "object", F.struct(*fields))
-    return _SCALAR_CONVERTERS[target](value)
-
+        fields = [pick(_read_as(value, "variant", f"$['{f.name}']"), f.dataType).alias(f.name) for f in target]
+        return F.when(_read_as(value, "struct<any:variant>").isNotNull(), F.struct(*fields))
+    is_string = F.schema_of_variant(value) == "STRING"
+    scalar = F.struct(_read_as(value, "string").alias("text"), is_string.alias("is_string"))
+    return F.when(value.isNotNull() & ~F.is_variant_null(value), scalar)
 
-def _text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
 
-
-def _number(value: Column) -> Column:
-    return F.when(json_type(value) == "number", F.try_variant_get(value, "$", "double"))
+def convert(picked: Column, target: DataType) -> Column:
+    """The result of :func:`pick` as ``target``, with null for each value that has no such form."""
+    if isinstance(target, ArrayType):
+        return F.transform(picked, lambda element: convert(element, target.elementType))
+    if isinstance(target, StructType):
+        fields = [convert(picked[field.name], field.dataType).alias(field.name) for field in target]
+        return F.when(picked.isNotNull(), F.struct(*fields))
+    from_string, from_other = _CONVERTERS[target]
+    return F.when(picked["is_string"], from_string(picked["text"])).otherwise(from_other(picked["text"]))
 
 
-def _to_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", _text(value))
+def _read_as(value: Column, data_type: str, path: str = "$") -> Column:
+    return F.try_variant_get(value, path, data_type)
 
 
-def _to_double(value: Column) -> Column:
-    text = _text(value)
-    return F.coalesce(_number(value), F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
+def _number(text: Column) -> Column:
+    return text.try_cast("double")
 
 
-def _is_whole(value: Column, number: Column) -> Column:
+def _whole_number(text: Column) -> Column:
     # The text is checked too, since a double drops a fraction that starts far behind the point.
-    return (number == F.rint(number)) & ~_text(value).rlike(NONZERO_FRACTION_PATTERN)
+    number = _number(text)
+    return F.when((number % 1 == 0) & ~text.rlike(NONZERO_FRACTION_PATTERN), number)
+
 
+def _integer(text: Column) -> Column:
+    return _whole_number(text).try_cast("int")
 
-def _to_int(value: Column) -> Column:
-    number = _to_double(value)
-    return F.when(_is_whole(value, number), number.try_cast("int"))
 
+def _digits(text: Column) -> Column:
+    return F.when(text.rlike(NUMBER_PATTERN), text)
 
-def _to_boolean(value: Column) -> Column:
-    def spelled(words: tuple[str, ...]) -> Column:
-        return _text(value).rlike(rf"(?i)\A({'|'.join(words)})\z")
 
-    is_true = spelled(TRUE_WORDS) | (_number(value) == 1)
-    is_false = spelled(FALSE_WORDS) | (_number(value) == 0)
+def _boolean_word(text: Column) -> Column:
+    is_true, is_false = (text.rlike(rf"(?i)\A({'|'.join(words)})\z") for words in (TRUE_WORDS, FALSE_WORDS))
     return F.when(is_true, True).when(is_false, False)
 
 
-def _to_timestamp(value: Column) -> Column:
-    text = _text(value)
+def _boolean(text: Column) -> Column:
+    return F.when(text.isin("true", "false"), text == "true").when(_number(text).isin(0, 1), _number(text) == 1)
+
+
+def _iso_time(text: Column) -> Column:
     wall_time = F.concat(F.regexp_extract(text, TIME_PATTERN, 1), F.lit("Z")).try_cast("timestamp")
     sign = F.substring(text, -6, 1)
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
-    seconds = _number(value)
-    is_epoch = seconds.between(*EPOCH_SECONDS_RANGE) & _is_whole(value, seconds)
-    return F.coalesce(
-        F.timestamp_micros(F.unix_micros(wall_time) - offset.cast("long") * 60_000_000),
-        F.when(is_epoch, F.timestamp_seconds(seconds.try_cast("long"))),
-    )
-
-
-_SCALAR_CONVERTERS = {
-    STRING: _to_string,
-    DOUBLE: _to_double,
-    INT: _to_int,
-    BOOLEAN: _to_boolean,
-    TIMESTAMP: _to_timestamp,
+    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
+    offset_minutes = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    return F.timestamp_micros(F.unix_micros(wall_time) - offset_minutes * 60_000_000)
+
+
+def _epoch_time(text: Column) -> Column:
+    seconds = _whole_number(text)
+    return F.when(seconds.between(*EPOCH_SECONDS_RANGE), F.timestamp_seconds(seconds.try_cast("long")))
+
+
+# Per type: how to convert the text of a JSON string, and the text of any other JSON value.
+_CONVERTERS = {
+    STRING: (lambda text: text, lambda _: F.lit(None)),
+    DOUBLE: (lambda text: _number(_digits(text)), _number),
+    INT: (lambda text: _integer(_digits(text)), _integer),
+    BOOLEAN: (_boolean_word, _boolean),
+    TIMESTAMP: (_iso_time, _epoch_time),
 }

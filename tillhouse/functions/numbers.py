@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import MONEY
 
+# The lowest amount whose cents need more digits than the money type has.
+MONEY_LIMIT = 99_999_999.995
+
 SIZE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB")
 
 
@@ -13,6 +16,11 @@ def to_money(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
+def fits_money(amount: Column) -> Column:
+    """True where :func:`to_money` gives a value, without the cost of converting."""
+    return F.abs(amount) < MONEY_LIMIT
+
+
 def money_sum(amount: Column | str) -> Column:
     """Add up decimals exactly and only then turn the total into a double."""
     return F.sum(amount).cast("double")

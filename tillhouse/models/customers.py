@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.learning import SEED, fit_probability, with_features
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.facts import with_date, with_user
+from tillhouse.warehouse.facts import events_per_day, with_date, with_user
 
 SEGMENT_MEASURES = ("total_events", "total_sessions", "total_orders", "total_spent")
 
@@ -37,23 +37,15 @@ def segment_customers(behavior: DataFrame, segments: int = 5) -> DataFrame:
     return model.transform(points).select("user_id", "segment")
 
 
-def daily_activity(fact_sales: DataFrame, fact_events: DataFrame, dim_date: DataFrame, dim_users: DataFrame) -> DataFrame:
-    """Orders, spend and events per person and day."""
-    facts = union_all(
-        [
-            fact_sales.select("user_sk", "date_sk", "order_id", "amount"),
-            fact_events.select("user_sk", "date_sk", F.lit(1).alias("event")),
-        ]
-    )
-    return (
-        with_user(with_date(facts, dim_date), dim_users)
-        .groupBy("user_id", "date")
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.zeroifnull(F.sum("amount")).alias("spend"),
-            F.count("event").alias("events"),
-        )
+def daily_activity(
+    fact_sales: DataFrame, fact_events: DataFrame, dim_date: DataFrame, dim_users: DataFrame
+) -> DataFrame:
+    """Rows of a person's ``orders`` and ``spend``, or ``events``, on a day."""
+    sales = fact_sales.groupBy("user_sk", "date_sk").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("amount").alias("spend")
     )
+    activity = with_user(with_date(union_all([sales, events_per_day(fact_events)]), dim_date), dim_users)
+    return activity.select("user_id", "date", "orders", "spend", "events")
 
 
 def customer_months(activity: DataFrame, month: date) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +53,7 @@ def customer_months(activity: DataFrame, month: date) -> tuple[DataFrame, DataFr
     month_before = (month - timedelta(days=1)).replace(day=1)
     age = F.datediff("month", "date")
     past, within = age > 0, F.trunc("date", "month") == F.col("month")
-    bought, fading = F.col("orders") > 0, F.pow(F.lit(0.5), age / HALF_LIFE_DAYS)
+    bought, fading = F.col("orders").isNotNull(), F.pow(F.lit(0.5), age / HALF_LIFE_DAYS)
 
     def total(value: Column, when: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(when, value))).cast("double")
@@ -108,9 +100,11 @@ def predict_spend(activity: DataFrame, month: date) -> DataFrame:
         spend = sum((rate * float(slope) for rate, slope in zip(rates, model.coefficients)), F.lit(model.intercept))
     else:
         spend = F.col("recent_spend")
-    return current.select("user_id", (probability * F.greatest(spend, F.lit(0.0))).alias("predicted_spend"), "actual_spend")
+    predicted = probability * F.greatest(spend, F.lit(0.0))
+    return current.select("user_id", predicted.alias("predicted_spend"), "actual_spend")
 
 
 def _history_features() -> list[Column]:
-    names = ("days_since_order", "days_since_activity", "days_known", "orders", "events", "recent_orders", "recent_events")
+    ages = ("days_since_order", "days_since_activity", "days_known")
+    names = (*ages, "orders", "events", "recent_orders", "recent_events")
     return [F.log1p(name) for name in names]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.facts import with_date, with_product
+from tillhouse.warehouse.facts import sales_per_day, with_date, with_product
 
 HORIZON_DAYS = 14
 BASELINE_DAYS = 28
@@ -26,7 +26,7 @@ def forecast_demand(
     The forecast is the shop's expected units, from a trend and a weekly pattern, times the category's
     recent share. All categories inform trend and pattern, since one alone is too noisy to show them.
     """
-    sales = with_product(with_date(fact_sales, dim_date), dim_products, "category")
+    sales = with_product(with_date(sales_per_day(fact_sales, "product_sk"), dim_date), dim_products, "category")
     daily = sales.groupBy("category", F.datediff("date", F.lit(start)).alias("day"))
     daily = materialize(daily.agg(F.sum("quantity").alias("units")), "demand")
     day, history = F.col("day"), daily.where(F.col("day") < 0)

@@ -47,7 +47,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, history_end: dat
     """Ten products for each customer that the customer has not bought yet."""
     shop = ShopData(spark, data_dir)
     sales = with_date(shop.fact_sales, shop.dim_date.where(F.col("date") < history_end))
-    history = with_product(with_user(sales, shop.dim_users), shop.dim_products, "product_id", "category")
+    history = with_product(with_user(sales, shop.dim_users), shop.dim_products, "product_id")
     return recommendations.recommend(history)
 
 
@@ -62,7 +62,7 @@ def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = ShopData(spark, data_dir)
     list_prices = valid_documents(shop.products, PRODUCTS).select(
         "product_id", "doc_seq", F.col("price").alias("list_price"), F.col("arrived_at").alias("listed_at")
-    )
+    ).distinct()
     signals = outliers.order_signals(
         staged_orders(shop.orders), staged_order_items(shop.orders), list_prices, shop.fact_sales, shop.dim_users
     )

@@ -3,67 +3,82 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.products import product_pairs
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.windows import SLICE, range_slices, row_number, sliced_window
+from tillhouse.operators.windows import range_slices, row_number, sliced_window
+from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 
-# A customer's taste starts as this many purchases spread like those of the whole shop.
-PRIOR_PURCHASES = 5.0
+# A rule's confidence is taken as if its product had this many more orders, which tames rare products.
+CONFIDENCE_PRIOR_ORDERS = 5
+# Weaker rules say no more than popularity does.
+MIN_CONFIDENCE = 0.05
+# The weight of a product's share of all purchases, against the summed confidence of its rules.
+POPULARITY_WEIGHT = 10.0
 # Ranks are listed in pages of this size, so that no single row has to hold a long list.
 PAGE_SIZE = 1024
 
 
+def purchase_rules(history: DataFrame) -> DataFrame:
+    """The ``confidence`` that an order with the product ``bought`` also holds ``product_id``."""
+    contents = history.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).distinct()
+    directions = [
+        F.struct(
+            F.col(f"product_{given}").alias("bought"),
+            F.col(f"product_{implied}").alias("product_id"),
+            (F.col("orders_both") / (F.col(f"orders_{given}") + CONFIDENCE_PRIOR_ORDERS)).alias("confidence"),
+        )
+        for given, implied in ("ab", "ba")
+    ]
+    rules = product_pairs(materialize(contents, "contents")).select(F.inline(F.array(*directions)))
+    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+
+
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     """For each ``user_id``, the ``count`` best products of the history that are not in the user's own.
 
-    The history has a ``product_id`` and ``category`` per purchase. A product's score is the customer's
-    taste for its category times its share of that category's buyers.
+    The history has an ``order_id`` and a ``product_id`` per purchase. A product scores by the rules that
+    lead to it from the customer's purchases, plus its popularity.
 
-    Customers are not scored against the whole catalogue. Scores fall with popularity inside a category,
-    and across all categories that the customer has never bought from. The best products are therefore
-    among the leaders of the customer's own categories and of the shop, read deep enough to get past
-    those already bought. That is exact, and linear in the history.
+    Customers are not scored against the whole catalogue. A product without a rule scores by popularity
+    alone, so the best of those are among the best sellers, read deep enough to get past the customer's
+    own. That gives the same lists, from work that is linear in the history.
     """
-    owned = materialize(history.groupBy("user_id", "product_id").agg(F.min("category").alias("category")), "owned")
-    products = _ranked_products(owned)
-    tastes = owned.groupBy("user_id", "category").agg(F.count("*").alias("purchases"))
-    customers = tastes.groupBy("user_id").agg(F.sum("purchases").alias("purchases"))
-
-    shop_score = F.col("buyers") * (PRIOR_PURCHASES / max(owned.count(), 1))
-    own_score = shop_score + F.col("purchases") * F.col("category_share")
-    depth = F.col("purchases") + count
-    leaders = [
-        lookup(_with_ranks(tastes, depth, "category_rank"), products, ["category", "category_rank"]).select(
-            "user_id", "product_id", own_score.alias("score")
-        ),
-        lookup(_with_ranks(customers, depth, "shop_rank"), products, ["shop_rank"]).select(
-            "user_id", "product_id", shop_score.alias("score")
-        ),
+    owned, rules = run_together(
+        history.sparkSession,
+        [
+            lambda: materialize(history.select("user_id", "product_id").distinct(), "owned"),
+            lambda: materialize(purchase_rules(history), "rules"),
+        ],
+    )
+    popular = _by_popularity(owned)
+    depths = owned.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
+    implied = lookup(rules, popular, ["product_id"])
+    offers = [
+        lookup(owned.withColumnRenamed("product_id", "bought"), implied, ["bought"]),
+        lookup(_with_places(depths, F.col("depth")), popular, ["place"]),
     ]
     candidates = (
-        union_all([*leaders, owned.select("user_id", "product_id")])
+        union_all([*offers, owned.withColumn("is_owned", F.lit(True))])
         .groupBy("user_id", "product_id")
-        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_owned"))
-        .where(~F.col("is_owned"))
+        .agg((F.zeroifnull(F.sum("confidence")) + F.max("popularity")).alias("score"), F.max("is_owned").alias("own"))
+        .where(F.col("own").isNull())
     )
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
     return candidates.select("user_id", rank.alias("rank"), "product_id").where(F.col("rank") <= count)
 
 
-def _ranked_products(owned: DataFrame) -> DataFrame:
-    order = ("unpopularity", "product_id")
-    products = owned.groupBy("product_id").agg(F.min("category").alias("category"), F.count("*").alias("buyers"))
-    products = range_slices(products.withColumn("unpopularity", -F.col("buyers")), [], order)
-    ranked = sliced_window(products, ["category"], order, category_rank=row_number())
-    ranked = sliced_window(ranked, [], order, shop_rank=row_number())
-    totals = products.groupBy("category").agg(F.sum("buyers").alias("total"))
-    shares = lookup(ranked, totals, ["category"]).withColumn("category_share", F.col("buyers") / F.col("total"))
-    return materialize(shares.drop("unpopularity", "total", SLICE), "products")
+def _by_popularity(owned: DataFrame) -> DataFrame:
+    share = F.count("*") / max(owned.count(), 1)
+    products = owned.groupBy("product_id").agg((POPULARITY_WEIGHT * share).alias("popularity"))
+    order = [-F.col("popularity"), "product_id"]
+    ranked = sliced_window(range_slices(products, order), [], order, place=row_number())
+    return materialize(ranked.select("product_id", "popularity", "place"), "popular")
 
 
-def _with_ranks(rows: DataFrame, depth: Column, rank: str) -> DataFrame:
-    """Each row once for every rank from 1 to its depth."""
+def _with_places(rows: DataFrame, depth: Column) -> DataFrame:
+    """Each row once for every ``place`` from 1 to its depth."""
     pages = rows.withColumn("_page", F.explode(F.sequence(F.lit(1), depth, F.lit(PAGE_SIZE).cast("long"))))
-    ranks = F.sequence("_page", F.least(F.col("_page") + PAGE_SIZE - 1, depth))
-    return pages.withColumn(rank, F.explode(ranks)).drop("_page")
+    places = F.sequence("_page", F.least(F.col("_page") + PAGE_SIZE - 1, depth))
+    return pages.repartition(*rows.columns, "_page").withColumn("place", F.explode(places)).drop("_page")

@@ -16,6 +16,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 256
+# Scores are stored this often, so that a lost executor costs no more than these iterations.
+ITERATIONS_PER_CHECKPOINT = 3
 
 
 def with_basket_sizes(members: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def count_neighbours(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     partners = lookup(partners.select("item", "partner").distinct(), longest, ["item"], "left")
     members = lines.where(F.col("size") > block_size).select("basket", F.col("item").alias("partner"))
     outside = partners.join(members, ["basket", "partner"], "left_anti")
-    shares = [outside.select("item", F.lit(1).alias("share")), longest.select("item", (F.col("size") - 1).alias("share"))]
+    shares = [outside.withColumn("share", F.lit(1)), longest.withColumn("share", F.col("size") - 1)]
     return union_all(shares).groupBy("item").agg(F.sum("share").alias("neighbours"))
 
 
@@ -66,7 +68,7 @@ def page_rank(lines: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     The links are never listed. An item puts its score per unit of link weight into each of its baskets,
     and takes from each what all members put in. One more basket of its own takes back the item's own
-    part. An iteration is therefore linear in the lines, and all iterations share their two shuffles.
+    part. An iteration is therefore linear in the lines.
     """
     weights = lines.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
     weights = materialize(weights, "weights")
@@ -76,7 +78,9 @@ def page_rank(lines: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     even_share = 1 / max(weights.count(), 1)
     scores = weights.select("item", F.lit(even_share).alias("score"))
-    for _ in range(iterations):
+    for iteration in range(iterations):
+        if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores, "scores")
         pots = lookup(links, scores, ["item"]).groupBy("basket", "own")
         pots = pots.agg(F.sum(F.col("score") / F.col("weight")).alias("pot"))
         received = F.sum(F.col("pot") * F.col("takes"))

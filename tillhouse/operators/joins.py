@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import floor_div, micros
+from tillhouse.functions.dates import micros, micros_between
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.windows import SLICE, Previous, sliced_window
+from tillhouse.operators.windows import Next, Previous, slice_busy_keys, sliced_window
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,39 +29,37 @@ def as_of_join(
     rows: DataFrame,
     candidates: DataFrame,
     keys: Sequence[str],
-    row_time: Column | str,
-    candidate_time: Column | str,
+    row_time: str,
+    candidate_time: str,
     *,
     direction: Literal["backward", "forward"] = "backward",
     tolerance: timedelta | None = None,
-    slice_width: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Give each row the columns of the nearest candidate of its key, or nulls without one.
 
     Looking backward, that is the latest candidate at or before the row's time, and the highest one,
     column by column, wins a tie. Looking forward it is the earliest at or after it, and the lowest
-    wins. Keys and times are never null.
+    wins. Keys and times are never null, and a ``tolerance`` needs timestamps.
 
     Rows and candidates are never paired up. They are put on one timeline, on which the nearest
-    candidate is carried along, and a busy key's timeline is spread over tasks in time slices.
+    candidate is carried along, and a busy key's timeline is spread over tasks in slices.
     """
     backward = direction == "backward"
-    sign, break_tie = (1, F.max) if backward else (-1, F.min)
     own = [column for column in rows.columns if column not in keys]
     added = [column for column in candidates.columns if column not in keys]
-
-    asking = rows.select(*keys, (sign * F.unix_micros(row_time)).alias("_at"), F.struct(*own).alias("_row"))
-    offered = candidates.groupBy(*keys, (sign * F.unix_micros(candidate_time)).alias("_at")).agg(
-        break_tie(F.struct(*added)).alias("_candidate")
-    )
-    timeline = union_all([asking, offered]).withColumns(
-        {"_asks": F.col("_candidate").isNull(), SLICE: floor_div(F.col("_at"), micros(slice_width))}
+    timeline = union_all(
+        [
+            rows.select(*keys, F.col(row_time).alias("_at"), F.struct(*own).alias("_row")),
+            candidates.select(*keys, F.col(candidate_time).alias("_at"), F.struct(*added).alias("_candidate")),
+        ]
     )
-    nearest = Previous(F.when(~F.col("_asks"), F.struct("_at", "_candidate")))
-    matched = sliced_window(timeline, keys, ["_at", "_asks"], _nearest=nearest).where("_asks")
+    # At equal times, candidates stand on the side that the row looks to; null sorts first.
+    order = ["_at", "_row", "_candidate"] if backward else ["_at", "_candidate", "_row"]
+    nearest = (Previous if backward else Next)(F.col("_candidate"))
+    matched = sliced_window(slice_busy_keys(timeline, keys, order), keys, order, _match=nearest)
 
-    match = F.col("_nearest._candidate")
+    match = F.col("_match")
     if tolerance is not None:
-        match = F.when(F.col("_at") - F.col("_nearest._at") <= micros(tolerance), match)
+        match = F.when(F.abs(micros_between(match[candidate_time], "_at")) <= micros(tolerance), match)
     columns = [column if column in keys else F.col("_row")[column].alias(column) for column in rows.columns]
-    return matched.select(*columns, *(match[column].alias(column) for column in added))
+    return matched.where(F.col("_row").isNotNull()).select(*columns, *(match[name].alias(name) for name in added))

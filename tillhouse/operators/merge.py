@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
+
 # The arrival numbers of the first and the last document that went into a merged row.
 FIRST_SEQ = "first_seq"
 LAST_SEQ = "last_seq"
@@ -25,22 +27,27 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 
 def merge_versions(
-    rows: DataFrame, keys: Sequence[str], preserved: Sequence[str] = (), tie_break: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    preserved: Sequence[str] = (),
+    tie_break: Sequence[str] = (),
+    highest: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per key: ``preserved`` columns from its first version, all others from its last.
+    """One row per key: its last version, but with the first's ``preserved`` columns and the maximum of ``highest``.
 
     The result carries ``first_seq`` and ``last_seq`` like the input, so it can be merged again with
     more rows. How rows are split into batches, their order and repeats then make no difference.
     """
     firsts = [*preserved, FIRST_SEQ]
-    lasts = [column for column in rows.columns if column not in (*keys, *firsts)]
+    lasts = [column for column in rows.columns if column not in (*keys, *firsts, *highest)]
     return (
         rows.groupBy(*keys)
         .agg(
             F.min_by(F.struct(*firsts), FIRST_SEQ).alias("first"),
             F.max_by(F.struct(*lasts), F.struct(LAST_SEQ, *tie_break)).alias("last"),
+            *(F.max(column).alias(column) for column in highest),
         )
-        .select(*keys, "last.*", "first.*")
+        .select(*keys, "last.*", "first.*", *highest)
         .select(*rows.columns)
     )
 
@@ -50,7 +57,7 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
 
     Spark broadcasts the keys of a batch that it measures as small, and the table is then only scanned.
     """
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 
 def first_unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

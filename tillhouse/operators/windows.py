@@ -1,8 +1,9 @@
-"""Window functions for groups that are too large for one task.
+"""Window functions for keys that may be too busy for one task.
 
-A plain window sends all rows of a key to one task. Here each key's rows are cut into slices that
+A plain window sends all rows of a key to one task. Here the rows of a busy key are cut into slices that
 follow their order. The window runs inside each slice, and a second window over one summary row per
-slice supplies what the other slices contribute. The result is that of the plain window.
+slice supplies what the other slices contribute. The result is that of the plain window, and without a
+busy key so is the plan.
 """
 
 from collections.abc import Sequence
@@ -11,11 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import find_busy_keys
 from tillhouse.sources.scratch import materialize
 
-# The column that holds a row's slice. Within a key it must never decrease along the order.
+# The column that holds a row's slice. It rises along a key's order, or is null for all rows of the key.
 SLICE = "_slice"
 
+Order = Sequence[Column | str]
+
 
 @dataclass(frozen=True)
 class RunningSum:
@@ -23,14 +27,14 @@ class RunningSum:
 
     value: Column
 
-    def inside(self, rows: WindowSpec) -> Column:
-        return F.sum(self.value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def inside(self, group: WindowSpec, order: Order) -> Column:
+        return F.sum(self.value).over(group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
 
-    def summary(self, position: Column) -> Column:
+    def summary(self, order: Order) -> Column:
         return F.sum(self.value)
 
-    def outside(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+    def outside(self, summary: Column, group: WindowSpec) -> Column:
+        return F.sum(summary).over(group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1))
 
     def combine(self, inside: Column, outside: Column) -> Column:
         return inside + F.zeroifnull(outside)
@@ -38,40 +42,35 @@ class RunningSum:
 
 @dataclass(frozen=True)
 class Previous:
-    """The last value before the row that is not null."""
+    """The nearest value before the row that is not null."""
 
     value: Column
 
-    def inside(self, rows: WindowSpec) -> Column:
-        return self.outside(self.value, rows)
+    _towards_row = staticmethod(F.asc)
+    _nearest = staticmethod(F.max_by)
+
+    def inside(self, group: WindowSpec, order: Order) -> Column:
+        return self._carry(self.value, group, order)
 
-    def summary(self, position: Column) -> Column:
-        return F.max_by(self.value, F.when(self.value.isNotNull(), position))
+    def summary(self, order: Order) -> Column:
+        return self._nearest(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
-    def outside(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.last(summary, ignorenulls=True).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+    def outside(self, summary: Column, group: WindowSpec) -> Column:
+        return self._carry(summary, group, [SLICE])
 
     def combine(self, inside: Column, outside: Column) -> Column:
         return F.coalesce(inside, outside)
 
+    def _carry(self, value: Column, group: WindowSpec, order: Order) -> Column:
+        passed = group.orderBy(*map(self._towards_row, order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(passed)
 
-@dataclass(frozen=True)
-class Next:
-    """The next row's value, for a value that is never null."""
 
-    value: Column
+class Next(Previous):
+    """The nearest value after the row that is not null."""
 
-    def inside(self, rows: WindowSpec) -> Column:
-        return self.outside(self.value, rows)
-
-    def summary(self, position: Column) -> Column:
-        return F.min_by(self.value, position)
-
-    def outside(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.lead(summary).over(slices)
-
-    def combine(self, inside: Column, outside: Column) -> Column:
-        return F.coalesce(inside, outside)
+    _towards_row = staticmethod(F.desc)
+    _nearest = staticmethod(F.min_by)
 
 
 def row_number() -> RunningSum:
@@ -79,55 +78,54 @@ def row_number() -> RunningSum:
     return RunningSum(F.lit(1))
 
 
-def range_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Cut the rows into slices of about equal size, however their values are spread.
+def range_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut all rows into slices of about equal size along the order, however their values are spread.
 
     The slices are stored because Spark picks range boundaries anew each time a plan runs.
     """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()), "slices")
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()), "slices")
+
+
+def slice_busy_keys(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Cut the rows of busy keys into slices, and leave all other keys whole."""
+    rows = materialize(rows)
+    whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
+    is_busy = find_busy_keys(rows, keys)
+    if is_busy is None:
+        return whole
+    return whole.where(~is_busy).unionByName(range_slices(rows.where(is_busy), [*keys, *order]))
 
 
 def sliced_window(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    /,
-    **measures: RunningSum | Previous | Next,
+    rows: DataFrame, keys: Sequence[str], order: Order, /, **measures: RunningSum | Previous
 ) -> DataFrame:
-    """Add one column per measure, computed per key along an ascending order without ties.
+    """Add one column per measure to sliced rows, computed per key along an ascending order.
 
-    The rows carry their slice in the column ``SLICE``. Keys are never null; without any, the whole
-    table is one group.
+    Keys are never null; without any, the whole table is one group. The result keeps its slices, so it
+    may be filtered and go through another window in the same order.
     """
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    over_slices = Window.partitionBy(*keys).orderBy(SLICE)
-    inside = rows.withColumns({f"_inside_{name}": m.inside(in_slice) for name, m in measures.items()})
+    in_slice, in_key = Window.partitionBy(*keys, SLICE), Window.partitionBy(*keys)
+    inside = rows.withColumns({f"_inside_{name}": m.inside(in_slice, order) for name, m in measures.items()})
     outside = (
-        rows.groupBy(*keys, SLICE)
-        .agg(*(m.summary(F.struct(*order)).alias(name) for name, m in measures.items()))
-        .select(
-            *keys,
-            SLICE,
-            *(m.outside(F.col(name), over_slices).alias(f"_outside_{name}") for name, m in measures.items()),
-        )
+        rows.where(F.col(SLICE).isNotNull())
+        .groupBy(*keys, SLICE)
+        .agg(*(m.summary(order).alias(name) for name, m in measures.items()))
+        .withColumns({f"_outside_{name}": m.outside(F.col(name), in_key) for name, m in measures.items()})
+        .drop(*measures)
     )
     combined = [
-        m.combine(F.col(f"_inside_{name}"), F.col(f"_outside_{name}")).alias(name)
-        for name, m in measures.items()
+        m.combine(F.col(f"_inside_{name}"), F.col(f"_outside_{name}")).alias(name) for name, m in measures.items()
     ]
-    return inside.join(outside, [*keys, SLICE]).select(*rows.columns, *combined)
-
+    return inside.join(outside, [*keys, SLICE], "left").select(*rows.columns, *combined)
 
-def flag_changes(rows: DataFrame, keys: Sequence[str], order: Sequence[str], watched: Sequence[str]) -> DataFrame:
-    """Add ``changed``: true for a key's first row and wherever a watched column differs from the row before.
 
-    The result keeps its slices, ready for another :func:`sliced_window` in the same order.
-    """
+def flag_changes(rows: DataFrame, keys: Sequence[str], order: Order, watched: Sequence[str]) -> DataFrame:
+    """Sliced rows with ``changed``: true for a key's first row and wherever a watched column changes."""
     state = F.struct(*watched)
-    compared = sliced_window(range_slices(rows, keys, order), keys, order, _before=Previous(state))
+    compared = sliced_window(slice_busy_keys(rows, keys, order), keys, order, _before=Previous(state))
     return compared.withColumn("changed", ~state.eqNullSafe(F.col("_before"))).drop("_before")
 
 
-def changes_only(rows: DataFrame, keys: Sequence[str], order: Sequence[str], watched: Sequence[str]) -> DataFrame:
-    """The rows that :func:`flag_changes` flags, stored and with their slices."""
-    return materialize(flag_changes(rows, keys, order, watched).where("changed").drop("changed"), "changes")
+def changes_only(rows: DataFrame, keys: Sequence[str], order: Order, watched: Sequence[str]) -> DataFrame:
+    """The sliced rows that :func:`flag_changes` flags."""
+    return flag_changes(rows, keys, order, watched).where("changed").drop("changed")

@@ -27,7 +27,8 @@ SELECT table_name, unnest(['primary_key', 'not_null', 'natural_key']) AS check_n
     unnest([primary_key, not_null, natural_key]) AS violations
 FROM own_checks
 UNION ALL SELECT 'dds_fact_sales', 'date_reference', count(*) FROM dds_fact_sales ANTI JOIN dds_dim_date USING (date_sk)
-UNION ALL SELECT 'dds_fact_sales', 'user_reference', count(*) FROM dds_fact_sales ANTI JOIN dds_dim_users USING (user_sk)
+UNION ALL
+SELECT 'dds_fact_sales', 'user_reference', count(*) FROM dds_fact_sales ANTI JOIN dds_dim_users USING (user_sk)
 UNION ALL
 SELECT 'dds_fact_sales', 'product_reference', count(*) FROM dds_fact_sales ANTI JOIN dds_dim_products USING (product_sk)
 UNION ALL

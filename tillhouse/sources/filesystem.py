@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers lack, for any store Hadoop can reach."""
 
+import re
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,4 +20,6 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` whose Spark write ran to its end."""
     file_system, markers = locate(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
+    # Fetched as one string, since every element of a Java array would be a call of its own.
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(markers))
+    return re.findall(r"([^/]+)/_SUCCESS[,}]", java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths))

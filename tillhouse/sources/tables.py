@@ -168,7 +168,7 @@ class Table:
         if not writes:
             return empty_frame(self.spark, stored)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return conform(reader.parquet(*(f"{self.path}/{write.folder}" for write in writes)), stored)
+        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
 
     def _write(self, rows: DataFrame, run: str, kind: str, since: int | None = None) -> None:
         if not RUN_NAME.fullmatch(run):

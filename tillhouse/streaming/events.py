@@ -107,7 +107,7 @@ class TrafficWindows(EventJob):
             Layout("window_visitors", schema(window, user_id=STRING), key=(*window.names, "user_id"))
         )
         self.counts = self._table(
-            Layout("traffic", schema(window, event_count=LONG, purchases=LONG, active_users=LONG), key=tuple(window.names))
+            Layout("traffic", schema(window, event_count=LONG, purchases=LONG, active_users=LONG), tuple(window.names))
         )
 
     def store(self, batch: DataFrame, run: str) -> None:
@@ -136,7 +136,8 @@ class Visits(EventJob):
 
     def store(self, batch: DataFrame, run: str) -> None:
         events = append_first_copies(self.events, batch, run)
-        moments = events.withColumns({"started_at": F.col("timestamp"), "ended_at": F.col("timestamp"), **_event_counts()})
+        moment = F.col("timestamp")
+        moments = events.withColumns({"started_at": moment, "ended_at": moment, **_event_counts()})
         stored = matching(self.visits.read(before=run), events, ["user_id"])
         visits = unite_intervals(union_all([stored, moments]), ["user_id"], VISIT_GAP, ["event_count", "purchases"])
         self.visits.upsert(visits, run)
@@ -174,7 +175,7 @@ class CheckoutOrders(StreamJob):
         stored = self.matches.read(before=run).select(*new_checkouts.columns)
         affected = _near(stored, "checkout_at", new_orders, "created_at", slots=(-1, 0))
         checkouts = materialize(new_checkouts.unionByName(affected), "checkouts")
-        orders = materialize(_near(self.orders.read(), "created_at", checkouts, "checkout_at", slots=(0, 1)), "orders")
+        orders = _near(self.orders.read(), "created_at", checkouts, "checkout_at", slots=(0, 1))
         self.matches.upsert(match_checkouts(checkouts, orders), run)
 
 

@@ -73,7 +73,9 @@ class Ingest(StreamJob):
     def store(self, batch: DataFrame, run: str) -> None:
         screened, is_accepted = separate(batch), F.col("outcome") == ACCEPTED
         rejected = union_all(screened.values()).where(~is_accepted).withColumn("loaded_at", instant(self.clock()))
-        writes = [partial(table.append, screened[name].where(is_accepted), run) for name, table in self.accepted.items()]
+        writes = [
+            partial(table.append, screened[name].where(is_accepted), run) for name, table in self.accepted.items()
+        ]
         run_together(self.spark, [*writes, partial(self.quarantine.append, rejected, run)])
 
     def daily_counts(self) -> DataFrame:
@@ -160,7 +162,8 @@ class EventsAwaitingUsers(StreamJob):
             ],
         )
         events = new_events.unionByName(self.waiting.read(before=run))
-        users = matching(self.users.read(), events, ["user_id"]).select("user_id", F.col("arrived_at").alias("known_at"))
+        users = matching(self.users.read(), events, ["user_id"])
+        users = users.select("user_id", F.col("arrived_at").alias("known_at"))
         tried = materialize(lookup(events, users, ["user_id"], "left"))
         ready = tried.where(F.col("known_at").isNotNull()).withColumns(
             {"ready_at": F.greatest("arrived_at", "known_at"), "waited": F.col("known_at") > F.col("arrived_at")}

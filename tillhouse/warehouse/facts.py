@@ -39,7 +39,8 @@ def unloaded_sales(
     """The order lines that are no fact yet, with their dimension keys; null where a row is missing."""
     products = dim_products.groupBy("product_id").agg(F.max("product_sk").alias("product_sk"))
     known = lookup(lines, products, ["product_id"], "left")
-    unloaded = known.join(fact_sales.select("order_id", "product_sk"), ["order_id", "product_sk"], "left_anti")
+    line_key = ["order_id", "product_sk"]
+    unloaded = known.join(fact_sales.select(line_key).distinct(), line_key, "left_anti")
     keyed = _with_date_and_user_keys(unloaded, "created_at", dim_date, dim_users)
     return keyed.withColumn("amount", F.col("total"))
 
@@ -48,7 +49,7 @@ def unloaded_events(
     events: DataFrame, fact_events: DataFrame, dim_date: DataFrame, dim_users: DataFrame
 ) -> DataFrame:
     """The events that are no fact yet, with their dimension keys; null where a row is missing."""
-    unloaded = events.join(fact_events.select("event_id"), "event_id", "left_anti")
+    unloaded = events.join(fact_events.select("event_id").distinct(), "event_id", "left_anti")
     return _with_date_and_user_keys(unloaded, "timestamp", dim_date, dim_users)
 
 
@@ -57,6 +58,21 @@ def has_all_keys(unloaded: DataFrame) -> Column:
     return passes({key: F.col(key).isNotNull() for key in DIMENSION_KEYS if key in unloaded.columns})
 
 
+def sales_per_day(fact_sales: DataFrame, key: str) -> DataFrame:
+    """Lines, quantity and amount per calendar key and dimension key.
+
+    Adding up before a dimension is joined leaves even the busiest user or product one row per day.
+    """
+    return fact_sales.groupBy(key, "date_sk").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")
+    )
+
+
+def events_per_day(fact_events: DataFrame) -> DataFrame:
+    """The number of ``events`` per calendar key and user key, for the same reason as :func:`sales_per_day`."""
+    return fact_events.groupBy("user_sk", "date_sk").agg(F.count("*").alias("events"))
+
+
 def with_date(facts: DataFrame, dim_date: DataFrame, since: date | None = None) -> DataFrame:
     """The facts that have a calendar row, with its ``date``; from ``since`` on if that is given.
 

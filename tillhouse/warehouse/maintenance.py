@@ -68,7 +68,7 @@ def correct_sales(warehouse: Warehouse, orders: DataFrame, items: DataFrame, run
 
 def find_surviving_versions(dim_users: DataFrame) -> DataFrame:
     """Add ``survivor_sk``: the key of the first row in the user's unbroken run of equal versions."""
-    flagged = materialize(flag_changes(dim_users, ["user_id"], VERSION_ORDER, USER_ATTRIBUTES.names))
+    flagged = flag_changes(dim_users, ["user_id"], VERSION_ORDER, USER_ATTRIBUTES.names)
     own_key = F.when(F.col("changed"), F.col("user_sk"))
     marked = sliced_window(flagged, ["user_id"], VERSION_ORDER, survivor_sk=Previous(own_key))
     return marked.withColumn("survivor_sk", F.coalesce(own_key, "survivor_sk")).drop("changed", SLICE)

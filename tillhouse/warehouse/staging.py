@@ -1,6 +1,6 @@
 """Staging: the latest known state of every user, product, order, order line and event."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.documents.validation import field_rules, quarantine_table, valid_documents
 from tillhouse.functions.dates import instant
-from tillhouse.functions.numbers import to_money
+from tillhouse.functions.numbers import fits_money
 from tillhouse.operators.frames import conform
 from tillhouse.operators.merge import FIRST_SEQ, LAST_SEQ, first_per_key, matching, merge_versions
 from tillhouse.operators.rules import failed_rules
@@ -62,9 +62,13 @@ class MergeRule:
         numbered = rows.withColumns({FIRST_SEQ: F.col("doc_seq"), LAST_SEQ: F.col("doc_seq")})
         return conform(numbered, without(self.layout.schema, "loaded_at"))
 
-    def merge(self, versions: DataFrame) -> DataFrame:
+    def merge(self, versions: DataFrame, highest: Sequence[str] = ()) -> DataFrame:
         """One row per key."""
-        return merge_versions(versions, self.layout.key, self.preserved, self.tie_break)
+        return merge_versions(versions, self.layout.key, self.preserved, self.tie_break, highest)
+
+    def state(self, documents: DataFrame) -> DataFrame:
+        """What an empty table would hold after these documents."""
+        return business_columns(self.merge(self.versions(documents)))
 
 
 def explode_order_items(orders: DataFrame) -> DataFrame:
@@ -103,15 +107,11 @@ STAGED_EVENTS = Layout("stg_events", schema(EVENTS.schema, loaded_at=TIMESTAMP),
 
 def amounts_fit(collection: Collection) -> Column:
     """True if every amount of the document, rounded to cents, fits its staging column."""
-
-    def fits(amount: Column) -> Column:
-        return to_money(amount).isNotNull()
-
     if collection is USERS:
-        return fits(F.col("lifetime_value"))
+        return fits_money(F.col("lifetime_value"))
     if collection is ORDERS:
-        lines_fit = F.forall("items", lambda line: fits(line["price"]) & fits(line["total"]))
-        return fits(F.col("total_amount")) & lines_fit
+        lines_fit = F.forall("items", lambda line: fits_money(line["price"]) & fits_money(line["total"]))
+        return fits_money(F.col("total_amount")) & lines_fit
     return F.lit(True)
 
 
@@ -133,22 +133,22 @@ def business_columns(staged: DataFrame) -> DataFrame:
 
 def staged_users(documents: DataFrame) -> DataFrame:
     """What staging holds after these user documents, computed without storing it."""
-    return business_columns(USER_MERGE.merge(USER_MERGE.versions(documents)))
+    return USER_MERGE.state(documents)
 
 
 def staged_products(documents: DataFrame) -> DataFrame:
     """What staging holds after these product documents, computed without storing it."""
-    return business_columns(PRODUCT_MERGE.merge(PRODUCT_MERGE.versions(documents)))
+    return PRODUCT_MERGE.state(documents)
 
 
 def staged_orders(documents: DataFrame) -> DataFrame:
     """The headers that staging holds after these order documents, computed without storing them."""
-    return business_columns(ORDER_MERGE.merge(ORDER_MERGE.versions(documents)))
+    return ORDER_MERGE.state(documents)
 
 
 def staged_order_items(documents: DataFrame) -> DataFrame:
     """The lines that staging holds after these order documents: the last one per order and product."""
-    return business_columns(ORDER_ITEM_MERGE.merge(ORDER_ITEM_MERGE.versions(documents)))
+    return ORDER_ITEM_MERGE.state(documents)
 
 
 def staged_events(documents: DataFrame) -> DataFrame:
@@ -195,9 +195,10 @@ class Staging:
     def upsert(self, documents: DataFrame, rule: MergeRule, run_time: datetime, run: str) -> None:
         """Merge the documents into the rule's table."""
         table = Table(self.spark, self.root, rule.layout)
-        versions = rule.versions(documents)
-        stored = matching(table.read(before=run), versions, rule.layout.key).drop("loaded_at")
-        table.upsert(rule.merge(versions.unionByName(stored)).withColumn("loaded_at", instant(run_time)), run)
+        versions = rule.versions(documents).withColumn("loaded_at", instant(run_time))
+        # Matching on the raw documents reads one column of them. A few rows are then rewritten unchanged.
+        stored = matching(table.read(before=run), documents, [rule.collection.key])
+        table.upsert(rule.merge(versions.unionByName(stored), highest=["loaded_at"]), run)
 
     def insert_new_events(self, documents: DataFrame, run_time: datetime, run: str) -> None:
         """Add the events that staging has no copy of, or only one that arrived later."""

@@ -139,7 +139,8 @@ class Warehouse:
         self, staged: DataFrame, run_date: date, run: str, versioning: Versioning = Versioning.EVERY_RUN
     ) -> None:
         """Close and open user versions, both in one write."""
-        self.dim_users.upsert(dimensions.user_changes(self.dim_users.read(before=run), staged, run_date, versioning), run)
+        changes = dimensions.user_changes(self.dim_users.read(before=run), staged, run_date, versioning)
+        self.dim_users.upsert(changes, run)
 
     def update_products(self, staged: DataFrame, run: str) -> None:
         """Add new products and overwrite the attributes of known ones."""
@@ -163,7 +164,7 @@ class Warehouse:
     def append_events(self, events: DataFrame, run_time: datetime, run: str) -> None:
         """Load newly staged events, and the events that were waiting for a dimension row."""
         events = overlay(self.waiting_events.read(before=run), events.select(EVENTS.fields.names), ["event_id"])
-        loaded = matching(self.fact_events.read(before=run), events, ["event_id"])
+        loaded = self.fact_events.read(before=run).join(events, "event_id", "left_semi")
         unloaded = facts.unloaded_events(events, loaded, self.dim_date.read(), self.dim_users.read())
         self._append_facts(unloaded, self.fact_events, self.waiting_events, run_time, run)
 
