@@ -14,7 +14,7 @@ from tillhouse.documents.extraction import recent
 from tillhouse.marts import definitions
 from tillhouse.marts import queries as marts
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import matching
+from tillhouse.operators.sieve import Sieve
 from tillhouse.operators.skew import find_busy_keys
 from tillhouse.operators.windows import row_number, slice_busy_keys, sliced_window
 from tillhouse.quality import queries as quality
@@ -93,9 +93,13 @@ def test_a_body_is_parsed_once(spark, data_dir, plan_of):
     assert plan_of(documents.decode_user_documents(spark, data_dir)).count("parseJson") == 1
 
 
-def test_a_small_batch_does_not_shuffle_the_stored_table(spark, plan_of):
-    plan = plan_of(matching(spark.range(10**12), spark.range(100), ["id"]))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+def test_a_sieve_keeps_every_batch_key_and_does_not_shuffle_the_table(spark, settings, plan_of):
+    batch = spark.range(0, 2_000_000, 20)
+    with settings(NO_BROADCASTS):
+        narrowed = Sieve(batch, ["id"])(spark.range(2_000_000))
+        assert "BroadcastHashJoin" in plan_of(narrowed) and "SortMergeJoin" not in plan_of(narrowed)
+        wanted, passed = narrowed.agg(F.count_if(F.col("id") % 20 == 0), F.count("*")).first()
+    assert wanted == 100_000 and passed < 100_100
 
 
 def test_lookup_between_two_aggregates_splits_the_hot_key(skewed, settings, plan_of):

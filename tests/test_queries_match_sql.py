@@ -48,6 +48,8 @@ STATEMENTS = {
     quality.pending_facts: "waiting_rows",
     quality.extraction_loss: "polling_outcomes",
     quality.order_total_reconciliation: "unbalanced_orders",
+    quality.rejected_key_outcomes: "rejection_outcomes",
+    quality.late_sales_loss: "sales_missed_by_refresh",
     analytics.assemble_orders: "nested_orders",
     analytics.sales_segment_cube: "segment_cube",
     analytics.category_sales_trend: "category_trend",
@@ -65,6 +67,8 @@ STATEMENTS = {
     analytics.cohort_retention: "weekly_retention",
     analytics.cohort_lifetime_value: "cohort_value",
     analytics.customer_rfm: "rfm_scores",
+    analytics.sales_calendar_rollup: "calendar_rollup",
+    analytics.stock_cover: "days_of_stock",
     streaming.stream_documents_to_marts: "streamed_daily_sales",
 }
 STREAM_STATEMENTS = {

@@ -88,6 +88,24 @@ def test_compaction_rewrites_only_the_appends_since_the_last_one(table, rows):
     assert tuples(table.written_after("d")) == [("a", 5)]
 
 
+def test_a_write_that_overtakes_a_compaction_is_kept(table, rows):
+    table.append(rows(a=1), "one")
+    table.append(rows(b=1), "two")
+
+    def meanwhile(compacted):
+        table.upsert(rows(a=2, c=2), "three")
+        return compacted
+
+    table.compact("slow", meanwhile)
+    assert tuples(table.read()) == [("a", 2), ("b", 1), ("c", 2)]
+
+
+def test_reading_by_the_keys_of_a_batch_gives_their_current_rows(table, rows):
+    table.append(rows(a=1, b=1, c=1), "one")
+    table.upsert(rows(a=2, c=2), "two")
+    assert tuples(table.read_matching(rows(a=0, b=0, z=0), ["key"])) == [("a", 2), ("b", 1)]
+
+
 def test_a_replacement_may_change_the_schema(spark, tmp_path, table, rows):
     table.append(rows(a=1), "old")
     recreated = Table(spark, str(tmp_path), Layout("things", schema(value=STRING)))

@@ -4,13 +4,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import accounts, customers, estimates, orders, products, sales, sessions
+from tillhouse.analytics import accounts, customers, estimates, orders, products, sales, sessions, stock
 from tillhouse.clock import LOAD_TIME, REPORT_DATE, run_name
 from tillhouse.marts.definitions import product_sales
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.tables import Table
-from tillhouse.warehouse.staging import staged_events, staged_orders
+from tillhouse.warehouse.staging import staged_events, staged_order_items, staged_orders, staged_products
 
 
 def sales_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,19 @@ def product_revenue_ranking(spark: SparkSession, data_dir: str, run_date: date =
     return sales.rank_products(product_sales(shop.fact_sales, shop.dim_date, shop.dim_products, run_date))
 
 
+def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by year, quarter and month with subtotals, and the share made at weekends."""
+    shop = ShopData(spark, data_dir)
+    return sales.calendar_rollup(shop.fact_sales, shop.dim_date)
+
+
+def stock_cover(spark: SparkSession, data_dir: str, run_time: datetime = LOAD_TIME) -> DataFrame:
+    """The days that each product's stock lasts at the pace of the last two weeks."""
+    shop = ShopData(spark, data_dir)
+    headers, items = staged_orders(shop.orders), staged_order_items(shop.orders)
+    return stock.days_of_stock(staged_products(shop.products), headers, items, run_time)
+
+
 def assemble_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales facts nested into order documents, at list price."""
     shop = ShopData(spark, data_dir)

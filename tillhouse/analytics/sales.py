@@ -12,6 +12,7 @@ from tillhouse.operators.joins import as_of_join
 from tillhouse.operators.merge import first_per_key
 from tillhouse.operators.windows import RunningSum, range_slices, row_number, sliced_window
 from tillhouse.sources.scratch import materialize
+from tillhouse.warehouse.dimensions import label_dates
 from tillhouse.warehouse.facts import sales_per_day, with_date, with_product, with_user
 
 SEGMENTS = ("country", "age_group", "price_category")
@@ -113,3 +114,19 @@ def rank_products(product_sales: DataFrame) -> DataFrame:
         "category_rank",
         F.try_divide(F.col("revenue_so_far").cast("double"), all_revenue).alias("cumulative_share"),
     )
+
+
+def calendar_rollup(fact_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Sales by year, quarter and month, with subtotals and the weekends' share. A rolled-up level is null."""
+    daily = fact_sales.groupBy("date_sk").agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
+    weekend_revenue = F.zeroifnull(money_sum(F.when(F.col("is_weekend"), F.col("amount"))))
+    return (
+        label_dates(with_date(daily, dim_date))
+        .rollup("year", "quarter", "month")
+        .agg(
+            F.count_distinct("date").alias("selling_days"),
+            F.sum("quantity").alias("units"),
+            money_sum("amount").alias("revenue"),
+            F.try_divide(weekend_revenue, money_sum("amount")).alias("weekend_share"),
+        )
+    )

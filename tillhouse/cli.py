@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,7 @@ SHOWN_ROWS = 50
 
 STREAM_JOBS = {
     "documents-to-marts": loading.DocumentsToMarts,
+    "documents-to-marts-on-change": partial(loading.DocumentsToMarts, versioning=Versioning.ON_CHANGE),
     "ingest": loading.Ingest,
     "upsert-orders": loading.StagingUpsert,
     "user-history": loading.UserHistory,

@@ -53,23 +53,10 @@ def merge_versions(
 
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch.
-
-    Spark broadcasts the keys of a batch that it measures as small, and the table is then only scanned.
-    """
+    """The stored rows whose key occurs in the batch. A key may be hot on either side."""
     return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 
-def first_unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first batch row of each key that is not stored.
-
-    The stored keys are narrowed to the batch's first. A direct anti-join would shuffle all of them for
-    each batch, however small.
-    """
-    known = matching(stored.select(*keys), batch, keys)
-    return first_per_key(batch, keys, order).join(known, list(keys), "left_anti")
-
-
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changed rows, and the stored rows whose key did not change."""
     return changes.unionByName(stored.join(changes.select(*keys), list(keys), "left_anti"))

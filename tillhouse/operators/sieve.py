@@ -1,0 +1,33 @@
+"""Narrowing a large table to the keys of a batch without shuffling the table."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A sieve has at most 2 ** 22 rows of two longs, whatever the batch holds. That bounds the broadcast.
+# With ten million keys in the batch, about one in a thousand other rows slips through.
+WORD_INDEX_BITS = 22
+BITS_PER_KEY = 4
+
+
+class Sieve:
+    """A Bloom filter over a batch's keys, kept as a small table of 64-bit words.
+
+    A batch's own keys soon outgrow a broadcast, and joining on them would then shuffle the whole stored
+    table for every batch. The sieve drops nearly all unrelated rows while they are being scanned.
+    """
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str]):
+        key_hash = F.xxhash64(*keys)
+        places = (F.shiftright(key_hash, 6 * step).bitwiseAND(63).cast("int") for step in range(BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        self._bits = reduce(lambda left, right: left.bitwiseOR(right), bits)
+        self._index = F.shiftrightunsigned(key_hash, 64 - WORD_INDEX_BITS)
+        self._words = batch.groupBy(self._index.alias("_index")).agg(F.bit_or(self._bits).alias("_word"))
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key is in the batch, and a few others. Key columns must have the batch's types."""
+        has_bits = (self._index == F.col("_index")) & (F.col("_word").bitwiseAND(self._bits) == self._bits)
+        return rows.join(F.broadcast(self._words), has_bits, "left_semi")

@@ -1,8 +1,8 @@
 """The warehouse load: documents to staging, then dimensions, then facts, then the completion signal.
 
 Every step writes under the run's name and a table takes one write per run. A load that was stopped is
-therefore simply started again: finished writes are kept and the rest is made up. Apart from scans of
-key columns, the work of a run follows the size of its batch, not that of the warehouse.
+therefore simply started again: finished writes are kept and the rest is made up. A run writes only what
+its batch changes, and it scans the stored staging and fact tables without shuffling them.
 """
 
 import logging

@@ -1,4 +1,4 @@
-"""Reports on the raw document feeds: volume, what polling would lose, and changes of shape."""
+"""Reports on the raw document feeds: volume, polling losses, changes of shape and the fate of rejects."""
 
 from datetime import timedelta
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.documents.extraction import LOOKBACK_MINUTES
+from tillhouse.documents.validation import validate
 from tillhouse.functions.dates import floor_div, micros, utc_date
 from tillhouse.functions.json_values import json_type, parse_body
 from tillhouse.operators.frames import stack
@@ -95,3 +96,26 @@ def profile_fields(raw: DataFrame) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
     )
+
+
+def rejection_outcomes(documents: Documents) -> DataFrame:
+    """Per collection, what became of the keys that had a document rejected.
+
+    A key is ``repaired`` if a valid document came after its last rejected one, ``stale`` if valid ones
+    came only before, and ``lost`` if none ever came. The last two are worth a look in the quarantine.
+    """
+
+    def outcomes(collection: Collection) -> DataFrame:
+        checked = validate(documents[collection.name], collection).where(F.col(collection.key).isNotNull())
+        keys = checked.groupBy(collection.key).agg(
+            F.max(F.when(F.col("is_valid"), F.col("doc_seq"))).alias("last_valid"),
+            F.max(F.when(~F.col("is_valid"), F.col("doc_seq"))).alias("last_rejected"),
+        )
+        return keys.where(F.col("last_rejected").isNotNull()).agg(
+            F.count("*").alias("rejected_keys"),
+            F.count_if(F.col("last_valid") > F.col("last_rejected")).alias("repaired"),
+            F.count_if(F.col("last_valid") < F.col("last_rejected")).alias("stale"),
+            F.count_if(F.col("last_valid").isNull()).alias("lost"),
+        )
+
+    return stack({collection.name: outcomes(collection) for collection in COLLECTIONS}, "collection")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import LOAD_TIME
 from tillhouse.operators.frames import empty_frame, union_all
-from tillhouse.quality import feeds, loading, tables
+from tillhouse.quality import feeds, loading, marts, tables
 from tillhouse.schemas import STAR_SCHEMAS
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import scratch_folder
@@ -81,3 +81,14 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged orders whose header total no longer matches their staged lines."""
     orders = ShopData(spark, data_dir).orders
     return loading.unbalanced_orders(staged_orders(orders), staged_order_items(orders))
+
+
+def rejected_key_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users, products, orders and events with a rejected document were repaired, left stale or lost."""
+    return feeds.rejection_outcomes(ShopData(spark, data_dir).documents())
+
+
+def late_sales_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales per day that were loaded too late for the daily sales mart."""
+    shop = ShopData(spark, data_dir)
+    return marts.sales_missed_by_refresh(shop.fact_sales, shop.dim_date)

@@ -8,13 +8,13 @@ marker there. This gives the jobs three things:
 * a run writes to a table at most once, so restarted jobs and replayed batches double nothing;
 * appends and upserts cost as much as their own rows, not as much as the table.
 
-A table takes one writer at a time. Nothing is ever deleted here; :meth:`Table.superseded_folders`
-tells a retention policy what it may remove.
+A table takes one writer at a time, with a compaction beside it if need be. Nothing is ever deleted
+here; :meth:`Table.superseded_folders` tells a retention policy what it may remove.
 """
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import conform, empty_frame
+from tillhouse.operators.merge import matching
+from tillhouse.operators.sieve import Sieve
 from tillhouse.schemas import LONG, STRING, schema
 from tillhouse.sources.filesystem import finished_folders
 
@@ -42,15 +44,15 @@ class Layout:
     cluster_by: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class _Write:
-    """One finished folder. It takes the place of the earlier writes from number ``since`` on."""
+    """One folder. It stands for all writes from number ``since`` to its own."""
 
     number: int
     since: int
     kind: str
     run: str
-    attempt: str
+    attempt: str = field(default_factory=lambda: uuid4().hex[:8])
 
     @classmethod
     def parse(cls, folder: str) -> "_Write":
@@ -72,11 +74,22 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows or, given a run, the rows as they were before that run wrote."""
-        return self.read_with_write_order(before).drop(WRITE)
+        return self._resolve(self._live(before)).drop(WRITE)
+
+    def read_with_write_order(self) -> DataFrame:
+        """The current rows with the column ``write``, which is higher for rows written later."""
+        return self._resolve(self._live())
+
+    def read_candidates(self, batch: DataFrame, keys: Sequence[str], before: str | None = None) -> DataFrame:
+        """As :meth:`read`, but only the rows whose keys are in the batch and a few others.
+
+        The table is scanned and not shuffled. An upsert must never change a row's value in ``keys``.
+        """
+        return self._resolve(self._live(before), Sieve(batch, keys)).drop(WRITE)
 
-    def read_with_write_order(self, before: str | None = None) -> DataFrame:
-        """As :meth:`read`, with the column ``write``, which is higher for rows written later."""
-        return self._resolve(self._live(before))
+    def read_matching(self, batch: DataFrame, keys: Sequence[str], before: str | None = None) -> DataFrame:
+        """As :meth:`read_candidates`, without the few others."""
+        return matching(self.read_candidates(batch, keys, before), batch, keys)
 
     def written_by(self, *runs: str) -> DataFrame:
         """The rows that these runs wrote, read from their own folders only."""
@@ -97,8 +110,7 @@ class Table:
     def create(self) -> None:
         """Create the table, empty and with its declared types, unless it exists."""
         if not finished_folders(self.spark, self.path):
-            folder = _Write(0, 0, "create", "create", uuid4().hex[:8]).folder
-            empty_frame(self.spark, self.layout.schema).write.parquet(f"{self.path}/{folder}")
+            empty_frame(self.spark, self.layout.schema).write.parquet(self._folder(_Write(0, 0, "create", "create")))
 
     def append(self, rows: DataFrame, run: str) -> None:
         """Add the rows."""
@@ -112,37 +124,42 @@ class Table:
 
     def replace(self, rows: DataFrame, run: str) -> None:
         """Make the rows the table's whole content. They may be computed from the table itself."""
-        self._write(rows, run, "replace", since=0)
+        self._write(rows, run, "replace")
 
-    def compact(self, run: str) -> None:
-        """Merge the small folders of many runs into one. No row changes.
+    def compact(self, run: str, thin_out: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge the folders of many runs into one. Writes that finish meanwhile stay on top of it.
 
         Upserts are folded into a new copy of the table. Plain appends need no such copy: only those
-        since the last compaction are rewritten.
+        since the last compaction are rewritten. No row changes, unless ``thin_out`` chooses among all
+        rows, which it gets with their write order.
         """
-        live = self._live()
-        if any(write.kind == "upsert" for write in live[1:]):
-            merged, rows = live, self.read()
-        else:
-            merged = [write for write in live if write.kind in ("append", "upsert")]
-            rows = self._scan(merged)
-        if len(merged) > 1:
-            self._write(rows.hint("rebalance", *self.layout.cluster_by), run, "compact", merged[0].since)
+        merged = self._live()
+        if not thin_out and not any(write.kind == "upsert" for write in merged[1:]):
+            merged = [write for write in merged if write.kind in ("append", "upsert")]
+        if len(merged) > (0 if thin_out else 1):
+            rows = self._resolve(merged)
+            rows = thin_out(rows) if thin_out else rows.hint("rebalance", *self.layout.cluster_by)
+            self._save(rows, _Write(merged[-1].number, merged[0].since, "compact", run))
 
     def live_files(self) -> DataFrame:
         """The ``path`` and ``length`` of each data file of the current table, from listings alone."""
-        folders = [f"{self.path}/{write.folder}" for write in self._live()]
+        folders = [self._folder(write) for write in self._live()]
         if not folders:
             return empty_frame(self.spark, schema(path=STRING, length=LONG))
         return self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True).select("path", "length")
 
     def superseded_folders(self) -> list[str]:
-        """The folders that only jobs which are already running may still need."""
-        return [f"{self.path}/{write.folder}" for write in sorted(set(self._writes()) - set(self._live()))]
+        """The folders that only running jobs may still need. The last run's stays, to show where it ended."""
+        writes = self._writes()
+        needed = {*self._live(), *[write for write in writes if write.kind != "compact"][-1:]}
+        return [self._folder(write) for write in writes if write not in needed]
+
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{write.folder}"
 
     def _writes(self) -> list[_Write]:
-        writes = map(_Write.parse, finished_folders(self.spark, self.path))
-        return sorted(write for write in writes if write.kind != "create")
+        writes = [write for write in map(_Write.parse, finished_folders(self.spark, self.path)) if write.number]
+        return sorted(writes, key=lambda write: (write.number, write.kind == "compact", -write.since))
 
     def _live(self, before: str | None = None) -> list[_Write]:
         live: list[_Write] = []
@@ -154,35 +171,39 @@ class Table:
             live.append(write)
         return live
 
-    def _resolve(self, writes: Sequence[_Write]) -> DataFrame:
+    def _resolve(self, writes: Sequence[_Write], sieve: Sieve | None = None) -> DataFrame:
+        def scan(some: Sequence[_Write]) -> DataFrame:
+            return sieve(self._scan(some)) if sieve else self._scan(some)
+
         upserts = [write for write in writes[1:] if write.kind == "upsert"]
         if not upserts:
-            return self._scan(writes)
-        older, newer = self._scan(writes[:-1]).alias("older"), self._scan(upserts).alias("newer")
+            return scan(writes)
+        older, newer = scan(writes[:-1]).alias("older"), scan(upserts).alias("newer")
         replaced = [F.col(f"older.{column}") == F.col(f"newer.{column}") for column in self.layout.key]
         replaced.append(F.col(f"older.{WRITE}") < F.col(f"newer.{WRITE}"))
-        return older.join(newer, replaced, "left_anti").unionByName(self._scan(writes[-1:]))
+        return older.join(newer, replaced, "left_anti").unionByName(scan(writes[-1:]))
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         stored = schema(self.layout.schema, **{WRITE: STRING})
         if not writes:
             return empty_frame(self.spark, stored)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
+        return reader.parquet(*map(self._folder, writes))
 
-    def _write(self, rows: DataFrame, run: str, kind: str, since: int | None = None) -> None:
-        if not RUN_NAME.fullmatch(run):
-            raise ValueError(f"A run name holds only letters, digits, '-' and '_', not {run!r}.")
+    def _write(self, rows: DataFrame, run: str, kind: str) -> None:
         writes = self._writes()
-        if any(write.run == run for write in writes):
-            return
-        number = writes[-1].number + 1 if writes else 1
-        write = _Write(number, number if since is None else since, kind, run, uuid4().hex[:8])
+        if all(write.run != run for write in writes):
+            number = writes[-1].number + 1 if writes else 1
+            self._save(rows, _Write(number, 0 if kind == "replace" else number, kind, run))
+
+    def _save(self, rows: DataFrame, write: _Write) -> None:
+        if not RUN_NAME.fullmatch(write.run):
+            raise ValueError(f"A run name holds only letters, digits, '-' and '_', not {write.run!r}.")
         (
             self._arranged(conform(rows, self.layout.schema))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.layout.partition_by)
-            .parquet(f"{self.path}/{write.folder}")
+            .parquet(self._folder(write))
         )
 
     def _arranged(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from tillhouse.documents.validation import valid_documents
 from tillhouse.functions.dates import micros, micros_between, slot_start, time_slot
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.intervals import unite_intervals
-from tillhouse.operators.merge import matching
 from tillhouse.schemas import EVENTS, LONG, ORDERS, STRING, TIMESTAMP, schema, without
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
@@ -36,6 +35,32 @@ VISIT_GAP = timedelta(minutes=30)
 SEEN_EVENTS = Layout(
     "seen_events", without(EVENTS.schema, "arrived_at", "session_id", "page", "browser", "referrer"), key=("event_id",)
 )
+SEEN_ORDERS = Layout(
+    "seen_orders",
+    schema(doc_seq=LONG, order_id=STRING, user_id=STRING, created_at=TIMESTAMP, slot=LONG),
+    key=("order_id",),
+)
+CHECKOUT_ORDERS = Layout(
+    "checkout_orders",
+    schema(event_id=STRING, user_id=STRING, checkout_at=TIMESTAMP, order_id=STRING, ordered_at=TIMESTAMP, slot=LONG),
+    key=("event_id",),
+)
+WINDOW_VISITORS = Layout(
+    "window_visitors",
+    schema(window_start=TIMESTAMP, device=STRING, user_id=STRING),
+    key=("window_start", "device", "user_id"),
+)
+TRAFFIC = Layout(
+    "traffic",
+    schema(window_start=TIMESTAMP, device=STRING, event_count=LONG, purchases=LONG, active_users=LONG),
+    key=("window_start", "device"),
+)
+# An upsert replaces all visits of a user, which also removes those that a late event has joined.
+VISITS = Layout(
+    "visits",
+    schema(user_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, event_count=LONG, purchases=LONG),
+    key=("user_id",),
+)
 
 
 class EventJob(StreamJob):
@@ -101,21 +126,16 @@ class TrafficWindows(EventJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        window = schema(window_start=TIMESTAMP, device=STRING)
         self.events = self._table(SEEN_EVENTS)
-        self.visitors = self._table(
-            Layout("window_visitors", schema(window, user_id=STRING), key=(*window.names, "user_id"))
-        )
-        self.counts = self._table(
-            Layout("traffic", schema(window, event_count=LONG, purchases=LONG, active_users=LONG), tuple(window.names))
-        )
+        self.visitors = self._table(WINDOW_VISITORS)
+        self.counts = self._table(TRAFFIC)
 
     def store(self, batch: DataFrame, run: str) -> None:
         window, figures = self.counts.layout.key, ("event_count", "purchases", "active_users")
         events = append_first_copies(self.events, batch, run)
         events = events.withColumns({"window_start": slot_start("timestamp", TRAFFIC_WINDOW), **_event_counts()})
         visitors = append_first_copies(self.visitors, events, run, order=["user_id"])
-        stored = matching(self.counts.read(before=run), events, window)
+        stored = self.counts.read_matching(events, window, before=run)
         counts = union_all([stored, events, visitors.withColumn("active_users", F.lit(1))])
         self.counts.upsert(counts.groupBy(*window).agg(*(F.sum(name).alias(name) for name in figures)), run)
 
@@ -129,37 +149,37 @@ class Visits(EventJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        visit = schema(user_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, event_count=LONG, purchases=LONG)
         self.events = self._table(SEEN_EVENTS)
-        # An upsert replaces all visits of a user, which also removes those that were joined.
-        self.visits = self._table(Layout("visits", visit, key=("user_id",)))
+        self.visits = self._table(VISITS)
 
     def store(self, batch: DataFrame, run: str) -> None:
         events = append_first_copies(self.events, batch, run)
         moment = F.col("timestamp")
         moments = events.withColumns({"started_at": moment, "ended_at": moment, **_event_counts()})
-        stored = matching(self.visits.read(before=run), events, ["user_id"])
+        stored = self.visits.read_matching(events, ["user_id"], before=run)
         visits = unite_intervals(union_all([stored, moments]), ["user_id"], VISIT_GAP, ["event_count", "purchases"])
         self.visits.upsert(visits, run)
 
 
 class CheckoutOrders(StreamJob):
-    """Keep each checkout matched to the order that followed it, whichever of the two arrives first."""
+    """Keep each checkout matched to the order that followed it, whichever of the two arrives first.
+
+    Both are stored with their half-hour ``slot``. An order can only serve a checkout of the same user in
+    its own slot or the one before, so a batch looks again at those and at nothing else.
+    """
 
     inputs = (EVENTS.name, ORDERS.name)
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        order = schema(doc_seq=LONG, order_id=STRING, user_id=STRING, created_at=TIMESTAMP)
-        match = schema(event_id=STRING, user_id=STRING, checkout_at=TIMESTAMP, order_id=STRING, ordered_at=TIMESTAMP)
         self.events = self._table(SEEN_EVENTS)
-        self.orders = self._table(Layout("seen_orders", order, key=("order_id",)))
-        self.matches = self._table(Layout("checkout_orders", match, key=("event_id",)))
+        self.orders = self._table(SEEN_ORDERS)
+        self.matches = self._table(CHECKOUT_ORDERS)
 
     def transform(self, streams: Streams) -> DataFrame:
-        events = valid_documents(streams[EVENTS.name], EVENTS).select(*self.events.layout.schema.names)
-        orders = stageable(streams[ORDERS.name], ORDERS).select(*self.orders.layout.schema.names)
-        return combine({EVENTS.name: events, ORDERS.name: orders})
+        events = valid_documents(streams[EVENTS.name], EVENTS).select(SEEN_EVENTS.schema.names)
+        orders = stageable(streams[ORDERS.name], ORDERS).withColumn("slot", time_slot("created_at", CHECKOUT_WINDOW))
+        return combine({EVENTS.name: events, ORDERS.name: orders.select(SEEN_ORDERS.schema.names)})
 
     def store(self, batch: DataFrame, run: str) -> None:
         documents = separate(batch)
@@ -170,12 +190,15 @@ class CheckoutOrders(StreamJob):
                 partial(append_first_copies, self.orders, documents[ORDERS.name], run),
             ],
         )
-        new_checkouts = new_events.where(F.col("event_type") == "start_checkout")
-        new_checkouts = new_checkouts.select("event_id", "user_id", F.col("timestamp").alias("checkout_at"))
-        stored = self.matches.read(before=run).select(*new_checkouts.columns)
-        affected = _near(stored, "checkout_at", new_orders, "created_at", slots=(-1, 0))
-        checkouts = materialize(new_checkouts.unionByName(affected), "checkouts")
-        orders = _near(self.orders.read(), "created_at", checkouts, "checkout_at", slots=(0, 1))
+        new_checkouts = new_events.where(F.col("event_type") == "start_checkout").select(
+            "event_id",
+            "user_id",
+            F.col("timestamp").alias("checkout_at"),
+            time_slot("timestamp", CHECKOUT_WINDOW).alias("slot"),
+        )
+        affected = self.matches.read_matching(_with_neighbour_slot(new_orders, -1), ["user_id", "slot"], before=run)
+        checkouts = materialize(new_checkouts.union(affected.select(new_checkouts.columns)), "checkouts")
+        orders = self.orders.read_candidates(_with_neighbour_slot(checkouts, +1), ["user_id", "slot"])
         self.matches.upsert(match_checkouts(checkouts, orders), run)
 
 
@@ -187,8 +210,5 @@ def _event_counts() -> dict[str, Column]:
     return {"event_count": F.lit(1), "purchases": (F.col("event_type") == "purchase").cast("int")}
 
 
-def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str, slots: tuple[int, ...]) -> DataFrame:
-    """The rows in one of the given half-hour slots around a row of the same user in ``others``."""
-    wanted = F.explode(F.array(*(time_slot(other_time, CHECKOUT_WINDOW) + offset for offset in slots)))
-    slotted = rows.withColumn("slot", time_slot(time, CHECKOUT_WINDOW))
-    return matching(slotted, others.select("user_id", wanted.alias("slot")), ["user_id", "slot"]).drop("slot")
+def _with_neighbour_slot(rows: DataFrame, step: int) -> DataFrame:
+    return rows.withColumn("slot", F.explode(F.array("slot", F.col("slot") + step)))

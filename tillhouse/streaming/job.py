@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.merge import first_unseen
+from tillhouse.operators.merge import first_per_key
 from tillhouse.plans.compaction import compact_tables
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.tables import Layout, Table
@@ -103,6 +103,7 @@ def separate(batch: DataFrame) -> dict[str, DataFrame]:
 
 def append_first_copies(table: Table, batch: DataFrame, run: str, order: Sequence[str] = ("doc_seq",)) -> DataFrame:
     """Add the batch's first row of each key that the table has never seen, and return those rows."""
-    rows = batch.select(*table.layout.schema.names)
-    table.append(first_unseen(rows, table.read(before=run), table.layout.key, order), run)
+    key, rows = list(table.layout.key), batch.select(table.layout.schema.names)
+    known = table.read_candidates(rows, key, before=run)
+    table.append(first_per_key(rows, key, order).join(known, key, "left_anti"), run)
     return table.written_by(run)

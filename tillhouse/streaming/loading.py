@@ -11,7 +11,6 @@ from tillhouse.functions.dates import instant, utc_date
 from tillhouse.marts.store import Marts
 from tillhouse.operators.frames import conform, union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import matching
 from tillhouse.operators.windows import Next, RunningSum, changes_only, sliced_window
 from tillhouse.plans.compaction import growing_tables
 from tillhouse.plans.load import LoadRun
@@ -119,7 +118,7 @@ class UserHistory(StreamJob):
 
     def store(self, batch: DataFrame, run: str) -> None:
         # A user's open version leads the user's new documents, and the numbering goes on from it.
-        current = materialize(matching(self.history.read(before=run).where("is_current"), batch, ["user_id"]))
+        current = materialize(self.history.read_matching(batch, ["user_id"], before=run).where("is_current"))
         opened_by = current.select("user_id", F.col("doc_seq").alias("opened_by"))
         later = lookup(batch.distinct(), opened_by, ["user_id"], "left")
         later = later.where(F.col("opened_by").isNull() | (F.col("doc_seq") > F.col("opened_by"))).drop("opened_by")
@@ -162,7 +161,7 @@ class EventsAwaitingUsers(StreamJob):
             ],
         )
         events = new_events.unionByName(self.waiting.read(before=run))
-        users = matching(self.users.read(), events, ["user_id"])
+        users = self.users.read_candidates(events, ["user_id"])
         users = users.select("user_id", F.col("arrived_at").alias("known_at"))
         tried = materialize(lookup(events, users, ["user_id"], "left"))
         ready = tried.where(F.col("known_at").isNotNull()).withColumns(

@@ -71,7 +71,7 @@ def stream_sessions(spark: SparkSession, data_dir: str, batches: int = BATCHES)
 
 def stream_checkout_orders(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each checkout with the order that followed within half an hour, if any did."""
-    return _replayed(events.CheckoutOrders(spark, _target(spark)), data_dir, batches).matches.read()
+    return _replayed(events.CheckoutOrders(spark, _target(spark)), data_dir, batches).matches.read().drop("slot")
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

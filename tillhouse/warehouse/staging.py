@@ -12,7 +12,7 @@ from tillhouse.documents.validation import field_rules, quarantine_table, valid_
 from tillhouse.functions.dates import instant
 from tillhouse.functions.numbers import fits_money
 from tillhouse.operators.frames import conform
-from tillhouse.operators.merge import FIRST_SEQ, LAST_SEQ, first_per_key, matching, merge_versions
+from tillhouse.operators.merge import FIRST_SEQ, LAST_SEQ, first_per_key, merge_versions
 from tillhouse.operators.rules import failed_rules
 from tillhouse.schemas import (
     COLLECTIONS,
@@ -197,7 +197,7 @@ class Staging:
         table = Table(self.spark, self.root, rule.layout)
         versions = rule.versions(documents).withColumn("loaded_at", instant(run_time))
         # Matching on the raw documents reads one column of them. A few rows are then rewritten unchanged.
-        stored = matching(table.read(before=run), documents, [rule.collection.key])
+        stored = table.read_matching(documents, [rule.collection.key], before=run)
         table.upsert(rule.merge(versions.unionByName(stored), highest=["loaded_at"]), run)
 
     def insert_new_events(self, documents: DataFrame, run_time: datetime, run: str) -> None:
@@ -206,7 +206,8 @@ class Staging:
         write = self.events.append
         if self.events.runs():
             arrivals = documents.groupBy("event_id").agg(F.min("doc_seq").alias("batch_seq"))
-            stored = self.events.read(before=run).select("event_id", F.col("doc_seq").alias("stored_seq"))
+            stored = self.events.read_candidates(documents, ["event_id"], before=run)
+            stored = stored.select("event_id", F.col("doc_seq").alias("stored_seq"))
             known = materialize(stored.join(arrivals, "event_id").withColumnRenamed("event_id", "known_id"))
             is_copy = (F.col("event_id") == F.col("known_id")) & (F.col("doc_seq") >= F.col("stored_seq"))
             new = new.join(known, is_copy, "left_anti")

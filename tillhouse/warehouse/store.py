@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
 from tillhouse.operators.keys import assign_keys
-from tillhouse.operators.merge import matching, overlay
+from tillhouse.operators.merge import overlay
 from tillhouse.schemas import (
     BOOLEAN,
     EVENTS,
@@ -154,7 +154,7 @@ class Warehouse:
         orders = overlay(waiting.select(order_columns).distinct(), orders.select(order_columns), ["order_id"])
         unloaded = facts.unloaded_sales(
             facts.order_lines(items, orders),
-            matching(self.fact_sales.read(before=run), orders, ["order_id"]),
+            self.fact_sales.read_candidates(orders, ["order_id"], before=run),
             self.dim_date.read(),
             self.dim_users.read(),
             self.dim_products.read(),
@@ -164,7 +164,7 @@ class Warehouse:
     def append_events(self, events: DataFrame, run_time: datetime, run: str) -> None:
         """Load newly staged events, and the events that were waiting for a dimension row."""
         events = overlay(self.waiting_events.read(before=run), events.select(EVENTS.fields.names), ["event_id"])
-        loaded = self.fact_events.read(before=run).join(events, "event_id", "left_semi")
+        loaded = self.fact_events.read_candidates(events, ["event_id"], before=run)
         unloaded = facts.unloaded_events(events, loaded, self.dim_date.read(), self.dim_users.read())
         self._append_facts(unloaded, self.fact_events, self.waiting_events, run_time, run)
 
