@@ -21,6 +21,8 @@ def test_a_day_of_scheduled_jobs(spark, data_dir, database, tmp_path, capsys):
     assert re.search(rf"\| *{orders}\|[^|]+\| *{user_days}\|", capsys.readouterr().out)
     main(["compact-marts", marts])
     assert re.search(r"user_behavior\|.* KiB\|", capsys.readouterr().out)
+    main(["sql", "SELECT sum(total_orders) FROM dm_daily_sales", warehouse, marts])
+    assert re.search(rf"\| *{orders}\|", capsys.readouterr().out)
 
 
 def test_a_stream_runs_until_it_has_caught_up(spark, data_dir, database, tmp_path):

@@ -1,5 +1,6 @@
 """JSON documents: decoding, loading from files, streaming ingest and the field profile."""
 
+import json
 from collections import defaultdict
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests import plain_decoding
-from tests.building import NOON, at, frame
+from tests.building import NOON, at, frame, product
 from tests.comparing import assert_same_rows, connect, records, tuples
 from tillhouse.documents import queries
 from tillhouse.documents.decoding import decode
@@ -22,6 +23,7 @@ from tillhouse.sources.json_files import export_documents, read_exported_documen
 from tillhouse.sources.tables import Table
 from tillhouse.sql_text import load_sql
 from tillhouse.streaming.queries import stream_ingest
+from tillhouse.warehouse.staging import Staging
 
 # Made up for the test: JSON values of every type, and bodies that are corrupted on purpose.
 ODD_VALUES = r"""
@@ -122,6 +124,10 @@ def test_file_load_accounts_for_every_document(spark, raw_dir):
     assert tuples(json_files_to_staging(spark, raw_dir)) == expected
 
 
+def test_an_empty_export_gives_zeros(spark, empty_dir):
+    assert [row[1:] for row in tuples(json_files_to_staging(spark, empty_dir))] == [(0, 0, 0, 0, 0)] * 4
+
+
 def test_stream_routes_every_document_to_one_output(spark, raw_dir):
     database = connect(raw_dir)
     accepted = " UNION ".join(
@@ -150,3 +156,18 @@ def test_broken_lines_are_quarantined_with_their_text(spark, tmp_path):
     assert tuples(report.where(F.col("documents") > 0)) == [("users", 2, 2, 0, 0, 0)]
     quarantine = Table(spark, f"{tmp_path}/staging", RAW_QUARANTINE).read()
     assert tuples(quarantine, "body", "outcome") == [("export interrupted", "undecodable"), ("{}", "undecodable")]
+
+
+def test_a_dump_of_the_document_store_is_merged_in_the_order_of_its_ids(spark, tmp_path):
+    folder = tmp_path / "files" / "collection=products"
+    folder.mkdir(parents=True)
+    # Made up for the test: two documents of one product, the later one first.
+    versions = [("69b54dc0aaaaaaaaaa000002", "7", "15"), ("69b54dc0aaaaaaaaaa000001", "9", "14")]
+    dumped = [
+        product(_id={"$oid": oid}, stock={"$numberLong": stock}, created_at={"$date": f"2026-03-{day}T12:00:00Z"})
+        for oid, stock, day in versions
+    ]
+    (folder / "part.json").write_text("\n".join(map(json.dumps, dumped)))
+    assert tuples(read_exported_documents(spark, f"{tmp_path}/files"), "arrived_at") == [(NOON,), (NOON,)]
+    load_json_files(spark, f"{tmp_path}/files", f"{tmp_path}/staging", NOON)
+    assert tuples(Staging(spark, f"{tmp_path}/staging").products.read(), "stock", "created_at") == [(7, NOON)]

@@ -12,10 +12,12 @@ from tillhouse.marts import definitions
 from tillhouse.marts.measures import headline_measures
 from tillhouse.marts.store import Marts, newest_rows
 from tillhouse.plans.compaction import compact_marts, compact_warehouse
+from tillhouse.plans.delivery import publish_marts
 from tillhouse.plans.load import LoadRun, load_documents
 from tillhouse.plans.reporting import load_and_refresh, refresh_marts
 from tillhouse.quality.tables import count_violations
 from tillhouse.schemas import EVENTS, ORDERS, USERS
+from tillhouse.sources.jdbc import embedded_database
 from tillhouse.sources.shop import ShopData
 from tillhouse.warehouse.dimensions import Versioning
 from tillhouse.warehouse.facts import with_user
@@ -126,6 +128,16 @@ def test_headline_measures(two_runs):
     assert tuples(headline_measures(marts)) == [pytest.approx((699.96, 5, 89.996, 4, 0, 49.99))]
 
 
+def test_published_marts_equal_the_stored_ones_however_often_they_are_sent(spark, two_runs):
+    _, marts, _ = two_runs
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            publish_marts(marts, database)
+        for table, rows in marts.published().items():
+            assert tuples(database.read(table)) == tuples(rows)
+        assert database.read("dm_category_performance").count() == 2
+
+
 def test_figures_per_person_span_all_versions(two_runs):
     star = two_runs[0].star()
     lifetime = definitions.user_lifetime_behavior(

@@ -98,7 +98,7 @@ def test_history_counts_every_change_and_ignores_old_repeats(spark, tmp_path, fe
 
 def test_a_replayed_batch_of_the_whole_chain_adds_no_user_versions(spark, tmp_path, feed):
     job = DocumentsToMarts(spark, str(tmp_path))
-    job.clock = lambda: NOON
+    job.fixed_time = NOON
     one_of_each = {"users": [user()], "products": [product()], "orders": [order()], "events": [event()]}
     feed(job, failing=job.warehouse.fact_events, **one_of_each)
     assert [table.count() for table in job.warehouse.star()] == [1096, 1, 1, 1, 1]

@@ -14,8 +14,8 @@ from tests.comparing import records, tuples
 from tillhouse.quality.queries import table_sizes
 from tillhouse.quality.tables import measure_tables
 from tillhouse.schemas import INT, ORDERS, STRING, schema
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.sources.jdbc import embedded_database
-from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.tables import Layout, Table
 

@@ -9,7 +9,7 @@ from tillhouse.documents.validation import valid_documents
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import USERS
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def group_accounts(documents: DataFrame) -> DataFrame:

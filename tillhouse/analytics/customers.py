@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.windows import RunningSum, range_slices, sliced_window
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.warehouse.facts import events_per_day, sales_per_day, with_date, with_user
 
 TOP_SCORE = 5

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillhouse.documents.extraction import document_times
 from tillhouse.functions.dates import micros_between
 from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.windows import SLICE, range_slices, row_number, sliced_window
-from tillhouse.quality.feeds import document_times
 from tillhouse.schemas import BINARY, DATE, LONG, schema
 from tillhouse.sources.shop import Documents
 from tillhouse.sources.tables import Layout

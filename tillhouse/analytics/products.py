@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import count_neighbours, frequent_sets, page_rank, with_basket_sizes
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.warehouse.facts import with_product
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import accounts, customers, estimates, orders, products, sales, sessions, stock
 from tillhouse.clock import LOAD_TIME, REPORT_DATE, run_name
 from tillhouse.marts.definitions import product_sales
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.scratch import scratch_folder
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.tables import Table
 from tillhouse.warehouse.staging import staged_events, staged_order_items, staged_orders, staged_products

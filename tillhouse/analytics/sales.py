@@ -11,7 +11,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import as_of_join
 from tillhouse.operators.merge import first_per_key
 from tillhouse.operators.windows import RunningSum, range_slices, row_number, sliced_window
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.warehouse.dimensions import label_dates
 from tillhouse.warehouse.facts import sales_per_day, with_date, with_product, with_user
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant, utc_date
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import as_of_join, lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 SESSION = ("user_id", "session_id")
 ABANDONED_AFTER = timedelta(hours=24)

@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import named_queries
-from tillhouse.clock import as_utc
+from tillhouse.clock import as_utc, run_name
 from tillhouse.documents.extraction import LOOKBACK_MINUTES
 from tillhouse.marts.measures import headline_measures
 from tillhouse.marts.store import Marts
 from tillhouse.plans import compaction, load, reporting
-from tillhouse.plans.delivery import deliver_daily_sales
+from tillhouse.plans.delivery import deliver_daily_sales, publish_marts
 from tillhouse.plans.json_load import load_json_files
+from tillhouse.plans.views import register_views
 from tillhouse.quality.tables import count_violations
 from tillhouse.session import build_session
 from tillhouse.sources.jdbc import Database
@@ -23,6 +24,7 @@ from tillhouse.sources.shop import ShopData
 from tillhouse.streaming import events, loading
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.streaming.job import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP
+from tillhouse.warehouse import maintenance
 from tillhouse.warehouse.dimensions import Versioning
 from tillhouse.warehouse.store import Warehouse
 
@@ -62,6 +64,7 @@ ARGUMENTS = {
     "--versioning": {"type": Versioning, "choices": list(Versioning), "default": Versioning.EVERY_RUN},
     "--once": {"action": "store_true", "help": "stop when caught up, instead of running every five minutes"},
     "--output": {"help": "a new folder for the whole result, as Parquet"},
+    "statement": {},
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of those that the queries command lists"},
 }
@@ -127,6 +130,24 @@ def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return count_violations(Warehouse(spark, args.warehouse).star())
 
 
+def correct_sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Update changed sales facts and delete those of lost orders, from staging."""
+    warehouse = Warehouse(spark, args.warehouse)
+    orders, items = warehouse.staging.orders.read(), warehouse.staging.order_items.read()
+    corrections = maintenance.correct_sales(warehouse, orders, items, run_name("correct", args.run_time))
+    return corrections.groupBy("action").count()
+
+
+def collapse_versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge successive equal user versions and point the facts at the survivors."""
+    maintenance.collapse_versions(Warehouse(spark, args.warehouse), run_name("collapse", args.run_time))
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mirror the five stored marts in a database."""
+    publish_marts(Marts(spark, args.marts), Database(spark, args.target_url))
+
+
 def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the daily sales from a warehouse in one database and deliver them to another."""
     deliver_daily_sales(Database(spark, args.source_url), Database(spark, args.target_url), args.run_time.date())
@@ -138,10 +159,15 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run(Inbox(spark, args.source).streams(job.inputs), UNTIL_CAUGHT_UP if args.once else EVERY_FIVE_MINUTES)
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of shop tables."""
-    result = named_queries()[args.name](spark, args.source)
-    return result.write.parquet(args.output) if args.output else result
+    return named_queries()[args.name](spark, args.source)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL on the stored tables, such as stg_orders, dds_fact_sales and dm_daily_sales."""
+    register_views(Warehouse(spark, args.warehouse), Marts(spark, args.marts))
+    return spark.sql(args.statement)
 
 
 _LOAD_ARGUMENTS = "--source --warehouse --format --run-time --take --lookback-minutes --versioning"
@@ -157,9 +183,13 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "compact-warehouse": (compact_warehouse, "--warehouse"),
     "superseded": (list_superseded, "--warehouse --marts"),
     "check": (check, "--warehouse"),
+    "correct-sales": (correct_sales, "--warehouse --run-time"),
+    "collapse-versions": (collapse_versions, "--warehouse --run-time"),
+    "publish": (publish, "--marts --target-url"),
     "deliver": (deliver, "--source-url --target-url --run-time"),
     "stream": (stream, "job --source --target --once"),
     "query": (query, "name --source --output"),
+    "sql": (sql, "statement --warehouse --marts --output"),
 }
 
 
@@ -188,5 +218,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run_time = as_utc(args.run_time or datetime.now(UTC))
     command, _ = COMMANDS[args.command]
     report = command(SparkSession.getActiveSession() or build_session(f"tillhouse {args.command}"), args)
-    if report is not None:
+    if getattr(args, "output", None):
+        report.write.parquet(args.output)
+    elif report is not None:
         report.show(SHOWN_ROWS, truncate=60)

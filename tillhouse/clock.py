@@ -1,4 +1,4 @@
-"""Run times. Jobs never read the wall clock, so a run can be repeated with the same result."""
+"""Run times. Batch jobs never read the wall clock, so a run can be repeated with the same result."""
 
 from datetime import UTC, date, datetime, time
 

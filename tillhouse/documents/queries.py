@@ -13,8 +13,8 @@ from tillhouse.functions.dates import instant
 from tillhouse.operators.frames import stack
 from tillhouse.operators.rules import Rules, violations
 from tillhouse.schemas import COLLECTIONS, EVENTS, ORDERS, PRODUCTS, USERS, Collection
+from tillhouse.scratch import scratch_folder
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.shop import ShopData
 from tillhouse.sources.tables import Layout, Table
 

@@ -9,7 +9,7 @@ from tillhouse.clock import REPORT_DATE, run_name, start_of
 from tillhouse.functions.dates import instant, utc_date
 from tillhouse.marts import definitions
 from tillhouse.marts.store import Marts, replace_recent
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.scratch import scratch_folder
 from tillhouse.sources.shop import ShopData
 
 # Queries that show how marts change over time first refresh them as of this day.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.sessions import SESSION
 from tillhouse.functions.dates import instant, time_slot
 from tillhouse.models.learning import fit_logistic
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 TRAITS = ("event_type", "device", "browser", "referrer", "section", "quarter_of_day")
 HASHED_FEATURES = 4096

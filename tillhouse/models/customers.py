@@ -4,6 +4,7 @@ The predictions learn from the month before the one they predict: what was known
 that month began, against what the customer then did. They never see the predicted month.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.learning import SEED, fit_probability, with_features
 from tillhouse.operators.frames import union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.warehouse.facts import events_per_day, with_date, with_user
 
 SEGMENT_MEASURES = ("total_events", "total_sessions", "total_orders", "total_spent")
 
 # Past activity counts half as much after this many days.
 HALF_LIFE_DAYS = 30
+# With this many recent orders, a customer's own rate of spending counts as much as the model.
+HALF_TRUST_ORDERS = 30
+MONTH_DAYS = 30.4
 
 
 def segment_customers(behavior: DataFrame, segments: int = 5) -> DataFrame:
@@ -86,9 +90,9 @@ def predict_repeat_purchase(activity: DataFrame, month: date) -> DataFrame:
 def predict_spend(activity: DataFrame, month: date) -> DataFrame:
     """For each earlier customer, the ``predicted_spend`` and the ``actual_spend`` in the month.
 
-    The prediction is the chance of buying times the spend of those who do. The second part is linear
-    in recent orders and spend, so an account a thousand times the usual size is not extrapolated wildly,
-    and it is weighted so that such an account does not decide the fit.
+    The prediction is the chance of buying times the spend of those who do. That spend is regressed on
+    recent orders and spend, with weights that keep a few huge accounts from deciding the fit. The more
+    orders a customer has, the more the customer's own monthly rate takes the regression's place.
     """
     learning, current = customer_months(activity, month)
     probability = fit_probability(learning, _history_features(), F.col("bought"))
@@ -100,7 +104,10 @@ def predict_spend(activity: DataFrame, month: date) -> DataFrame:
         spend = sum((rate * float(slope) for rate, slope in zip(rates, model.coefficients)), F.lit(model.intercept))
     else:
         spend = F.col("recent_spend")
-    predicted = probability * F.greatest(spend, F.lit(0.0))
+    faded_days = (1 - F.pow(F.lit(0.5), F.col("days_known") / HALF_LIFE_DAYS)) * HALF_LIFE_DAYS / math.log(2)
+    own_rate = F.col("recent_spend") * MONTH_DAYS / F.greatest(faded_days, F.lit(MONTH_DAYS))
+    trust = F.col("recent_orders") / (F.col("recent_orders") + HALF_TRUST_ORDERS)
+    predicted = probability * F.greatest(trust * own_rate + (1 - trust) * spend, F.lit(0.0))
     return current.select("user_id", predicted.alias("predicted_spend"), "actual_spend")
 
 

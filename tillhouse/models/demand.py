@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.warehouse.facts import sales_per_day, with_date, with_product
 
 HORIZON_DAYS = 14

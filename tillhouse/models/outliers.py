@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import as_of_join, lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.warehouse.facts import with_user
 
 # An order is unusual from this many robust standard deviations above the median of any signal.
 UNUSUAL_SCORE = 3.5
-# The 95th percentile of a normal distribution lies this many standard deviations above its median.
-NORMAL_P95 = 1.645
+# The 99th percentile of a normal distribution lies this many standard deviations above its median.
+NORMAL_P99 = 2.326
 # Signals are logarithms, so no spread is taken as less than about 5%.
 MIN_SPREAD = 0.05
 
@@ -63,15 +63,15 @@ def order_signals(
 def score_orders(signals: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """Add each order's ``score``, whether it ``is_unusual``, and the signals that say so as ``reasons``.
 
-    What is normal is learned from the orders themselves, through the median and the 95th percentile of
-    each signal, which the outliers cannot shift.
+    What is normal is learned from the orders themselves, through the median and the 99th percentile of
+    each signal, which rare outliers cannot shift.
     """
     signals = materialize(signals, "signals")
-    norms = signals.agg(*(F.percentile_approx(name, [0.5, 0.95]) for name in SIGNALS)).first()
+    norms = signals.agg(*(F.percentile_approx(name, [0.5, 0.99]) for name in SIGNALS)).first()
     scores = {}
     for name, norm in zip(SIGNALS, norms, strict=True):
         median, high = norm or (0.0, 0.0)
-        scores[name] = (F.col(name) - median) / max((high - median) / NORMAL_P95, MIN_SPREAD)
+        scores[name] = (F.col(name) - median) / max((high - median) / NORMAL_P99, MIN_SPREAD)
     score = F.greatest(F.lit(0.0), *scores.values())
     reasons = F.concat_ws(",", *(F.when(value >= threshold, name) for name, value in scores.items()))
     return signals.withColumns({"score": score, "is_unusual": score >= threshold, "reasons": reasons}).select(

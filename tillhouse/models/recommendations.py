@@ -7,8 +7,8 @@ from tillhouse.analytics.products import product_pairs
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.windows import range_slices, row_number, sliced_window
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
 
 # A rule's confidence is taken as if its product had this many more orders, which tames rare products.
 CONFIDENCE_PRIOR_ORDERS = 5

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 BLOCK_SIZE = 256
 # Scores are stored this often, so that a lost executor costs no more than these iterations.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # ``monotonically_increasing_id`` holds a row's place in its partition in this many low bits.
 PLACE_BITS = 33

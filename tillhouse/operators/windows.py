@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import find_busy_keys
-from tillhouse.sources.scratch import materialize
+from tillhouse.scratch import materialize
 
 # The column that holds a row's slice. It rises along a key's order, or is null for all rows of the key.
 SLICE = "_slice"

@@ -11,9 +11,9 @@ from tillhouse.documents.screening import ACCEPTED, INVALID, RAW_QUARANTINE, UND
 from tillhouse.functions.dates import instant
 from tillhouse.operators.frames import stack, union_all
 from tillhouse.schemas import COLLECTIONS, Collection
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.json_files import read_exported_documents
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.warehouse.staging import OVERFLOW, Staging, amounts_fit
 

@@ -17,8 +17,8 @@ from tillhouse.clock import as_utc, run_name
 from tillhouse.documents.extraction import LOOKBACK_MINUTES, extract_arrivals, extract_recent
 from tillhouse.functions.dates import instant
 from tillhouse.operators.frames import count_rows
+from tillhouse.scratch import scratch_scope
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.shop import Documents
 from tillhouse.sources.tables import Table
 from tillhouse.warehouse.dimensions import Versioning, current_versions

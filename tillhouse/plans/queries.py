@@ -22,13 +22,14 @@ from tillhouse.plans.delivery import DAILY_SALES_TABLE, deliver_daily_sales
 from tillhouse.plans.json_load import load_json_files
 from tillhouse.plans.load import LoadRun, load_arrivals, load_documents, load_recent, new_arrivals
 from tillhouse.plans.reporting import load_and_report, refresh_marts
+from tillhouse.scratch import materialize, scratch_folder
 from tillhouse.session import run_together
 from tillhouse.sources.jdbc import Database, embedded_database
 from tillhouse.sources.json_files import export_documents
-from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.shop import ShopData, Star
 from tillhouse.sources.tables import Table
 from tillhouse.warehouse.queries import describe_sales, scratch_warehouse
+from tillhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,9 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = LoadRun(new_arrivals(documents, warehouse, second), warehouse, second)
     stopped.stage()
     stopped.load_dimensions()
-    # A warehouse object holds only paths, so the restart knows nothing but what is stored.
+
+    # The restart knows nothing but the folder.
+    warehouse = Warehouse(spark, warehouse.root)
     load_arrivals(documents, warehouse, second)
     load_arrivals(documents, warehouse, third)
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.documents.extraction import LOOKBACK_MINUTES
+from tillhouse.documents.extraction import LOOKBACK_MINUTES, document_times
 from tillhouse.documents.validation import validate
 from tillhouse.functions.dates import floor_div, micros, utc_date
 from tillhouse.functions.json_values import json_type, parse_body
@@ -31,15 +31,6 @@ def count_documents(documents: Documents) -> DataFrame:
     return stack({collection.name: counts(collection) for collection in COLLECTIONS}, "collection")
 
 
-def document_times(documents: Documents) -> DataFrame:
-    """Each document once, with its collection, its arrival and its ``own_time``."""
-    times = {
-        c.name: documents[c.name].select("doc_seq", "arrived_at", F.col(c.time).alias("own_time")).distinct()
-        for c in COLLECTIONS
-    }
-    return stack(times, "collection")
-
-
 def polling_outcomes(
     documents: Documents,
     interval: timedelta = POLL_INTERVAL,

@@ -8,8 +8,8 @@ from tillhouse.clock import LOAD_TIME
 from tillhouse.operators.frames import empty_frame, union_all
 from tillhouse.quality import feeds, loading, marts, tables
 from tillhouse.schemas import STAR_SCHEMAS
+from tillhouse.scratch import scratch_folder
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.shop import ShopData, Star
 from tillhouse.sources.tables import Layout, Table
 from tillhouse.warehouse import dimensions

@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.filesystem import locate
+from tillhouse.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,12 +29,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what :func:`materialize` writes inside the block at its end, for jobs that run for long."""
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """A new folder that is removed when the block ends. Inside it, :func:`materialize` writes there too."""
     folder = _new_name(spark, "scope")
     token = _open_scope.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _open_scope.reset(token)
         file_system, path = locate(spark, folder)

@@ -1 +1 @@
-"""Reading and writing: input tables, managed Parquet tables, JSON exports, databases and scratch space."""
+"""Reading and writing: input tables, managed Parquet tables, JSON exports and databases."""

@@ -1,27 +1,49 @@
-"""Documents as JSON text files, one folder per collection.
+"""Documents as JSON text files, one document per line and one folder ``collection=NAME`` per collection.
 
-Each line is an envelope with the document's arrival number, its arrival time and its text as ``body``.
-The envelope keeps the order of arrival, which merges need, and carries any body unchanged: one that is
-missing, cut off or spread over several lines.
+A line has one of two forms:
+
+* An envelope with ``doc_seq``, ``arrived_at`` and the document's text as ``body``. It keeps the exact
+  order of arrival and carries any body unchanged, even one that is missing or spans several lines.
+* The document itself, as a document store dumps it in relaxed Extended JSON. Its object id then stands
+  in for the arrival: it starts with the second of insertion and ends with the writer's counter.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import RAW_DOCUMENT, STRING, schema, without
+from tillhouse.schemas import ARRIVAL, RAW_DOCUMENT, STRING, schema
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 
+OBJECT_ID_PATTERN = r"\b[0-9a-f]{24}\b"
+# Extended JSON wraps times and some numbers in an object with a single field of one of these names.
+WRAPPED_VALUE_PATTERN = r'\{\s*"\$(?:date|numberInt|numberLong|numberDouble|numberDecimal)"\s*:\s*("[^"\\]*")\s*\}'
+
 
 def export_documents(raw: DataFrame, folder: str) -> None:
-    """Write raw documents to ``folder/collection=NAME``. The folder must not exist yet."""
+    """Write raw documents in envelopes. The folder must not exist yet."""
     raw.select(*RAW_DOCUMENT.names).write.options(**JSON_OPTIONS).partitionBy("collection").json(folder)
 
 
 def read_exported_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw documents below ``folder``. A line that is no envelope becomes a body without a number."""
-    lines = spark.read.schema(schema(value=STRING, collection=STRING)).text(folder)
-    envelope = F.from_json("value", without(RAW_DOCUMENT, "collection"), JSON_OPTIONS)
-    opened = lines.select("value", "collection", F.inline(F.array(envelope)))
-    body = F.when(F.col("doc_seq").isNull(), F.col("value")).otherwise(F.col("body"))
-    return opened.withColumn("body", body).select(*RAW_DOCUMENT.names)
+    """The raw documents below ``folder``. A line of neither form becomes a body without a number."""
+    lines = spark.read.text(folder)
+    # An export without documents has no subfolder that could name a collection.
+    collection = F.col("collection") if "collection" in lines.columns else F.lit(None)
+    outer_fields = F.from_json("value", schema(ARRIVAL, body=STRING, _id=STRING), JSON_OPTIONS)
+    opened = lines.select("value", collection.cast("string").alias("collection"), F.inline(F.array(outer_fields)))
+
+    in_envelope = F.col("doc_seq").isNotNull()
+    second, counter = _object_id_part(1, 8), _object_id_part(19, 6)
+    unwrapped = F.regexp_replace("value", WRAPPED_VALUE_PATTERN, "$1")
+    return opened.select(
+        F.coalesce("doc_seq", F.shiftleft(second, 24) + counter).alias("doc_seq"),
+        F.coalesce("arrived_at", F.timestamp_seconds(second)).alias("arrived_at"),
+        "collection",
+        F.when(in_envelope, F.col("body")).otherwise(unwrapped).alias("body"),
+    )
+
+
+def _object_id_part(first_digit: int, digits: int) -> Column:
+    object_id = F.regexp_substr("_id", F.lit(OBJECT_ID_PATTERN))
+    return F.conv(F.substring(object_id, first_digit, digits), 16, 10).cast("long")

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.filesystem import finished_folders
 from tillhouse.operators.frames import conform, empty_frame
 from tillhouse.operators.merge import matching
 from tillhouse.operators.sieve import Sieve
 from tillhouse.schemas import LONG, STRING, schema
-from tillhouse.sources.filesystem import finished_folders
 
 # The partition column that names a row's folder. It sorts in the order of writing.
 WRITE = "write"
@@ -135,8 +135,8 @@ class Table:
         """
         merged = self._live()
         if not thin_out and not any(write.kind == "upsert" for write in merged[1:]):
-            merged = [write for write in merged if write.kind in ("append", "upsert")]
-        if len(merged) > (0 if thin_out else 1):
+            merged = [write for write in merged if write.kind not in ("replace", "compact")]
+        if len(merged) > 1 or (merged and thin_out):
             rows = self._resolve(merged)
             rows = thin_out(rows) if thin_out else rows.hint("rebalance", *self.layout.cluster_by)
             self._save(rows, _Write(merged[-1].number, merged[0].since, "compact", run))
@@ -178,10 +178,12 @@ class Table:
         upserts = [write for write in writes[1:] if write.kind == "upsert"]
         if not upserts:
             return scan(writes)
-        older, newer = scan(writes[:-1]).alias("older"), scan(upserts).alias("newer")
-        replaced = [F.col(f"older.{column}") == F.col(f"newer.{column}") for column in self.layout.key]
+        key = self.layout.key
+        newer = scan(upserts) if len(upserts) == 1 else scan(upserts).groupBy(*key).agg(F.max(WRITE).alias(WRITE))
+        replaced = [F.col(f"older.{column}") == F.col(f"newer.{column}") for column in key]
         replaced.append(F.col(f"older.{WRITE}") < F.col(f"newer.{WRITE}"))
-        return older.join(newer, replaced, "left_anti").unionByName(scan(writes[-1:]))
+        kept = scan(writes[:-1]).alias("older").join(newer.alias("newer"), replaced, "left_anti")
+        return kept.unionByName(scan(writes[-1:]))
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         stored = schema(self.layout.schema, **{WRITE: STRING})

@@ -13,8 +13,8 @@ from tillhouse.functions.dates import micros, micros_between, slot_start, time_s
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.intervals import unite_intervals
 from tillhouse.schemas import EVENTS, LONG, ORDERS, STRING, TIMESTAMP, schema, without
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Layout, Table
 from tillhouse.streaming.job import (
     EVERY_FIVE_MINUTES,

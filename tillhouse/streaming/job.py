@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.frames import stack
 from tillhouse.operators.merge import first_per_key
 from tillhouse.plans.compaction import compact_tables
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.sources.tables import Layout, Table
 
 Streams = Mapping[str, DataFrame]
@@ -40,8 +40,8 @@ class StreamJob(ABC):
         self.spark = spark
         self.target = target.rstrip("/")
         self.tables: list[Table] = []
-        # Gives each batch its run time. A backfill sets its own.
-        self.clock: Callable[[], datetime] = lambda: datetime.now(UTC)
+        # A backfill sets this, so that its batches count as run at that time.
+        self.fixed_time: datetime | None = None
 
     @abstractmethod
     def transform(self, streams: Streams) -> DataFrame:
@@ -65,6 +65,9 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _run_time(self) -> datetime:
+        return self.fixed_time or datetime.now(UTC)
+
     def _table(self, layout: Layout) -> Table:
         self.tables.append(Table(self.spark, self.target, layout))
         return self.tables[-1]
@@ -101,9 +104,13 @@ def separate(batch: DataFrame) -> dict[str, DataFrame]:
     return {name: stored.where(F.col("stream") == name).select(f"{name}.*") for name in batch.columns[1:]}
 
 
+def first_copies(table: Table, batch: DataFrame, run: str, order: Sequence[str] = ("doc_seq",)) -> DataFrame:
+    """The batch's first row of each key that the table did not hold before the run."""
+    key = list(table.layout.key)
+    return first_per_key(batch, key, order).join(table.read_candidates(batch, key, before=run), key, "left_anti")
+
+
 def append_first_copies(table: Table, batch: DataFrame, run: str, order: Sequence[str] = ("doc_seq",)) -> DataFrame:
-    """Add the batch's first row of each key that the table has never seen, and return those rows."""
-    key, rows = list(table.layout.key), batch.select(table.layout.schema.names)
-    known = table.read_candidates(rows, key, before=run)
-    table.append(first_per_key(rows, key, order).join(known, key, "left_anti"), run)
+    """Add the batch's :func:`first_copies` to the table, and return them as stored."""
+    table.append(first_copies(table, batch, run, order), run)
     return table.written_by(run)

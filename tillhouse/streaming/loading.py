@@ -31,10 +31,10 @@ from tillhouse.schemas import (
     schema,
     without,
 )
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Layout
-from tillhouse.streaming.job import StreamJob, Streams, append_first_copies, combine, separate
+from tillhouse.streaming.job import StreamJob, Streams, append_first_copies, combine, first_copies, separate
 from tillhouse.warehouse.dimensions import Versioning
 from tillhouse.warehouse.staging import Staging, stageable
 from tillhouse.warehouse.store import Warehouse
@@ -71,7 +71,7 @@ class Ingest(StreamJob):
 
     def store(self, batch: DataFrame, run: str) -> None:
         screened, is_accepted = separate(batch), F.col("outcome") == ACCEPTED
-        rejected = union_all(screened.values()).where(~is_accepted).withColumn("loaded_at", instant(self.clock()))
+        rejected = union_all(screened.values()).where(~is_accepted).withColumn("loaded_at", instant(self._run_time()))
         writes = [
             partial(table.append, screened[name].where(is_accepted), run) for name, table in self.accepted.items()
         ]
@@ -100,7 +100,7 @@ class StagingUpsert(StreamJob):
         return combine(streams)
 
     def store(self, batch: DataFrame, run: str) -> None:
-        self.staging.load(separate(batch), self.clock(), run)
+        self.staging.load(separate(batch), self._run_time(), run)
 
 
 class UserHistory(StreamJob):
@@ -143,9 +143,10 @@ class EventsAwaitingUsers(StreamJob):
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
         self.users = self._table(Layout("known_users", schema(ARRIVAL, user_id=STRING), key=("user_id",)))
-        self.events = self._table(Layout("known_events", EVENTS.schema, key=("event_id",)))
         self.waiting = self._table(Layout("held_events", EVENTS.schema))
-        self.loaded = self._table(Layout("loaded_events", schema(EVENTS.schema, ready_at=TIMESTAMP, waited=BOOLEAN)))
+        self.loaded = self._table(
+            Layout("loaded_events", schema(EVENTS.schema, ready_at=TIMESTAMP, waited=BOOLEAN), key=("event_id",))
+        )
 
     def transform(self, streams: Streams) -> DataFrame:
         users = stageable(streams[USERS.name], USERS).select(*self.users.layout.schema.names)
@@ -153,17 +154,10 @@ class EventsAwaitingUsers(StreamJob):
 
     def store(self, batch: DataFrame, run: str) -> None:
         documents = separate(batch)
-        _, new_events = run_together(
-            self.spark,
-            [
-                partial(append_first_copies, self.users, documents[USERS.name], run),
-                partial(append_first_copies, self.events, documents[EVENTS.name], run),
-            ],
-        )
-        events = new_events.unionByName(self.waiting.read(before=run))
-        users = self.users.read_candidates(events, ["user_id"])
-        users = users.select("user_id", F.col("arrived_at").alias("known_at"))
-        tried = materialize(lookup(events, users, ["user_id"], "left"))
+        append_first_copies(self.users, documents[USERS.name], run)
+        events = documents[EVENTS.name].unionByName(self.waiting.read(before=run))
+        users = self.users.read_candidates(events, ["user_id"]).select("user_id", F.col("arrived_at").alias("known_at"))
+        tried = materialize(lookup(first_copies(self.loaded, events, run), users, ["user_id"], "left"))
         ready = tried.where(F.col("known_at").isNotNull()).withColumns(
             {"ready_at": F.greatest("arrived_at", "known_at"), "waited": F.col("known_at") > F.col("arrived_at")}
         )
@@ -189,4 +183,4 @@ class DocumentsToMarts(StreamJob):
         return combine(streams)
 
     def store(self, batch: DataFrame, run: str) -> None:
-        load_and_refresh(LoadRun(separate(batch), self.warehouse, self.clock(), self.versioning, run), self.marts)
+        load_and_refresh(LoadRun(separate(batch), self.warehouse, self._run_time(), self.versioning, run), self.marts)

@@ -1,5 +1,6 @@
 """Named queries that replay stored tables through a streaming job and return what it has written."""
 
+from itertools import pairwise
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.plans.queries import SUCCESSIVE_RUN_TIMES
 from tillhouse.quality.loading import with_line_totals
 from tillhouse.schemas import EVENTS
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.scratch import scratch_folder, scratch_scope
 from tillhouse.sources.shop import ShopData
 from tillhouse.streaming import events, loading, sales
 from tillhouse.streaming.inbox import Inbox, replay
@@ -83,13 +84,13 @@ def stream_top_products(spark: SparkSession, data_dir: str, batches: int = BATCH
 
 def stream_documents_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales mart after three batches of documents have gone through the whole chain."""
-    shop, inbox = ShopData(spark, data_dir), Inbox(spark, scratch_folder(spark, "inbox"))
-    job = loading.DocumentsToMarts(spark, _target(spark))
+    shop, job = ShopData(spark, data_dir), loading.DocumentsToMarts(spark, _target(spark))
     job.warehouse.seed(**shop.star()._asdict())
-    documents, (*cuts, _) = shop.documents(), SUCCESSIVE_RUN_TIMES
-    for start, end, run_time in zip((None, *cuts), (*cuts, None), SUCCESSIVE_RUN_TIMES, strict=True):
-        job.clock = lambda run_time=run_time: run_time
-        inbox.feed(job, extract_arrivals(documents, start, end))
+    arrival_spans = pairwise([None, *SUCCESSIVE_RUN_TIMES[:-1], None])
+    with scratch_scope(spark) as folder:
+        for run_time, (start, end) in zip(SUCCESSIVE_RUN_TIMES, arrival_spans, strict=True):
+            job.fixed_time = run_time
+            Inbox(spark, folder).feed(job, extract_arrivals(shop.documents(), start, end))
     return stored_daily_sales(job.marts)
 
 
@@ -101,6 +102,6 @@ def _replayed(job: Job, data_dir: str, batches: int, order: Column | None = None
     shop = ShopData(job.spark, data_dir)
     stored_as = {"documents": "raw_documents", "sales": "fact_sales"}
     tables = {name: getattr(shop, stored_as.get(name, name)) for name in job.inputs}
-    inbox = Inbox(job.spark, scratch_folder(job.spark, "inbox"))
-    replay(job, inbox, tables, F.col("doc_seq") if order is None else order, batches)
+    with scratch_scope(job.spark) as folder:
+        replay(job, Inbox(job.spark, folder), tables, F.col("doc_seq") if order is None else order, batches)
     return job

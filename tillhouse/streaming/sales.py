@@ -32,4 +32,4 @@ class TopProducts(StreamJob):
 
     def store(self, batch: DataFrame, run: str) -> None:
         best = best_sellers(name_products(batch, self.dim_products))
-        self.mart.replace(best.withColumn("loaded_at", instant(self.clock())), run)
+        self.mart.replace(best.withColumn("loaded_at", instant(self._run_time())), run)

@@ -10,8 +10,8 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.windows import SLICE, Previous, flag_changes, sliced_window
 from tillhouse.schemas import USER_ATTRIBUTES
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.warehouse.dimensions import label_users
 from tillhouse.warehouse.facts import with_product

@@ -10,8 +10,8 @@ from tillhouse.clock import LOAD_TIME, run_name
 from tillhouse.documents.extraction import arrived_between
 from tillhouse.operators.keys import highest_key
 from tillhouse.schemas import EVENTS, ORDERS, PRODUCTS, USERS, Collection
+from tillhouse.scratch import scratch_folder
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.shop import ShopData
 from tillhouse.warehouse import maintenance
 from tillhouse.warehouse.dimensions import Versioning
@@ -41,27 +41,27 @@ def scratch_warehouse(shop: ShopData, *tables: str) -> Warehouse:
 
 def stage_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged users: latest attributes, first dates."""
-    return business_columns(_staged_in_two_batches(spark, data_dir, USERS).users.read())
+    return _staged_in_two_batches(spark, data_dir, USERS, "users")
 
 
 def stage_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged products: latest attributes, first creation time."""
-    return business_columns(_staged_in_two_batches(spark, data_dir, PRODUCTS).products.read())
+    return _staged_in_two_batches(spark, data_dir, PRODUCTS, "products")
 
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged order headers: latest status, payment and total, first buyer and time."""
-    return business_columns(_staged_in_two_batches(spark, data_dir, ORDERS).orders.read())
+    return _staged_in_two_batches(spark, data_dir, ORDERS, "orders")
 
 
 def stage_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged order lines: the last one sent for each order and product."""
-    return business_columns(_staged_in_two_batches(spark, data_dir, ORDERS).order_items.read())
+    return _staged_in_two_batches(spark, data_dir, ORDERS, "order_items")
 
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged events: the first valid copy of each."""
-    return business_columns(_staged_in_two_batches(spark, data_dir, EVENTS).events.read())
+    return _staged_in_two_batches(spark, data_dir, EVENTS, "events")
 
 
 def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,16 +154,17 @@ def describe_sales(warehouse: Warehouse, *runs: str) -> DataFrame:
     )
 
 
-def _staged_in_two_batches(spark: SparkSession, data_dir: str, collection: Collection) -> Staging:
+def _staged_in_two_batches(spark: SparkSession, data_dir: str, collection: Collection, table_name: str) -> DataFrame:
     documents = ShopData(spark, data_dir).collection(collection)
     staging = Staging(spark, scratch_folder(spark, "staging"))
+    table = getattr(staging, table_name)
     batches = {
         FIRST_BATCH_END: arrived_between(documents, None, FIRST_BATCH_END),
         LOAD_TIME: arrived_between(documents, FIRST_BATCH_END, None),
     }
     for run_time, batch in batches.items():
-        staging.load({collection.name: batch}, run_time, run_name("stage", run_time))
-    return staging
+        staging.load({collection.name: batch}, run_time, run_name("stage", run_time), [table])
+    return business_columns(table.read())
 
 
 def _versioned_users(shop: ShopData, versioning: Versioning) -> DataFrame:

@@ -31,8 +31,8 @@ from tillhouse.schemas import (
     schema,
     without,
 )
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.shop import Documents
 from tillhouse.sources.tables import Layout, Table
 
@@ -170,21 +170,30 @@ class Staging:
         self.tables = (self.users, self.products, self.orders, self.order_items, self.events)
         self.quarantines = {c.name: quarantine_table(spark, root, c) for c in COLLECTIONS}
 
-    def load(self, documents: Documents, run_time: datetime, run: str) -> None:
-        """Merge the good documents of the given collections and quarantine the others."""
+    def load(
+        self, documents: Documents, run_time: datetime, run: str, tables: Sequence[Table] | None = None
+    ) -> None:
+        """:meth:`merge` the good documents and quarantine the others."""
         given = [c for c in COLLECTIONS if c.name in documents]
         rejections = [partial(self.quarantine, documents[c.name], c, run_time, run) for c in given]
-        run_together(self.spark, [partial(self.merge, documents, run_time, run), *rejections])
-
-    def merge(self, documents: Documents, run_time: datetime, run: str) -> None:
-        """Merge the good documents of the given collections. Only the keys they touch are written."""
+        run_together(self.spark, [partial(self.merge, documents, run_time, run, tables), *rejections])
+
+    def merge(
+        self, documents: Documents, run_time: datetime, run: str, tables: Sequence[Table] | None = None
+    ) -> None:
+        """Merge the good documents of the given collections into their tables, or into only some ``tables``."""
+        merges = [
+            (self.users, USERS, partial(self.upsert, USER_MERGE)),
+            (self.products, PRODUCTS, partial(self.upsert, PRODUCT_MERGE)),
+            (self.orders, ORDERS, partial(self.upsert, ORDER_MERGE)),
+            (self.order_items, ORDERS, partial(self.upsert, ORDER_ITEM_MERGE)),
+            (self.events, EVENTS, self.insert_new_events),
+        ]
         steps = [
-            partial(self.upsert, documents[rule.collection.name], rule, run_time, run)
-            for rule in (USER_MERGE, PRODUCT_MERGE, ORDER_MERGE, ORDER_ITEM_MERGE)
-            if rule.collection.name in documents
+            partial(merge, documents[collection.name], run_time, run)
+            for table, collection, merge in merges
+            if collection.name in documents and table in (tables or self.tables)
         ]
-        if EVENTS.name in documents:
-            steps.append(partial(self.insert_new_events, documents[EVENTS.name], run_time, run))
         run_together(self.spark, steps)
 
     def quarantine(self, documents: DataFrame, collection: Collection, run_time: datetime, run: str) -> None:
@@ -192,8 +201,8 @@ class Staging:
         checked = documents.withColumns({"errors": staging_errors(collection), "loaded_at": instant(run_time)})
         self.quarantines[collection.name].append(checked.where(F.col("errors") != ""), run)
 
-    def upsert(self, documents: DataFrame, rule: MergeRule, run_time: datetime, run: str) -> None:
-        """Merge the documents into the rule's table."""
+    def upsert(self, rule: MergeRule, documents: DataFrame, run_time: datetime, run: str) -> None:
+        """Merge the documents into the rule's table. Only the keys that they touch are written."""
         table = Table(self.spark, self.root, rule.layout)
         versions = rule.versions(documents).withColumn("loaded_at", instant(run_time))
         # Matching on the raw documents reads one column of them. A few rows are then rewritten unchanged.

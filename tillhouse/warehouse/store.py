@@ -91,6 +91,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         self.staging = Staging(spark, root)
         self.dim_date = Table(spark, root, DIM_DATE)
         self.dim_users = Table(spark, root, DIM_USERS)
