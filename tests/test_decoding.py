@@ -1,6 +1,7 @@
 """JSON documents: decoding, loading from files, streaming ingest and the field profile."""
 
 import json
+import random
 from collections import defaultdict
 
 import pyarrow as pa
@@ -49,6 +50,14 @@ ODD_BODIES = [
     '{"user_id": "u"}{"user_id": "v"}',
     '{"user_id": "u"}, 1',
     '{"user_id": "u"}]',
+    '{"user_id": "u"}]}',
+    '{"user_id": "u"}, {"age": 1}',
+    '{"user_id": "u", "age": 30, "age": 30}',
+    '{"user_id": "u", "app": {"a": 1 "b": 2}, "age": 30}',
+    '{"user_id": "u", "app": [1, }, "age": 30}',
+    '{"user_id": "bad \\x escape", "age": 30}',
+    '{"user_id": "raw\ttab", "age": 30}',
+    '{"user_id": "u", "age": 030}',
     '{"user_id": "u",}',
     "{'user_id': 'u'}",
     '{"user_id": "u", "age": NaN}',
@@ -95,6 +104,17 @@ def test_decoding_matches_plain_python(spark, raw_dir, query, collection):
     assert_same_rows(query(spark, raw_dir).toArrow(), expected)
 
 
+def test_randomly_damaged_bodies_decode_as_in_plain_python(spark, raw):
+    # Made up for the test: order bodies with one character dropped, added or replaced.
+    dice, damaged = random.Random(5), []
+    bodies = [row["body"] for row in raw if row["collection"] == ORDERS.name and row["doc_seq"] > 0 and row["body"]]
+    for body in dice.choices(bodies, k=20_000):
+        place = dice.randrange(len(body))
+        damaged.append(body[:place] + dice.choice(["", *'{}[]",:.-\\ 0e']) + body[place + dice.randrange(2) :])
+    for row in records(decode(frame(spark, "body string", zip(damaged)).repartition(8), ORDERS)):
+        assert row == {"body": row["body"]} | plain_decoding.decode(row["body"], ORDERS)
+
+
 def test_harmless_type_differences_are_accepted_and_others_are_not(spark):
     body = '{"user_id": 12, "age": "30", "is_active": "on", "created_at": "2026-01-05T10:00:00+02:00"}'
     (row,) = records(decode(frame(spark, "body string", [(body,)]), USERS))

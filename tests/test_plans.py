@@ -90,7 +90,7 @@ def test_copies_of_an_event_are_dropped_before_the_shuffle(spark, data_dir, plan
 
 
 def test_a_body_is_parsed_once(spark, data_dir, plan_of):
-    assert plan_of(documents.decode_user_documents(spark, data_dir)).count("parseJson") == 1
+    assert plan_of(documents.decode_user_documents(spark, data_dir)).count("from_json(") == 1
 
 
 def test_a_sieve_keeps_every_batch_key_and_does_not_shuffle_the_table(spark, settings, plan_of):

@@ -1,5 +1,7 @@
 """Every query that plain SQL can state is compared with that SQL on rough data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_rows, connect
@@ -97,24 +99,31 @@ def name_of(query) -> str:
     return query.__name__
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_query_matches_sql(spark, data_dir, database, query):
-    expected = database.sql(load_sql(STATEMENTS[query])).to_arrow_table()
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir).toArrow(), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected tests' queries, run side by side: on small tables each mostly waits for the scheduler."""
+
+    def run(query):
+        options = {"batches": 3} if query in STREAM_STATEMENTS else {}
+        return query(spark, data_dir, **options).toArrow()
+
+    selected = [test.callspec.params["query"] for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STREAM_STATEMENTS, ids=name_of)
-def test_stream_in_three_batches_matches_sql(spark, data_dir, database, query):
-    expected = database.sql(load_sql(STREAM_STATEMENTS[query])).to_arrow_table()
+@pytest.mark.parametrize("query", STATEMENTS | STREAM_STATEMENTS, ids=name_of)
+def test_query_matches_sql(results, database, query):
+    expected = database.sql(load_sql((STATEMENTS | STREAM_STATEMENTS)[query])).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir, batches=3).toArrow(), expected)
+    assert_same_rows(results[query].result(), expected)
 
 
 @pytest.mark.parametrize("query", KEYED_STATEMENTS, ids=name_of)
-def test_load_step_matches_sql_and_continues_the_keys(spark, data_dir, database, query):
+def test_load_step_matches_sql_and_continues_the_keys(results, database, query):
     statement, key, stored = KEYED_STATEMENTS[query]
-    result = query(spark, data_dir).toArrow()
+    result = results[query].result()
     keyless = result.drop_columns([column for column in result.column_names if column.endswith("_sk")])
     assert_same_rows(keyless, database.sql(load_sql(statement)).to_arrow_table())
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from tillhouse.functions.json_values import convert, parse_body, pick
+from tillhouse.functions.json_values import convert, parse_object, pick
 from tillhouse.operators.rules import passes
 from tillhouse.schemas import Collection
 
@@ -15,13 +15,16 @@ def decode(raw: DataFrame, collection: Collection) -> DataFrame:
     A field that is missing or cannot be converted is null and leaves the others alone. ``decoded`` is
     true if nothing was lost that way: every field has its value, or is optional and was not sent.
     """
-    parsed = raw.withColumn("_json", parse_body(F.col("body")))
-    picked, sent = parsed.withColumn("_sent", pick(F.col("_json"), collection.fields)), F.col("_sent")
-    typed = picked.withColumns({f.name: convert(sent[f.name], f.dataType) for f in collection.fields})
+    sent = {field.name: f"_sent_{field.name}" for field in collection.fields}
+    typed = (
+        raw.withColumn("_json", parse_object(F.col("body")))
+        .withColumns({sent[f.name]: pick(F.col("_json")[f.name], f.dataType) for f in collection.fields})
+        .withColumns({f.name: convert(F.col(sent[f.name]), f.dataType) for f in collection.fields})
+    )
 
     complete = {field.name: _is_complete(F.col(field.name), field.dataType) for field in collection.fields}
     for name in collection.optional:
-        complete[name] |= sent[name].isNull()
+        complete[name] |= F.col(sent[name]).isNull()
     return typed.select(*raw.columns, *collection.fields.names, passes(complete).alias("decoded"))
 
 

@@ -1,8 +1,8 @@
 """Lenient but type-aware reading of JSON values.
 
-``from_json`` is wrong in both directions for schemaless documents: it turns the number 12 into a
-string and refuses "30" as a number. These expressions parse a body into a variant once, look at each
-value's JSON type and convert only where nothing is lost. Anything else gives null, never an error.
+Parsing straight into typed columns is wrong in both directions for schemaless documents: it turns the
+number 12 into a string and refuses "30" as a number. These expressions parse a body into variants once,
+look at each value's JSON type and convert only where nothing is lost. Anything else gives null.
 """
 
 from pyspark.sql import Column
@@ -15,6 +15,8 @@ from tillhouse.schemas import BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP
 TRUE_WORDS = ("true", "yes", "on", "t", "y", "1")
 FALSE_WORDS = ("false", "no", "off", "f", "n", "0")
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
 NUMBER_PATTERN = r"\A-?\d+(\.\d+)?\z"
 NONZERO_FRACTION_PATTERN = r"\.0*[1-9]\d*\z"
 TIME_PATTERN = r"\A(?!0000)(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
@@ -26,17 +28,19 @@ VARIANT_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRA
 EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def parse_body(body: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one complete JSON value.
+def parse_object(body: Column) -> Column:
+    """The fields of the text as a map of variants, or null unless it is exactly one complete JSON object.
 
-    Spark's parser ignores whatever follows the first value. Parsing ``[body, hash of body]`` shows
-    whether the body really ended there: only then does the hash come second.
+    Spark's parser ignores whatever follows the first value. So the body is parsed as the first element
+    of an array, with its own hash as the second: only if the body ended there is the hash found.
     """
-    seal = F.xxhash64(body)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
+    seal = F.xxhash64(body).cast("string")
+    text = F.concat(F.lit('{"objects":['), body, F.lit(',{"'), seal, F.lit('":0}]}'))
+    wrapped = F.from_json(text, "objects array<map<string,variant>>, corrupt string", STRICT_JSON)
 
     def unwrap(parsed: Column) -> Column:
-        return F.when(_read_as(parsed, "long", "$[1]") == seal, _read_as(parsed, "variant", "$[0]"))
+        fields, sealing = F.get(parsed["objects"], 0), F.get(parsed["objects"], 1)
+        return F.when(parsed["corrupt"].isNull() & F.array_contains(F.map_keys(sealing), seal), fields)
 
     # Going through an array names the parsed value, so that using it twice does not parse twice.
     return F.transform(F.array(wrapped), unwrap)[0]

@@ -3,8 +3,10 @@
 WITH cut AS (SELECT TIMESTAMPTZ '2026-01-25 11:55:00+00'),
 users AS (FROM taken_users WHERE arrived_at < (FROM cut) OR created_at >= (FROM cut)),
 products AS (
-    SELECT product_id FROM taken_products WHERE arrived_at < (FROM cut) OR created_at >= (FROM cut)
-    UNION SELECT product_id FROM dds_dim_products
+    SELECT DISTINCT product_id
+    FROM taken_products ANTI JOIN dds_dim_products USING (product_id)
+    WHERE arrived_at < (FROM cut) OR created_at >= (FROM cut)
+    UNION ALL SELECT product_id FROM dds_dim_products
 ), headers AS (
     SELECT order_id, arg_min(user_id, doc_seq) AS user_id,
         (arg_min(created_at, doc_seq) AT TIME ZONE 'UTC')::DATE AS date

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.documents.extraction import LOOKBACK_MINUTES, document_times
 from tillhouse.documents.validation import validate
 from tillhouse.functions.dates import floor_div, micros, utc_date
-from tillhouse.functions.json_values import json_type, parse_body
+from tillhouse.functions.json_values import json_type, parse_object
 from tillhouse.operators.frames import stack
 from tillhouse.schemas import COLLECTIONS, Collection
 from tillhouse.sources.shop import Documents
@@ -63,13 +63,15 @@ def profile_fields(raw: DataFrame) -> DataFrame:
     A body that is no JSON object counts as the type ``unreadable`` of a field without a name. Bodies
     are reduced to their shape where they are read, and only the distinct shapes are taken apart.
     """
-    members = F.try_variant_get(parse_body(F.col("body")), "$", "map<string,variant>")
-    types = F.coalesce(
-        F.transform_values(members, lambda _, value: json_type(value)),
-        F.create_map(F.lit(""), F.lit("unreadable")),
+    fields = F.col("fields")
+    types = F.transform(
+        F.array_distinct(F.map_keys(fields)),
+        lambda name: F.struct(name.alias("field"), json_type(fields[name]).alias("json_type")),
     )
+    unreadable = F.array(F.struct(F.lit("").alias("field"), F.lit("unreadable").alias("json_type")))
     shapes = (
-        raw.select("doc_seq", "arrived_at", "collection", F.map_entries(types).alias("shape"))
+        raw.withColumn("fields", parse_object(F.col("body")))
+        .select("doc_seq", "arrived_at", "collection", F.coalesce(types, unreadable).alias("shape"))
         .distinct()
         .groupBy("collection", "shape")
         .agg(
@@ -79,7 +81,7 @@ def profile_fields(raw: DataFrame) -> DataFrame:
         )
     )
     return (
-        shapes.select("*", F.inline("shape").alias("field", "json_type"))
+        shapes.select("*", F.inline("shape"))
         .groupBy("collection", "field", "json_type")
         .agg(
             F.sum("documents").alias("documents"),
