@@ -1,7 +1,9 @@
 """The stored warehouse and marts over several runs, on an example that was worked out by hand."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +13,7 @@ from tests.rough_data import HOT_ORDER
 from tillhouse.marts import definitions
 from tillhouse.marts.measures import headline_measures
 from tillhouse.marts.store import Marts, newest_rows
-from tillhouse.plans.compaction import compact_marts, compact_warehouse
+from tillhouse.plans.compaction import compact_marts, compact_warehouse, growing_tables
 from tillhouse.plans.delivery import publish_marts
 from tillhouse.plans.load import LoadRun, load_documents
 from tillhouse.plans.reporting import load_and_refresh, refresh_marts
@@ -155,6 +157,24 @@ def test_repeating_a_completed_run_writes_nothing(spark, two_runs):
     assert len(warehouse.dim_users.runs()) == 2
 
 
+def test_a_new_run_cannot_go_back_in_time(spark, two_runs):
+    with pytest.raises(ValueError, match="has been loaded up to"):
+        load_documents(first_batch(spark), two_runs[0], at("2026-03-15 11:55"))
+
+
+def test_loading_goes_on_without_the_superseded_folders(spark, tmp_path, two_runs):
+    shutil.copytree(two_runs[0].root, tmp_path / "compacted")
+    compacted = Warehouse(spark, f"{tmp_path}/compacted")
+    compact_warehouse(compacted)
+    superseded = [Path(folder).name for table in growing_tables(compacted) for folder in table.superseded_folders()]
+    assert superseded
+    shutil.copytree(compacted.root, tmp_path / "thinned", ignore=shutil.ignore_patterns(*superseded))
+
+    third = batch(spark, first_seq=200, orders=[order(1), order(6)], events=[event("e1"), event("e6")])
+    counts = dict(tuples(load_documents(third, Warehouse(spark, f"{tmp_path}/thinned"), at("2026-03-16"))))
+    assert (counts["dim_users"], counts["fact_sales"], counts["fact_events"]) == (4, 7, 6)
+
+
 def test_next_load_makes_up_for_an_abandoned_one(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     abandoned = LoadRun(first_batch(spark), warehouse, NOON, Versioning.ON_CHANGE)

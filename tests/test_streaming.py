@@ -48,6 +48,15 @@ def test_a_late_event_joins_two_visits(spark, tmp_path, feed):
     assert tuples(job.visits.read()) == [("other", NOON, NOON, 1, 0), ("u1", minutes(0), minutes(60), 3, 1)]
 
 
+def test_a_job_compacts_its_tables_as_it_goes(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.job.BATCHES_PER_COMPACTION", 2)
+    job = Visits(spark, str(tmp_path))
+    for number in range(3):
+        feed(job, events=[event("repeated"), event(str(number), timestamp=minutes(20 * number))])
+    assert len(job.visits.superseded_folders()) == len(job.events.superseded_folders()) == 2
+    assert tuples(job.visits.read()) == [("u1", minutes(0), minutes(40), 4, 0)]
+
+
 def test_a_replayed_batch_is_counted_once(spark, tmp_path, feed):
     job = TrafficWindows(spark, str(tmp_path))
     feed(job, events=[event("a")])

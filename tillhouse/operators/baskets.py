@@ -34,6 +34,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int, max_size: int, block_size:
     """
     # A frequent set is in more baskets than this, so it always turns up in one that is paired.
     spared = min_baskets - 1 if _has_long_baskets(lines, block_size) else 0
+    # A line stands for the set of its prefix, at first empty, and its item.
     lines = lines.withColumn("prefix", F.slice(F.array("item"), 1, 0))
     found = []
     for size in range(2, max_size + 1):

@@ -24,6 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contractions.append(materialize(_representatives(edges, seed), "representatives"))
         edges = materialize(_contracted(edges, contractions[-1]), "edges")
 
+    # Labels are handed back from the last and smallest graph to the first.
     components = edges.select("node", F.col("neighbour").alias("component")).limit(0)
     for contraction in reversed(contractions):
         later = components.withColumnRenamed("node", "representative")
@@ -46,7 +47,8 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, representatives: DataFrame) -> DataFrame:
-    for _ in ("one end", "the other end"):
+    # Each pass replaces one end and swaps the two.
+    for _ in range(2):
         edges = lookup(edges, representatives, ["node"]).select(
             F.col("neighbour").alias("node"), F.col("representative").alias("neighbour")
         )

@@ -8,6 +8,7 @@ busy key so is the plan.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,22 @@ SLICE = "_slice"
 Order = Sequence[Column | str]
 
 
+class Measure(Protocol):
+    """A window function that can be worked out slice by slice."""
+
+    def inside(self, group: WindowSpec, order: Order) -> Column:
+        """Its value from the row's own slice."""
+
+    def summary(self, order: Order) -> Column:
+        """The aggregate that tells other slices all they need of one."""
+
+    def outside(self, summary: Column, group: WindowSpec) -> Column:
+        """What a slice gets from the summaries of the key's other slices."""
+
+    def combine(self, inside: Column, outside: Column) -> Column:
+        """Its value over the whole key."""
+
+
 @dataclass(frozen=True)
 class RunningSum:
     """The sum of a value that is never null, up to and including the row."""
@@ -96,9 +113,7 @@ def slice_busy_keys(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return whole.where(~is_busy).unionByName(range_slices(rows.where(is_busy), [*keys, *order]))
 
 
-def sliced_window(
-    rows: DataFrame, keys: Sequence[str], order: Order, /, **measures: RunningSum | Previous
-) -> DataFrame:
+def sliced_window(rows: DataFrame, keys: Sequence[str], order: Order, /, **measures: Measure) -> DataFrame:
     """Add one column per measure to sliced rows, computed per key along an ascending order.
 
     Keys are never null; without any, the whole table is one group. The result keeps its slices, so it

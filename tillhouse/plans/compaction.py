@@ -30,7 +30,7 @@ def compact_warehouse(warehouse: Warehouse) -> DataFrame:
 def growing_tables(warehouse: Warehouse) -> list[Table]:
     """The tables that gain a folder with every load."""
     staging = warehouse.staging
-    return [*staging.tables, *staging.quarantines.values(), *warehouse.star_tables.values()]
+    return [*staging.tables, *staging.quarantines.values(), *warehouse.star_tables.values(), warehouse.completed_loads]
 
 
 def compact_tables(tables: Iterable[Table]) -> None:

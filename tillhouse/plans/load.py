@@ -7,7 +7,7 @@ its batch changes, and it scans the stored staging and fact tables without shuff
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -46,6 +46,7 @@ class LoadRun:
     def execute(self) -> DataFrame:
         """Do what is left of the run, and return its counts as ``item`` and ``row_count``."""
         if self.name not in self.warehouse.completed_loads.runs():
+            self._require_no_later_load()
             for step in (self.stage, self.load_dimensions, self.load_facts, self.signal_completion):
                 log.info("%s: %s", self.name, step.__name__)
                 with scratch_scope(self.warehouse.spark):
@@ -107,6 +108,12 @@ class LoadRun:
         )
         self.warehouse.completed_loads.append(counts, self.name)
 
+    def _require_no_later_load(self) -> None:
+        # A late retry would close user versions before the day on which they opened.
+        last_time = self.warehouse.last_load_time()
+        if last_time is not None and as_utc(self.run_time) < last_time:
+            raise ValueError(f"The warehouse has been loaded up to {last_time}, which is after {self.run_time}.")
+
     def _newly_staged(self, table: Table) -> DataFrame:
         return table.written_after(self.warehouse.last_completed_load())
 
@@ -138,9 +145,4 @@ def load_arrivals(
 
 def new_arrivals(documents: Documents, warehouse: Warehouse, run_time: datetime) -> Documents:
     """The documents that arrived from the time of the last completed load up to ``run_time``."""
-    start = None
-    if last_load := warehouse.last_completed_load():
-        # Read as a number, since PySpark returns timestamps in the machine's own zone.
-        since_epoch = warehouse.completed_loads.written_by(last_load).select(F.unix_micros("run_time")).first()[0]
-        start = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=since_epoch)
-    return extract_arrivals(documents, start, run_time)
+    return extract_arrivals(documents, warehouse.last_load_time(), run_time)

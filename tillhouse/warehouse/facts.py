@@ -15,6 +15,9 @@ from tillhouse.operators.rules import passes
 from tillhouse.warehouse.dimensions import current_versions
 
 DIMENSION_KEYS = ("date_sk", "user_sk", "product_sk")
+# What a sales fact takes from a staged line and from its order.
+LINE_COLUMNS = ("order_id", "product_id", "quantity", "total")
+HEADER_COLUMNS = ("order_id", "user_id", "created_at")
 
 # Stored facts are partitioned by blocks of consecutive calendar keys, about a month each. A folder per
 # day would leave dozens of tiny files after every load, since each load brings a few late facts.
@@ -29,8 +32,7 @@ def date_block(date_sk: Column) -> Column:
 
 def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Staged lines with the buyer and the time of their order."""
-    lines = items.select("order_id", "product_id", "quantity", "total")
-    return lookup(lines, orders.select("order_id", "user_id", "created_at"), ["order_id"])
+    return lookup(items.select(*LINE_COLUMNS), orders.select(*HEADER_COLUMNS), ["order_id"])
 
 
 def unloaded_sales(

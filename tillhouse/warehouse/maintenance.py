@@ -58,7 +58,11 @@ def apply_sales_corrections(fact_sales: DataFrame, corrections: DataFrame) -> Da
 
 
 def correct_sales(warehouse: Warehouse, orders: DataFrame, items: DataFrame, run: str) -> DataFrame:
-    """Bring the stored sales in line with staged orders and lines. Returns what was changed."""
+    """Bring the stored sales in line with staged orders and lines. Returns what was changed.
+
+    This writes the fact anew, so it is a job for a quiet hour. If a lost order is sent once more, the
+    load appends its lines again and the next correction removes them.
+    """
     warehouse.require_no_unfinished_load()
     stored = warehouse.fact_sales.read(before=run)
     corrections = materialize(find_sales_corrections(stored, warehouse.dim_products.read(), orders, items))

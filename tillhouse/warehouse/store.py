@@ -1,7 +1,7 @@
 """The stored warehouse: its tables, and the steps that bring staged rows into them."""
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +125,15 @@ class Warehouse:
         """The name of the last run that signalled completion."""
         return next((run for run in reversed(self.completed_loads.runs()) if run.startswith(LOAD)), None)
 
+    def last_load_time(self) -> datetime | None:
+        """The run time of the last completed load."""
+        run = self.last_completed_load()
+        if run is None:
+            return None
+        # Read as a number, since PySpark returns timestamps in the machine's own zone.
+        (since_epoch,) = self.completed_loads.written_by(run).select(F.unix_micros("run_time")).first()
+        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=since_epoch)
+
     def require_no_unfinished_load(self) -> None:
         """Refuse to go on while a load has written only some of its tables."""
         completed = set(self.completed_loads.runs())
@@ -150,9 +159,9 @@ class Warehouse:
     def append_sales(self, items: DataFrame, orders: DataFrame, run_time: datetime, run: str) -> None:
         """Load newly staged order lines, and the lines that were waiting for a dimension row."""
         waiting = self.waiting_sales.read(before=run)
-        item_columns, order_columns = WAITING_SALES.schema.names[:4], ["order_id", "user_id", "created_at"]
-        items = overlay(waiting.select(item_columns), items.select(item_columns), ["order_id", "product_id"])
-        orders = overlay(waiting.select(order_columns).distinct(), orders.select(order_columns), ["order_id"])
+        line, header = facts.LINE_COLUMNS, facts.HEADER_COLUMNS
+        items = overlay(waiting.select(*line), items.select(*line), ["order_id", "product_id"])
+        orders = overlay(waiting.select(*header).distinct(), orders.select(*header), ["order_id"])
         unloaded = facts.unloaded_sales(
             facts.order_lines(items, orders),
             self.fact_sales.read_candidates(orders, ["order_id"], before=run),
