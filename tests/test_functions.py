@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
-from math import inf, nan
+from math import inf, nan, nextafter
 
 from pyspark.sql import functions as F
 
@@ -10,7 +10,7 @@ from tests.building import at, frame
 from tests.comparing import records
 from tillhouse.functions.bands import age_group, price_category
 from tillhouse.functions.dates import calendar_fields, slot_start, utc_date
-from tillhouse.functions.numbers import readable_size, to_money
+from tillhouse.functions.numbers import MONEY_LIMIT, fits_money, readable_size, to_money
 
 
 def evaluate(spark, function, data_type: str, values: list) -> list:
@@ -34,6 +34,11 @@ def test_money_goes_half_up_and_is_null_when_too_large(spark):
     assert amounts == [Decimal("1.01"), Decimal("0.00"), Decimal("99999999.99"), None, None, None]
 
 
+def test_the_quick_check_for_overflow_agrees_with_the_conversion(spark):
+    amounts = [0.0, nextafter(MONEY_LIMIT, 0), MONEY_LIMIT, -MONEY_LIMIT, 1e300, inf, nan]
+    assert all(evaluate(spark, lambda amount: fits_money(amount) == to_money(amount).isNotNull(), "double", amounts))
+
+
 def test_readable_sizes(spark):
     sizes = evaluate(spark, readable_size, "long", [0, 1023, 1024, 1536, 1024**2, 5 * 1024**3, 1024**5])
     assert sizes == ["0.00 B", "1023.00 B", "1.00 KiB", "1.50 KiB", "1.00 MiB", "5.00 GiB", "1024.00 TiB"]

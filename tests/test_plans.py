@@ -76,6 +76,7 @@ def test_marts_prune_partitions_and_columns_of_the_stored_facts(spark, data_dir,
     plan = plan_of(definitions.daily_users(star.fact_events, star.dim_date, date(2025, 12, 31)))
     (scan,) = (line for line in plan.splitlines() if "/fact_events/" in line)
     assert re.search(r"PartitionFilters: \[.*date_block#\d+L >= ", scan)
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(date_sk", scan)
     assert "ReadSchema: struct<date_sk:bigint,user_sk:bigint>" in scan
 
 

@@ -54,15 +54,19 @@ class ShopData:
         self.file_format = file_format
 
     def collection(self, collection: Collection) -> DataFrame:
+        """The documents of one collection."""
         return self._read(f"shop_{collection.name}", collection.schema)
 
     def documents(self) -> Documents:
+        """The documents of all four collections."""
         return {collection.name: self.collection(collection) for collection in COLLECTIONS}
 
     def star_table(self, name: str) -> DataFrame:
+        """One exported warehouse table, such as ``fact_sales``."""
         return self._read(f"dds_{name}", STAR_SCHEMAS[name])
 
     def star(self) -> Star:
+        """The whole exported warehouse."""
         return Star(*map(self.star_table, Star._fields))
 
     @property

@@ -78,12 +78,14 @@ def events_per_day(fact_events: DataFrame) -> DataFrame:
 def with_date(facts: DataFrame, dim_date: DataFrame, since: date | None = None) -> DataFrame:
     """The facts that have a calendar row, with its ``date``; from ``since`` on if that is given.
 
-    The range's lowest key is also put to the fact scan, where it skips partitions and row groups.
+    The range's lowest key is looked up at once and put to the fact scan as a plain bound, which skips
+    partitions and row groups, or travels to the database that holds the facts.
     """
     days = dim_date.select("date_sk", "date")
     if since is not None:
         days = days.where(F.col("date") >= since)
-        lowest_key = days.agg(F.min("date_sk")).scalar()
+        first_day = days.select("date_sk").orderBy("date_sk").first()
+        lowest_key = F.lit(first_day.date_sk if first_day else None).cast("long")
         facts = facts.where(F.col("date_sk") >= lowest_key)
         if DATE_BLOCK in facts.columns:
             facts = facts.where(F.col(DATE_BLOCK) >= date_block(lowest_key))
