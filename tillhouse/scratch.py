@@ -20,11 +20,13 @@ _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that all executors see. It is removed when the application ends."""
-    folder = _new_name(spark, label)
+    """Make a new, empty folder that all executors see. It goes with the open scope, or else the application."""
+    scope = _open_scope.get()
+    folder = f"{scope}/{label}-{uuid4().hex}" if scope else _new_name(spark, label)
     file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if not scope:
+        file_system.deleteOnExit(path)
     return folder
 
 
