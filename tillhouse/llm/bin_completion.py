@@ -135,7 +135,8 @@ class _Stock:
                 most = min(self.counts[length] - (length == longest), missing // length)
                 for copies in range(most + 1):
                     rest = missing - copies * length
-                    choices.append((filling + (length,) * copies, rest, bisect_right(self.lengths, rest, 0, usable - 1)))
+                    shorter = bisect_right(self.lengths, rest, 0, usable - 1)
+                    choices.append((filling + (length,) * copies, rest, shorter))
 
     def _dominated(self, filling: Filling, waste: int) -> bool:
         """Whether an item outside could join the bin, or replace a shorter item, or several that are no longer."""

@@ -8,6 +8,7 @@ again, both texts are read by their locators and compared byte by byte.
 
 from collections.abc import Callable
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +67,8 @@ class ExactDeduplicator:
         arrivals = arrivals.repartition("doc")
         retained = arrivals.groupBy("digest").agg(F.min("doc").alias("doc"))
         both = arrivals.withColumn("retained", F.lit(False)).union(retained.withColumn("retained", F.lit(True)))
-        writer = both.writeStream.outputMode("update").foreachBatch(self._record)
-        writer = writer.option("checkpointLocation", f"{self.folder}/state").trigger(**trigger or {"availableNow": True})
+        writer = both.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/state")
+        writer = writer.foreachBatch(self._record).trigger(**trigger or {"availableNow": True})
         with changed_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
 
@@ -81,9 +82,7 @@ class ExactDeduplicator:
 
         ``other_bytes`` is null unless the digests collided: then it is the row's own content.
         """
-        parent = f"{self.folder}/arrivals"
-        batches = [f"{parent}/{name}" for name in finished_folders(self.spark, parent)]
-        return self.spark.read.schema(_ARRIVAL_SCHEMA).parquet(*batches)
+        return self.spark.read.schema(_ARRIVAL_SCHEMA).parquet(*self._recorded().values())
 
     def verdicts(self) -> DataFrame:
         """Per row so far, ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and its locator.
@@ -112,16 +111,24 @@ class ExactDeduplicator:
         same_row = [F.xxhash64(place["file_path"]) == copies["file"], place["row_index"] == copies["row"]]
         return rows.join(copies, same_row, "left_anti")
 
+    def _recorded(self) -> dict[int, str]:
+        """The folder of each batch whose arrivals have been stored."""
+        parent = f"{self.folder}/arrivals"
+        return {int(name.partition("-")[0]): f"{parent}/{name}" for name in finished_folders(self.spark, parent)}
+
     def _record(self, batch: DataFrame, number: int) -> None:
-        """Check the batch's hits and store its arrivals. A replay writes the same folder again."""
+        """Check the batch's hits and store its arrivals. A replay only brings the state up to date again."""
         with scratch_scope(self.spark) as scope:
             batch.write.parquet(f"{scope}/batch")
+            if number in self._recorded():
+                return
+            # Read by the caller's session, since that of a stateful stream plans without adaptive execution.
             rows = self.spark.read.schema(batch.schema).parquet(f"{scope}/batch")
             retained = rows.where("retained").select("digest", F.col("doc").alias("first"))
             arrivals = materialize(lookup(rows.where("NOT retained").select("digest", "doc.*"), retained, ["digest"]))
             collisions = self._collisions(arrivals.where("file != first.file OR row != first.row"))
             checked = arrivals.join(collisions, _LOCATOR, "left").withColumn("first_id", F.col("first.doc_id"))
-            checked.drop("first", "batch_time").write.parquet(f"{self.folder}/arrivals/{number:010d}", "overwrite")
+            checked.drop("first", "batch_time").write.parquet(f"{self.folder}/arrivals/{number:010d}-{uuid4().hex}")
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The locators and contents of the hits whose bytes differ from those that the state points at."""
@@ -135,9 +142,9 @@ class ExactDeduplicator:
             raise FileNotFoundError(f"Files that were taken in from {self.source} have been moved or changed.")
 
         firsts = contents.toDF("first_file", "first_row", "first_bytes")
-        pairs = hits.selectExpr(*_LOCATOR, "first.file AS first_file", "first.row AS first_row").join(contents, _LOCATOR)
-        differing = lookup(pairs, firsts, ["first_file", "first_row"]).where("other_bytes != first_bytes")
-        return materialize(differing.select(*contents.columns), "collisions")
+        pairs = hits.selectExpr(*_LOCATOR, "first.file AS first_file", "first.row AS first_row")
+        pairs = lookup(pairs.join(contents, _LOCATOR), firsts, ["first_file", "first_row"])
+        return materialize(pairs.where("other_bytes != first_bytes").select(*contents.columns), "collisions")
 
     def _pattern(self) -> str:
         """A file stream takes a folder or a pattern, so a single file is named by a pattern that only it fits."""

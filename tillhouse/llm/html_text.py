@@ -88,7 +88,8 @@ class _Page:
         self.density, self.density_sum = [0.0] * len(nodes), [0.0] * len(nodes)
         for node in self.shown:
             at = node.index
-            self.density[at] = composite_density(self.chars[at], self.tags[at], self.link_chars[at], self.links[at], link_share)
+            counts = self.chars[at], self.tags[at], self.link_chars[at], self.links[at]
+            self.density[at] = composite_density(*counts, link_share)
             if node.parent:
                 self.density_sum[node.parent.index] += self.density[at]
 
@@ -113,7 +114,8 @@ class _Page:
                 roots.append(branch)
             elif branch not in above and self.chars[branch.index] and self.density[branch.index] >= threshold:
                 rival = self._densest_in(branch)
-                if _built_alike(rival, best) or self.density_sum[rival.index] >= RIVAL_SHARE * self.density_sum[best.index]:
+                is_weighty = self.density_sum[rival.index] >= RIVAL_SHARE * self.density_sum[best.index]
+                if is_weighty or _built_alike(rival, best):
                     roots.append(rival)
         return roots
 

@@ -120,7 +120,8 @@ def train_language_model(labelled: DataFrame, order: int = ORDER, max_nodes: int
         yield from _merged_counts(pending)
 
     texts = labelled.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
-    longest = map_task(texts, count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    longest = map_task(texts, count, "lang string, gram long, n long")
+    longest = longest.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     nodes = (
         longest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
         .groupBy("lang", "depth", F.expr("gram & (shiftleft(1L, 8 * depth + 8) - 1)").alias("gram"))

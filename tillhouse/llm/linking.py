@@ -50,7 +50,8 @@ class Banding:
         """The most selective banding within ``max_values`` that misses a pair at ``similarity`` this rarely."""
         if similarity >= 1:
             return cls(1, max_values)
-        sufficient = (cls(math.ceil(math.log(miss_chance) / math.log1p(-(similarity**rows))), rows) for rows in count(1))
+        needed = math.log(miss_chance)
+        sufficient = (cls(math.ceil(needed / math.log1p(-(similarity**rows))), rows) for rows in count(1))
         fitting = list(takewhile(lambda banding: banding.values <= max_values, sufficient))
         if not fitting:
             raise ValueError(f"{max_values} values are too few for a similarity of {similarity}.")
@@ -136,7 +137,8 @@ class Linker:
         block = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         facing = F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1))
         rows = rows.select("bucket", block.alias("block"), facing.alias("facing"), "band", "id", "label")
-        return rows.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}).drop("facing")
+        tile = {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
+        return rows.withColumns(tile).drop("facing")
 
     def _screen(self, tiles: DataFrame) -> DataFrame:
         """The members of each tile that are in a plausible pair, each with its later ``partners`` there."""
@@ -166,7 +168,8 @@ class Linker:
             partners = pa.ListArray.from_arrays(np.append(np.searchsorted(left, involved), len(left)), ids[right])
             return {name: batch[name].take(involved) for name in (*_TILE, "id")} | {"partners": partners}
 
-        return map_groups(tiles, _TILE, ["block"], screen, "bucket long, low long, high long, id long, partners array<long>")
+        schema = "bucket long, low long, high long, id long, partners array<long>"
+        return map_groups(tiles, _TILE, ["block"], screen, schema)
 
     def _verify(self, plausible: DataFrame) -> DataFrame:
         """Compare the partners' full sets, and return a spanning forest of the links that hold."""

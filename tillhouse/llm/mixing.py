@@ -49,8 +49,8 @@ def mix_sources(
     sized = materialize(texts.select("doc_id", "source", size.alias("size"), _row_hash().alias("row_hash")), "sizes")
     shards = F.least(F.ceil(F.count("*") / SHARD_DOCUMENTS), F.lit(MAX_SHARDS))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), shards.alias("shards"))
-    sources = _with_targets(lookup(sources, weights.select("source", "weight"), ["source"], "left"), volume, max_repeats)
-    sources = materialize(_with_blocks(sources, block_words), "sources")
+    sources = lookup(sources, weights.select("source", "weight"), ["source"], "left")
+    sources = materialize(_with_blocks(_with_targets(sources, volume, max_repeats), block_words), "sources")
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "row_hash")
     # Identical rows travel as one, so that no number of them can crowd a shard.
@@ -68,7 +68,8 @@ def mix_sources(
     )
 
     ring = Window.partitionBy("source", "shard").orderBy(draw, "doc_id", "row_hash")
-    laid = dealt.withColumn("place", F.sum("words").over(ring.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words"))
+    so_far = F.sum("words").over(ring.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    laid = dealt.withColumn("place", so_far - F.col("words"))
     placed = _repeated(lookup(laid, materialize(quotas, "quotas"), ["source", "shard"]), "copies", "copy")
     planned = placed.withColumn("spans", _spans(F.expr("place + copy * size"), max_repeats))
     taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])

@@ -50,10 +50,11 @@ def near_duplicates(
         return identified.toDF("id", "text").join(key_set(ids), "id", "left_semi").distinct()
 
     identified, others = split_identified(texts_of(docs))
-    items = materialize(map_texts(identified, sketch, "id long, n_shingles long, digest binary, sketch binary"), "sketches")
+    sized = "id long, n_shingles long"
+    items = materialize(map_texts(identified, sketch, f"{sized}, digest binary, sketch binary"), "sketches")
     linker = Linker(banding, joint_estimate, shingle_words, percent, block_members)
     linked = linker.components(items.where("n_shingles > 0"), texts_for)
-    alone = map_texts(others, sketch, "id long, n_shingles long").union(items.where("n_shingles = 0")["id", "n_shingles"])
+    alone = map_texts(others, sketch, sized).union(items.where("n_shingles = 0").select("id", "n_shingles"))
     result = linked.unionByName(alone.withColumn("component", F.col("id")))
     return result.selectExpr("id AS doc_id", "n_shingles", "component AS component_id", "id <=> component AS kept")
 

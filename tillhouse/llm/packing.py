@@ -84,7 +84,8 @@ def pack_pieces(
     pooled = short.withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)))
     schema = f"piece struct<{numbered.schema['piece'].dataType.toDDL()}>, sequence_id long, offset long"
     full = numbered.where(F.col("length") >= capacity).select("piece", "number", F.lit(0).cast("long"))
-    return map_groups(pooled, ["pool"], ["number"], place, schema).union(full).select("piece.*", "sequence_id", "offset")
+    placed = map_groups(pooled, ["pool"], ["number"], place, schema).union(full)
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

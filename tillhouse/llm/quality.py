@@ -108,7 +108,8 @@ def fit_thresholds(sketches: DataFrame, signals: Mapping[str, Signal] = SIGNALS,
     quartiles, own, shared = {"q1": 0.25, "q3": 0.75}, [*GROUP, "signal"], ["lang", "signal"]
     sketches = materialize(merge_sketches(sketches, own), "sketches")
     languages = quantiles(merge_sketches(sketches, shared), shared, quartiles)
-    groups = lookup(quantiles(sketches, own, quartiles), languages.select(*shared, F.struct(*quartiles).alias("prior")), shared)
+    priors = languages.select(*shared, F.struct(*quartiles).alias("prior"))
+    groups = lookup(quantiles(sketches, own, quartiles), priors, shared)
     trust = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
     blended = groups.select(*own, *((trust * F.col(q) + (1 - trust) * F.col("prior")[q]).alias(q) for q in quartiles))
     resolution = _by_name({name: F.lit(signal.resolution) for name, signal in signals.items()})[F.col("signal")]

@@ -34,6 +34,6 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], ranks: Mapping[str, floa
     """Per sketch, its number of values as ``n`` and a column for each of the named ranks."""
     whole = Window.partitionBy(*keys)
     ranked = sketches.withColumn("rank", F.sum("n").over(whole.orderBy("bucket")) / F.sum("n").over(whole))
-    middle = F.when(F.col("bucket") > 0, F.pow(F.lit(_GROWTH), "bucket") * (2 * SMALLEST_VALUE / (_GROWTH + 1))).otherwise(0)
+    middle = F.sign("bucket") * F.pow(F.lit(_GROWTH), "bucket") * (2 * SMALLEST_VALUE / (_GROWTH + 1))
     values = (F.min(F.when(F.col("rank") >= rank, middle)).alias(name) for name, rank in ranks.items())
     return ranked.groupBy(*keys).agg(F.sum("n").alias("n"), *values)

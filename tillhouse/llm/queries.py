@@ -51,12 +51,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir)
     model = train_toxicity_model(docs, _table(spark, data_dir, "labels").where(~held_out()))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", predicted, "worst_clause")
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted, "worst_clause")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the mix takes."""
-    return mix_plan(_table(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken", "source", "shard")
+    plan = mix_plan(_table(spark, data_dir))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "shard")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillhouse.llm.batches import binary_slices, bounds_of, map_texts, spread
+from tillhouse.llm.batches import binary_slices, bounds_of, map_texts
 from tillhouse.llm.linking import BLOCK_MEMBERS, SKETCH_VALUE, Banding, Linker
 from tillhouse.llm.tables import key_set, split_identified, stores_result, texts_of
 from tillhouse.llm.words import WORD, Words, covered, scramble, window_hashes
@@ -48,7 +48,8 @@ def repeated_passages(
     Repeats within one document stay. Rows whose id is null or also stands for another text take no part.
     """
     texts, _ = split_identified(texts_of(docs))
-    linker = Linker(Banding.tuned(percent / 100, MISS_CHANCE, MAX_HASHES), _agreement, shingle_words, percent, block_members)
+    banding = Banding.tuned(percent / 100, MISS_CHANCE, MAX_HASHES)
+    linker = Linker(banding, _agreement, shingle_words, percent, block_members)
     paragraphs = materialize(_repeated_paragraphs(texts, min_words, linker), "paragraphs")
     runs = _repeated_runs(texts, paragraphs, min_words)
     return paragraphs.withColumn("kind", F.lit("paragraph")).unionByName(runs.withColumn("kind", F.lit("run")))
@@ -169,8 +170,8 @@ def _ranges_by_document(passages: DataFrame) -> DataFrame:
 
 
 def _windows(batch: pa.RecordBatch, words: Words, starts: np.ndarray, width: int) -> dict:
-    owners, hashes = words.owners[starts], window_hashes(words.hashes, width)[starts]
-    return {"doc_id": batch["doc_id"].take(owners), "start": starts - words.bounds[owners], "hash": hashes.view(np.int64)}
+    owners, hashes = words.owners[starts], window_hashes(words.hashes, width)[starts].view(np.int64)
+    return {"doc_id": batch["doc_id"].take(owners), "start": starts - words.bounds[owners], "hash": hashes}
 
 
 def _positions(lists: pa.ListArray, values: pa.Array, words: Words) -> np.ndarray:

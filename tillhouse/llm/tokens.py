@@ -29,6 +29,7 @@ ENCODER_BATCH_BYTES = 256 << 10
 REMEMBERED_WORDS = 600_000
 REMEMBERED_CHARS = 32
 
+_PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _SPACE_BETWEEN_LETTERS = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
 
@@ -138,7 +139,7 @@ def _cutter(part_chars: int | None, keep_space: bool) -> Callable[[pa.Array], Wo
 def _pieces_start_at_spaces(model: SentencePieceProcessor) -> bool:
     pieces = map(model.id_to_piece, range(model.vocab_size()))
     adds_space = model.encode("a b") == model.encode("a") + model.encode("b")
-    return adds_space and not any("\N{LOWER ONE EIGHTH BLOCK}" in p.lstrip("\N{LOWER ONE EIGHTH BLOCK}") for p in pieces)
+    return adds_space and not any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in pieces)
 
 
 # Normalizers under which no character affects another across white space.

@@ -23,7 +23,7 @@ from tillhouse.scratch import materialize, scratch_scope
 TRAINING_DOCUMENTS = 12_000
 MAX_STEMS = 50_000
 STEM_LENGTHS = range(3, 9)
-# Marks a stem that must be the whole word.
+# Marks a stem that is a whole word. Any other needs at least one letter after it.
 WORD_END = "$"
 # A stem needs so many toxic documents, and odds of being in one that are so many times those of any word.
 MIN_STEM_DOCUMENTS = 3
@@ -82,7 +82,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def weigh_clauses(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row, ``doc_id``, ``n_tokens``, the number and summed weight of its matched clauses, and the worst one."""
+    """Per row, ``doc_id``, ``n_tokens``, the number and weight of its distinct matched clauses, and the worst one."""
     shared = docs.sparkSession.sparkContext.broadcast(model.stems)
 
     def weigh(batch: pa.RecordBatch) -> dict:
@@ -92,13 +92,17 @@ def weigh_clauses(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         # The grammar accepts no clause without a word that can be its head.
         clauses = np.unique(np.searchsorted(borders, np.flatnonzero(weights), "right") - 1)
         counts, totals, heaviest = np.zeros((3, batch.num_rows))
-        worst, grammar = {}, clause_grammar()
+        worst, seen, grammar = {}, set(), clause_grammar()
         for start, stop in zip(borders[clauses].tolist(), borders[clauses + 1].tolist()):
-            row, weight = tokens.owners[start], grammar.weigh(symbols[start:stop].tolist(), weights[start:stop].tolist())
+            row, clause = tokens.owners[start], tokens.codes[start:stop]
+            if (row, clause.tobytes()) in seen:
+                continue
+            seen.add((row, clause.tobytes()))
+            weight = grammar.weigh(symbols[start:stop].tolist(), weights[start:stop].tolist())
             counts[row] += 1
             totals[row] += weight
             if weight > heaviest[row]:
-                heaviest[row], worst[row] = weight, tokens.codes[start:stop]
+                heaviest[row], worst[row] = weight, clause
         quotes = {row: " ".join(tokens.vocabulary.take(codes).to_pylist()) for row, codes in worst.items()}
         worst_clauses = list(map(quotes.get, range(batch.num_rows)))
         return {"n_tokens": tokens.counts, "n_clauses": counts, "clause_weight": totals, "worst_clause": worst_clauses}
@@ -126,7 +130,8 @@ def _classify(vocabulary: pa.Array, stems: dict[str, float]) -> tuple[np.ndarray
         return np.array([*table.values(), 0])[places]
 
     symbols = look_up(vocabulary, _SYMBOLS)
-    forms = [pc.utf8_slice_codeunits(vocabulary, 0, length) for length in STEM_LENGTHS]
+    shortened = pc.utf8_slice_codeunits(vocabulary, 0, -1)
+    forms = [pc.utf8_slice_codeunits(shortened, 0, length) for length in STEM_LENGTHS]
     forms.append(pc.binary_join_element_wise(vocabulary.cast(pa.string()), WORD_END, ""))
     learned = np.max([look_up(form, stems) for form in forms], axis=0) * (symbols == Symbol.WORD)
     listed = (symbols == Symbol.INSULT) | (symbols == Symbol.THREAT)
@@ -151,15 +156,17 @@ def _learn_stems(examples: DataFrame) -> dict[str, float]:
         }
 
     uses = map_texts(examples, list_uses, "word string, use int, doc_id long, toxic int")
-    uses = uses.where(F.length("word") >= STEM_LENGTHS[0]).groupBy("word", "use", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    uses = uses.where(F.length("word") >= STEM_LENGTHS[0])
+    uses = uses.groupBy("word", "use", "toxic").agg(F.min("doc_id").alias("doc_id"))
     # One bit per toxic document, of 64, is enough to tell a few documents from one or two.
     seen_in = F.expr("bit_or(shiftleft(bigint(toxic), int(pmod(xxhash64(doc_id), 64))))").alias("seen_in")
-    words = materialize(uses.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"), seen_in), "words")
+    words = uses.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"), seen_in)
+    words = materialize(words, "words")
     bad, total, vocabulary = words.agg(F.sum("bad"), F.sum("n"), F.count("*")).first()
     if not bad or bad == total:
         return {}
 
-    prefixes = (F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in STEM_LENGTHS)
+    prefixes = (F.when(F.length("word") > length, F.substring("word", 1, length)) for length in STEM_LENGTHS)
     forms = F.array_compact(F.array(*prefixes, F.concat("word", F.lit(WORD_END))))
     stems = words.withColumn("stem", F.explode(forms)).groupBy("stem")
     stems = stems.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"), F.bit_or("seen_in").alias("seen_in"))
