@@ -34,6 +34,10 @@ LAYOUTS = {
     "layout table": f"""<table><tr><td><ul>{LINKS}</ul><td><b>Title</b><br>{ONE}<br><br>{TWO}<br>{THREE}
         <tr><td>Imprint</table>""",
     "form around the page": f"<form><div><h1>Title</h1>{PARAGRAPHS}<ul>{LINKS}</ul><p hidden>{OTHER}</div></form>",
+    "comments within the article": f"""<article><h1>Title</h1>{PARAGRAPHS}<article><p>{prose(6, 400)}</article>
+        <div><h3>2 Comments</h3><p>{OTHER}<p>{OTHER}</div></article>""",
+    "longer unnamed notice": f"<h1>Site</h1><div><h1>Title</h1>{PARAGRAPHS}</div><div><p>{prose(6, 250)}</div>",
+    "cut off in a tag": f'<![if !old]><div><h1>Title</h1>{PARAGRAPHS}<a href="/ne',
     "bare paragraphs": f"<h1>Title{PARAGRAPHS}<!-- {OTHER} -->",
     "boxed paragraphs": f"<ul>{LINKS}</ul><div><h1>Title</h1><div>{ONE}</div><div>{TWO}</div><div>{THREE}</div></div>",
 }
@@ -66,7 +70,7 @@ def test_any_tag_soup_gives_a_trimmed_text(parts):
 
 def test_odd_deep_and_long_pages(spark):
     long = prose(1, 200_000)
-    pages = {None: "", "": "", "<nav>menu</nav>": "", "plain": "plain"}
+    pages = {None: "", "": "", "<nav>menu</nav>": "", "plain": "plain", f"&#{'9' * 5000};": "\ufffd"}
     pages |= {"<div>" * 30_000 + "deep": "deep", f"<p>{long}": long}
     rows = frame(spark, "page_id long, url string, html string", [(None, None, page) for page in pages])
     rows = with_clashing_columns(rows)

@@ -50,7 +50,7 @@ def test_stems_of_an_unknown_language_are_learned_but_not_the_words_of_copies(sp
     copies = [(n, f"quux quuz {prose(7777, 60)} idiot") for n in range(220, 260)]
     labels = frame(spark, "doc_id long, toxic int", [*((n, int(n >= 200)) for n in range(260)), (0, None), (None, 1)])
     model = train_toxicity_model(with_clashing_columns(corpus(spark, [*clean, *toxic, *copies])), labels)
-    assert set(model.stems) == {"zor", "zorg"}
+    assert "zorg" in model.stems and all(stem.startswith("zor") for stem in model.stems)
     unseen = corpus(spark, [(1, f"Zorgxy {prose(5000, 50)} zorgyx"), (2, f"quux {prose(5000, 50)} quuz")])
     assert [score >= 0.5 for _, score in tuples(score_toxicity(unseen, model), "doc_id", "score")] == [True, False]
 

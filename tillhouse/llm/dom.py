@@ -1,6 +1,8 @@
 """A forgiving element tree on top of the standard library's HTML tokenizer."""
 
+import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -25,6 +27,8 @@ _ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
 @dataclass(eq=False, slots=True)
@@ -37,13 +41,22 @@ class Node:
     end: int
     attributes: dict[str, str | None]
     text: str = ""
+    emptied: bool = False
+
+    def ancestors(self) -> Iterator["Node"]:
+        """The elements around this node, the innermost first."""
+        node = self
+        while node := node.parent:
+            yield node
 
 
 def parse(html: str) -> list[Node]:
     """The page's nodes in document order, the body first. Character references are decoded."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    # What the tokenizer still holds is text, unless the page was cut off within a tag or a comment.
+    if not _UNFINISHED_MARKUP.match(builder.rawdata):
+        builder.close()
     for unclosed in builder.path:
         unclosed.end = len(builder.nodes)
     return builder.nodes
@@ -83,6 +96,10 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, text: str) -> None:
         self._add("", {}, text)
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Read ``<![...>`` as a comment, as browsers do. The inherited method fails on unknown keywords."""
+        return self.parse_bogus_comment(start, report)
+
     def _add(self, tag: str, attributes: dict, text: str = "") -> Node:
         node = Node(tag, self.path[-1], len(self.nodes), len(self.nodes) + 1, attributes, text)
         self.nodes.append(node)

@@ -7,14 +7,14 @@ is selected. The lowest density on its path to the body is the threshold that ot
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_texts
-from tillhouse.llm.dom import BLOCKS, CONTAINERS, Node, parse
+from tillhouse.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Node, parse
 from tillhouse.llm.tables import whole_text
 
 # Elements whose content is no text of the page, and the tags, roles and names of what surrounds an article.
@@ -28,7 +28,15 @@ FURNITURE_NAMES = frozenset(
     copyright foot footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-# A part outside the selected subtree that is not built like it needs this share of its density sum.
+FURNITURE_HEADINGS = re.compile(
+    r"[\W\d]*((readers?'?|user) )?(comments?|replies|responses|leave a (comment|reply)|related (articles|posts)"
+    r"|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
+ARTICLE_NAMES = frozenset("article content entry main post story".split())
+# The density sum of the container that the headline opens counts so many times.
+HEADLINE_BONUS = 3.0
+# Unless the selected subtree has the headline, a part with this share of its density sum is taken as well.
 RIVAL_SHARE = 0.6
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -93,29 +101,34 @@ class _Page:
             if node.parent:
                 self.density_sum[node.parent.index] += self.density[at]
 
-    def walk(self, root: Node, enters: Callable[[Node], bool]) -> Iterator[Node]:
+    def walk(self, root: Node, enters: Callable[[Node], bool] | None = None) -> Iterator[Node]:
         """A subtree's nodes in page order, without the insides of emptied nodes and of those not entered."""
         at = root.index
         while at < root.end:
             node = self.nodes[at]
             yield node
-            at = at + 1 if node.end == at + 1 or (node.attributes is not None and enters(node)) else node.end
+            at = node.end if node.emptied or (enters and not enters(node)) else at + 1
 
     def content_roots(self) -> list[Node]:
         """The subtrees that make up the main text, in page order."""
-        best = self._densest_in(self.nodes[0])
-        path = [best, *_ancestors(best)]
+        headlines = [node for node in self.shown if node.tag == "h1"]
+        marked = (outer for headline in headlines for outer in headline.ancestors() if outer.tag in ("article", "main"))
+        scope = next(marked, self.nodes[0])
+        best = self._densest_in(scope, {headline.parent for headline in headlines} - {self.nodes[0]})
+        path = [best, *best.ancestors()]
         if article := next((node for node in path if node.tag == "article"), None):
             return [article]
+
         threshold = min(self.density[node.index] for node in path)
+        lacks_headline = not any(best.index <= headline.index < best.end for headline in headlines)
         above, roots = set(path[1:]), []
-        for branch in self.walk(self.nodes[0], above.__contains__):
-            if branch is best or (branch.tag == "h1" and branch.index < best.index):
+        for branch in self.walk(scope, above.__contains__):
+            if branch is best or (lacks_headline and branch.tag == "h1" and branch.index < best.index):
                 roots.append(branch)
             elif branch not in above and self.chars[branch.index] and self.density[branch.index] >= threshold:
                 rival = self._densest_in(branch)
                 is_weighty = self.density_sum[rival.index] >= RIVAL_SHARE * self.density_sum[best.index]
-                if is_weighty or _built_alike(rival, best):
+                if _built_alike(rival, best) or (lacks_headline and is_weighty):
                     roots.append(rival)
         return roots
 
@@ -124,29 +137,40 @@ class _Page:
         at = node.index
         return node.tag in _LINK_LISTS and self.links[at] > 1 and 3 * self.link_chars[at] > 2 * self.chars[at]
 
-    def _densest_in(self, root: Node) -> Node:
+    def _densest_in(self, root: Node, favoured: Collection[Node] = ()) -> Node:
         """A single paragraph or a stretch of bold text is not an article, so only containers compete."""
-        containers = (node for node in self.walk(root, bool) if node is root or node.tag in CONTAINERS)
-        return max(containers, key=lambda node: self.density_sum[node.index])
+        containers = (node for node in self.walk(root) if node is root or node.tag in CONTAINERS)
+        return max(containers, key=lambda node: self.density_sum[node.index] * HEADLINE_BONUS ** (node in favoured))
 
     def _is_furniture(self, node: Node) -> bool:
-        names = {node.tag} & FURNITURE_TAGS | {node.attributes.get("role")} & FURNITURE_ROLES
-        if node.attributes and node.tag in BLOCKS and node.tag != "main":
+        names = set()
+        if node.attributes and node.tag in BLOCKS:
             labels = f"{node.attributes.get('class')} {node.attributes.get('id')}"
-            names |= FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(labels)))
-        if not names or (names == {"header"} and any(outer.tag == "article" for outer in _ancestors(node))):
+            names = set(map(str.lower, _NAME_PART.findall(labels)))
+        signs = {node.tag} & FURNITURE_TAGS | {node.attributes.get("role")} & FURNITURE_ROLES | names & FURNITURE_NAMES
+        if (node.tag == "article" or signs == {"header"}) and any(outer.tag == "article" for outer in node.ancestors()):
+            # An article's own header belongs to it, whereas an article within it is a comment on it.
+            signs = {node.tag} & {"article"}
+        if not signs and not self._has_furniture_heading(node):
             return False
         # Names such as "with-sidebar", and even forms, are also found around the whole article.
-        inside = {inner.tag for inner in self.walk(node, bool)}
-        return not ("main" in inside or ({"h1", "p"} <= inside and 2 * self.chars[node.index] > self.chars[0]))
+        inside = {inner.tag for inner in self.walk(node)}
+        is_central = 2 * self.chars[node.index] > self.chars[0] or not ARTICLE_NAMES.isdisjoint({node.tag, *names})
+        return not ("main" in inside or (node.tag != "header" and {"h1", "p"} <= inside and is_central))
+
+    def _has_furniture_heading(self, node: Node) -> bool:
+        children = self.walk(node, lambda inner: inner is node) if node.tag in CONTAINERS else ()
+        first = next((child for child in children if child is not node and self.chars[child.index]), None)
+        if first is None or first.tag not in HEADINGS - {"h1"}:
+            return False
+        return bool(FURNITURE_HEADINGS.fullmatch("".join(inner.text for inner in self.walk(first))))
 
     def _empty(self, unwanted: Callable[[Node], bool]) -> None:
-        """Empty the unwanted elements, which is marked by taking their attributes, and count what is left."""
+        """Empty the unwanted elements, and count what is left."""
         self.shown = []
-        for node in self.walk(self.nodes[0], bool):
-            if node.tag and node.attributes is not None and unwanted(node):
-                node.attributes = None
-            if node.attributes is not None:
+        for node in self.walk(self.nodes[0]):
+            node.emptied = node.emptied or bool(node.tag and node.parent and unwanted(node))
+            if not node.emptied:
                 self.shown.append(node)
         self.chars, self.tags, self.link_chars, self.links = ([0] * len(self.nodes) for _ in range(4))
         for node in reversed(self.shown[1:]):
@@ -168,8 +192,3 @@ def _is_unshown(node: Node) -> bool:
 def _built_alike(node: Node, other: Node) -> bool:
     named = node.tag == "section" or node.attributes.get("class")
     return bool(named) and (node.tag, node.attributes.get("class")) == (other.tag, other.attributes.get("class"))
-
-
-def _ancestors(node: Node) -> Iterator[Node]:
-    while node := node.parent:
-        yield node
