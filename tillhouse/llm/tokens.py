@@ -9,6 +9,8 @@ import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ ENCODER_BATCH_BYTES = 256 << 10
 REMEMBERED_WORDS = 600_000
 REMEMBERED_CHARS = 32
 
+_CLOSING_SIGNS = "!\"#$%&()*+,-./:;?"
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _SPACE_BETWEEN_LETTERS = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
@@ -76,7 +79,8 @@ class Encoder:
 
     def _encode_distinct(self, parts: pa.Array) -> pa.Array:
         if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
+            # Frequent words tend to be seen first, so the older ones stay.
+            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_WORDS * 3 // 4))
         spellings = parts.to_numpy(zero_copy_only=False)
         encoded = list(map(self._remembered.get, spellings))
         new = [place for place, ids in enumerate(encoded) if ids is None]
@@ -114,7 +118,7 @@ def load_encoder(tokenizer_file: str, part_chars: int = PART_CHARS) -> Encoder:
 
     settings = json.loads(tokenizer.to_str())
     if _drops_white_space(settings):
-        return Encoder(encode, Words.of)
+        return Encoder(encode, _bare_words if _ignores_case_and_parts_signs(settings) else Words.of)
     return Encoder(encode, _cutter(part_chars if _is_plain_byte_level(settings) else None, keep_space=True))
 
 
@@ -127,6 +131,15 @@ def split_long_text(text: str, part_chars: int | None, keep_space: bool) -> Iter
     yield text[start:]
 
 
+def _bare_words(texts: pa.Array) -> Words:
+    """As the words, but "Word," becomes "word" and ",", which leaves far fewer distinct ones to encode."""
+    words = Words.of(texts)
+    spellings = words.vocabulary.cast(pa.string())
+    letters, signs = pc.ascii_rtrim(spellings, _CLOSING_SIGNS), pc.ascii_ltrim(spellings, ascii_letters)
+    parted = pc.binary_join_element_wise(pc.ascii_lower(letters), signs, " ")
+    return words.respelled(pc.if_else(pc.ascii_is_alpha(letters), parted, spellings))
+
+
 def _cutter(part_chars: int | None, keep_space: bool) -> Callable[[pa.Array], Words]:
     def cut(texts: pa.Array) -> Words:
         parts = [list(split_long_text(text, part_chars, keep_space)) for text in texts.to_pylist()]
@@ -172,6 +185,15 @@ def _drops_white_space(settings: dict) -> bool:
     )
 
 
+def _ignores_case_and_parts_signs(settings: dict) -> bool:
+    could_be_a_word = {*ascii_letters, *_CLOSING_SIGNS}.issuperset
+    return (
+        {"type": "Lowercase"} in _steps(settings["normalizer"], "normalizers")
+        and _steps(settings["pre_tokenizer"], "pretokenizers")[0] != {"type": "WhitespaceSplit"}
+        and not any(could_be_a_word(token["content"]) for token in settings["added_tokens"])
+    )
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not settings["normalizer"]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.abuse_grammar import SEED_WORDS, Symbol, clause_grammar
-from tillhouse.llm.batches import bounds_of, map_texts, spread
+from tillhouse.llm.batches import map_texts
 from tillhouse.llm.tables import key_set, texts_of
 from tillhouse.llm.words import Words, window_hashes
 from tillhouse.scratch import materialize, scratch_scope
@@ -117,9 +117,7 @@ def _tokens(texts: pa.Array) -> Words:
     spellings = pc.utf8_lower(runs.vocabulary)
     for pattern, replacement in _TOKEN_RULES:
         spellings = pc.replace_substring_regex(spellings, pattern, replacement)
-    parts = Words.of(spellings)
-    sizes = parts.counts[runs.codes]
-    return Words(parts.vocabulary, parts.codes[spread(parts.bounds[runs.codes], sizes)], bounds_of(sizes)[runs.bounds])
+    return runs.respelled(spellings)
 
 
 def _classify(vocabulary: pa.Array, stems: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:

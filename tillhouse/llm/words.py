@@ -50,6 +50,13 @@ class Words:
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
 
+    def respelled(self, spellings: pa.Array) -> "Words":
+        """The same texts with each word of the vocabulary replaced by the words, if any, of its new spelling."""
+        parts = Words.of(spellings)
+        sizes = parts.counts[self.codes]
+        codes = parts.codes[spread(parts.bounds[self.codes], sizes)]
+        return Words(parts.vocabulary, codes, bounds_of(sizes)[self.bounds])
+
     def window_starts(self, width: int) -> np.ndarray:
         """The positions from which ``width`` words lie within one text."""
         return spread(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))
