@@ -30,6 +30,8 @@ _STATE_SETTINGS = {
     # One memory budget for all the stores of an executor, however many partitions it has.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Every store would otherwise reserve megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Counting the state's rows would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
