@@ -1,5 +1,6 @@
 """The models are judged on data that they have not seen."""
 
+import shutil
 from datetime import date
 
 import numpy as np
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.building import NOON, documents, frame, line, order, order_id, product_id
 from tests.comparing import connect, tuples
-from tillhouse.models import customers, outliers, queries
+from tillhouse.models import customers, demand, outliers, queries
+from tillhouse.models.learning import fit_ridge
 from tillhouse.models.recommendations import recommend
 from tillhouse.schemas import ORDERS
 from tillhouse.sources.shop import ShopData
@@ -80,6 +82,28 @@ def test_predictions_do_not_see_the_predicted_month(spark, data_dir):
     assert informed == pytest.approx(blind)
 
 
+def test_the_spend_regression_moves_smoothly_from_no_rows_to_many(spark):
+    def fitted(count: int) -> float:
+        rows = spark.range(count).selectExpr("double(id % 5 + 1) AS x")
+        line = fit_ridge(rows, [F.col("x")], 3 * F.col("x"), F.lit(1.0))
+        return frame(spark, "x double", [(2.0,)]).select(line).first()[0]
+
+    predictions = [fitted(count) for count in (0, 1, 2, 3, 4, 5, 5000)]
+    assert predictions[0] == 0 and predictions[-1] == pytest.approx(6, abs=0.01)
+    assert np.abs(np.diff(predictions[2:])).max() < 1
+
+
+def test_the_forecast_takes_up_trend_and_weekends_gradually():
+    def units(day: int) -> float:
+        return (1000 + 5 * day) * (1.5 if day % 7 < 2 else 1)
+
+    truth = np.array(list(map(units, range(14))))
+    forecasts = (demand.shop_forecast({day: units(day) for day in range(-n, 0)}, 14) for n in range(14, 120))
+    errors = [np.abs(forecast / truth - 1).mean() for forecast in forecasts]
+    assert errors[0] < 0.12 and errors[-1] < 0.03 and np.abs(np.diff(errors)).max() < 0.02
+    assert demand.shop_forecast({}, 2) == [0, 0] and demand.shop_forecast({-1: 5}, 2) == pytest.approx([5, 5])
+
+
 def test_conversion_is_predicted_from_the_first_event(spark, folder):
     result = queries.session_conversion_model(spark, folder).toPandas()
     later = connect(folder).sql(load_sql("session_summary")).filter("started_at >= '2026-01-18'")
@@ -107,6 +131,14 @@ def test_recommendations_beat_the_best_sellers(spark, folder, sales):
     assert hits > baseline_hits
 
 
+def test_deleting_december_changes_no_recommendation(spark, data_dir, database, tmp_path):
+    shutil.copytree(data_dir, tmp_path / "shop", ignore=shutil.ignore_patterns("dds_fact_sales.parquet"))
+    earlier = "FROM dds_fact_sales WHERE date_sk IN (SELECT date_sk FROM dds_dim_date WHERE date < '2025-12-01')"
+    database.sql(earlier).write_parquet(f"{tmp_path}/shop/dds_fact_sales.parquet")
+    informed, blind = (tuples(queries.product_recommendations(spark, shop)) for shop in (data_dir, f"{tmp_path}/shop"))
+    assert informed and informed == blind
+
+
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     purchases = [("collector", "bulk order", f"p{number}") for number in range(3000)]
     purchases += [("other", "small order", name) for name in ("p1", "rare book", "rare toy")]

@@ -8,11 +8,10 @@ import math
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.learning import SEED, fit_probability, with_features
+from tillhouse.models.learning import SEED, fit_probability, fit_ridge, with_features
 from tillhouse.operators.frames import union_all
 from tillhouse.scratch import materialize
 from tillhouse.warehouse.facts import events_per_day, with_date, with_user
@@ -90,20 +89,15 @@ def predict_repeat_purchase(activity: DataFrame, month: date) -> DataFrame:
 def predict_spend(activity: DataFrame, month: date) -> DataFrame:
     """For each earlier customer, the ``predicted_spend`` and the ``actual_spend`` in the month.
 
-    The prediction is the chance of buying times the spend of those who do. That spend is regressed on
-    recent orders and spend, with weights that keep a few huge accounts from deciding the fit. The more
-    orders a customer has, the more the customer's own monthly rate takes the regression's place.
+    The prediction is the chance of buying times the spend of those who do. That spend starts from the
+    recent spend and is corrected by a ridge regression, with weights that keep a few huge accounts from
+    deciding the fit. The more orders a customer has, the more the customer's own monthly rate takes its place.
     """
     learning, current = customer_months(activity, month)
     probability = fit_probability(learning, _history_features(), F.col("bought"))
     rates = [F.col("recent_orders"), F.col("recent_spend")]
-    buyers = learning.where("bought").withColumn("weight", 1 / (1 + F.col("recent_orders")) ** 2)
-    if buyers.count() > len(rates) + 1:
-        regression = LinearRegression(labelCol="actual_spend", weightCol="weight", regParam=1e-3, solver="normal")
-        model = regression.fit(with_features(buyers, rates))
-        spend = sum((rate * float(slope) for rate, slope in zip(rates, model.coefficients)), F.lit(model.intercept))
-    else:
-        spend = F.col("recent_spend")
+    excess, weight = F.col("actual_spend") - F.col("recent_spend"), 1 / (1 + F.col("recent_orders")) ** 2
+    spend = F.col("recent_spend") + fit_ridge(learning.where("bought"), rates, excess, weight)
     faded_days = (1 - F.pow(F.lit(0.5), F.col("days_known") / HALF_LIFE_DAYS)) * HALF_LIFE_DAYS / math.log(2)
     own_rate = F.col("recent_spend") * MONTH_DAYS / F.greatest(faded_days, F.lit(MONTH_DAYS))
     trust = F.col("recent_orders") / (F.col("recent_orders") + HALF_TRUST_ORDERS)

@@ -14,6 +14,9 @@ BASELINE_DAYS = 28
 # A day counts half as much towards the shop's trend, and towards a category's share, after this many days.
 TREND_HALF_LIFE_DAYS = 60
 SHARE_HALF_LIFE_DAYS = 28
+# Each weekday starts out with so many days at the shop's level, and the trend as if so many days had shown none.
+PATTERN_PRIOR_DAYS = 0.5
+TREND_PRIOR_DAYS = 28
 # A category counts as withdrawn once this many of its usual gaps between sales pass without one.
 SILENT_GAPS = 7
 
@@ -33,7 +36,7 @@ def forecast_demand(
 
     # One row per calendar day.
     totals = dict(history.groupBy("day").agg(F.sum("units")).collect())
-    expected = _shop_forecast(totals, horizon)
+    expected = shop_forecast(totals, horizon)
     faded_total = sum(units * 0.5 ** (-day / SHARE_HALF_LIFE_DAYS) for day, units in totals.items())
 
     share = F.try_divide(F.sum(F.col("units") * F.pow(F.lit(0.5), -day / SHARE_HALF_LIFE_DAYS)), F.lit(faded_total))
@@ -56,17 +59,19 @@ def _is_withdrawn(day: Column) -> Column:
     return -F.max(day) > SILENT_GAPS * usual_gap
 
 
-def _shop_forecast(totals: dict[int, int], horizon: int) -> list[float]:
-    """The expected units of the next days, from the units of earlier days, which count back from 0."""
-    if not totals:
-        return [0.0] * horizon
-    days, ahead = np.arange(min(totals), 0), np.arange(horizon)
+def shop_forecast(totals: dict[int, int], horizon: int) -> list[float]:
+    """The expected units of the next days, from the units of earlier days, which count back from 0.
+
+    Weekly pattern and trend are both shrunk towards a flat line, the less the longer the history is.
+    """
+    days, ahead = np.arange(min(totals, default=-1), 0), np.arange(horizon)
     units = np.array([max(totals.get(day, 0), 0) for day in days], dtype=float)
     weights = 0.5 ** (-days / TREND_HALF_LIFE_DAYS)
-    level = np.average(units, weights=weights)
-    if len(days) < BASELINE_DAYS or level == 0:
-        return [float(level)] * horizon
-    pattern = np.bincount(days % 7, units * weights) / np.bincount(days % 7, weights) / level
+    level = max(np.average(units, weights=weights), np.finfo(float).tiny)
+    seen, usual = (np.bincount(days % 7, values, minlength=7) for values in (weights * units / level, weights))
+    pattern = (seen + PATTERN_PRIOR_DAYS) / (usual + PATTERN_PRIOR_DAYS)
     design = pattern[days % 7, None] * np.column_stack([np.ones(len(days)), days])
-    (base, slope), *_ = np.linalg.lstsq(design * np.sqrt(weights)[:, None], units * np.sqrt(weights), rcond=None)
+    # The squared distances of n successive days from their middle add up to about n cubed over 12.
+    prior = np.diag([0, TREND_PRIOR_DAYS**3 / 12])
+    base, slope = np.linalg.solve(design.T @ (design * weights[:, None]) + prior, design.T @ (units * weights))
     return np.maximum(pattern[ahead % 7] * (base + slope * ahead), 0).tolist()

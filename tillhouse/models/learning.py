@@ -1,7 +1,8 @@
-"""Fitting linear models with Spark ML, and using them as plain column expressions."""
+"""Fitting linear models on Spark, and using them as plain column expressions."""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -33,3 +34,16 @@ def fit_probability(rows: DataFrame, features: Sequence[Column], outcome: Column
         return F.lit(model)
     terms = (feature * float(slope) for feature, slope in zip(features, model.coefficients.toArray(), strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def fit_ridge(rows: DataFrame, features: Sequence[Column], outcome: Column, weight: Column) -> Column:
+    """An expression for the outcome, by weighted least squares with every coefficient pulled towards 0.
+
+    The pull is that of one average row. So it fades as rows are added, and without any the result is 0.
+    """
+    terms = [F.lit(1.0), *features]
+    products = [F.zeroifnull(F.sum(weight * term * other)) for term in terms for other in (*terms, outcome)]
+    count, *sums = rows.agg(F.count("*"), *products).first()
+    gram, moments = np.hsplit(np.reshape(sums, (len(terms), -1)), [len(terms)])
+    slopes = np.linalg.pinv(gram + np.diag(np.diag(gram)) / max(count, 1), hermitian=True) @ moments[:, 0]
+    return sum(term * slope for term, slope in zip(terms, slopes.tolist(), strict=True))

@@ -1,5 +1,7 @@
 """Recommending products that a customer has not bought yet."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,32 +12,40 @@ from tillhouse.operators.windows import range_slices, row_number, sliced_window
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 
-# A rule's confidence is taken as if its product had this many more orders, which tames rare products.
-CONFIDENCE_PRIOR_ORDERS = 5
-# Weaker rules say no more than popularity does.
-MIN_CONFIDENCE = 0.05
-# The weight of a product's share of all purchases, against the summed confidence of its rules.
-POPULARITY_WEIGHT = 10.0
 # Ranks are listed in pages of this size, so that no single row has to hold a long list.
 PAGE_SIZE = 1024
 
 
-def purchase_rules(history: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Settings:
+    """The model's parameters. Choose them by :func:`count_hits` on a month that the history leaves out."""
+
+    # A rule needs so many orders with both products, and this confidence. Weaker rules say no more than
+    # popularity does, and they would tie nearly every product to every other.
+    min_orders: int = 2
+    min_confidence: float = 0.05
+    # A rule's confidence is taken as if its product had this many more orders, which tames rare products.
+    prior_orders: int = 5
+    # The weight of a product's share of all purchases, against the summed confidence of its rules.
+    popularity_weight: float = 10.0
+
+
+def purchase_rules(history: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The ``confidence`` that an order with the product ``bought`` also holds ``product_id``."""
     contents = history.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).distinct()
     directions = [
         F.struct(
             F.col(f"product_{given}").alias("bought"),
             F.col(f"product_{implied}").alias("product_id"),
-            (F.col("orders_both") / (F.col(f"orders_{given}") + CONFIDENCE_PRIOR_ORDERS)).alias("confidence"),
+            (F.col("orders_both") / (F.col(f"orders_{given}") + settings.prior_orders)).alias("confidence"),
         )
         for given, implied in ("ab", "ba")
     ]
-    rules = product_pairs(materialize(contents, "contents")).select(F.inline(F.array(*directions)))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    rules = product_pairs(materialize(contents, "contents"), settings.min_orders).select(F.inline(F.array(*directions)))
+    return rules.where(F.col("confidence") >= settings.min_confidence)
 
 
-def recommend(history: DataFrame, count: int = 10) -> DataFrame:
+def recommend(history: DataFrame, count: int = 10, settings: Settings = Settings()) -> DataFrame:
     """For each ``user_id``, the ``count`` best products of the history that are not in the user's own.
 
     The history has an ``order_id`` and a ``product_id`` per purchase. A product scores by the rules that
@@ -49,10 +59,10 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
         history.sparkSession,
         [
             lambda: materialize(history.select("user_id", "product_id").distinct(), "owned"),
-            lambda: materialize(purchase_rules(history), "rules"),
+            lambda: materialize(purchase_rules(history, settings), "rules"),
         ],
     )
-    popular = _by_popularity(owned)
+    popular = _by_popularity(owned, settings.popularity_weight)
     depths = owned.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
     implied = lookup(rules, popular, ["product_id"])
     offers = [
@@ -69,9 +79,14 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     return candidates.select("user_id", rank.alias("rank"), "product_id").where(F.col("rank") <= count)
 
 
-def _by_popularity(owned: DataFrame) -> DataFrame:
+def count_hits(lists: DataFrame, later_purchases: DataFrame) -> int:
+    """The customers who went on to buy a product from their list."""
+    return lists.join(later_purchases, ["user_id", "product_id"], "left_semi").select("user_id").distinct().count()
+
+
+def _by_popularity(owned: DataFrame, weight: float) -> DataFrame:
     share = F.count("*") / max(owned.count(), 1)
-    products = owned.groupBy("product_id").agg((POPULARITY_WEIGHT * share).alias("popularity"))
+    products = owned.groupBy("product_id").agg((weight * share).alias("popularity"))
     order = [-F.col("popularity"), "product_id"]
     ranked = sliced_window(range_slices(products, order), [], order, place=row_number())
     return materialize(ranked.select("product_id", "popularity", "place"), "popular")
