@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A database with the folder's shop and warehouse tables as views."""
+    """A database with the folder's tables as views."""
     database = duckdb.connect()
     database.sql("SET timezone = 'UTC'")
     for path in Path(data_dir).glob("*.parquet"):
-        if path.name.startswith(("shop_", "dds_")):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return database
 
 

@@ -1,7 +1,7 @@
 """Fixtures: one Spark session, the sample tables, and a rougher copy of them."""
 
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,7 +9,8 @@ import pytest
 from tests.comparing import connect
 from tests.rough_data import write_empty_tables, write_rough_tables
 from tillhouse.operators.skew import MIN_BUSY_ROWS_SETTING
-from tillhouse.session import local_session
+from tillhouse.session import changed_settings, local_session
+from tillhouse.sources.tables import Table
 
 TEST_SETTINGS = {
     "spark.driver.memory": "6g",
@@ -55,19 +56,7 @@ def database(data_dir):
 @pytest.fixture(scope="session")
 def settings(spark):
     """A context manager that changes session settings for its block."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {key: spark.conf.get(key) for key in values}
-        try:
-            for key, value in values.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
@@ -75,3 +64,16 @@ def many_partitions(settings):
     """Keeps small inputs spread over several partitions, as large ones would be."""
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def written_tables(monkeypatch) -> dict[str, Table]:
+    """The tables that the test's jobs open, by name, so that it can look at what they stored in scratch space."""
+    tables, initialise = {}, Table.__init__
+
+    def remember(table: Table, *arguments) -> None:
+        initialise(table, *arguments)
+        tables[table.layout.name] = table
+
+    monkeypatch.setattr(Table, "__init__", remember)
+    return tables

@@ -22,7 +22,7 @@ NEVER_NULL = ("doc_seq", "arrived_at", "collection")
 def write_rough_tables(source: Path, target: Path) -> str:
     """Copy the tables with hot keys, nulls and repeats in the documents, and holes in the dimensions."""
     database = connect(str(source))
-    for (table,) in database.sql("SHOW TABLES").fetchall():
+    for table in _shop_tables(source):
         key, *_ = columns = database.table(table).columns
         values = {column: f'"{column}"' for column in columns}
         for column, hot in HOT_COLUMNS.get(table, {}).items():
@@ -42,6 +42,10 @@ def write_rough_tables(source: Path, target: Path) -> str:
 def write_empty_tables(source: Path, target: Path) -> str:
     """Copy only the tables' columns."""
     database = connect(str(source))
-    for (table,) in database.sql("SHOW TABLES").fetchall():
+    for table in _shop_tables(source):
         database.sql(f"COPY (FROM {table} LIMIT 0) TO '{target}/{table}.parquet'")
     return str(target)
+
+
+def _shop_tables(source: Path) -> list[str]:
+    return [path.stem for path in source.glob("*.parquet") if path.name.startswith(("shop_", "dds_"))]

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests import plain_decoding
-from tests.building import NOON, at, frame, product
+from tests.building import NOON, at, event, frame, product
 from tests.comparing import assert_same_rows, connect, records, tuples
 from tillhouse.documents import queries
 from tillhouse.documents.decoding import decode
 from tillhouse.documents.screening import RAW_QUARANTINE
-from tillhouse.plans.json_load import load_json_files
+from tillhouse.plans.json_load import load_export_folder, load_json_files
 from tillhouse.plans.queries import json_files_to_staging
 from tillhouse.quality.queries import document_schema_drift
 from tillhouse.schemas import BOOLEAN, COLLECTIONS, EVENTS, ORDERS, PRODUCTS, RAW_DOCUMENT, USERS, schema
@@ -25,6 +25,7 @@ from tillhouse.sources.tables import Table
 from tillhouse.sql_text import load_sql
 from tillhouse.streaming.queries import stream_ingest
 from tillhouse.warehouse.staging import Staging
+from tillhouse.warehouse.store import Warehouse
 
 # Made up for the test: JSON values of every type, and bodies that are corrupted on purpose.
 ODD_VALUES = r"""
@@ -53,6 +54,12 @@ ODD_BODIES = [
     '{"user_id": "u"}]}',
     '{"user_id": "u"}, {"age": 1}',
     '{"user_id": "u", "age": 30, "age": 30}',
+    '{"user_id": "u", "app": {"v": 1, "v": 2}, "age": 30}',
+    '{"user_id": "a \\"quoted\\" \\\\", "_seal": 1, "note": "{[", "age": "30"}',
+    '{"user_id": "u", "note": ' + "7" * 1200 + "}",
+    '"text"',
+    '""',
+    "[]",
     '{"user_id": "u", "app": {"a": 1 "b": 2}, "age": 30}',
     '{"user_id": "u", "app": [1, }, "age": 30}',
     '{"user_id": "bad \\x escape", "age": 30}',
@@ -74,7 +81,7 @@ def raw(data_dir) -> list[dict]:
         filled = ["{" + ",".join(f'"{name}":{value}' for name in collection.fields.names) + "}" for value in ODD_VALUES]
         for body in filled + ODD_BODIES:
             rows.append({"doc_seq": -len(rows), "arrived_at": NOON, "collection": collection.name, "body": body})
-    return [*rows, {"doc_seq": 0, "arrived_at": NOON, "collection": "Users", "body": "{}"}]
+    return [*rows, {"doc_seq": 0, "arrived_at": NOON, "collection": "Users" * 60, "body": "{}"}]
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +129,11 @@ def test_harmless_type_differences_are_accepted_and_others_are_not(spark):
     assert row["created_at"] == at("2026-01-05 08:00")
 
 
+def test_an_unknown_field_may_be_nested_to_any_depth(spark):
+    body = '{"app": ' + "[" * 5000 + "]" * 5000 + ', "age": 30}'
+    assert tuples(decode(frame(spark, "body string", [(body,)]), USERS), "age") == [(30,)]
+
+
 def test_field_profile_matches_plain_python(spark, raw, raw_dir):
     arrivals = defaultdict(list)
     for row in {row["doc_seq"]: row for row in raw}.values():
@@ -164,7 +176,8 @@ def test_stream_routes_every_document_to_one_output(spark, raw_dir):
 def test_exported_files_give_back_every_body_unchanged(spark, raw, tmp_path):
     documents = frame(spark, RAW_DOCUMENT, raw)
     export_documents(documents, f"{tmp_path}/files")
-    assert tuples(read_exported_documents(spark, f"{tmp_path}/files")) == tuples(documents)
+    read_back = read_exported_documents(spark, f"{tmp_path}/files")
+    assert tuples(read_back, *RAW_DOCUMENT.names) == tuples(frame(spark, RAW_DOCUMENT, raw[:-1]))
 
 
 def test_broken_lines_are_quarantined_with_their_text(spark, tmp_path):
@@ -191,3 +204,40 @@ def test_a_dump_of_the_document_store_is_merged_in_the_order_of_its_ids(spark, t
     assert tuples(read_exported_documents(spark, f"{tmp_path}/files"), "arrived_at") == [(NOON,), (NOON,)]
     load_json_files(spark, f"{tmp_path}/files", f"{tmp_path}/staging", NOON)
     assert tuples(Staging(spark, f"{tmp_path}/staging").products.read(), "stock", "created_at") == [(7, NOON)]
+
+
+def write_lines(file, documents: list[dict]) -> None:
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(json.dumps(document, default=str) + "\n" for document in documents))
+
+
+def test_lines_without_ids_are_numbered_within_their_file_however_it_is_split(spark, tmp_path, settings):
+    write_lines(tmp_path / "files" / "products" / "a.json", [product(stock=stock) for stock in range(500)])
+    write_lines(tmp_path / "files" / "reviews" / "a.json", [product()])
+    with settings({"spark.sql.files.maxPartitionBytes": "9k"}):
+        raw = tuples(read_exported_documents(spark, f"{tmp_path}/files"), "doc_seq", "body")
+    assert [(number, json.loads(body)["stock"]) for number, body in raw] == list(enumerate(range(500), 1))
+    report = load_json_files(spark, f"{tmp_path}/files", f"{tmp_path}/staging", NOON)
+    assert tuples(report.where(F.col("documents") > 0)) == [("products", 500, 0, 0, 500, 1)]
+    assert tuples(Staging(spark, f"{tmp_path}/staging").products.read(), "stock") == [(499,)]
+
+
+def test_a_late_export_file_is_taken_once_and_in_the_order_of_its_name(spark, tmp_path):
+    export, warehouse = tmp_path / "export", Warehouse(spark, f"{tmp_path}/warehouse")
+    write_lines(export / "products" / "m.json", [product(stock=1), product(stock=2), {"broken": True}])
+    write_lines(export / "events" / "m.json", [event(page="/m")])
+    load_export_folder(str(export), warehouse, NOON)
+    earlier = [product(stock=stock, created_at=at("2025-01-01")) for stock in (7, 8, 9)]
+    write_lines(export / "products" / "a.json", earlier)
+    write_lines(export / "events" / "a.json", [event("other"), event(page="/a")])
+    counts = dict(tuples(load_export_folder(str(export), warehouse, at("2026-03-15"))))
+
+    assert (counts["products"], counts["events"]) == (3, 2)
+    assert tuples(warehouse.staging.products.read(), "stock", "created_at") == [(2, at("2025-01-01"))]
+    assert tuples(warehouse.staging.events.read(), "event_id", "page") == [("e1", "/a"), ("other", "/")]
+    assert tuples(warehouse.raw_quarantine.read(), "body") == [('{"broken": true}',)]
+
+
+def test_a_missing_export_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no export"):
+        load_json_files(spark, f"{tmp_path}/nothing", f"{tmp_path}/staging", NOON)

@@ -1,21 +1,22 @@
 """The stored warehouse and marts over several runs, on an example that was worked out by hand."""
 
 import shutil
+from collections import Counter
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
 from tests.building import NOON, at, batch, documents, event, frame, line, order, order_id, product, product_id, user
 from tests.comparing import tuples
 from tests.rough_data import HOT_ORDER
+from tillhouse.filesystem import finished_folders
 from tillhouse.marts import definitions
 from tillhouse.marts.measures import headline_measures
 from tillhouse.marts.store import Marts, newest_rows
 from tillhouse.plans.compaction import compact_marts, compact_warehouse, growing_tables
 from tillhouse.plans.delivery import publish_marts
-from tillhouse.plans.load import LoadRun, load_documents
+from tillhouse.plans.load import LoadRun, load_arrivals, load_documents, load_recent, new_arrivals
 from tillhouse.plans.reporting import load_and_refresh, refresh_marts
 from tillhouse.quality.tables import count_violations
 from tillhouse.schemas import EVENTS, ORDERS, USERS
@@ -157,6 +158,47 @@ def test_repeating_a_completed_run_writes_nothing(spark, two_runs):
     assert len(warehouse.dim_users.runs()) == 2
 
 
+def test_each_load_logs_what_it_took_and_rejected(two_runs):
+    users = two_runs[0].rejection_log.read().where("collection = 'users'")
+    first = {"failed:age": 1, "invalid": 1, "overflow": 0, "total": 4, "valid": 3}
+    second = {"invalid": 0, "overflow": 0, "total": 2, "valid": 2}
+    expected = [(time, *entry) for time, figures in ((NOON, first), (NEXT_NOON, second)) for entry in figures.items()]
+    assert tuples(users, "run_time", "measure", "documents") == expected
+
+
+def test_a_document_is_staged_once_however_late_its_file_appears(spark, tmp_path):
+    shop, warehouse = ShopData(spark, f"{tmp_path}/shop"), Warehouse(spark, f"{tmp_path}/warehouse")
+
+    def deliver(first_seq: int, *users: dict) -> None:
+        for name, rows in batch(spark, first_seq, users=list(users)).items():
+            rows.coalesce(1).write.parquet(f"{shop.folder}/shop_{name}.parquet", "append")
+
+    deliver(0, user("on time"), user("ahead", arrived_at=at("2026-03-14 14:30")))
+    load_arrivals(shop, warehouse, at("2026-03-14 13:00"))
+    deliver(10, user("late file"))
+    load_recent(shop.documents(), warehouse, at("2026-03-14 15:00"))
+    LoadRun(new_arrivals(shop, warehouse, NEXT_NOON), warehouse, NEXT_NOON).stage()
+    deliver(20, user("during the stop"))
+    for run_time in (NEXT_NOON, at("2026-03-16")):
+        load_arrivals(shop, warehouse, run_time)
+
+    taken = warehouse.rejection_log.read().where("collection = 'users' AND measure = 'total'")
+    assert [count for _, count in tuples(taken, "run_time", "documents")] == [1, 0, 2, 1]
+    assert warehouse.staging.users.read().count() == 4
+
+
+def test_a_load_lists_a_table_only_at_first_and_after_writing_to_it(spark, tmp_path, monkeypatch):
+    listings = Counter()
+
+    def count_listing(session, parent: str):
+        listings[parent] += 1
+        return finished_folders(session, parent)
+
+    monkeypatch.setattr("tillhouse.sources.tables.finished_folders", count_listing)
+    load_documents(first_batch(spark), Warehouse(spark, str(tmp_path)), NOON)
+    assert max(listings.values()) == 2
+
+
 def test_a_new_run_cannot_go_back_in_time(spark, two_runs):
     with pytest.raises(ValueError, match="has been loaded up to"):
         load_documents(first_batch(spark), two_runs[0], at("2026-03-15 11:55"))
@@ -166,9 +208,13 @@ def test_loading_goes_on_without_the_superseded_folders(spark, tmp_path, two_run
     shutil.copytree(two_runs[0].root, tmp_path / "compacted")
     compacted = Warehouse(spark, f"{tmp_path}/compacted")
     compact_warehouse(compacted)
-    superseded = [Path(folder).name for table in growing_tables(compacted) for folder in table.superseded_folders()]
+    superseded = {folder for table in growing_tables(compacted) for folder in table.superseded_folders()}
     assert superseded
-    shutil.copytree(compacted.root, tmp_path / "thinned", ignore=shutil.ignore_patterns(*superseded))
+
+    def superseded_among(parent: str, names: list[str]) -> list[str]:
+        return [name for name in names if f"{parent}/{name}" in superseded]
+
+    shutil.copytree(compacted.root, tmp_path / "thinned", ignore=superseded_among)
 
     third = batch(spark, first_seq=200, orders=[order(1), order(6)], events=[event("e1"), event("e6")])
     counts = dict(tuples(load_documents(third, Warehouse(spark, f"{tmp_path}/thinned"), at("2026-03-16"))))

@@ -2,6 +2,8 @@
 
 import re
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,14 +16,16 @@ from tillhouse.documents.extraction import recent
 from tillhouse.marts import definitions
 from tillhouse.marts import queries as marts
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sieve import Sieve
 from tillhouse.operators.skew import find_busy_keys
 from tillhouse.operators.windows import row_number, slice_busy_keys, sliced_window
 from tillhouse.quality import queries as quality
 from tillhouse.schemas import EVENTS
+from tillhouse.scratch import materialize
+from tillhouse.sources.buckets import BUCKETS_SETTING
 from tillhouse.sources.shop import ShopData
+from tillhouse.warehouse.dimensions import current_versions
 from tillhouse.warehouse.queries import scratch_warehouse
-from tillhouse.warehouse.staging import staged_events
+from tillhouse.warehouse.staging import staged_events, staged_users
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -57,7 +61,6 @@ def skewed(spark):
         analytics.sales_segment_cube,
         analytics.order_attribution,
         analytics.products_bought_together,
-        analytics.approx_category_buyer_overlap,
     ],
 )
 def test_no_python_no_cross_join_and_no_forced_broadcast(spark, data_dir, settings, plan_of, query):
@@ -73,7 +76,7 @@ def test_lookback_reaches_the_scan(spark, data_dir, plan_of):
 
 def test_marts_prune_partitions_and_columns_of_the_stored_facts(spark, data_dir, plan_of):
     star = scratch_warehouse(ShopData(spark, data_dir), "dim_date", "fact_events").star()
-    plan = plan_of(definitions.daily_users(star.fact_events, star.dim_date, date(2025, 12, 31)))
+    plan = plan_of(definitions.daily_users(star.fact_events, star.dim_date, date(2025, 12, 1)))
     (scan,) = (line for line in plan.splitlines() if "/fact_events/" in line)
     assert re.search(r"PartitionFilters: \[.*date_block#\d+L >= ", scan)
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(date_sk", scan)
@@ -94,13 +97,62 @@ def test_a_body_is_parsed_once(spark, data_dir, plan_of):
     assert plan_of(documents.decode_user_documents(spark, data_dir)).count("from_json(") == 1
 
 
-def test_a_sieve_keeps_every_batch_key_and_does_not_shuffle_the_table(spark, settings, plan_of):
-    batch = spark.range(0, 2_000_000, 20)
+def test_a_small_batch_reads_only_its_own_buckets(spark, data_dir, settings, plan_of):
+    shop = ShopData(spark, data_dir)
+    with settings({BUCKETS_SETTING: "16"}):
+        stored = scratch_warehouse(shop, "fact_events").fact_events
+    matches = stored.read_matching(shop.fact_events.limit(1))
+    # Spark skips the other buckets in any case, but says so only for a scan that keeps one task per bucket.
+    with settings({"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+        plan = plan_of(matches.select("*"))
+    assert "SelectedBucketsCount: 1 out of 16" in plan and re.search(r"PushedFilters: \[.*\(key_hash,", plan)
+    assert "Exchange" not in plan
+
+    # Made up for the test: the files of all other buckets are corrupted, so opening one would fail.
+    ((own_bucket,),) = matches.select(F.regexp_extract(F.input_file_name(), r"_\d+\.c000", 0)).collect()
+    for file in Path(urlparse(stored.path).path).rglob("*.parquet"):
+        if own_bucket not in file.name:
+            file.write_bytes(b"x" * file.stat().st_size)
+    assert matches.count() == 1
+
+
+def test_a_large_batch_does_not_shuffle_the_stored_rows(spark, samples, settings, plan_of):
+    shop = ShopData(spark, samples / "sf0.01")
+    with settings(NO_BROADCASTS | {BUCKETS_SETTING: "3"}):
+        batch = shop.fact_events.where("event_sk % 2 = 0")
+        matches = scratch_warehouse(shop, "fact_events").fact_events.read_matching(batch)
+        above_stored_scan, below = plan_of(matches).split("Bucketed: true")
+        assert "SortMergeJoin" in above_stored_scan and "Exchange" not in above_stored_scan and "Exchange" in below
+        assert matches.count() == batch.count() > 1000
+
+
+def test_current_users_are_one_plain_scan_however_many_loads_there_were(spark, data_dir, plan_of):
+    shop = ShopData(spark, data_dir)
+    warehouse, staged = scratch_warehouse(shop, "dim_users"), materialize(staged_users(shop.users))
+    for number in range(20):
+        warehouse.version_users(staged, LOAD_TIME.date(), f"load-{number}")
+    current = current_versions(warehouse.dim_users.read())
+    assert not re.search("Join|Exchange", plan_of(current))
+    assert all(".load-19." in file for (file,) in current.select(F.input_file_name()).distinct().collect())
+    written = [warehouse.dim_users.written_by(f"load-{number}").count() for number in (1, 19)]
+    assert written == [2 * staged.count()] * 2 and current.count() == staged.count()
+
+
+def test_the_user_mart_skips_the_facts_of_closed_versions(spark, data_dir, plan_of):
+    scans = [line for line in plan_of(marts.user_behavior(spark, data_dir)).splitlines() if "/dds_fact_" in line]
+    assert len(scans) == 2 and all(re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(user_sk", scan) for scan in scans)
+
+
+def test_constraints_scan_each_fact_three_times(spark, data_dir, plan_of):
+    plan = plan_of(quality.check_constraints(spark, data_dir))
+    assert plan.count("/dds_fact_sales") == plan.count("/dds_fact_events") == 3
+
+
+def test_the_category_overlap_pairs_sketches_and_not_sales(spark, data_dir, settings, plan_of):
     with settings(NO_BROADCASTS):
-        narrowed = Sieve(batch, ["id"])(spark.range(2_000_000))
-        assert "BroadcastHashJoin" in plan_of(narrowed) and "SortMergeJoin" not in plan_of(narrowed)
-        wanted, passed = narrowed.agg(F.count_if(F.col("id") % 20 == 0), F.count("*")).first()
-    assert wanted == 100_000 and passed < 100_100
+        plan = plan_of(analytics.approx_category_buyer_overlap(spark, data_dir))
+    (pairing,) = (line for line in plan.splitlines() if "Generate explode(sequence" in line)
+    assert "buyers_b" in pairing and not re.search("Python|Pandas|Cartesian|Broadcast", plan)
 
 
 def test_lookup_between_two_aggregates_splits_the_hot_key(skewed, settings, plan_of):

@@ -45,6 +45,11 @@ STATEMENTS = {
     plans.dashboard_measures: "stored_mart_measures",
     plans.documents_to_dashboard: "measures_after_load",
     plans.database_mart_transfer: "daily_sales",
+    plans.database_mart_refresh: "mart_overview",
+    plans.load_rejection_log: "rejections_per_run",
+    plans.quarantine_replay: "replayed_documents",
+    plans.mart_backfill: "repaired_days",
+    plans.user_erasure: "erased_rows",
     quality.source_counts: "document_counts",
     quality.check_constraints: "constraint_violations",
     quality.pending_facts: "waiting_rows",

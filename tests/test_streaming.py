@@ -5,12 +5,16 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import NOON, batch, event, order, order_id, product, user
+from tests.building import NOON, at, batch, event, order, order_id, product, user
 from tests.comparing import tuples
+from tillhouse.marts.definitions import top_products
+from tillhouse.sources.buckets import BUCKETS_SETTING
+from tillhouse.sources.shop import ShopData
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.events import CheckoutOrders, OnTimeDeduplication, TrafficWindows, Visits
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.streaming.loading import DocumentsToMarts, EventsAwaitingUsers, UserHistory
+from tillhouse.streaming.sales import TopProducts
 
 
 def minutes(count: float):
@@ -35,7 +39,7 @@ def feed(spark, tmp_path):
     return deliver_and_run
 
 
-def _fail(*_):
+def _fail(*_, **__):
     raise OSError("disk is full")
 
 
@@ -48,13 +52,23 @@ def test_a_late_event_joins_two_visits(spark, tmp_path, feed):
     assert tuples(job.visits.read()) == [("other", NOON, NOON, 1, 0), ("u1", minutes(0), minutes(60), 3, 1)]
 
 
-def test_a_job_compacts_its_tables_as_it_goes(spark, tmp_path, feed, monkeypatch):
+def test_a_batch_rewrites_only_the_visits_near_its_events(spark, tmp_path, feed):
+    job = Visits(spark, str(tmp_path))
+    feed(job, events=[event(str(hours), timestamp=minutes(60 * hours)) for hours in (-2000, -5, 0, 5)])
+    feed(job, events=[event("earlier", timestamp=minutes(-30))])
+    assert tuples(job.visits.written_by(job.visits.runs()[-1])) == [("u1", minutes(-30), NOON, 2, 0)]
+    assert job.visits.read().count() == 4
+
+
+def test_a_job_compacts_its_tables_and_clears_its_old_folders_as_it_goes(spark, tmp_path, feed, monkeypatch, settings):
     monkeypatch.setattr("tillhouse.streaming.job.BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("tillhouse.streaming.job.GRACE_BATCHES", 1)
     job = Visits(spark, str(tmp_path))
-    for number in range(3):
-        feed(job, events=[event("repeated"), event(str(number), timestamp=minutes(20 * number))])
-    assert len(job.visits.superseded_folders()) == len(job.events.superseded_folders()) == 2
-    assert tuples(job.visits.read()) == [("u1", minutes(0), minutes(40), 4, 0)]
+    with settings({BUCKETS_SETTING: "1"}):
+        for number in range(4):
+            feed(job, events=[event("repeated"), event(str(number), timestamp=minutes(20 * number))])
+    assert job.events.live_files().count() == 1 and len(job.visits.runs()) == 2
+    assert tuples(job.visits.read()) == [("u1", minutes(0), minutes(60), 5, 0)]
 
 
 def test_a_replayed_batch_is_counted_once(spark, tmp_path, feed):
@@ -78,6 +92,21 @@ def test_on_time_events_survive_a_future_timestamp_and_are_then_forgotten(spark,
     assert tuples(state, "key.event_id") == [("c",)]
 
 
+def test_on_time_events_at_and_before_the_epoch_survive(spark, tmp_path, feed):
+    job, times = OnTimeDeduplication(spark, str(tmp_path)), [at("1969-12-31 23:50"), at("1970-01-01")]
+    feed(job, events=[event(timestamp=time, arrived_at=time + timedelta(minutes=5)) for time in times])
+    assert tuples(job.events.read(), "timestamp") == [(time,) for time in times]
+
+
+def test_the_range_of_the_top_products_moves_with_the_run_time(spark, data_dir, tmp_path):
+    shop, inbox = ShopData(spark, data_dir), Inbox(spark, f"{tmp_path}/inbox")
+    job = TopProducts(spark, str(tmp_path), shop.star)
+    for job.fixed_time, half in ((at("2025-11-01"), 0), (at("2026-01-20"), 1)):
+        inbox.feed(job, {"sales": shop.fact_sales.where(f"sale_sk % 2 = {half}")})
+    expected = top_products(shop.fact_sales, shop.dim_date, shop.dim_products, job.fixed_time.date())
+    assert tuples(job.mart.read().drop("loaded_at")) == tuples(expected)
+
+
 def test_an_earlier_order_that_arrives_later_takes_over_the_checkout(spark, tmp_path, feed):
     job = CheckoutOrders(spark, str(tmp_path))
     times = {"a": minutes(20), "b": minutes(19.9)}
@@ -112,3 +141,17 @@ def test_a_replayed_batch_of_the_whole_chain_adds_no_user_versions(spark, tmp_pa
     feed(job, failing=job.warehouse.fact_events, **one_of_each)
     assert [table.count() for table in job.warehouse.star()] == [1096, 1, 1, 1, 1]
     assert tuples(job.marts.daily_sales.read(), "sale_date", "total_revenue") == [(NOON.date(), 10.0)]
+
+
+def test_a_batch_that_resumes_a_day_later_keeps_its_run_time(spark, tmp_path, monkeypatch):
+    job, inbox, first_day = DocumentsToMarts(spark, str(tmp_path)), Inbox(spark, f"{tmp_path}/in"), at("2026-02-12")
+    inbox.deliver(batch(spark, users=[user()], products=[product()], orders=[order(created_at=first_day)]))
+    job.fixed_time = NOON
+    monkeypatch.setattr(job.marts, "refresh", _fail)
+    with pytest.raises(StreamingQueryException, match="disk is full"):
+        job.run(inbox.streams(job.inputs))
+
+    resumed = DocumentsToMarts(spark, str(tmp_path))
+    resumed.fixed_time = NOON + timedelta(days=1)
+    resumed.run(inbox.streams(job.inputs))
+    assert tuples(resumed.marts.daily_sales.read(), "sale_date", "loaded_at") == [(first_day.date(), NOON)]

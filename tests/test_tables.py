@@ -1,23 +1,28 @@
 """Managed Parquet tables, scratch space and the database connector."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import documents, frame, order
 from tests.comparing import records, tuples
+from tillhouse.marts.queries import daily_sales_range_refresh
+from tillhouse.plans.queries import mart_backfill, mart_compaction
 from tillhouse.quality.queries import table_sizes
 from tillhouse.quality.tables import measure_tables
 from tillhouse.schemas import INT, ORDERS, STRING, schema
 from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.sources.buckets import BUCKETS_SETTING
 from tillhouse.sources.jdbc import embedded_database
 from tillhouse.sources.shop import ShopData
-from tillhouse.sources.tables import Layout, Table
+from tillhouse.sources.tables import Layout, Partitioning, Table
 
 COLUMNS = schema(key=STRING, value=INT)
 
@@ -27,6 +32,17 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path), Layout("things", COLUMNS, key=("key",)))
 
 
+@pytest.fixture
+def divided(spark, tmp_path):
+    """A table with buckets by key and a partition for every ten values."""
+    tens = Partitioning("tens", lambda: F.expr("value div 10"))
+    return Table(spark, f"{tmp_path}/it's here", Layout("things", COLUMNS, ("key",), (), tens, bucket_by=("key",)))
+
+
+def files_of(table: Table) -> set[Path]:
+    return {Path(unquote(urlparse(file).path)) for file in table.read().inputFiles()}
+
+
 @pytest.fixture
 def rows(spark):
     return lambda **values: frame(spark, COLUMNS, values.items())
@@ -76,16 +92,51 @@ def test_a_reader_keeps_the_state_it_started_with(table, rows):
     assert tuples(reader) == [("a", 1)]
 
 
-def test_compaction_rewrites_only_the_appends_since_the_last_one(table, rows):
-    for number, key in enumerate("abcd", start=1):
-        table.append(rows(**{key: number}), key)
-        if number % 2 == 0:
-            table.compact(f"compact-{number}")
-    assert tuples(table.written_by("compact-4")) == [("c", 3), ("d", 4)]
-    table.upsert(rows(a=5), "change")
-    table.compact("compact-all")
-    assert tuples(table.read()) == tuples(table.written_by("compact-all")) == [("a", 5), ("b", 2), ("c", 3), ("d", 4)]
-    assert tuples(table.written_after("d")) == [("a", 5)]
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(divided, rows):
+    divided.append(rows(a=1, b=2, c=11, d=21), "one")
+    untouched = {file for file in files_of(divided) if file.parent.name == "tens=1"}
+    divided.upsert(rows(a=3, d=31), "two", outdated=rows(d=21))
+    assert tuples(divided.read()) == [("a", 3), ("b", 2), ("c", 11), ("d", 31)]
+    assert {file for file in files_of(divided) if ".one." in str(file)} == untouched
+    assert tuples(divided.written_by("two")) == tuples(divided.written_after("one")) == [("a", 3), ("d", 31)]
+
+
+def test_compaction_rewrites_only_the_partitions_with_files_to_merge(divided, rows, settings):
+    with settings({BUCKETS_SETTING: "1"}):
+        divided.append(rows(a=1, z=11), "a")
+    for number, key in enumerate("bcd", start=2):
+        divided.append(rows(**{key: number}), key)
+    for run in ("compact", "again"):
+        divided.compact(run)
+    assert sorted((file.parent.name, file.parts[-3].split(".")[2]) for file in files_of(divided)) == [
+        ("tens=0", "compact"),
+        ("tens=1", "a"),
+    ]
+    assert ("d", 4) in tuples(divided.read_last_added())
+    divided.upsert(rows(a=5), "change")
+    assert tuples(divided.read()) == [("a", 5), ("b", 2), ("c", 3), ("d", 4), ("z", 11)]
+    assert tuples(divided.written_after("d")) == [("a", 5)]
+
+
+def test_compacted_files_keep_near_their_target_size(spark, table):
+    table.append(spark.range(0, 40_000, numPartitions=40).selectExpr("md5(string(id)) AS key", "id AS value"), "many")
+    table.compact("compact", file_bytes=400_000)
+    sizes = [file.stat().st_size for file in files_of(table)]
+    assert 3 <= len(sizes) <= 8 and max(sizes) < 440_000 and table.read().count() == 40_000
+
+
+def test_only_folders_that_this_process_made_are_cleared(spark, tmp_path, divided, rows):
+    divided.append(rows(a=1, b=11), "one")
+    for value in (2, 3):
+        divided.upsert(rows(a=value), f"change-{value}")
+    shutil.copytree(divided.path, tmp_path / "copy" / "things")
+    foreign = Table(spark, f"{tmp_path}/copy", divided.layout)
+    assert foreign.clear_superseded() == foreign.superseded_folders() and len(foreign.superseded_folders()) == 2
+
+    assert divided.clear_superseded(grace_writes=1) == [] and len(divided.superseded_folders()) == 1
+    assert divided.clear_superseded() == divided.superseded_folders() == []
+    assert set(Path(divided.path).rglob("*.parquet")) == files_of(divided)
+    assert tuples(divided.read()) == [("a", 3), ("b", 11)]
 
 
 def test_a_write_that_overtakes_a_compaction_is_kept(table, rows):
@@ -100,10 +151,12 @@ def test_a_write_that_overtakes_a_compaction_is_kept(table, rows):
     assert tuples(table.read()) == [("a", 2), ("b", 1), ("c", 2)]
 
 
-def test_reading_by_the_keys_of_a_batch_gives_their_current_rows(table, rows):
-    table.append(rows(a=1, b=1, c=1), "one")
-    table.upsert(rows(a=2, c=2), "two")
-    assert tuples(table.read_matching(rows(a=0, b=0, z=0), ["key"])) == [("a", 2), ("b", 1)]
+@pytest.mark.parametrize("listed_keys", [0, 1000])
+def test_reading_by_the_keys_of_a_batch_gives_their_current_rows(divided, rows, monkeypatch, listed_keys):
+    monkeypatch.setattr("tillhouse.sources.buckets.MAX_LISTED_KEYS", listed_keys)
+    divided.append(rows(a=1, b=11, c=1), "one")
+    divided.upsert(rows(a=2, c=2), "two")
+    assert tuples(divided.read_matching(rows(a=0, b=0, z=0))) == [("a", 2), ("b", 11)]
 
 
 def test_a_replacement_may_change_the_schema(spark, tmp_path, table, rows):
@@ -134,6 +187,19 @@ def test_sorted_copies_keep_every_row(spark, data_dir, database):
         assert size["readable_size"] == f"{size['size_bytes'] / 1024:.2f} KiB"
 
 
+@pytest.mark.parametrize("query", [table_sizes, mart_backfill, mart_compaction, daily_sales_range_refresh])
+def test_stored_marts_and_copies_are_sorted_by_key_across_their_files(spark, data_dir, written_tables, query):
+    query(spark, data_dir)
+    filled = [table for table in written_tables.values() if table.runs()]
+    assert filled
+    for table in filled:
+        key = (table.layout.key or table.layout.schema.names)[0]
+        for folder in {file.parent for file in files_of(table)}:
+            files = sorted(folder.glob("*.parquet"))
+            keys = [value for file in files for value in pq.ParquetFile(file).read()[key].to_pylist()]
+            assert len(keys) > 1 and keys == sorted(keys), table.layout.name
+
+
 def test_scratch_of_a_scope_is_removed_and_other_scratch_stays(spark, rows):
     kept = materialize(rows(a=1))
     with scratch_scope(spark):

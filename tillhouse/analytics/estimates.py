@@ -94,8 +94,8 @@ def heavy_hitters(rows: DataFrame, fields: tuple[str, ...], min_share: float = 0
 def category_overlap(fact_sales: DataFrame, dim_users: DataFrame, dim_products: DataFrame) -> DataFrame:
     """For every two categories, the people who bought in either and in both.
 
-    Buyers are reduced to one theta sketch per category. Only those sketches are paired, once for each
-    row of the report.
+    Buyers are reduced to one theta sketch per category. The sketches are then joined pairwise, so
+    the work and the shuffle grow with the square of the categories, though not with the sales.
     """
     purchases = with_product(fact_sales, dim_products, "category").select("user_sk", "category").distinct()
     sales = with_user(purchases, dim_users)

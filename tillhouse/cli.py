@@ -3,27 +3,32 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.catalog import named_queries
 from tillhouse.clock import as_utc, run_name
 from tillhouse.documents.extraction import LOOKBACK_MINUTES
+from tillhouse.marts.backfill import backfill_daily_marts
 from tillhouse.marts.measures import headline_measures
 from tillhouse.marts.store import Marts
 from tillhouse.plans import compaction, load, reporting
-from tillhouse.plans.delivery import deliver_daily_sales, publish_marts
-from tillhouse.plans.json_load import load_json_files
+from tillhouse.plans.delivery import deliver_daily_sales, publish_marts, refresh_database_marts
+from tillhouse.plans.erasure import erase_users
+from tillhouse.plans.json_load import load_export_folder, load_json_files
+from tillhouse.plans.replay import replay_quarantine
 from tillhouse.plans.views import register_views
 from tillhouse.quality.tables import count_violations
 from tillhouse.session import build_session
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.shop import ShopData
-from tillhouse.streaming import events, loading
+from tillhouse.sources.tables import TARGET_FILE_BYTES
+from tillhouse.streaming import events, loading, sales
 from tillhouse.streaming.inbox import Inbox
-from tillhouse.streaming.job import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP
+from tillhouse.streaming.job import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP, StreamJob
 from tillhouse.warehouse import maintenance
 from tillhouse.warehouse.dimensions import Versioning
 from tillhouse.warehouse.store import Warehouse
@@ -58,10 +63,15 @@ ARGUMENTS = {
     "--take": {
         "choices": ("arrivals", "recent", "all"),
         "default": "arrivals",
-        "help": "the documents that arrived since the last load, those dated within the lookback, or all",
+        "help": "the documents that no load has taken, those dated within the lookback, or all",
     },
     "--lookback-minutes": {"type": int, "default": LOOKBACK_MINUTES, "help": "for --take recent"},
     "--versioning": {"type": Versioning, "choices": list(Versioning), "default": Versioning.EVERY_RUN},
+    "--users": {"required": True, "help": "a Parquet table with the column user_id"},
+    "--first-day": {"type": date.fromisoformat, "help": "ISO 8601; open by default"},
+    "--last-day": {"type": date.fromisoformat, "help": "ISO 8601; open by default"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size that merged files aim at"},
+    "--grace-writes": {"type": int, "default": 0, "help": "spare what was current up to so many writes ago"},
     "--once": {"action": "store_true", "help": "stop when caught up, instead of running every five minutes"},
     "--output": {"help": "a new folder for the whole result, as Parquet"},
     "statement": {},
@@ -89,6 +99,36 @@ def import_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_json_files(spark, args.source, args.warehouse, args.run_time)
 
 
+def load_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the exported JSON files that no load has taken yet."""
+    return load_export_folder(args.source, Warehouse(spark, args.warehouse), args.run_time, args.versioning)
+
+
+def rejections(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what each load took and rejected, the newest first."""
+    return Warehouse(spark, args.warehouse).rejection_log.read().orderBy(F.desc("run_time"), "collection", "measure")
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stage the quarantined documents that meet today's rules."""
+    return replay_quarantine(spark, args.warehouse, args.run_time).groupBy("collection", "released").count()
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase the listed users, and name the replaced folders that must then be removed."""
+    erasure = erase_users(Warehouse(spark, args.warehouse), Marts(spark, args.marts), spark.read.parquet(args.users))
+    for folder in erasure.folders_to_remove:
+        print(f"Remove to complete the erasure: {folder}")
+    return erasure.report
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add and restate the days of the daily marts that differ from the facts."""
+    star, marts = Warehouse(spark, args.warehouse).star(), Marts(spark, args.marts)
+    days = backfill_daily_marts(star, marts, args.run_time, args.first_day, args.last_day)
+    return days.groupBy("mart", "action").count()
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the five marts from the last completed load."""
     return reporting.refresh_marts(Warehouse(spark, args.warehouse).star(), Marts(spark, args.marts), args.run_time)
@@ -112,8 +152,8 @@ def compact_marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def compact_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Merge the small folders that the loads have left, and show the tables' sizes."""
-    return compaction.compact_warehouse(Warehouse(spark, args.warehouse))
+    """Merge the small files that the loads have left, and show the tables' sizes."""
+    return compaction.compact_warehouse(Warehouse(spark, args.warehouse), args.file_bytes)
 
 
 def list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,7 +161,7 @@ def list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     waiting = (warehouse.waiting_sales, warehouse.waiting_events)
     for table in (*compaction.growing_tables(warehouse), *waiting, *Marts(spark, args.marts).tables):
-        for folder in table.superseded_folders():
+        for folder in table.superseded_folders(args.grace_writes):
             print(folder)
 
 
@@ -153,10 +193,23 @@ def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     deliver_daily_sales(Database(spark, args.source_url), Database(spark, args.target_url), args.run_time.date())
 
 
+def refresh_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Refresh all five marts in one database from a warehouse in another."""
+    return refresh_database_marts(Database(spark, args.source_url), Database(spark, args.target_url), args.run_time)
+
+
+def stream_top_products(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the top products current from the sales facts that arrive in the source's subfolder sales."""
+    _run_stream(sales.TopProducts(spark, args.target, Warehouse(spark, args.warehouse).star), args)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in the source's subfolders."""
-    job = STREAM_JOBS[args.job](spark, args.target)
-    job.run(Inbox(spark, args.source).streams(job.inputs), UNTIL_CAUGHT_UP if args.once else EVERY_FIVE_MINUTES)
+    _run_stream(STREAM_JOBS[args.job](spark, args.target), args)
+
+
+def _run_stream(job: StreamJob, args: argparse.Namespace) -> None:
+    job.run(Inbox(job.spark, args.source).streams(job.inputs), UNTIL_CAUGHT_UP if args.once else EVERY_FIVE_MINUTES)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -176,17 +229,24 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "seed": (seed, "--source --warehouse --format"),
     "load": (load_warehouse, _LOAD_ARGUMENTS),
     "import-json": (import_json, "--source --warehouse --run-time"),
+    "load-export": (load_export, "--source --warehouse --run-time --versioning"),
+    "rejections": (rejections, "--warehouse --output"),
+    "replay-quarantine": (replay, "--warehouse --run-time"),
+    "erase-users": (erase, "--warehouse --marts --users"),
+    "backfill": (backfill, "--warehouse --marts --run-time --first-day --last-day"),
     "refresh": (refresh, "--warehouse --marts --run-time"),
     "measures": (measures, "--marts"),
     "run": (run_chain, f"{_LOAD_ARGUMENTS} --marts"),
     "compact-marts": (compact_marts, "--marts"),
-    "compact-warehouse": (compact_warehouse, "--warehouse"),
-    "superseded": (list_superseded, "--warehouse --marts"),
+    "compact-warehouse": (compact_warehouse, "--warehouse --file-bytes"),
+    "superseded": (list_superseded, "--warehouse --marts --grace-writes"),
     "check": (check, "--warehouse"),
     "correct-sales": (correct_sales, "--warehouse --run-time"),
     "collapse-versions": (collapse_versions, "--warehouse --run-time"),
     "publish": (publish, "--marts --target-url"),
     "deliver": (deliver, "--source-url --target-url --run-time"),
+    "refresh-database": (refresh_database, "--source-url --target-url --run-time"),
+    "stream-top-products": (stream_top_products, "--source --warehouse --target --once"),
     "stream": (stream, "job --source --target --once"),
     "query": (query, "name --source --output"),
     "sql": (sql, "statement --warehouse --marts --output"),

@@ -17,7 +17,7 @@ def decode(raw: DataFrame, collection: Collection) -> DataFrame:
     """
     sent = {field.name: f"_sent_{field.name}" for field in collection.fields}
     typed = (
-        raw.withColumn("_json", parse_object(F.col("body")))
+        raw.withColumn("_json", parse_object(F.col("body"), collection.fields.names))
         .withColumns({sent[f.name]: pick(F.col("_json")[f.name], f.dataType) for f in collection.fields})
         .withColumns({f.name: convert(F.col(sent[f.name]), f.dataType) for f in collection.fields})
     )

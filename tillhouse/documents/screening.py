@@ -7,14 +7,18 @@ from tillhouse.documents.decoding import decode
 from tillhouse.documents.validation import field_rules
 from tillhouse.operators.rules import Rules, apply_rules
 from tillhouse.schemas import RAW_DOCUMENT, STRING, TIMESTAMP, Collection, schema
-from tillhouse.sources.tables import Layout
+from tillhouse.sources.tables import Layout, by_days
 
 ACCEPTED = "accepted"
 UNDECODABLE = "undecodable"
 INVALID = "invalid"
 UNKNOWN_COLLECTION = "unknown_collection"
 
-RAW_QUARANTINE = Layout("quarantine_raw", schema(RAW_DOCUMENT, outcome=STRING, errors=STRING, loaded_at=TIMESTAMP))
+RAW_QUARANTINE = Layout(
+    "quarantine_raw",
+    schema(RAW_DOCUMENT, outcome=STRING, errors=STRING, loaded_at=TIMESTAMP),
+    partitioning=by_days("loaded_at", 32),
+)
 
 
 def screen(raw: DataFrame, collection: Collection, further_checks: Rules | None = None) -> DataFrame:
@@ -26,8 +30,7 @@ def screen(raw: DataFrame, collection: Collection, further_checks: Rules | None
     """
     decoded = decode(raw.where(F.col("collection") == collection.name), collection)
     checked = apply_rules(decoded, field_rules(collection))
-    outcome = F.when(~F.col("decoded") | F.col("doc_seq").isNull(), UNDECODABLE)
-    outcome = outcome.when(F.col("errors") != "", INVALID)
+    outcome = F.when(~F.col("decoded"), UNDECODABLE).when(F.col("errors") != "", INVALID)
     for name, check in (further_checks or {}).items():
         outcome = outcome.when(~check, name)
     return (

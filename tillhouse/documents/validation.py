@@ -10,7 +10,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.rules import Rules, apply_rules, passes
 from tillhouse.schemas import COLLECTIONS, STRING, TIMESTAMP, Collection, schema
 from tillhouse.sources.shop import Documents
-from tillhouse.sources.tables import Layout, Table
+from tillhouse.sources.tables import Layout, Table, by_days
 
 # The values that the shop may send, and the forms of its ids.
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled", "refunded")
@@ -46,7 +46,7 @@ def valid_documents(documents: DataFrame, collection: Collection) -> DataFrame:
 def quarantine_table(spark: SparkSession, root: str, collection: Collection) -> Table:
     """Where the collection's rejected documents are kept, whole and with their errors."""
     columns = schema(collection.schema, errors=STRING, loaded_at=TIMESTAMP)
-    return Table(spark, root, Layout(f"quarantine_{collection.name}", columns))
+    return Table(spark, root, Layout(f"quarantine_{collection.name}", columns, partitioning=by_days("loaded_at", 32)))
 
 
 def count_rejections(documents: Documents) -> DataFrame:

@@ -17,9 +17,23 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` whose Spark write ran to its end."""
-    file_system, markers = locate(spark, f"{parent}/*/_SUCCESS")
-    # Fetched as one string, since every element of a Java array would be a call of its own.
-    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(markers))
-    return re.findall(r"([^/]+)/_SUCCESS[,}]", java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths))
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of all folders in ``parent``."""
+    return re.findall(r"/([^/,}]+)[,}](?=\w+:/|$)", _matches(spark, f"{parent}/*"))
+
+
+def finished_folders(spark: SparkSession, parent: str) -> dict[str, list[str]]:
+    """The folders in ``parent`` whose Spark write ran to its end, each with its partition folders."""
+    entries = re.findall(r"([^/]+)/(_SUCCESS|\w+=[\w-]+)[,}]", _matches(spark, f"{parent}/*/{{_SUCCESS,*=*}}"))
+    finished = {folder: [] for folder, entry in entries if entry == "_SUCCESS"}
+    for folder, entry in entries:
+        if folder in finished and entry != "_SUCCESS":
+            finished[folder].append(entry)
+    return finished
+
+
+def _matches(spark: SparkSession, pattern: str) -> str:
+    """The matching paths as one string, since every element of a Java array would be a call of its own."""
+    file_system, path = locate(spark, pattern)
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    return java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)

@@ -1,8 +1,8 @@
 """Time expressions. Days are UTC days, whatever the session's time zone is."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.clock import as_utc
@@ -21,6 +21,12 @@ def instant(value: datetime) -> Column:
     return F.lit(as_utc(value))
 
 
+def first_instant(rows: DataFrame, timestamp: str) -> datetime:
+    """The first row's time in UTC. It is read as a number, since PySpark returns times in the machine's own zone."""
+    (since_epoch,) = rows.select(F.unix_micros(timestamp)).first()
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=since_epoch)
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Whole-number division towards minus infinity, exact over all 64 bits."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

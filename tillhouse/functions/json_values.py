@@ -5,6 +5,8 @@ number 12 into a string and refuses "30" as a number. These expressions parse a
 look at each value's JSON type and convert only where nothing is lost. Anything else gives null.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -15,41 +17,53 @@ from tillhouse.schemas import BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP
 TRUE_WORDS = ("true", "yes", "on", "t", "y", "1")
 FALSE_WORDS = ("false", "no", "off", "f", "n", "0")
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    # No field that is only passed over may be too deep or too long for that.
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
 
 NUMBER_PATTERN = r"\A-?\d+(\.\d+)?\z"
 NONZERO_FRACTION_PATTERN = r"\.0*[1-9]\d*\z"
 TIME_PATTERN = r"\A(?!0000)(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 
-# How Spark's name for a variant's type starts, and the JSON type. All other types are numbers.
-VARIANT_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+STRING_PATTERN = r'"((?:[^"\\]++|\\.)*+")'
+
+# How the text of a value starts once strings are marked with an "s", and its JSON type. All others are numbers.
+FIRST_CHARACTERS = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 # The epoch seconds of the years 1 to 9999.
 EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def parse_object(body: Column) -> Column:
-    """The fields of the text as a map of variants, or null unless it is exactly one complete JSON object.
+def parse_object(body: Column, names: Iterable[str]) -> Column:
+    """The named fields of the text as variants, or null unless it is exactly one complete JSON object.
 
-    Spark's parser ignores whatever follows the first value. So the body is parsed as the first element
-    of an array, with its own hash as the second: only if the body ended there is the hash found.
+    Other fields are checked and passed over, so whatever they hold cannot spoil the named ones.
     """
-    seal = F.xxhash64(body).cast("string")
-    text = F.concat(F.lit('{"objects":['), body, F.lit(',{"'), seal, F.lit('":0}]}'))
-    wrapped = F.from_json(text, "objects array<map<string,variant>>, corrupt string", STRICT_JSON)
+    fields = ", ".join(f"`{name}`: variant" for name in names)
+    return _parse_whole(body, f"struct<{fields}, _seal: string>", lambda parsed: parsed)
 
-    def unwrap(parsed: Column) -> Column:
-        fields, sealing = F.get(parsed["objects"], 0), F.get(parsed["objects"], 1)
-        return F.when(parsed["corrupt"].isNull() & F.array_contains(F.map_keys(sealing), seal), fields)
 
-    # Going through an array names the parsed value, so that using it twice does not parse twice.
-    return F.transform(F.array(wrapped), unwrap)[0]
+def field_types(body: Column) -> Column:
+    """Each top-level ``field`` with its ``json_type``, or null unless the text is exactly one complete JSON object.
+
+    The types are string, number, boolean, null, array and object. Values are read as text, so nested
+    ones are never built. Every string first gets a mark, which tells "30" from 30.
+    """
+    types = F.create_map(*(F.lit(name) for pair in FIRST_CHARACTERS.items() for name in pair))
+
+    def describe(fields: Column) -> Column:
+        def entry(name: Column) -> Column:
+            kind = F.coalesce(F.try_element_at(types, F.left(fields[name], F.lit(1))), F.lit("number"))
+            kind = F.when(fields[name].isNull(), "null").otherwise(kind)
+            return F.struct(F.substr(name, F.lit(2)).alias("field"), kind.alias("json_type"))
 
+        return F.transform(F.array_distinct(F.map_keys(fields)), entry)
 
-def json_type(value: Column) -> Column:
-    """One of string, number, boolean, null, array and object."""
-    names = F.create_map(*(F.lit(name) for pair in VARIANT_TYPES.items() for name in pair))
-    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
+    return _parse_whole(F.regexp_replace(body, STRING_PATTERN, '"s$1'), "map<string,string>", describe)
 
 
 def pick(value: Column, target: DataType) -> Column:
@@ -79,6 +93,24 @@ def convert(picked: Column, target: DataType) -> Column:
     return F.when(picked["is_string"], from_string(picked["text"])).otherwise(from_other(picked["text"]))
 
 
+def _parse_whole(body: Column, data_type: str, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of the parsed text, if nothing is missing from it and nothing follows it.
+
+    Spark's parser ignores whatever follows the first value. So the body is parsed as the first element
+    of an array, with its own hash as the second: only if the body ended there is the hash found.
+    """
+    seal = F.xxhash64(body).cast("string")
+    text = F.concat(F.lit('{"objects":['), body, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    wrapped = F.from_json(text, f"objects array<{data_type}>, corrupt string", STRICT_JSON)
+
+    def unwrap(parsed: Column) -> Column:
+        fields, sealing = F.get(parsed["objects"], 0), F.get(parsed["objects"], 1)
+        return F.when(parsed["corrupt"].isNull() & (sealing["_seal"] == seal), use(fields))
+
+    # Going through an array names the parsed value, so that using it twice does not parse twice.
+    return F.transform(F.array(wrapped), unwrap)[0]
+
+
 def _read_as(value: Column, data_type: str, path: str = "$") -> Column:
     return F.try_variant_get(value, path, data_type)
 

@@ -24,13 +24,18 @@ def range_start(run_date: date) -> date:
 
 
 def daily_sales(fact_sales: DataFrame, dim_date: DataFrame, run_date: date) -> DataFrame:
-    """Sales per day of the range, newest first.
+    """The :func:`sales_by_day` of the range, newest first."""
+    return sales_by_day(fact_sales, dim_date, range_start(run_date)).orderBy(F.desc("sale_date"))
+
+
+def sales_by_day(fact_sales: DataFrame, dim_date: DataFrame, since: date | None) -> DataFrame:
+    """Sales per day, from ``since`` on if that is given.
 
     Customers are user versions rather than people, and ``avg_order_value`` is the mean of the order
     lines. Orders count whatever their status.
     """
     return (
-        with_date(fact_sales, dim_date, range_start(run_date))
+        with_date(fact_sales, dim_date, since)
         .groupBy(F.col("date").alias("sale_date"))
         .agg(
             money_sum("amount").alias("total_revenue"),
@@ -38,7 +43,6 @@ def daily_sales(fact_sales: DataFrame, dim_date: DataFrame, run_date: date) -> D
             F.count_distinct("user_sk").alias("unique_customers"),
             money_mean("amount").alias("avg_order_value"),
         )
-        .orderBy(F.desc("sale_date"))
     )
 
 
@@ -64,7 +68,7 @@ def category_performance(
 
 
 def sales_per_product_key(sales: DataFrame) -> DataFrame:
-    """The quantity and the exact amount per product key. This also works on a stream."""
+    """The quantity and the exact amount per product key."""
     return sales.groupBy("product_sk").agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
 
 
@@ -147,33 +151,45 @@ def user_lifetime_behavior(
 def user_behavior(
     fact_events: DataFrame, fact_sales: DataFrame, dim_date: DataFrame, dim_users: DataFrame, run_date: date
 ) -> DataFrame:
-    """As :func:`user_lifetime_behavior`, but over only the facts loaded under a current version."""
-    return user_lifetime_behavior(fact_events, fact_sales, dim_date, current_versions(dim_users), run_date)
+    """As :func:`user_lifetime_behavior`, but over only the facts loaded under a current version.
+
+    The lowest current key is put to both fact scans as a plain bound. Where every load opens new
+    versions, that skips the files of all earlier loads.
+    """
+    versions = current_versions(dim_users)
+    (lowest_key,) = versions.select("user_sk").orderBy("user_sk").first() or (None,)
+    recent = F.col("user_sk") >= F.lit(lowest_key).cast("long")
+    return user_lifetime_behavior(fact_events.where(recent), fact_sales.where(recent), dim_date, versions, run_date)
 
 
-def daily_users(fact_events: DataFrame, dim_date: DataFrame, run_date: date) -> DataFrame:
-    """The user versions with an event, per day of the range."""
-    events = with_date(fact_events, dim_date, range_start(run_date))
-    return events.groupBy("date").agg(F.count_distinct("user_sk").alias("dau"))
+def daily_users(fact_events: DataFrame, dim_date: DataFrame, since: date | None) -> DataFrame:
+    """The user versions with an event, per day."""
+    return with_date(fact_events, dim_date, since).groupBy("date").agg(F.count_distinct("user_sk").alias("dau"))
 
 
-def new_users(versions: DataFrame, run_date: date) -> DataFrame:
-    """How many of the versions opened on each day of the range."""
-    opened = versions.where(F.col("valid_from") >= range_start(run_date))
+def new_users(versions: DataFrame, since: date | None) -> DataFrame:
+    """How many of the versions opened on each day."""
+    opened = versions.where(F.col("valid_from") >= since) if since else versions
     return opened.groupBy(F.col("valid_from").alias("date")).agg(F.count("*").alias("new_users"))
 
 
 def daily_active_users(fact_events: DataFrame, dim_date: DataFrame, dim_users: DataFrame, run_date: date) -> DataFrame:
-    """Active and newly opened user versions per day with events, newest first.
+    """The :func:`active_users_by_day` of the range, newest first."""
+    return active_users_by_day(fact_events, dim_date, dim_users, range_start(run_date)).orderBy(F.desc("date"))
+
+
+def active_users_by_day(
+    fact_events: DataFrame, dim_date: DataFrame, dim_users: DataFrame, since: date | None
+) -> DataFrame:
+    """Active and newly opened user versions per day with events, from ``since`` on if that is given.
 
     The scheduled mart leaves its weekly columns at 0; :func:`active_users_weekly` fills them.
     """
     return (
-        daily_users(fact_events, dim_date, run_date)
-        .join(new_users(current_versions(dim_users), run_date), "date", "left")
+        daily_users(fact_events, dim_date, since)
+        .join(new_users(current_versions(dim_users), since), "date", "left")
         .withColumns({"wau": F.lit(0).cast("long"), "dau_wau_ratio": F.lit(0.0)})
         .select("date", "dau", "wau", "dau_wau_ratio", _or_zero("new_users"))
-        .orderBy(F.desc("date"))
     )
 
 
@@ -195,7 +211,7 @@ def active_users_weekly(fact_events: DataFrame, dim_date: DataFrame, dim_users:
         .where(F.col("dau") > 0)
     )
     first_versions = dim_users.groupBy("user_id").agg(F.min("valid_from").alias("valid_from"))
-    return active.join(new_users(first_versions, run_date), "date", "left").select(
+    return active.join(new_users(first_versions, range_start(run_date)), "date", "left").select(
         "date", "dau", "wau", (F.col("dau") / F.col("wau")).alias("dau_wau_ratio"), _or_zero("new_users")
     )
 

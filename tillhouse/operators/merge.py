@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-
-# The arrival numbers of the first and the last document that went into a merged row.
+# The places, in the order of arrival, of the first and the last document that went into a merged row.
 FIRST_SEQ = "first_seq"
 LAST_SEQ = "last_seq"
 
@@ -52,11 +50,6 @@ def merge_versions(
     )
 
 
-def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch. A key may be hot on either side."""
-    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
-
-
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changed rows, and the stored rows whose key did not change."""
     return changes.unionByName(stored.join(changes.select(*keys), list(keys), "left_anti"))

@@ -7,9 +7,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from tillhouse.marts.store import Marts
+from tillhouse.operators.frames import count_rows
 from tillhouse.quality.tables import measure_tables
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import TARGET_FILE_BYTES, Table
 from tillhouse.warehouse.store import Warehouse
 
 
@@ -19,25 +21,36 @@ def compact_marts(marts: Marts) -> DataFrame:
     return measure_tables(marts.versioned)
 
 
-def compact_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Merge the small folders that a day of loads has left. No row changes. Returns the tables' sizes."""
+def compact_warehouse(warehouse: Warehouse, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the small files that the loads have left into ones of about ``file_bytes``. No row changes.
+
+    Returns each table's size and its live ``files_before`` and ``files_after``. The replaced files stay
+    for the readers that are still running; see :meth:`Table.clear_superseded`.
+    """
     warehouse.require_no_unfinished_load()
-    tables = growing_tables(warehouse)
-    compact_tables(tables)
-    return measure_tables(tables)
+    tables = [table for table in growing_tables(warehouse) if table.runs() or table in warehouse.star_tables.values()]
+
+    def count_files(column: str) -> DataFrame:
+        return count_rows({table.layout.name: table.live_files() for table in tables}, "table_name", column)
+
+    before = materialize(count_files("files_before"), "files")
+    compact_tables(tables, file_bytes)
+    return measure_tables(tables).join(before, "table_name").join(count_files("files_after"), "table_name")
 
 
 def growing_tables(warehouse: Warehouse) -> list[Table]:
-    """The tables that gain a folder with every load."""
+    """The tables that gain files with every load."""
     staging = warehouse.staging
-    return [*staging.tables, *staging.quarantines.values(), *warehouse.star_tables.values(), warehouse.completed_loads]
+    quarantines = (*staging.quarantines.values(), warehouse.raw_quarantine)
+    records = (warehouse.taken_source_files, warehouse.taken_export_files, warehouse.rejection_log)
+    return [*staging.tables, *quarantines, *warehouse.star_tables.values(), *records, warehouse.completed_loads]
 
 
-def compact_tables(tables: Iterable[Table]) -> None:
+def compact_tables(tables: Iterable[Table], file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Compact the tables side by side."""
     tables, run = list(tables), _new_run()
     if tables:
-        run_together(tables[0].spark, [partial(table.compact, run) for table in tables])
+        run_together(tables[0].spark, [partial(table.compact, run, file_bytes=file_bytes) for table in tables])
 
 
 def _new_run() -> str:

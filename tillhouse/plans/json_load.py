@@ -1,4 +1,4 @@
-"""Loading exported JSON files into staging."""
+"""Loading exported JSON files into staging, or all the way into the warehouse."""
 
 from datetime import datetime
 from functools import partial
@@ -10,12 +10,16 @@ from tillhouse.clock import run_name
 from tillhouse.documents.screening import ACCEPTED, INVALID, RAW_QUARANTINE, UNDECODABLE, screen
 from tillhouse.functions.dates import instant
 from tillhouse.operators.frames import stack, union_all
+from tillhouse.plans.intake import claim_files
+from tillhouse.plans.load import LoadRun
 from tillhouse.schemas import COLLECTIONS, Collection
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import run_together
-from tillhouse.sources.json_files import read_exported_documents
-from tillhouse.sources.tables import Table
-from tillhouse.warehouse.staging import OVERFLOW, Staging, amounts_fit
+from tillhouse.sources.json_files import collection_folders, read_exported_documents
+from tillhouse.sources.shop import Documents
+from tillhouse.warehouse.dimensions import Versioning
+from tillhouse.warehouse.staging import OVERFLOW, amounts_fit
+from tillhouse.warehouse.store import LOAD, Warehouse
 
 
 def load_json_files(spark: SparkSession, source: str, target: str, run_time: datetime) -> DataFrame:
@@ -24,22 +28,12 @@ def load_json_files(spark: SparkSession, source: str, target: str, run_time: dat
     ``target`` may be a warehouse folder; its next load then picks up the staged rows. Returns, per
     collection, how many documents were read, undecodable, invalid and valid, and the rows now staged.
     """
-    raw, run = read_exported_documents(spark, source), run_name("import", run_time)
-    staging, quarantine = Staging(spark, target), Table(spark, target, RAW_QUARANTINE)
-    outcome = F.col("outcome")
-
-    def parse_once(collection: Collection) -> tuple[str, DataFrame]:
-        screened = screen(raw, collection, {OVERFLOW: amounts_fit(collection)})
-        return collection.name, materialize(screened, collection.name)
-
-    screened = dict(run_together(spark, [partial(parse_once, collection) for collection in COLLECTIONS]))
-    accepted = {name: rows.where(outcome == ACCEPTED) for name, rows in screened.items()}
-    stamped = (rows.withColumn("loaded_at", instant(run_time)) for rows in screened.values())
-    rejected = union_all(rows.select(RAW_QUARANTINE.schema.names) for rows in stamped).where(outcome != ACCEPTED)
-    run_together(spark, [partial(staging.merge, accepted, run_time, run), partial(quarantine.append, rejected, run)])
+    warehouse, outcome = Warehouse(spark, target), F.col("outcome")
+    screened = _screened(read_exported_documents(spark, source))
+    _stage(screened, warehouse, run_time, run_name("import", run_time))
 
     def counts(name: str) -> DataFrame:
-        staged = getattr(staging, name).read().select(F.lit(1).alias("staged"))
+        staged = getattr(warehouse.staging, name).read().select(F.lit(1).alias("staged"))
         return union_all([screened[name].select(outcome), staged]).agg(
             F.count(outcome).alias("documents"),
             F.count_if(outcome == UNDECODABLE).alias("undecodable"),
@@ -49,3 +43,48 @@ def load_json_files(spark: SparkSession, source: str, target: str, run_time: dat
         )
 
     return stack({name: counts(name) for name in screened}, "collection")
+
+
+def load_export_folder(
+    source: str, warehouse: Warehouse, run_time: datetime, versioning: Versioning = Versioning.EVERY_RUN
+) -> DataFrame:
+    """A whole load of the files at ``source`` that no load has taken, whatever their name or age.
+
+    Returns the run's counts. Staging ends as if the files had come in the order of their names.
+    """
+    spark = warehouse.spark
+    folders = list(collection_folders(spark, source))
+    new, _ = claim_files(warehouse, warehouse.taken_export_files, folders, run_name(LOAD, run_time))
+    with scratch_scope(spark):
+        screened = _screened(read_exported_documents(spark, source, F.lit(False) if new is None else new))
+        return _ExportLoad(screened, warehouse, run_time, versioning).execute()
+
+
+class _ExportLoad(LoadRun):
+    """A load whose documents are screened lines, so that rejects are kept with their text."""
+
+    def stage(self) -> None:
+        self.warehouse.create()
+        _stage(self.documents, self.warehouse, self.run_time, self.name)
+
+    def rejected(self, collection: str) -> DataFrame:
+        outcome = F.col("outcome")
+        errors = F.when(outcome == INVALID, F.col("errors")).otherwise(outcome)
+        return self.documents[collection].where(outcome != ACCEPTED).select(errors.alias("errors"))
+
+
+def _screened(raw: DataFrame) -> Documents:
+    def parse_once(collection: Collection) -> tuple[str, DataFrame]:
+        screened = screen(raw, collection, {OVERFLOW: amounts_fit(collection)})
+        return collection.name, materialize(screened, collection.name)
+
+    return dict(run_together(raw.sparkSession, [partial(parse_once, collection) for collection in COLLECTIONS]))
+
+
+def _stage(screened: Documents, warehouse: Warehouse, run_time: datetime, run: str) -> None:
+    is_accepted = F.col("outcome") == ACCEPTED
+    accepted = {name: rows.where(is_accepted) for name, rows in screened.items()}
+    stamped = (rows.withColumn("loaded_at", instant(run_time)) for rows in screened.values())
+    rejected = union_all(rows.select(RAW_QUARANTINE.schema.names) for rows in stamped).where(~is_accepted)
+    writes = [partial(warehouse.staging.merge, accepted, run_time), partial(warehouse.raw_quarantine.append, rejected)]
+    run_together(warehouse.spark, [partial(write, run) for write in writes])

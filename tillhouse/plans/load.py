@@ -1,8 +1,8 @@
 """The warehouse load: documents to staging, then dimensions, then facts, then the completion signal.
 
 Every step writes under the run's name and a table takes one write per run. A load that was stopped is
-therefore simply started again: finished writes are kept and the rest is made up. A run writes only what
-its batch changes, and it scans the stored staging and fact tables without shuffling them.
+therefore simply started again: finished writes are kept and the rest is made up. A run finds the stored
+rows of its batch in their buckets, and rewrites only the periods of staging that the batch touches.
 """
 
 import logging
@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.clock import as_utc, run_name
-from tillhouse.documents.extraction import LOOKBACK_MINUTES, extract_arrivals, extract_recent
+from tillhouse.documents.extraction import LOOKBACK_MINUTES, arrived_between, extract_recent
 from tillhouse.functions.dates import instant
-from tillhouse.operators.frames import count_rows
+from tillhouse.operators.frames import count_rows, stack, union_all
+from tillhouse.plans.intake import claim_files
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import run_together
-from tillhouse.sources.shop import Documents
-from tillhouse.sources.tables import Table
+from tillhouse.sources.shop import Documents, ShopData
+from tillhouse.sources.tables import Table, listed_once
 from tillhouse.warehouse.dimensions import Versioning, current_versions
 from tillhouse.warehouse.staging import OVERFLOW
 from tillhouse.warehouse.store import LOAD, Warehouse
@@ -45,13 +46,14 @@ class LoadRun:
 
     def execute(self) -> DataFrame:
         """Do what is left of the run, and return its counts as ``item`` and ``row_count``."""
-        if self.name not in self.warehouse.completed_loads.runs():
-            self._require_no_later_load()
-            for step in (self.stage, self.load_dimensions, self.load_facts, self.signal_completion):
-                log.info("%s: %s", self.name, step.__name__)
-                with scratch_scope(self.warehouse.spark):
-                    step()
-        return self.warehouse.completed_loads.written_by(self.name).select("item", "row_count")
+        with listed_once():
+            if self.name not in self.warehouse.completed_loads.runs():
+                self._require_no_later_load()
+                for step in (self.stage, self.load_dimensions, self.load_facts, self.signal_completion):
+                    log.info("%s: %s", self.name, step.__name__)
+                    with scratch_scope(self.warehouse.spark):
+                        step()
+            return self.warehouse.completed_loads.written_by(self.name).select("item", "row_count")
 
     def stage(self) -> None:
         """Create missing tables, merge the good documents into staging and quarantine the others."""
@@ -73,7 +75,7 @@ class LoadRun:
         )
 
     def load_facts(self) -> None:
-        """Append the sales and events whose dimension rows exist by now."""
+        """Append the sales and events whose dimension rows exist by now, and log what the run took."""
         warehouse, staging = self.warehouse, self.warehouse.staging
         items, orders, events = map(self._newly_staged, (staging.order_items, staging.orders, staging.events))
         run_together(
@@ -81,6 +83,7 @@ class LoadRun:
             [
                 partial(warehouse.append_sales, items, orders, self.run_time, self.name),
                 partial(warehouse.append_events, events, self.run_time, self.name),
+                self._log_rejections,
             ],
         )
 
@@ -92,22 +95,41 @@ class LoadRun:
         """
         tables = {name: table.read() for name, table in self.warehouse.star_tables.items()}
         tables["dim_users"] = current_versions(tables["dim_users"])
-        quarantines = self.warehouse.staging.quarantines
-        invalid = {
-            name: quarantines[name].written_by(self.name).where(F.col("errors") != OVERFLOW)
-            for name in self.documents
-        }
-        # Subtracting the few rejects spares a second validation of every document.
-        rejects = count_rows(invalid, "item").withColumn("row_count", -F.col("row_count"))
-        counts = (
-            count_rows({**self.documents, **tables}, "item")
-            .unionByName(rejects)
-            .groupBy("item")
-            .agg(F.sum("row_count").alias("row_count"))
-            .withColumns({"run": F.lit(self.name), "run_time": instant(self.run_time)})
-        )
+        valid = self.warehouse.rejection_log.written_by(self.name).where(F.col("measure") == "valid")
+        counts = count_rows(tables, "item").union(valid.select("collection", "documents")).repartition(1)
+        counts = counts.withColumns({"run": F.lit(self.name), "run_time": instant(self.run_time)})
         self.warehouse.completed_loads.append(counts, self.name)
 
+    def rejected(self, collection: str) -> DataFrame:
+        """The ``errors`` of each document that the run did not stage."""
+        return self.warehouse.staging.quarantines[collection].written_by(self.name).select("errors")
+
+    def _log_rejections(self) -> None:
+        """Store the run's documents per collection: total, valid, invalid, overflowing, and by failed field.
+
+        Counting the few rejects spares a second validation of every document.
+        """
+        n = F.col("n")
+        totals = count_rows(self.documents, "collection", "n")
+        reasons = stack({name: self.rejected(name) for name in self.documents}, "collection").withColumn("n", F.lit(1))
+        invalid, overflowing = reasons.where(F.col("errors") != OVERFLOW), reasons.where(F.col("errors") == OVERFLOW)
+        fields = invalid.withColumn("field", F.explode(F.split("errors", ",")))
+
+        def entries(rows: DataFrame, **factors: int) -> DataFrame:
+            amounts = F.map_from_arrays(F.lit(list(factors)), F.array(*(n * factor for factor in factors.values())))
+            return rows.select("collection", F.explode(amounts).alias("measure", "n"))
+
+        figures = union_all(
+            [
+                entries(totals, total=1, valid=1, invalid=0, overflow=0),
+                entries(invalid, valid=-1, invalid=1),
+                entries(overflowing, overflow=1),
+                fields.select("collection", F.concat(F.lit("failed:"), "field").alias("measure"), n),
+            ]
+        )
+        summed = figures.groupBy("collection", "measure").agg(F.sum(n).alias("documents"))
+        self.warehouse.rejection_log.append(summed.withColumn("run_time", instant(self.run_time)), self.name)
+
     def _require_no_later_load(self) -> None:
         # A late retry would close user versions before the day on which they opened.
         last_time = self.warehouse.last_load_time()
@@ -137,12 +159,24 @@ def load_recent(
 
 
 def load_arrivals(
-    documents: Documents, warehouse: Warehouse, run_time: datetime, versioning: Versioning = Versioning.EVERY_RUN
+    shop: ShopData, warehouse: Warehouse, run_time: datetime, versioning: Versioning = Versioning.EVERY_RUN
 ) -> DataFrame:
-    """The lossless load: take the documents that arrived since the last completed run."""
-    return load_documents(new_arrivals(documents, warehouse, run_time), warehouse, run_time, versioning)
+    """The lossless load: take every document that arrived before ``run_time`` and that no such load has taken."""
+    return load_documents(new_arrivals(shop, warehouse, run_time), warehouse, run_time, versioning)
+
+
+def new_arrivals(shop: ShopData, warehouse: Warehouse, run_time: datetime) -> Documents:
+    """Claim the run's documents: from new files all so far, and from known ones those since the last such load.
+
+    A time alone would lose a document whose file appears only after a later run.
+    """
+    ledger = warehouse.taken_source_files
+    since = warehouse.last_load_time(wrote_to=ledger)
+    claim = claim_files(warehouse, ledger, shop.document_paths(), run_name(LOAD, run_time))
+    starts = [(files, start) for files, start in ((claim.new, None), (claim.known, since)) if files is not None]
 
+    def claimed(rows: DataFrame) -> DataFrame:
+        parts = [arrived_between(rows.where(files), start, run_time) for files, start in starts]
+        return union_all(parts) if parts else rows.limit(0)
 
-def new_arrivals(documents: Documents, warehouse: Warehouse, run_time: datetime) -> Documents:
-    """The documents that arrived from the time of the last completed load up to ``run_time``."""
-    return extract_arrivals(documents, warehouse.last_load_time(), run_time)
+    return {name: claimed(rows) for name, rows in shop.documents().items()}

@@ -1,7 +1,7 @@
 """Named queries that run whole jobs in scratch space and return what the jobs report."""
 
 import logging
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import LOAD_TIME, REPORT_DATE, run_name, start_of
 from tillhouse.documents.extraction import LOOKBACK_MINUTES
+from tillhouse.documents.validation import field_rules
 from tillhouse.functions.dates import utc_date
 from tillhouse.marts import definitions
+from tillhouse.marts.backfill import backfill_daily_marts
 from tillhouse.marts.measures import audience_measures, headline_measures
 from tillhouse.marts.queries import EARLIER_FACTS_END, EARLIER_REPORT_DATE
 from tillhouse.marts.store import Marts, snapshot
 from tillhouse.operators.frames import count_rows, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.compaction import compact_marts
-from tillhouse.plans.delivery import DAILY_SALES_TABLE, deliver_daily_sales
+from tillhouse.plans.delivery import DAILY_SALES_TABLE, STAR_TABLES, deliver_daily_sales, refresh_database_marts
+from tillhouse.plans.erasure import erase_users
 from tillhouse.plans.json_load import load_json_files
 from tillhouse.plans.load import LoadRun, load_arrivals, load_documents, load_recent, new_arrivals
-from tillhouse.plans.reporting import load_and_report, refresh_marts
+from tillhouse.plans.replay import replay_quarantine
+from tillhouse.plans.reporting import load_and_refresh, load_and_report, refresh_marts
+from tillhouse.schemas import EVENTS, ORDERS, PRODUCTS, USERS
 from tillhouse.scratch import materialize, scratch_folder
 from tillhouse.session import run_together
 from tillhouse.sources.jdbc import Database, embedded_database
@@ -29,6 +34,7 @@ from tillhouse.sources.json_files import export_documents
 from tillhouse.sources.shop import ShopData, Star
 from tillhouse.sources.tables import Table
 from tillhouse.warehouse.queries import describe_sales, scratch_warehouse
+from tillhouse.warehouse.staging import RuleBook, Staging
 from tillhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,6 +45,15 @@ SUCCESSIVE_RUN_TIMES = tuple(datetime(2026, 1, day, tzinfo=UTC) for day in (10,
 # The session setting that names a database for callers who cannot pass its address.
 DATABASE_SETTING = "spark.tillhouse.database.url"
 
+# How the marts appear side by side: the columns that stand as row key, volume and amount.
+MART_OVERVIEW = {
+    "daily_sales": ("sale_date", "unique_customers", "total_revenue"),
+    "category_performance": ("category", "total_units_sold", "total_revenue"),
+    "user_behavior": ("user_id", "total_events", "total_spent"),
+    "top_products": ("product_id", "total_quantity_sold", "total_revenue"),
+    "daily_active_users": ("date", "dau"),
+}
+
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every document into a copy of the warehouse, and report the counts."""
@@ -49,27 +64,15 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_poll_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of a polling load, five minutes after a load of everything that had arrived."""
     shop = ShopData(spark, data_dir)
-    documents, warehouse = shop.documents(), scratch_warehouse(shop, *Star._fields)
-    load_arrivals(documents, warehouse, LOAD_TIME - timedelta(minutes=LOOKBACK_MINUTES))
-    counts = load_recent(documents, warehouse, LOAD_TIME, LOOKBACK_MINUTES)
+    warehouse = scratch_warehouse(shop, *Star._fields)
+    load_arrivals(shop, warehouse, LOAD_TIME - timedelta(minutes=LOOKBACK_MINUTES))
+    counts = load_recent(shop.documents(), warehouse, LOAD_TIME, LOOKBACK_MINUTES)
     return counts.unionByName(count_rows({"user_versions": warehouse.dim_users.read()}, "item"))
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that three successive loads append when the second one stops halfway and is restarted."""
-    shop = ShopData(spark, data_dir)
-    documents, warehouse = shop.documents(), scratch_warehouse(shop, *Star._fields)
-    first, second, third = SUCCESSIVE_RUN_TIMES
-    load_arrivals(documents, warehouse, first)
-    stopped = LoadRun(new_arrivals(documents, warehouse, second), warehouse, second)
-    stopped.stage()
-    stopped.load_dimensions()
-
-    # The restart knows nothing but the folder.
-    warehouse = Warehouse(spark, warehouse.root)
-    load_arrivals(documents, warehouse, second)
-    load_arrivals(documents, warehouse, third)
-
+    warehouse = _loaded_with_a_restart(ShopData(spark, data_dir))
     sales = describe_sales(warehouse, *warehouse.completed_loads.runs())
     versions = warehouse.dim_users.read().groupBy("user_id").agg(F.count("*").alias("user_versions"))
     return lookup(sales, versions, ["user_id"]).select(
@@ -79,6 +82,26 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_rejection_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that each of three successive loads took and rejected, by collection and reason."""
+    return _loaded_with_a_restart(ShopData(spark, data_dir)).rejection_log.read()
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every document under four stricter rules, drop those, and report what became of the rejects."""
+    staging = Staging(spark, scratch_folder(spark, "staging"), _stricter_rules())
+    staging.load(ShopData(spark, data_dir).documents(), LOAD_TIME, run_name("stage", LOAD_TIME))
+    return replay_quarantine(spark, staging.root, LOAD_TIME + timedelta(days=1))
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the inactive users from a loaded copy of the warehouse, and count the rows affected and left."""
+    shop, marts = ShopData(spark, data_dir), Marts(spark, scratch_folder(spark, "marts"))
+    warehouse = scratch_warehouse(shop, *Star._fields)
+    load_and_refresh(LoadRun(shop.documents(), warehouse, LOAD_TIME), marts)
+    return erase_users(warehouse, marts, warehouse.staging.users.read().where(~F.col("is_active"))).report
+
+
 def json_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw documents as JSON files, stage them from there, and report what became of them."""
     folder = scratch_folder(spark, "import")
@@ -91,6 +114,13 @@ def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh_twice(ShopData(spark, data_dir).star(), Marts(spark, scratch_folder(spark, "marts")))
 
 
+def mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every day of two daily marts that were refreshed twice, and list what that did to each."""
+    star, marts = ShopData(spark, data_dir).star(), Marts(spark, scratch_folder(spark, "marts"))
+    _refresh_twice(star, marts)
+    return backfill_daily_marts(star, marts, start_of(REPORT_DATE + timedelta(days=1)))
+
+
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of marts that were refreshed on two days, and the true weekly retention."""
     star, marts = ShopData(spark, data_dir).star(), Marts(spark, scratch_folder(spark, "marts"))
@@ -130,9 +160,9 @@ def database_mart_transfer(spark: SparkSession, data_dir: str, url: str | None =
 
     Without an address, as argument or session setting, an embedded database is used.
     """
-    shop, url = ShopData(spark, data_dir), url or spark.conf.get(DATABASE_SETTING, None)
+    shop = ShopData(spark, data_dir)
     with (
-        nullcontext(Database(spark, url)) if url else embedded_database(spark) as database,
+        _database(spark, url) as database,
         database.uploaded(shop.fact_sales, "dds_fact_sales") as sales_table,
         database.uploaded(shop.dim_date, "dds_dim_date") as date_table,
     ):
@@ -140,6 +170,60 @@ def database_mart_transfer(spark: SparkSession, data_dir: str, url: str | None =
         return materialize(database.read(DAILY_SALES_TABLE), "delivered")
 
 
+def database_mart_refresh(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Copy the warehouse into a database, refresh all five marts there on two days, and read them back.
+
+    Without an address, as argument or session setting, an embedded database is used.
+    """
+    star = ShopData(spark, data_dir).star()
+    with _database(spark, url) as database, ExitStack() as copies:
+        tables = {
+            name: copies.enter_context(database.uploaded(rows, STAR_TABLES[name]))
+            for name, rows in star._asdict().items()
+        }
+        refresh_database_marts(database, database, start_of(EARLIER_REPORT_DATE), tables, EARLIER_FACTS_END)
+        for written in refresh_database_marts(database, database, start_of(REPORT_DATE), tables).collect():
+            log.info("%s: %s rows written", written.mart, written.rows_written)
+        stored = {
+            mart: database.read(f"dm_{mart}")
+            .withColumnsRenamed(dict(zip(columns, ("row_key", "volume", "amount"))))
+            .withColumns({"row_key": F.col("row_key").cast("string"), "loaded_on": utc_date("loaded_at")})
+            for mart, columns in MART_OVERVIEW.items()
+        }
+        shown = ("mart", "row_key", "loaded_on", "volume", "amount", "total_orders", "rank", "new_users")
+        return materialize(stack(stored, "mart").select(*shown), "delivered")
+
+
+def _database(spark: SparkSession, url: str | None) -> AbstractContextManager[Database]:
+    url = url or spark.conf.get(DATABASE_SETTING, None)
+    return nullcontext(Database(spark, url)) if url else embedded_database(spark)
+
+
+def _loaded_with_a_restart(shop: ShopData) -> Warehouse:
+    warehouse = scratch_warehouse(shop, *Star._fields)
+    first, second, third = SUCCESSIVE_RUN_TIMES
+    load_arrivals(shop, warehouse, first)
+    stopped = LoadRun(new_arrivals(shop, warehouse, second), warehouse, second)
+    stopped.stage()
+    stopped.load_dimensions()
+
+    # The restart knows nothing but the folder.
+    warehouse = Warehouse(shop.spark, warehouse.root)
+    load_arrivals(shop, warehouse, second)
+    load_arrivals(shop, warehouse, third)
+    return warehouse
+
+
+def _stricter_rules() -> RuleBook:
+    added = {
+        USERS: {"minimum_age": F.col("age") >= 21},
+        PRODUCTS: {"price_limit": F.col("price") <= 100},
+        ORDERS: {"settled_status": F.col("status") != "processing"},
+        EVENTS: {"supported_device": F.col("device") != "tablet"},
+    }
+    return {collection.name: {**field_rules(collection), **rule} for collection, rule in added.items()}
+
+
 def _two_states(star: Star) -> dict[datetime, Star]:
     return {start_of(EARLIER_REPORT_DATE): star.loaded_before(EARLIER_FACTS_END), start_of(REPORT_DATE): star}
 

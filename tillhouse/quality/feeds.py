@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.documents.extraction import LOOKBACK_MINUTES, document_times
-from tillhouse.documents.validation import validate
 from tillhouse.functions.dates import floor_div, micros, utc_date
-from tillhouse.functions.json_values import json_type, parse_object
+from tillhouse.functions.json_values import field_types
 from tillhouse.operators.frames import stack
 from tillhouse.schemas import COLLECTIONS, Collection
 from tillhouse.sources.shop import Documents
+from tillhouse.warehouse.staging import staging_errors
 
 POLL_INTERVAL = timedelta(minutes=5)
 
@@ -63,15 +63,10 @@ def profile_fields(raw: DataFrame) -> DataFrame:
     A body that is no JSON object counts as the type ``unreadable`` of a field without a name. Bodies
     are reduced to their shape where they are read, and only the distinct shapes are taken apart.
     """
-    fields = F.col("fields")
-    types = F.transform(
-        F.array_distinct(F.map_keys(fields)),
-        lambda name: F.struct(name.alias("field"), json_type(fields[name]).alias("json_type")),
-    )
     unreadable = F.array(F.struct(F.lit("").alias("field"), F.lit("unreadable").alias("json_type")))
     shapes = (
-        raw.withColumn("fields", parse_object(F.col("body")))
-        .select("doc_seq", "arrived_at", "collection", F.coalesce(types, unreadable).alias("shape"))
+        raw.withColumn("shape", F.coalesce(field_types(F.col("body")), unreadable))
+        .select("doc_seq", "arrived_at", "collection", "shape")
         .distinct()
         .groupBy("collection", "shape")
         .agg(
@@ -94,15 +89,20 @@ def profile_fields(raw: DataFrame) -> DataFrame:
 def rejection_outcomes(documents: Documents) -> DataFrame:
     """Per collection, what became of the keys that had a document rejected.
 
-    A key is ``repaired`` if a valid document came after its last rejected one, ``stale`` if valid ones
-    came only before, and ``lost`` if none ever came. The last two are worth a look in the quarantine.
+    A document is rejected if it breaks a rule or holds an amount too large for staging. A key is
+    ``repaired`` if a good document came after its last rejected one, ``stale`` if good ones came only
+    before, and ``lost`` if none ever came. The last two are worth a look in the quarantine.
     """
 
     def outcomes(collection: Collection) -> DataFrame:
-        checked = validate(documents[collection.name], collection).where(F.col(collection.key).isNotNull())
-        keys = checked.groupBy(collection.key).agg(
-            F.max(F.when(F.col("is_valid"), F.col("doc_seq"))).alias("last_valid"),
-            F.max(F.when(~F.col("is_valid"), F.col("doc_seq"))).alias("last_rejected"),
+        keyed, is_good = documents[collection.name].dropna(subset=collection.key), F.col("errors") == ""
+        keys = (
+            keyed.withColumn("errors", staging_errors(collection))
+            .groupBy(collection.key)
+            .agg(
+                F.max(F.when(is_good, F.col("doc_seq"))).alias("last_valid"),
+                F.max(F.when(~is_good, F.col("doc_seq"))).alias("last_rejected"),
+            )
         )
         return keys.where(F.col("last_rejected").isNotNull()).agg(
             F.count("*").alias("rejected_keys"),

@@ -1,17 +1,12 @@
--- needs: collections, checked_users, checked_products, checked_orders, checked_events
+-- needs: collections, staging_outcomes
 WITH rejected AS (
-    SELECT collection, bool_or(errors = '') AS ever_valid, arg_max(errors, doc_seq) = '' AS ends_valid
-    FROM (
-        SELECT 'users' AS collection, user_id AS natural_key, doc_seq, errors FROM checked_users
-        UNION ALL SELECT 'products', product_id, doc_seq, errors FROM checked_products
-        UNION ALL SELECT 'orders', order_id, doc_seq, errors FROM checked_orders
-        UNION ALL SELECT 'events', event_id, doc_seq, errors FROM checked_events
-    )
+    SELECT collection, bool_or(taken) AS ever_taken, arg_max(taken, doc_seq) AS ends_taken
+    FROM staging_outcomes
     WHERE natural_key IS NOT NULL
     GROUP BY collection, natural_key
-    HAVING bool_or(errors <> '')
+    HAVING NOT bool_and(taken)
 )
-SELECT collection, count(ever_valid) AS rejected_keys, count(*) FILTER (ends_valid) AS repaired,
-    count(*) FILTER (ever_valid AND NOT ends_valid) AS stale, count(*) FILTER (NOT ever_valid) AS lost
+SELECT collection, count(ever_taken) AS rejected_keys, count(*) FILTER (ends_taken) AS repaired,
+    count(*) FILTER (ever_taken AND NOT ends_taken) AS stale, count(*) FILTER (NOT ever_taken) AS lost
 FROM collections LEFT JOIN rejected USING (collection)
 GROUP BY collection

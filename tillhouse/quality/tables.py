@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import readable_size
 from tillhouse.operators.frames import stack, union_all
 from tillhouse.operators.rules import passes
-from tillhouse.schemas import STAR_SCHEMAS
+from tillhouse.schemas import MONEY, STAR_SCHEMAS
 from tillhouse.sources.shop import Star
 from tillhouse.sources.tables import Table
 from tillhouse.warehouse.dimensions import current_versions
@@ -25,8 +25,27 @@ FOREIGN_KEYS = {"date_sk": "dim_date", "user_sk": "dim_users", "product_sk": "di
 
 
 def count_violations(star: Star) -> DataFrame:
-    """One row per table and constraint with the number of rows that break it, zeros included."""
-    return stack({f"dds_{name}": stack(_table_checks(star, name), "check_name") for name in star._fields}, "table_name")
+    """One row per table and constraint with the number of rows that break it, zeros included.
+
+    A fact is scanned three times: once for each unique key, and once for its nulls and all its references.
+    """
+    findings = stack({f"dds_{name}": _findings(star, name) for name in star._fields}, "table_name")
+    return findings.groupBy("table_name", "check_name").agg(F.sum("violations").alias("violations"))
+
+
+def control_totals(star: Star) -> DataFrame:
+    """Per table, its rows and the exact sums of its keys and its money, which no reorganisation may change."""
+
+    def totals(name: str) -> DataFrame:
+        columns = STAR_SCHEMAS[name]
+        money = next((F.col(field.name) for field in columns if field.dataType == MONEY), F.lit(0))
+        return getattr(star, name).agg(
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(F.col(columns.names[0]).cast("decimal(38,0)"))).alias("key_total"),
+            F.zeroifnull(F.sum(money.cast("decimal(38,2)"))).alias("money_total"),
+        )
+
+    return stack({name: totals(name) for name in star._fields}, "table_name")
 
 
 def measure_tables(tables: Iterable[Table]) -> DataFrame:
@@ -42,25 +61,30 @@ def measure_tables(tables: Iterable[Table]) -> DataFrame:
     return sizes.withColumn("readable_size", readable_size(F.col("size_bytes")))
 
 
-def _table_checks(star: Star, name: str) -> dict[str, DataFrame]:
+def _findings(star: Star, name: str) -> DataFrame:
+    """Rows of ``check_name`` and ``violations`` that add up to the table's figures."""
     rows = getattr(star, name)
     primary_key, *other_columns = STAR_SCHEMAS[name].names
-    filled = {c: F.col(c).isNotNull() for c in STAR_SCHEMAS[name].names if c not in NULLABLE_COLUMNS}
-    checks = {
+    references = {f"{key.removesuffix('_sk')}_reference": key for key in FOREIGN_KEYS if key in other_columns}
+    repeats = {
         "primary_key": _repeats(rows, [primary_key]),
-        "not_null": rows.agg(F.count_if(~passes(filled)).alias("violations")),
         "natural_key": _repeats(current_versions(rows) if name == "dim_users" else rows, NATURAL_KEYS[name]),
     }
-    for key, dimension in FOREIGN_KEYS.items():
-        if key in other_columns:
-            checks[f"{key.removesuffix('_sk')}_reference"] = _orphans(rows, getattr(star, dimension), key)
-    return checks
 
+    # An incomplete row is counted as a reference to a key that no table has.
+    filled = {c: F.col(c).isNotNull() for c in STAR_SCHEMAS[name].names if c not in NULLABLE_COLUMNS}
+    incomplete = F.when(~passes(filled), 0)
+    keys = F.map_from_arrays(F.lit(["not_null", *references]), F.array(incomplete, *references.values()))
+    used = rows.select(F.explode(keys).alias("check_name", "key")).where(F.col("key").isNotNull())
+    broken = used.groupBy("check_name", "key").agg(F.count("*").alias("violations"))
+    if references:
+        known = {check: getattr(star, FOREIGN_KEYS[key]).select(key).toDF("key") for check, key in references.items()}
+        broken = broken.join(stack(known, "check_name"), ["check_name", "key"], "left_anti")
 
-def _repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).count().agg(F.zeroifnull(F.sum(F.col("count") - 1)).alias("violations"))
+    every_check = F.explode(F.lit([*repeats, "not_null", *references])).alias("check_name")
+    zeros = rows.sparkSession.range(1, numPartitions=1).select(every_check, F.lit(0).alias("violations"))
+    return union_all([stack(repeats, "check_name"), broken.drop("key"), zeros])
 
 
-def _orphans(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    used = facts.where(F.col(key).isNotNull()).groupBy(key).count()
-    return used.join(dimension.select(key), key, "left_anti").agg(F.zeroifnull(F.sum("count")).alias("violations"))
+def _repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg((F.count("*") - 1).alias("violations")).select("violations")

@@ -45,6 +45,8 @@ def without(columns: StructType, *names: str) -> StructType:
 # What the document store adds to every document: its number in the order of arrival, and the time.
 ARRIVAL = schema(doc_seq=LONG, arrived_at=TIMESTAMP)
 RAW_DOCUMENT = schema(ARRIVAL, collection=STRING, body=STRING)
+# Documents from plain export files have no such number. Theirs is their line in the file that this column names.
+SOURCE_FILE = "source_file"
 ORDER_LINE = schema(product_id=STRING, quantity=INT, price=DOUBLE, total=DOUBLE)
 
 

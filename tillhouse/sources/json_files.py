@@ -1,17 +1,21 @@
-"""Documents as JSON text files, one document per line and one folder ``collection=NAME`` per collection.
+"""Documents as JSON text files, one per line, in a folder ``NAME`` or ``collection=NAME`` per collection.
 
-A line has one of two forms:
+A line has one of three forms:
 
 * An envelope with ``doc_seq``, ``arrived_at`` and the document's text as ``body``. It keeps the exact
   order of arrival and carries any body unchanged, even one that is missing or spans several lines.
 * The document itself, as a document store dumps it in relaxed Extended JSON. Its object id then stands
   in for the arrival: it starts with the second of insertion and ends with the writer's counter.
+* The document without an object id. The names of the files, and then their lines, give the order.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import ARRIVAL, RAW_DOCUMENT, STRING, schema
+from tillhouse.filesystem import locate
+from tillhouse.operators.frames import empty_frame, union_all
+from tillhouse.schemas import ARRIVAL, COLLECTIONS, RAW_DOCUMENT, SOURCE_FILE, STRING, schema
+from tillhouse.scratch import materialize
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 
@@ -21,29 +25,59 @@ WRAPPED_VALUE_PATTERN = r'\{\s*"\$(?:date|numberInt|numberLong|numberDouble|numb
 
 
 def export_documents(raw: DataFrame, folder: str) -> None:
-    """Write raw documents in envelopes. The folder must not exist yet."""
-    raw.select(*RAW_DOCUMENT.names).write.options(**JSON_OPTIONS).partitionBy("collection").json(folder)
+    """Write the raw documents of the four collections in envelopes. The folder must not exist yet."""
+    known = raw.where(F.col("collection").isin(*(collection.name for collection in COLLECTIONS)))
+    known.select(*RAW_DOCUMENT.names).write.options(**JSON_OPTIONS).partitionBy("collection").json(folder)
 
 
-def read_exported_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw documents below ``folder``. A line of neither form becomes a body without a number."""
-    lines = spark.read.text(folder)
-    # An export without documents has no subfolder that could name a collection.
-    collection = F.col("collection") if "collection" in lines.columns else F.lit(None)
+def collection_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The subfolders that are named after a collection, each with that collection. Others are ignored."""
+
+    def exists(location: str) -> bool:
+        file_system, path = locate(spark, location)
+        return file_system.exists(path)
+
+    if not exists(folder):
+        raise FileNotFoundError(f"There is no export at {folder}.")
+    names = {f"{folder}/{prefix}{c.name}": c.name for c in COLLECTIONS for prefix in ("", "collection=")}
+    return {subfolder: name for subfolder, name in names.items() if exists(subfolder)}
+
+
+def read_exported_documents(spark: SparkSession, folder: str, files: Column | None = None) -> DataFrame:
+    """The raw documents below ``folder`` with their ``source_file``, from all files or those that a filter names."""
+    scans = [
+        spark.read.text(subfolder, recursiveFileLookup=True)
+        .where(F.lit(True) if files is None else files)
+        .select("value", F.lit(name).alias("collection"), "_metadata.*")
+        for subfolder, name in collection_folders(spark, folder).items()
+    ]
+    if not scans:
+        return empty_frame(spark, schema(RAW_DOCUMENT, source_file=STRING))
     outer_fields = F.from_json("value", schema(ARRIVAL, body=STRING, _id=STRING), JSON_OPTIONS)
-    opened = lines.select("value", collection.cast("string").alias("collection"), F.inline(F.array(outer_fields)))
+    opened = _numbered(union_all(scans)).select("*", F.inline(F.array(outer_fields)))
 
-    in_envelope = F.col("doc_seq").isNotNull()
     second, counter = _object_id_part(1, 8), _object_id_part(19, 6)
+    own_number = F.coalesce("doc_seq", F.shiftleft(second, 24) + counter)
     unwrapped = F.regexp_replace("value", WRAPPED_VALUE_PATTERN, "$1")
     return opened.select(
-        F.coalesce("doc_seq", F.shiftleft(second, 24) + counter).alias("doc_seq"),
-        F.coalesce("arrived_at", F.timestamp_seconds(second)).alias("arrived_at"),
+        F.coalesce(own_number, "line").alias("doc_seq"),
+        F.coalesce("arrived_at", F.timestamp_seconds(second), "file_modification_time").alias("arrived_at"),
         "collection",
-        F.when(in_envelope, F.col("body")).otherwise(unwrapped).alias("body"),
+        F.when(F.col("doc_seq").isNotNull(), F.col("body")).otherwise(unwrapped).alias("body"),
+        F.when(own_number.isNull(), F.col("file_name")).otherwise("").alias(SOURCE_FILE),
     )
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add each ``line``'s number in its file. A task reads a block of a file in one go, so only blocks are ranked."""
+    block = ["file_path", "file_block_start"]
+    lines = materialize(lines.withColumn("line", F.monotonically_increasing_id()), "lines")
+    blocks = lines.groupBy(*block).agg(F.max("line").alias("last"), F.count("*").alias("lines"))
+    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = materialize(blocks.select(*block, (so_far - F.col("last")).alias("shift")), "blocks")
+    return lines.join(shifts, block).withColumn("line", F.col("line") + F.col("shift"))
+
+
 def _object_id_part(first_digit: int, digits: int) -> Column:
     object_id = F.regexp_substr("_id", F.lit(OBJECT_ID_PATTERN))
     return F.conv(F.substring(object_id, first_digit, digits), 16, 10).cast("long")

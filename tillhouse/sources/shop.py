@@ -61,6 +61,10 @@ class ShopData:
         """The documents of all four collections."""
         return {collection.name: self.collection(collection) for collection in COLLECTIONS}
 
+    def document_paths(self) -> list[str]:
+        """Where the four collections lie."""
+        return [self._path(f"shop_{collection.name}") for collection in COLLECTIONS]
+
     def star_table(self, name: str) -> DataFrame:
         """One exported warehouse table, such as ``fact_sales``."""
         return self._read(f"dds_{name}", STAR_SCHEMAS[name])
@@ -109,6 +113,8 @@ class ShopData:
     def fact_events(self) -> DataFrame:
         return self.star_table("fact_events")
 
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.{self.file_format}"
+
     def _read(self, table: str, declared: StructType) -> DataFrame:
-        path = f"{self.folder}/{table}.{self.file_format}"
-        return self.spark.read.load(path, format=self.file_format, schema=declared, timeZone="UTC")
+        return self.spark.read.load(self._path(table), format=self.file_format, schema=declared, timeZone="UTC")

@@ -1,67 +1,121 @@
 """Parquet tables that jobs can update safely.
 
 Parquet has no transactions, and a job must not overwrite what it reads. So each write goes to a new
-numbered folder, named after the run that made it, and counts once Spark has left its ``_SUCCESS``
-marker there. This gives the jobs three things:
+folder, named after the run that made it, and counts once Spark has left its ``_SUCCESS`` marker there.
+An append adds to partitions, and an upsert writes the partitions that it touches anew. So:
 
+* a table is read by scanning its current folders, with nothing to merge;
 * a write is all or nothing, and readers keep the state that they started with;
-* a run writes to a table at most once, so restarted jobs and replayed batches double nothing;
-* appends and upserts cost as much as their own rows, not as much as the table.
+* a run writes to a table at most once, so restarted jobs and replayed batches double nothing.
 
-A table takes one writer at a time, with a compaction beside it if need be. Nothing is ever deleted
-here; :meth:`Table.superseded_folders` tells a retention policy what it may remove.
+A table takes one writer at a time, with a compaction beside it if need be.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
+from datetime import timedelta
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.filesystem import finished_folders
-from tillhouse.operators.frames import conform, empty_frame
-from tillhouse.operators.merge import matching
-from tillhouse.operators.sieve import Sieve
-from tillhouse.schemas import LONG, STRING, schema
+from tillhouse.filesystem import finished_folders, locate, subfolders
+from tillhouse.functions.dates import time_slot
+from tillhouse.operators.frames import conform, empty_frame, union_all
+from tillhouse.schemas import LONG, STRING, schema, without
+from tillhouse.scratch import materialize
+from tillhouse.sources.buckets import KEY_HASH, default_buckets, read_buckets, write_buckets
 
-# The partition column that names a row's folder. It sorts in the order of writing.
-WRITE = "write"
+# The number of the write that added a row or last changed it.
+CHANGED_IN = "changed_in"
 RUN_NAME = re.compile(r"[A-Za-z0-9_-]+")
+TARGET_FILE_BYTES = 256 << 20
+
+_listings: ContextVar[dict | None] = ContextVar("table_listings", default=None)
+_folders_made_here: set[str] = set()
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A partition column and its value. If a ``mutable`` partition is named, the others only grow."""
+
+    column: str
+    value: Callable[[], Column]
+    mutable: str | None = None
+
+
+def by_days(timestamp: str, days: int) -> Partitioning:
+    """Periods of so many days. Shorter ones mean less to rewrite, but more files for a batch with late rows."""
+    return Partitioning("period", lambda: F.zeroifnull(time_slot(timestamp, timedelta(days=days))))
+
+
+BY_ARRIVAL = by_days("arrived_at", 8)
+# Closed versions are appended and the current ones replaced, both in one write.
+CURRENT_APART = Partitioning("is_current", lambda: F.col("is_current"), mutable="true")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name and columns, the key that upserts go by, and how its files are arranged."""
+    """A table's name and columns, the key that upserts go by, and how its files are arranged.
+
+    ``bucket_by`` are the columns by which batches look up stored rows.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
+    partitioning: Partitioning | None = None
+    bucket_by: tuple[str, ...] = ()
+
+
+def keyed(name: str, columns: StructType, key: Sequence[str], partitioning: Partitioning) -> Layout:
+    """The layout of a table whose rows are looked up by their key."""
+    return Layout(name, columns, tuple(key), partitioning=partitioning, bucket_by=tuple(key))
+
+
+@contextmanager
+def listed_once() -> Iterator[None]:
+    """Within this block each table is listed once, and again only after a write. It suits a table's one writer."""
+    token = _listings.set({})
+    try:
+        yield
+    finally:
+        _listings.reset(token)
 
 
 @dataclass(frozen=True)
 class _Write:
-    """One folder. It stands for all writes from number ``since`` to its own."""
-
     number: int
-    since: int
     kind: str
     run: str
+    buckets: int
     attempt: str = field(default_factory=lambda: uuid4().hex[:8])
 
     @classmethod
     def parse(cls, folder: str) -> "_Write":
-        number, since, kind, run, attempt = folder.removeprefix(f"{WRITE}=").split(".")
-        return cls(int(number), int(since), kind, run, attempt)
+        number, kind, run, buckets, attempt = folder.removeprefix("write=").split(".")
+        return cls(int(number), kind, run, int(buckets), attempt)
 
     @property
     def folder(self) -> str:
-        return f"{WRITE}={self.number:09d}.{self.since:09d}.{self.kind}.{self.run}.{self.attempt}"
+        return f"write={self.number:09d}.{self.kind}.{self.run}.{self.buckets}.{self.attempt}"
+
+
+class _Part(NamedTuple):
+    """What one write holds of one partition. A table without partitions has one with an empty name."""
+
+    write: _Write
+    partition: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.write.folder}/{self.partition}".rstrip("/")
 
 
 class Table:
@@ -71,37 +125,44 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.path = f"{root.rstrip('/')}/{layout.name}"
+        self._partition_by = [layout.partitioning.column] if layout.partitioning else []
+        hidden = [CHANGED_IN, KEY_HASH] if layout.bucket_by else [CHANGED_IN]
+        self._file_columns = schema(without(layout.schema, *self._partition_by), **dict.fromkeys(hidden, LONG))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows or, given a run, the rows as they were before that run wrote."""
-        return self._resolve(self._live(before)).drop(WRITE)
+        return self._scan(self._live(before)).drop(CHANGED_IN)
 
     def read_with_write_order(self) -> DataFrame:
-        """The current rows with the column ``write``, which is higher for rows written later."""
-        return self._resolve(self._live())
-
-    def read_candidates(self, batch: DataFrame, keys: Sequence[str], before: str | None = None) -> DataFrame:
-        """As :meth:`read`, but only the rows whose keys are in the batch and a few others.
-
-        The table is scanned and not shuffled. An upsert must never change a row's value in ``keys``.
-        """
-        return self._resolve(self._live(before), Sieve(batch, keys)).drop(WRITE)
-
-    def read_matching(self, batch: DataFrame, keys: Sequence[str], before: str | None = None) -> DataFrame:
-        """As :meth:`read_candidates`, without the few others."""
-        return matching(self.read_candidates(batch, keys, before), batch, keys)
+        """The current rows with the column ``changed_in``, which is higher for rows written later."""
+        return self._scan(self._live())
+
+    def read_matching(self, batch: DataFrame, before: str | None = None) -> DataFrame:
+        """As :meth:`read`, but only the rows whose ``bucket_by`` columns hash like those of a row of the batch."""
+        parts, key = self._live(before), self.layout.bucket_by
+        if not parts:
+            return empty_frame(self.spark, self.layout.schema)
+        hashes = batch.select(F.xxhash64(*(F.col(c).cast(self.layout.schema[c].dataType) for c in key)).alias(KEY_HASH))
+        folders, buckets = [part.folder for part in parts], parts[0].write.buckets
+        rows = read_buckets(self.path, folders, self._file_columns, buckets, hashes)
+        return self._with_partition(rows).select(self.layout.schema.names)
+
+    def read_last_added(self, before: str | None = None) -> DataFrame:
+        """Few of the current rows, but all those of the last write that had any: where a rising key is highest."""
+        parts = self._live(before)
+        last = max((part.write.number for part in parts if part.partition and part.write.kind != "compact"), default=0)
+        return self._scan([part for part in parts if part.write.number >= last]).drop(CHANGED_IN)
 
     def written_by(self, *runs: str) -> DataFrame:
-        """The rows that these runs wrote, read from their own folders only."""
-        return self._resolve([write for write in self._writes() if write.run in runs]).drop(WRITE)
+        """The rows that these runs added or changed, read from their own folders only."""
+        parts = [part for write, own in self._writes().items() if write.run in runs for part in own]
+        return self._scan(parts, f"{CHANGED_IN} = bigint(left(write, 9))").drop(CHANGED_IN)
 
     def written_after(self, run: str | None) -> DataFrame:
         """The rows added or changed after the run wrote; all rows if the table does not know the run."""
-        writes = self._writes()
-        for place, write in enumerate(writes):
-            if write.run == run:
-                return self._resolve([w for w in writes[place + 1 :] if w.kind != "compact"]).drop(WRITE)
-        return self.read()
+        number = next((write.number for write in self._writes() if write.run == run), 0)
+        later = [part for part in self._live() if part.write.number > number]
+        return self._scan(later, f"{CHANGED_IN} > {number}").drop(CHANGED_IN)
 
     def runs(self) -> list[str]:
         """The runs that have written to the table, oldest first."""
@@ -109,108 +170,213 @@ class Table:
 
     def create(self) -> None:
         """Create the table, empty and with its declared types, unless it exists."""
-        if not finished_folders(self.spark, self.path):
-            empty_frame(self.spark, self.layout.schema).write.parquet(self._folder(_Write(0, 0, "create", "create")))
+        if not self._listing():
+            folder = self._new_folder(_Write(0, "create", "create", 0))
+            empty_frame(self.spark, self.layout.schema).write.parquet(folder)
 
     def append(self, rows: DataFrame, run: str) -> None:
         """Add the rows."""
-        self._write(rows, run, "append")
-
-    def upsert(self, rows: DataFrame, run: str) -> None:
-        """Add the rows in place of all stored rows with the same key."""
-        if not self.layout.key:
-            raise ValueError(f"Table {self.layout.name} has no key to upsert by.")
-        self._write(rows, run, "upsert")
+        if write := self._next_write(run, "append"):
+            self._save(self._stamped(rows, write), write)
 
     def replace(self, rows: DataFrame, run: str) -> None:
         """Make the rows the table's whole content. They may be computed from the table itself."""
-        self._write(rows, run, "replace")
+        if write := self._next_write(run, "replace"):
+            self._save(self._stamped(rows, write), write)
 
-    def compact(self, run: str, thin_out: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Merge the folders of many runs into one. Writes that finish meanwhile stay on top of it.
+    def upsert(self, rows: DataFrame, run: str, outdated: DataFrame | None = None) -> None:
+        """Put the rows in place of the stored ones with the same key, by writing their partitions anew.
 
-        Upserts are folded into a new copy of the table. Plain appends need no such copy: only those
-        since the last compaction are rewritten. No row changes, unless ``thin_out`` chooses among all
+        ``outdated`` stored rows go as well. They must include those whose successors lie in another partition.
+        """
+        if not self.layout.key:
+            raise ValueError(f"Table {self.layout.name} has no key to upsert by.")
+        live, write = self._live(), self._next_write(run, "upsert")
+        if not (live and write):
+            return self.append(rows, run)
+        rows, touched = self._stamped(rows, write), self._mutable_partitions()
+        if touched is None:
+            rows = materialize(rows, "changes")
+        gone = rows if outdated is None else union_all([rows, outdated])
+        touched = touched or self._partitions_of(gone)
+        if not touched:
+            return self.append(rows, run)
+        key = list(self.layout.key)
+        kept = self._scan([part for part in live if part.partition in touched]).join(gone[key], key, "left_anti")
+        return self._save(kept.unionByName(rows), write, touched)
+
+    def compact(
+        self,
+        run: str,
+        thin_out: Callable[[DataFrame], DataFrame] | None = None,
+        file_bytes: int = TARGET_FILE_BYTES,
+    ) -> None:
+        """Rewrite the partitions in which files could be merged within ``file_bytes``, and no others.
+
+        Writes that finish meanwhile stay on top. No row changes, unless ``thin_out`` chooses among all
         rows, which it gets with their write order.
         """
-        merged = self._live()
-        if not thin_out and not any(write.kind == "upsert" for write in merged[1:]):
-            merged = [write for write in merged if write.kind not in ("replace", "compact")]
-        if len(merged) > 1 or (merged and thin_out):
-            rows = self._resolve(merged)
-            rows = thin_out(rows) if thin_out else rows.hint("rebalance", *self.layout.cluster_by)
-            self._save(rows, _Write(merged[-1].number, merged[0].since, "compact", run))
+        writes, live = self._writes(), self._live()
+        sizes = {
+            partition: size
+            for partition, size, scattered in self._partition_sizes(live, file_bytes).collect()
+            if scattered or thin_out
+        }
+        if sizes:
+            rows, size = self._scan([part for part in live if part.partition in sizes]), sum(sizes.values())
+            rows_per_file = max(rows.count() * file_bytes // size, 1)
+            rows = thin_out(rows) if thin_out else rows
+            if not (self.layout.bucket_by or self.layout.sort_by):
+                rows = rows.repartitionByRange(-(-size // file_bytes), *self._partition_values(), rows.columns[0])
+            write = _Write(list(writes)[-1].number, "compact", run, live[0].write.buckets)
+            self._save(rows, write, sizes, rows_per_file)
 
     def live_files(self) -> DataFrame:
         """The ``path`` and ``length`` of each data file of the current table, from listings alone."""
-        folders = [self._folder(write) for write in self._live()]
-        if not folders:
-            return empty_frame(self.spark, schema(path=STRING, length=LONG))
-        return self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True).select("path", "length")
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that only running jobs may still need. The last run's stays, to show where it ended."""
-        writes = self._writes()
-        needed = {*self._live(), *[write for write in writes if write.kind != "compact"][-1:]}
-        return [self._folder(write) for write in writes if write not in needed]
+        return self._files(self._live())
 
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{write.folder}"
+    def superseded_folders(self, grace_writes: int = 0) -> list[str]:
+        """The folders that were replaced or given up, oldest first; with grace, at least so many writes ago.
 
-    def _writes(self) -> list[_Write]:
-        writes = [write for write in map(_Write.parse, finished_folders(self.spark, self.path)) if write.number]
-        return sorted(writes, key=lambda write: (write.number, write.kind == "compact", -write.since))
-
-    def _live(self, before: str | None = None) -> list[_Write]:
-        live: list[_Write] = []
-        for write in self._writes():
+        The last run's own folder stays, to show where the run ended, and so does the last replacement's.
+        """
+        writes = self._writes()
+        settled = list(writes)[: max(len(writes) - grace_writes, 0)]
+        live = set(self._current({write: writes[write] for write in settled}))
+        needed = {part.write for part in live} | {*[write for write in settled if write.kind != "compact"][-1:]}
+        needed |= {*[write for write in settled if write.kind == "replace" and self.layout.partitioning][-1:]}
+        folders = []
+        for write in map(_Write.parse, sorted(subfolders(self.spark, self.path)) if settled else []):
+            if write in needed:
+                folders += [part.folder for part in writes[write] if part.partition and part not in live]
+            elif write in settled or (write not in writes and _was_given_up(write, settled[-1])):
+                folders.append(write.folder)
+        return [f"{self.path}/{folder}" for folder in folders]
+
+    def clear_superseded(self, grace_writes: int = 0) -> list[str]:
+        """Remove the superseded folders that this very process made, and return the others for their owner."""
+        others = []
+        for folder in self.superseded_folders(grace_writes):
+            if _folders_made_here.isdisjoint([folder, folder.rpartition("/")[0]]):
+                others.append(folder)
+            else:
+                file_system, path = locate(self.spark, folder)
+                file_system.delete(path, True)
+                _folders_made_here.discard(folder)
+        self._list_again()
+        return others
+
+    def _listing(self) -> dict[str, list[str]]:
+        listings = {} if _listings.get() is None else _listings.get()
+        if self.path not in listings:
+            listings[self.path] = finished_folders(self.spark, self.path)
+        return listings[self.path]
+
+    def _list_again(self) -> None:
+        if _listings.get() is not None:
+            _listings.get()[self.path] = finished_folders(self.spark, self.path)
+
+    def _writes(self) -> dict[_Write, list[_Part]]:
+        """The finished writes in order. A compaction comes right after the last write that it merged."""
+        found = {_Write.parse(folder): partitions for folder, partitions in self._listing().items()}
+        ordered = sorted((write for write in found if write.number), key=lambda w: (w.number, w.kind == "compact"))
+        return {w: [_Part(w, name) for name in (found[w] if self.layout.partitioning else [""])] for w in ordered}
+
+    def _live(self, before: str | None = None) -> list[_Part]:
+        return self._current(self._writes(), before)
+
+    def _current(self, writes: dict[_Write, list[_Part]], before: str | None = None) -> list[_Part]:
+        live: dict[str, list[_Part]] = {}
+        mutable = self._mutable_partitions()
+        for write, parts in writes.items():
             if write.run == before:
                 break
-            while live and live[-1].number >= write.since:
-                live.pop()
-            live.append(write)
-        return live
-
-    def _resolve(self, writes: Sequence[_Write], sieve: Sieve | None = None) -> DataFrame:
-        def scan(some: Sequence[_Write]) -> DataFrame:
-            return sieve(self._scan(some)) if sieve else self._scan(some)
-
-        upserts = [write for write in writes[1:] if write.kind == "upsert"]
-        if not upserts:
-            return scan(writes)
-        key = self.layout.key
-        newer = scan(upserts) if len(upserts) == 1 else scan(upserts).groupBy(*key).agg(F.max(WRITE).alias(WRITE))
-        replaced = [F.col(f"older.{column}") == F.col(f"newer.{column}") for column in key]
-        replaced.append(F.col(f"older.{WRITE}") < F.col(f"newer.{WRITE}"))
-        kept = scan(writes[:-1]).alias("older").join(newer.alias("newer"), replaced, "left_anti")
-        return kept.unionByName(scan(writes[-1:]))
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        stored = schema(self.layout.schema, **{WRITE: STRING})
-        if not writes:
-            return empty_frame(self.spark, stored)
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, writes))
-
-    def _write(self, rows: DataFrame, run: str, kind: str) -> None:
-        writes = self._writes()
-        if all(write.run != run for write in writes):
-            number = writes[-1].number + 1 if writes else 1
-            self._save(rows, _Write(number, 0 if kind == "replace" else number, kind, run))
-
-    def _save(self, rows: DataFrame, write: _Write) -> None:
-        if not RUN_NAME.fullmatch(write.run):
-            raise ValueError(f"A run name holds only letters, digits, '-' and '_', not {write.run!r}.")
-        (
-            self._arranged(conform(rows, self.layout.schema))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.layout.partition_by)
-            .parquet(self._folder(write))
-        )
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        if self.layout.sort_by:
-            return rows.orderBy(*self.layout.sort_by)
-        if self.layout.cluster_by:
-            return rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.cluster_by)
-        return rows
+            if write.kind == "replace":
+                live.clear()
+            for part in parts:
+                if write.kind == "compact" or (write.kind == "upsert" and (not mutable or part.partition in mutable)):
+                    live.pop(part.partition, None)
+                live.setdefault(part.partition, []).append(part)
+        return [part for parts in live.values() for part in parts]
+
+    def _scan(self, parts: Sequence[_Part], condition: str = "true") -> DataFrame:
+        columns = schema(self.layout.schema, **{CHANGED_IN: LONG})
+        if not parts:
+            return empty_frame(self.spark, columns)
+        reader = self.spark.read.schema(schema(columns, write=STRING)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{part.folder}" for part in parts)).where(condition).select(columns.names)
+
+    def _files(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            return empty_frame(self.spark, schema(path=STRING, length=LONG))
+        folders = [f"{self.path}/{part.folder}" for part in parts]
+        return self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True).select("path", "length")
+
+    def _partition_sizes(self, parts: Sequence[_Part], file_bytes: int) -> DataFrame:
+        """Per partition its bytes, and whether a bucket that was written to since has more files than it needs."""
+        partition = F.regexp_extract("path", r"/write=[^/]+/([^/]+)/[^/]+$", 1).alias("partition")
+        bucket = F.regexp_extract("path", r"_(\d+)\.c\d+[^/]+$", 1).alias("bucket")
+        is_new = ~F.col("path").rlike(r"/write=\d+\.compact\.")
+        scattered = F.bool_or(is_new) & (F.count("*") > F.ceil(F.sum("length") / file_bytes))
+        buckets = self._files(parts).groupBy(partition, bucket).agg(F.sum("length").alias("n"), scattered.alias("many"))
+        return buckets.groupBy("partition").agg(F.sum("n"), F.bool_or("many"))
+
+    def _mutable_partitions(self) -> set[str] | None:
+        partitioning = self.layout.partitioning
+        return {f"{partitioning.column}={partitioning.mutable}"} if partitioning and partitioning.mutable else None
+
+    def _partition_values(self) -> list[Column]:
+        return [self.layout.partitioning.value()] if self.layout.partitioning else []
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        name = F.concat_ws("=", *map(F.lit, self._partition_by), *self._partition_values())
+        return {partition for (partition,) in rows.select(name).distinct().collect()}
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict(zip(self._partition_by, self._partition_values())))
+
+    def _next_write(self, run: str, kind: str) -> _Write | None:
+        """The write that the run has yet to make. Only a replacement can change the number of buckets."""
+        if not RUN_NAME.fullmatch(run):
+            raise ValueError(f"A run name holds only letters, digits, '-' and '_', not {run!r}.")
+        writes = list(self._writes())
+        if any(write.run == run for write in writes):
+            return None
+        if writes and kind != "replace":
+            return _Write(writes[-1].number + 1, kind, run, writes[-1].buckets)
+        buckets = default_buckets(self.spark) if self.layout.bucket_by else 0
+        return _Write(writes[-1].number + 1 if writes else 1, kind, run, buckets)
+
+    def _stamped(self, rows: DataFrame, write: _Write) -> DataFrame:
+        return conform(rows, self.layout.schema).withColumn(CHANGED_IN, F.lit(write.number).cast("long"))
+
+    def _new_folder(self, write: _Write) -> str:
+        _folders_made_here.add(folder := f"{self.path}/{write.folder}")
+        return folder
+
+    def _save(self, rows: DataFrame, write: _Write, rewritten: Collection[str] = (), rows_per_file: int = 0) -> None:
+        folder = self._new_folder(write)
+        # A partition that ends up without rows must still take the place of the stored one.
+        for partition in rewritten:
+            file_system, path = locate(self.spark, f"{folder}/{partition}")
+            file_system.mkdirs(path)
+        rows, columns = self._with_partition(rows), [*self._file_columns.names, *self._partition_by]
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "maxRecordsPerFile": str(rows_per_file)}
+        if self.layout.bucket_by:
+            rows = self._arranged(rows.withColumn(KEY_HASH, F.xxhash64(*self.layout.bucket_by))[columns], write.buckets)
+            write_buckets(rows, folder, write.buckets, self._partition_by, options)
+        else:
+            self._arranged(rows[columns], 0).write.options(**options).parquet(folder, "append", self._partition_by)
+        self._list_again()
+
+    def _arranged(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Deal the rows into the tasks that write them: one per bucket, or one per range of the sort order."""
+        if buckets:
+            return rows.repartition(buckets, KEY_HASH)
+        return rows.orderBy(*self.layout.sort_by) if self.layout.sort_by else rows
+
+
+def _was_given_up(unfinished: _Write, last: _Write) -> bool:
+    """A later write shows that an unfinished one has failed, unless that is a compaction, which may run beside it."""
+    may_be_running = unfinished.kind == "compact" and last.kind not in ("compact", "replace")
+    return 0 < unfinished.number <= last.number and not may_be_running

@@ -12,10 +12,11 @@ from tillhouse.documents.validation import valid_documents
 from tillhouse.functions.dates import micros, micros_between, slot_start, time_slot
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.intervals import unite_intervals
-from tillhouse.schemas import EVENTS, LONG, ORDERS, STRING, TIMESTAMP, schema, without
+from tillhouse.operators.joins import lookup
+from tillhouse.schemas import ARRIVAL, EVENTS, LONG, ORDERS, STRING, TIMESTAMP, schema, without
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.sources.tables import Layout, Table
+from tillhouse.sources.tables import BY_ARRIVAL, Layout, Table, by_days, keyed
 from tillhouse.streaming.job import (
     EVERY_FIVE_MINUTES,
     StreamJob,
@@ -30,36 +31,45 @@ from tillhouse.warehouse.staging import stageable
 ON_TIME = timedelta(minutes=60)
 TRAFFIC_WINDOW = timedelta(minutes=5)
 VISIT_GAP = timedelta(minutes=30)
+# Spark's watermark starts at the epoch and drops what is not later, so it follows the time moved by this much.
+WATERMARK_SHIFT = timedelta(days=10_000 * 366)
 
 # The first copy of each event, with only the columns that the counting jobs need.
-SEEN_EVENTS = Layout(
-    "seen_events", without(EVENTS.schema, "arrived_at", "session_id", "page", "browser", "referrer"), key=("event_id",)
+SEEN_EVENTS = keyed(
+    "seen_events", without(EVENTS.schema, "session_id", "page", "browser", "referrer"), ["event_id"], BY_ARRIVAL
 )
-SEEN_ORDERS = Layout(
+SEEN_ORDERS = keyed(
     "seen_orders",
-    schema(doc_seq=LONG, order_id=STRING, user_id=STRING, created_at=TIMESTAMP, slot=LONG),
-    key=("order_id",),
+    schema(ARRIVAL, order_id=STRING, user_id=STRING, created_at=TIMESTAMP, slot=LONG),
+    ["order_id"],
+    BY_ARRIVAL,
 )
+ORDERS_BY_SLOT = Layout("orders_by_slot", SEEN_ORDERS.schema, partitioning=BY_ARRIVAL, bucket_by=("user_id", "slot"))
 CHECKOUT_ORDERS = Layout(
     "checkout_orders",
     schema(event_id=STRING, user_id=STRING, checkout_at=TIMESTAMP, order_id=STRING, ordered_at=TIMESTAMP, slot=LONG),
     key=("event_id",),
+    partitioning=by_days("checkout_at", 32),
+    bucket_by=("user_id", "slot"),
 )
-WINDOW_VISITORS = Layout(
+WINDOW_VISITORS = keyed(
     "window_visitors",
-    schema(window_start=TIMESTAMP, device=STRING, user_id=STRING),
-    key=("window_start", "device", "user_id"),
+    schema(window_start=TIMESTAMP, device=STRING, user_id=STRING, arrived_at=TIMESTAMP),
+    ["window_start", "device", "user_id"],
+    BY_ARRIVAL,
 )
-TRAFFIC = Layout(
+TRAFFIC = keyed(
     "traffic",
     schema(window_start=TIMESTAMP, device=STRING, event_count=LONG, purchases=LONG, active_users=LONG),
-    key=("window_start", "device"),
+    ["window_start", "device"],
+    by_days("window_start", 366),
 )
-# An upsert replaces all visits of a user, which also removes those that a late event has joined.
 VISITS = Layout(
     "visits",
     schema(user_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, event_count=LONG, purchases=LONG),
-    key=("user_id",),
+    key=("user_id", "started_at"),
+    partitioning=by_days("ended_at", 32),
+    bucket_by=("user_id",),
 )
 
 
@@ -77,7 +87,7 @@ class EventDeduplication(EventJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.events = self._table(Layout("unique_events", EVENTS.schema, key=("event_id",)))
+        self.events = self._table(keyed("unique_events", EVENTS.schema, ["event_id"], BY_ARRIVAL))
 
     def store(self, batch: DataFrame, run: str) -> None:
         append_first_copies(self.events, batch, run)
@@ -94,8 +104,8 @@ class OnTimeDeduplication(EventJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.events = self._table(Layout("on_time_events", EVENTS.schema))
-        self.set_aside = Table(spark, target, Layout("untimely_events", EVENTS.schema))
+        self.events = self._table(Layout("on_time_events", EVENTS.schema, partitioning=BY_ARRIVAL))
+        self.set_aside = Table(spark, target, Layout("untimely_events", EVENTS.schema, partitioning=BY_ARRIVAL))
 
     def start(self, streams: Streams, trigger: Trigger = EVERY_FIVE_MINUTES) -> list[StreamingQuery]:
         untimely = super().transform(streams).where(~_is_on_time())
@@ -104,13 +114,14 @@ class OnTimeDeduplication(EventJob):
 
     def transform(self, streams: Streams) -> DataFrame:
         # ``dropDuplicates`` would keep any of a batch's copies; an aggregate keeps the one that came first.
-        payload = F.struct(*without(EVENTS.schema, "event_id", "timestamp").names)
+        payload = F.struct(*without(EVENTS.schema, "event_id").names)
         # A row exactly at the watermark counts as late, hence the extra second.
         memory = f"{ON_TIME.total_seconds() + 1:.0f} seconds"
         on_time = super().transform(streams).where(_is_on_time()).withColumn("batch_time", F.current_timestamp())
         return (
-            on_time.withWatermark("timestamp", memory)
-            .groupBy("event_id", "timestamp")
+            on_time.withColumn("shifted_time", F.timestamp_micros(F.unix_micros("timestamp") + micros(WATERMARK_SHIFT)))
+            .withWatermark("shifted_time", memory)
+            .groupBy("event_id", "shifted_time")
             .agg(
                 F.min_by(payload, F.struct("arrived_at", "doc_seq")).alias("first"),
                 (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
@@ -118,7 +129,7 @@ class OnTimeDeduplication(EventJob):
         )
 
     def store(self, batch: DataFrame, run: str) -> None:
-        self.events.append(batch.where("is_new").select("event_id", "timestamp", "first.*"), run)
+        self.events.append(batch.where("is_new").select("event_id", "first.*"), run)
 
 
 class TrafficWindows(EventJob):
@@ -135,7 +146,7 @@ class TrafficWindows(EventJob):
         events = append_first_copies(self.events, batch, run)
         events = events.withColumns({"window_start": slot_start("timestamp", TRAFFIC_WINDOW), **_event_counts()})
         visitors = append_first_copies(self.visitors, events, run, order=["user_id"])
-        stored = self.counts.read_matching(events, window, before=run)
+        stored = self.counts.read_matching(events, before=run)
         counts = union_all([stored, events, visitors.withColumn("active_users", F.lit(1))])
         self.counts.upsert(counts.groupBy(*window).agg(*(F.sum(name).alias(name) for name in figures)), run)
 
@@ -143,8 +154,8 @@ class TrafficWindows(EventJob):
 class Visits(EventJob):
     """Keep each user's visits: runs of events without a pause of more than half an hour.
 
-    New events are united with the user's stored visits rather than with the user's earlier events, so
-    a late event can extend a visit or join two at any time.
+    New events are united with the stored visits near them rather than with the user's earlier events, so
+    a late event can extend a visit or join two at any time. The user's other visits stay as they are.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -156,9 +167,13 @@ class Visits(EventJob):
         events = append_first_copies(self.events, batch, run)
         moment = F.col("timestamp")
         moments = events.withColumns({"started_at": moment, "ended_at": moment, **_event_counts()})
-        stored = self.visits.read_matching(events, ["user_id"], before=run)
-        visits = unite_intervals(union_all([stored, moments]), ["user_id"], VISIT_GAP, ["event_count", "purchases"])
-        self.visits.upsert(visits, run)
+        # An event can only touch a visit that reaches into the event's own half hour or one beside it.
+        slots = events.select("user_id", time_slot(moment, VISIT_GAP).alias("slot")).distinct()
+        reach = F.sequence(time_slot("started_at", VISIT_GAP) - 1, time_slot("ended_at", VISIT_GAP) + 1)
+        stored = self.visits.read_matching(events, before=run).withColumn("slot", F.explode(reach))
+        near = materialize(lookup(stored, slots, ["user_id", "slot"], "left_semi").drop("slot").distinct(), "visits")
+        visits = unite_intervals(union_all([near, moments]), ["user_id"], VISIT_GAP, ["event_count", "purchases"])
+        self.visits.upsert(visits, run, outdated=near)
 
 
 class CheckoutOrders(StreamJob):
@@ -174,6 +189,7 @@ class CheckoutOrders(StreamJob):
         super().__init__(spark, target)
         self.events = self._table(SEEN_EVENTS)
         self.orders = self._table(SEEN_ORDERS)
+        self.orders_by_slot = self._table(ORDERS_BY_SLOT)
         self.matches = self._table(CHECKOUT_ORDERS)
 
     def transform(self, streams: Streams) -> DataFrame:
@@ -190,15 +206,16 @@ class CheckoutOrders(StreamJob):
                 partial(append_first_copies, self.orders, documents[ORDERS.name], run),
             ],
         )
+        self.orders_by_slot.append(new_orders, run)
         new_checkouts = new_events.where(F.col("event_type") == "start_checkout").select(
             "event_id",
             "user_id",
             F.col("timestamp").alias("checkout_at"),
             time_slot("timestamp", CHECKOUT_WINDOW).alias("slot"),
         )
-        affected = self.matches.read_matching(_with_neighbour_slot(new_orders, -1), ["user_id", "slot"], before=run)
+        affected = self.matches.read_matching(_with_neighbour_slot(new_orders, -1), before=run)
         checkouts = materialize(new_checkouts.union(affected.select(new_checkouts.columns)), "checkouts")
-        orders = self.orders.read_candidates(_with_neighbour_slot(checkouts, +1), ["user_id", "slot"])
+        orders = self.orders_by_slot.read_matching(_with_neighbour_slot(checkouts, +1))
         self.matches.upsert(match_checkouts(checkouts, orders), run)
 
 

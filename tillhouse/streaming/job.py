@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.dates import first_instant, instant
 from tillhouse.operators.frames import stack
 from tillhouse.operators.merge import first_per_key
 from tillhouse.plans.compaction import compact_tables
+from tillhouse.schemas import TIMESTAMP, schema
 from tillhouse.scratch import materialize, scratch_scope
-from tillhouse.sources.tables import Layout, Table
+from tillhouse.sources.tables import Layout, Table, listed_once
 
 Streams = Mapping[str, DataFrame]
 Trigger = Mapping[str, object]
@@ -27,6 +29,8 @@ EVERY_FIVE_MINUTES: Trigger = {"processingTime": "5 minutes"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 BATCHES_PER_COMPACTION = 96
+# A job removes its own replaced folders only so many batches later, for the sake of running readers.
+GRACE_BATCHES = 24
 
 
 class StreamJob(ABC):
@@ -40,6 +44,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.target = target.rstrip("/")
         self.tables: list[Table] = []
+        self._run_times = self._table(Layout("batch_time", schema(run_time=TIMESTAMP)))
         # A backfill sets this, so that its batches count as run at that time.
         self.fixed_time: datetime | None = None
 
@@ -65,8 +70,13 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _run_time(self) -> datetime:
-        return self.fixed_time or datetime.now(UTC)
+    def _run_time(self, run: str) -> datetime:
+        """The batch's run time. It is stored before anything else, so a replay on a later day has it too."""
+        if run in self._run_times.runs():
+            return first_instant(self._run_times.written_by(run), "run_time")
+        run_time = self.fixed_time or datetime.now(UTC)
+        self._run_times.replace(self.spark.range(1, numPartitions=1).select(instant(run_time).alias("run_time")), run)
+        return run_time
 
     def _table(self, layout: Layout) -> Table:
         self.tables.append(Table(self.spark, self.target, layout))
@@ -84,10 +94,12 @@ class StreamJob(ABC):
         def process(batch: DataFrame, number: int) -> None:
             # The query's id lasts as long as its checkpoint, so a fresh start never reuses a batch's name.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope(self.spark):
+            with scratch_scope(self.spark), listed_once():
                 store(batch, f"batch-{query_id[:8]}-{number}")
             if (number + 1) % BATCHES_PER_COMPACTION == 0:
                 compact_tables(tables)
+                for table in tables:
+                    table.clear_superseded(GRACE_BATCHES)
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.target}/progress/{type(self).__name__}-{name}").start()
@@ -107,7 +119,7 @@ def separate(batch: DataFrame) -> dict[str, DataFrame]:
 def first_copies(table: Table, batch: DataFrame, run: str, order: Sequence[str] = ("doc_seq",)) -> DataFrame:
     """The batch's first row of each key that the table did not hold before the run."""
     key = list(table.layout.key)
-    return first_per_key(batch, key, order).join(table.read_candidates(batch, key, before=run), key, "left_anti")
+    return first_per_key(batch, key, order).join(table.read_matching(batch, before=run), key, "left_anti")
 
 
 def append_first_copies(table: Table, batch: DataFrame, run: str, order: Sequence[str] = ("doc_seq",)) -> DataFrame:

@@ -33,7 +33,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.sources.tables import Layout
+from tillhouse.sources.tables import BY_ARRIVAL, CURRENT_APART, Layout, by_days, keyed
 from tillhouse.streaming.job import StreamJob, Streams, append_first_copies, combine, first_copies, separate
 from tillhouse.warehouse.dimensions import Versioning
 from tillhouse.warehouse.staging import Staging, stageable
@@ -50,7 +50,9 @@ USER_HISTORY = Layout(
         doc_seq=LONG,
     ),
     key=("user_id", "version"),
+    partitioning=CURRENT_APART,
 )
+KNOWN_USERS = keyed("known_users", schema(ARRIVAL, user_id=STRING), ["user_id"], by_days("arrived_at", 128))
 
 
 class Ingest(StreamJob):
@@ -60,7 +62,9 @@ class Ingest(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.accepted = {c.name: self._table(Layout(f"accepted_{c.name}", c.schema)) for c in COLLECTIONS}
+        self.accepted = {
+            c.name: self._table(Layout(f"accepted_{c.name}", c.schema, partitioning=BY_ARRIVAL)) for c in COLLECTIONS
+        }
         self.quarantine = self._table(RAW_QUARANTINE)
 
     def transform(self, streams: Streams) -> DataFrame:
@@ -71,7 +75,8 @@ class Ingest(StreamJob):
 
     def store(self, batch: DataFrame, run: str) -> None:
         screened, is_accepted = separate(batch), F.col("outcome") == ACCEPTED
-        rejected = union_all(screened.values()).where(~is_accepted).withColumn("loaded_at", instant(self._run_time()))
+        loaded_at = instant(self._run_time(run))
+        rejected = union_all(screened.values()).where(~is_accepted).withColumn("loaded_at", loaded_at)
         writes = [
             partial(table.append, screened[name].where(is_accepted), run) for name, table in self.accepted.items()
         ]
@@ -100,7 +105,7 @@ class StagingUpsert(StreamJob):
         return combine(streams)
 
     def store(self, batch: DataFrame, run: str) -> None:
-        self.staging.load(separate(batch), self._run_time(), run)
+        self.staging.load(separate(batch), self._run_time(run), run)
 
 
 class UserHistory(StreamJob):
@@ -118,7 +123,8 @@ class UserHistory(StreamJob):
 
     def store(self, batch: DataFrame, run: str) -> None:
         # A user's open version leads the user's new documents, and the numbering goes on from it.
-        current = materialize(self.history.read_matching(batch, ["user_id"], before=run).where("is_current"))
+        current = self.history.read(before=run).where("is_current")
+        current = materialize(current.join(batch.select("user_id").distinct(), "user_id", "left_semi"))
         opened_by = current.select("user_id", F.col("doc_seq").alias("opened_by"))
         later = lookup(batch.distinct(), opened_by, ["user_id"], "left")
         later = later.where(F.col("opened_by").isNull() | (F.col("doc_seq") > F.col("opened_by"))).drop("opened_by")
@@ -142,10 +148,10 @@ class EventsAwaitingUsers(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.users = self._table(Layout("known_users", schema(ARRIVAL, user_id=STRING), key=("user_id",)))
+        self.users = self._table(KNOWN_USERS)
         self.waiting = self._table(Layout("held_events", EVENTS.schema))
         self.loaded = self._table(
-            Layout("loaded_events", schema(EVENTS.schema, ready_at=TIMESTAMP, waited=BOOLEAN), key=("event_id",))
+            keyed("loaded_events", schema(EVENTS.schema, ready_at=TIMESTAMP, waited=BOOLEAN), ["event_id"], BY_ARRIVAL)
         )
 
     def transform(self, streams: Streams) -> DataFrame:
@@ -156,7 +162,7 @@ class EventsAwaitingUsers(StreamJob):
         documents = separate(batch)
         append_first_copies(self.users, documents[USERS.name], run)
         events = documents[EVENTS.name].unionByName(self.waiting.read(before=run))
-        users = self.users.read_candidates(events, ["user_id"]).select("user_id", F.col("arrived_at").alias("known_at"))
+        users = self.users.read_matching(events).select("user_id", F.col("arrived_at").alias("known_at"))
         tried = materialize(lookup(first_copies(self.loaded, events, run), users, ["user_id"], "left"))
         ready = tried.where(F.col("known_at").isNotNull()).withColumns(
             {"ready_at": F.greatest("arrived_at", "known_at"), "waited": F.col("known_at") > F.col("arrived_at")}
@@ -177,10 +183,12 @@ class DocumentsToMarts(StreamJob):
         self.versioning = versioning
         self.warehouse = Warehouse(spark, f"{self.target}/warehouse")
         self.marts = Marts(spark, f"{self.target}/marts")
-        self.tables += growing_tables(self.warehouse)
+        waiting = (self.warehouse.waiting_sales, self.warehouse.waiting_events)
+        self.tables += [*growing_tables(self.warehouse), *waiting, *self.marts.tables]
 
     def transform(self, streams: Streams) -> DataFrame:
         return combine(streams)
 
     def store(self, batch: DataFrame, run: str) -> None:
-        load_and_refresh(LoadRun(separate(batch), self.warehouse, self._run_time(), self.versioning, run), self.marts)
+        load = LoadRun(separate(batch), self.warehouse, self._run_time(run), self.versioning, run)
+        load_and_refresh(load, self.marts)

@@ -6,7 +6,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.clock import REPORT_DATE
+from tillhouse.clock import REPORT_DATE, start_of
 from tillhouse.documents.extraction import extract_arrivals
 from tillhouse.marts.queries import stored_daily_sales
 from tillhouse.operators.frames import stack
@@ -77,8 +77,8 @@ def stream_checkout_orders(spark: SparkSession, data_dir: str, batches: int = BA
 
 def stream_top_products(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The top-products mart after all sales facts have streamed in."""
-    shop = ShopData(spark, data_dir)
-    job = sales.TopProducts(spark, _target(spark), shop.dim_date, shop.dim_products, REPORT_DATE)
+    job = sales.TopProducts(spark, _target(spark), ShopData(spark, data_dir).star)
+    job.fixed_time = start_of(REPORT_DATE)
     return _replayed(job, data_dir, batches, F.col("sale_sk")).mart.read().drop("loaded_at").orderBy("rank")
 
 

@@ -1,35 +1,44 @@
 """Keeping the top-products mart current from a stream of sales facts."""
 
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import instant
-from tillhouse.marts.definitions import best_sellers, name_products, range_start, sales_per_product_key
-from tillhouse.marts.store import TOP_PRODUCTS
+from tillhouse.marts.store import TOP_PRODUCTS, snapshot
+from tillhouse.schemas import LONG, MONEY_TOTAL, schema
+from tillhouse.sources.shop import Star
+from tillhouse.sources.tables import Layout
 from tillhouse.streaming.job import StreamJob, Streams
-from tillhouse.warehouse.facts import with_date
+from tillhouse.warehouse.facts import DATE_BLOCK, date_block, sales_per_day
+from tillhouse.warehouse.store import FACT_SALES
+
+PRODUCT_DAYS = Layout(
+    "product_days",
+    schema(product_sk=LONG, date_sk=LONG, quantity=LONG, amount=MONEY_TOTAL, date_block=LONG),
+    partitioning=FACT_SALES.partitioning,
+)
 
 
 class TopProducts(StreamJob):
-    """Replace the mart after each batch with the best sellers of all facts read so far.
+    """Replace the mart after each batch with the best sellers of the 30 days before the batch's run time.
 
-    Spark's state store holds two sums for every product, so one that starts slowly can still enter.
+    Each batch adds its sums per product and day, so a product that starts slowly can still enter, and
+    days drop out as the range moves on. ``star`` gives the dimensions as they are at each batch.
     """
 
     inputs = ("sales",)
-    output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, target: str, dim_date: DataFrame, dim_products: DataFrame, run_date: date):
+    def __init__(self, spark: SparkSession, target: str, star: Callable[[], Star]):
         super().__init__(spark, target)
-        self.days = dim_date.where(F.col("date") >= range_start(run_date))
-        self.dim_products = dim_products
+        self.star = star
+        self.sums = self._table(PRODUCT_DAYS)
         self.mart = self._table(TOP_PRODUCTS)
 
     def transform(self, streams: Streams) -> DataFrame:
-        return sales_per_product_key(with_date(streams["sales"], self.days))
+        return streams["sales"]
 
     def store(self, batch: DataFrame, run: str) -> None:
-        best = best_sellers(name_products(batch, self.dim_products))
-        self.mart.replace(best.withColumn("loaded_at", instant(self._run_time())), run)
+        run_time = self._run_time(run)
+        self.sums.append(sales_per_day(batch, "product_sk").withColumn(DATE_BLOCK, date_block(F.col("date_sk"))), run)
+        self.mart.replace(snapshot(TOP_PRODUCTS, self.star()._replace(fact_sales=self.sums.read()), run_time), run)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import LOAD_TIME, run_name
 from tillhouse.documents.extraction import arrived_between
+from tillhouse.functions.dates import utc_date
+from tillhouse.operators.frames import stack
 from tillhouse.operators.keys import highest_key
 from tillhouse.schemas import EVENTS, ORDERS, PRODUCTS, USERS, Collection
 from tillhouse.scratch import scratch_folder
@@ -154,6 +156,22 @@ def describe_sales(warehouse: Warehouse, *runs: str) -> DataFrame:
     )
 
 
+def describe_loaded_facts(warehouse: Warehouse) -> DataFrame:
+    """The sales and events that the completed loads appended, with their natural keys and the day of their load."""
+    runs = warehouse.completed_loads.runs()
+    sales = describe_sales(warehouse, *runs)
+    events = with_date(warehouse.fact_events.written_by(*runs), warehouse.dim_date.read())
+    events = with_user(events, warehouse.dim_users.read()).withColumn("product_id", F.lit(""))
+    facts = {
+        "sales": sales.withColumnsRenamed({"order_id": "source_id", "sale_date": "fact_date"}),
+        "events": events.withColumnsRenamed({"event_id": "source_id", "date": "fact_date"}),
+    }
+    return stack(facts, "fact").select(
+        *("fact", "source_id", "product_id", "user_id", "fact_date", "quantity", "amount"),
+        utc_date("loaded_at").alias("loaded_on"),
+    )
+
+
 def _staged_in_two_batches(spark: SparkSession, data_dir: str, collection: Collection, table_name: str) -> DataFrame:
     documents = ShopData(spark, data_dir).collection(collection)
     staging = Staging(spark, scratch_folder(spark, "staging"))

@@ -1,6 +1,6 @@
 """Staging: the latest known state of every user, product, order, order line and event."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -13,7 +13,7 @@ from tillhouse.functions.dates import instant
 from tillhouse.functions.numbers import fits_money
 from tillhouse.operators.frames import conform
 from tillhouse.operators.merge import FIRST_SEQ, LAST_SEQ, first_per_key, merge_versions
-from tillhouse.operators.rules import failed_rules
+from tillhouse.operators.rules import Rules, failed_rules, passes
 from tillhouse.schemas import (
     COLLECTIONS,
     EVENTS,
@@ -24,6 +24,7 @@ from tillhouse.schemas import (
     ORDERS,
     PRODUCTS,
     RATING,
+    SOURCE_FILE,
     STRING,
     TIMESTAMP,
     USERS,
@@ -34,12 +35,16 @@ from tillhouse.schemas import (
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.shop import Documents
-from tillhouse.sources.tables import Layout, Table
+from tillhouse.sources.tables import BY_ARRIVAL, Layout, Table, by_days, keyed
 
 # The error of a document that meets every rule but holds an amount too large for its column.
 OVERFLOW = "overflow"
 
-_BOOKKEEPING = schema(first_seq=LONG, last_seq=LONG, loaded_at=TIMESTAMP)
+# The rules of each collection, by the collection's name.
+RuleBook = Mapping[str, Rules]
+
+_PLACE = schema(file=STRING, number=LONG)
+_BOOKKEEPING = schema(first_seq=_PLACE, last_seq=_PLACE, loaded_at=TIMESTAMP)
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,7 @@ class MergeRule:
     """How documents become the rows of one staging table.
 
     The document that arrived last sets every column but the ``preserved`` ones, which stay as the
-    first document had them.
+    first document had them. Tables are partitioned on such a time, so a batch rewrites only its own periods.
     """
 
     layout: Layout
@@ -56,10 +61,10 @@ class MergeRule:
     tie_break: tuple[str, ...] = ()
     unnest: Callable[[DataFrame], DataFrame] = lambda documents: documents
 
-    def versions(self, documents: DataFrame) -> DataFrame:
+    def versions(self, documents: DataFrame, rules: Rules | None = None) -> DataFrame:
         """One row, in the table's types, for each time that a document states a key."""
-        rows = self.unnest(stageable(documents, self.collection))
-        numbered = rows.withColumns({FIRST_SEQ: F.col("doc_seq"), LAST_SEQ: F.col("doc_seq")})
+        rows = self.unnest(_with_source_file(stageable(documents, self.collection, rules)))
+        numbered = rows.withColumns(dict.fromkeys((FIRST_SEQ, LAST_SEQ), _place()))
         return conform(numbered, without(self.layout.schema, "loaded_at"))
 
     def merge(self, versions: DataFrame, highest: Sequence[str] = ()) -> DataFrame:
@@ -73,36 +78,59 @@ class MergeRule:
 
 def explode_order_items(orders: DataFrame) -> DataFrame:
     """One row per order line, with its place in the order as ``line_number``."""
-    lines = orders.select("doc_seq", "order_id", F.posexplode("items").alias("line_number", "line"))
-    return lines.select("doc_seq", "order_id", "line_number", "line.*")
+    lines = orders.select("*", F.posexplode("items").alias("line_number", "line"))
+    return lines.select("*", "line.*").drop("items", "line").withColumnRenamed("created_at", "ordered_at")
 
 
 USER_MERGE = MergeRule(
-    Layout("stg_users", schema(USERS.fields, _BOOKKEEPING, lifetime_value=MONEY), key=("user_id",)),
+    keyed(
+        "stg_users",
+        schema(USERS.fields, _BOOKKEEPING, lifetime_value=MONEY),
+        ["user_id"],
+        by_days("created_at", 64),
+    ),
     USERS,
     preserved=("registration_date", "created_at"),
 )
 PRODUCT_MERGE = MergeRule(
-    Layout("stg_products", schema(PRODUCTS.fields, _BOOKKEEPING, price=MONEY, rating=RATING), key=("product_id",)),
+    keyed(
+        "stg_products",
+        schema(PRODUCTS.fields, _BOOKKEEPING, price=MONEY, rating=RATING),
+        ["product_id"],
+        by_days("created_at", 64),
+    ),
     PRODUCTS,
     preserved=("created_at",),
 )
 ORDER_MERGE = MergeRule(
-    Layout("stg_orders", schema(without(ORDERS.fields, "items"), _BOOKKEEPING, total_amount=MONEY), key=("order_id",)),
+    keyed(
+        "stg_orders",
+        schema(without(ORDERS.fields, "items"), _BOOKKEEPING, total_amount=MONEY),
+        ["order_id"],
+        by_days("created_at", 8),
+    ),
     ORDERS,
     preserved=("user_id", "created_at"),
 )
 ORDER_ITEM_MERGE = MergeRule(
-    Layout(
+    keyed(
         "stg_order_items",
-        schema(schema(order_id=STRING), ORDER_LINE, _BOOKKEEPING, price=MONEY, total=MONEY, line_number=INT),
-        key=("order_id", "product_id"),
+        schema(
+            schema(order_id=STRING),
+            schema(ORDER_LINE, price=MONEY, total=MONEY),
+            schema(_BOOKKEEPING, line_number=INT, ordered_at=TIMESTAMP),
+        ),
+        ["order_id", "product_id"],
+        by_days("ordered_at", 8),
     ),
     ORDERS,
+    preserved=("ordered_at",),
     tie_break=("line_number",),
     unnest=explode_order_items,
 )
-STAGED_EVENTS = Layout("stg_events", schema(EVENTS.schema, loaded_at=TIMESTAMP), key=("event_id",))
+STAGED_EVENTS = keyed(
+    "stg_events", schema(EVENTS.schema, source_file=STRING, loaded_at=TIMESTAMP), ["event_id"], BY_ARRIVAL
+)
 
 
 def amounts_fit(collection: Collection) -> Column:
@@ -115,20 +143,20 @@ def amounts_fit(collection: Collection) -> Column:
     return F.lit(True)
 
 
-def staging_errors(collection: Collection) -> Column:
+def staging_errors(collection: Collection, rules: Rules | None = None) -> Column:
     """Why a document cannot be staged: its failing fields, ``overflow``, or the empty string."""
     overflow = F.when(amounts_fit(collection), "").otherwise(OVERFLOW)
-    return F.coalesce(F.nullif(failed_rules(field_rules(collection)), F.lit("")), overflow)
+    return F.coalesce(F.nullif(failed_rules(rules or field_rules(collection)), F.lit("")), overflow)
 
 
-def stageable(documents: DataFrame, collection: Collection) -> DataFrame:
-    """The valid documents whose amounts fit the staging tables."""
-    return valid_documents(documents, collection).where(amounts_fit(collection))
+def stageable(documents: DataFrame, collection: Collection, rules: Rules | None = None) -> DataFrame:
+    """The documents that meet the rules, by default the collection's own, and whose amounts fit the tables."""
+    return documents.where(passes(rules or field_rules(collection))).where(amounts_fit(collection))
 
 
 def business_columns(staged: DataFrame) -> DataFrame:
     """Staged rows without the columns that only serve merging."""
-    return staged.drop(*_BOOKKEEPING.names, "line_number", "doc_seq", "arrived_at")
+    return staged.drop(*_BOOKKEEPING.names, "line_number", "ordered_at", "doc_seq", "arrived_at", SOURCE_FILE)
 
 
 def staged_users(documents: DataFrame) -> DataFrame:
@@ -157,11 +185,12 @@ def staged_events(documents: DataFrame) -> DataFrame:
 
 
 class Staging:
-    """The five staging tables and the quarantines below one folder."""
+    """The five staging tables and the quarantines below one folder. ``rules`` replace the usual ones."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rules: RuleBook | None = None):
         self.spark = spark
         self.root = root
+        self.rules = dict(rules or {})
         self.users = Table(spark, root, USER_MERGE.layout)
         self.products = Table(spark, root, PRODUCT_MERGE.layout)
         self.orders = Table(spark, root, ORDER_MERGE.layout)
@@ -198,29 +227,50 @@ class Staging:
 
     def quarantine(self, documents: DataFrame, collection: Collection, run_time: datetime, run: str) -> None:
         """Keep the documents that cannot be staged, with the reason."""
-        checked = documents.withColumns({"errors": staging_errors(collection), "loaded_at": instant(run_time)})
-        self.quarantines[collection.name].append(checked.where(F.col("errors") != ""), run)
+        rejected = self.rejected(documents, collection).withColumn("loaded_at", instant(run_time))
+        self.quarantines[collection.name].append(rejected, run)
+
+    def rejected(self, documents: DataFrame, collection: Collection) -> DataFrame:
+        """The documents that cannot be staged, with their ``errors``."""
+        errors = staging_errors(collection, self.rules.get(collection.name))
+        return documents.withColumn("errors", errors).where(F.col("errors") != "")
 
     def upsert(self, rule: MergeRule, documents: DataFrame, run_time: datetime, run: str) -> None:
-        """Merge the documents into the rule's table. Only the keys that they touch are written."""
+        """Merge the documents with the stored rows of their keys, and put the result in their place."""
         table = Table(self.spark, self.root, rule.layout)
-        versions = rule.versions(documents).withColumn("loaded_at", instant(run_time))
-        # Matching on the raw documents reads one column of them. A few rows are then rewritten unchanged.
-        stored = table.read_matching(documents, [rule.collection.key], before=run)
-        table.upsert(rule.merge(versions.unionByName(stored), highest=["loaded_at"]), run)
+        versions = rule.versions(documents, self.rules.get(rule.collection.name))
+        versions, stored = versions.withColumn("loaded_at", instant(run_time)), None
+        if table.runs():
+            # Matching on the raw documents reads only their keys. A few rows are then rewritten unchanged.
+            stored = materialize(table.read_matching(rule.unnest(documents), before=run), "stored")
+            versions = versions.unionByName(stored)
+        table.upsert(rule.merge(versions, highest=["loaded_at"]), run, stored)
 
     def insert_new_events(self, documents: DataFrame, run_time: datetime, run: str) -> None:
         """Add the events that staging has no copy of, or only one that arrived later."""
-        new = staged_events(documents).withColumn("loaded_at", instant(run_time))
-        write = self.events.append
+        good = _with_source_file(stageable(documents, EVENTS, self.rules.get(EVENTS.name)))
+        new = first_per_key(good, ["event_id"], [SOURCE_FILE, "doc_seq"]).withColumn("loaded_at", instant(run_time))
         if self.events.runs():
-            arrivals = documents.groupBy("event_id").agg(F.min("doc_seq").alias("batch_seq"))
-            stored = self.events.read_candidates(documents, ["event_id"], before=run)
-            stored = stored.select("event_id", F.col("doc_seq").alias("stored_seq"))
-            known = materialize(stored.join(arrivals, "event_id").withColumnRenamed("event_id", "known_id"))
-            is_copy = (F.col("event_id") == F.col("known_id")) & (F.col("doc_seq") >= F.col("stored_seq"))
-            new = new.join(known, is_copy, "left_anti")
-            # Only a batch that comes out of order displaces stored rows. Appends are cheaper to read.
-            if not known.where(F.col("batch_seq") < F.col("stored_seq")).isEmpty():
-                write = self.events.upsert
-        write(new, run)
+            new, stored = materialize(new, "events"), materialize(self.events.read_matching(documents, before=run))
+            displaced = _later_than(stored, new, "left_semi", or_equal=False)
+            new = _later_than(new, stored, "left_anti", or_equal=True)
+            # Only a batch that comes out of order displaces stored rows, and so has periods to rewrite.
+            if not displaced.isEmpty():
+                return self.events.upsert(new, run, displaced)
+        return self.events.append(new, run)
+
+
+def _with_source_file(documents: DataFrame) -> DataFrame:
+    return documents if SOURCE_FILE in documents.columns else documents.withColumn(SOURCE_FILE, F.lit(""))
+
+
+def _place() -> Column:
+    """A document's place in the order of arrival."""
+    return F.struct(SOURCE_FILE, "doc_seq")
+
+
+def _later_than(events: DataFrame, others: DataFrame, how: str, or_equal: bool) -> DataFrame:
+    """Join events to the other copies of them that came first."""
+    rivals = others.select(F.col("event_id").alias("rival_id"), _place().alias("rival_place"))
+    is_later = _place() >= F.col("rival_place") if or_equal else _place() > F.col("rival_place")
+    return events.join(rivals, (F.col("event_id") == F.col("rival_id")) & is_later, how)

@@ -1,13 +1,15 @@
 """The stored warehouse: its tables, and the steps that bring staged rows into them."""
 
 from collections.abc import Callable
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import instant
+from tillhouse.documents.screening import RAW_QUARANTINE
+from tillhouse.functions.dates import first_instant, instant
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.merge import overlay
 from tillhouse.schemas import (
@@ -25,7 +27,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.session import run_together
 from tillhouse.sources.shop import Star
-from tillhouse.sources.tables import Layout, Table
+from tillhouse.sources.tables import CURRENT_APART, Layout, Partitioning, Table
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.dimensions import Versioning
 from tillhouse.warehouse.staging import Staging
@@ -57,13 +59,19 @@ DIM_USERS = Layout(
         STAR_SCHEMAS["dim_users"],
     ),
     key=("user_sk",),
+    partitioning=CURRENT_APART,
 )
 DIM_PRODUCTS = Layout(
     "dim_products", schema(STAR_SCHEMAS["dim_products"], price_category=STRING), key=("product_sk",)
 )
 FACT_SALES, FACT_EVENTS = (
-    Layout(name, schema(STAR_SCHEMAS[name], date_block=LONG), partition_by=("date_block",), cluster_by=("date_sk",))
-    for name in ("fact_sales", "fact_events")
+    Layout(
+        name,
+        schema(STAR_SCHEMAS[name], date_block=LONG),
+        partitioning=Partitioning(facts.DATE_BLOCK, lambda: facts.date_block(F.col("date_sk"))),
+        bucket_by=natural_key,
+    )
+    for name, natural_key in (("fact_sales", ("order_id", "product_sk")), ("fact_events", ("event_id",)))
 )
 WAITING_SALES = Layout(
     "waiting_sales",
@@ -71,6 +79,8 @@ WAITING_SALES = Layout(
 )
 WAITING_EVENTS = Layout("waiting_events", EVENTS.fields)
 COMPLETED_LOADS = Layout("completed_loads", schema(run=STRING, run_time=TIMESTAMP, item=STRING, row_count=LONG))
+REJECTION_LOG = Layout("rejection_log", schema(run_time=TIMESTAMP, collection=STRING, measure=STRING, documents=LONG))
+TAKEN_FILES = schema(file=LONG, path=STRING, run=STRING)
 
 
 def _with_date_block(rows: DataFrame) -> DataFrame:
@@ -101,6 +111,10 @@ class Warehouse:
         self.waiting_sales = Table(spark, root, WAITING_SALES)
         self.waiting_events = Table(spark, root, WAITING_EVENTS)
         self.completed_loads = Table(spark, root, COMPLETED_LOADS)
+        self.rejection_log = Table(spark, root, REJECTION_LOG)
+        self.taken_source_files = Table(spark, root, Layout("taken_source_files", TAKEN_FILES))
+        self.taken_export_files = Table(spark, root, Layout("taken_export_files", TAKEN_FILES))
+        self.raw_quarantine = Table(spark, root, RAW_QUARANTINE)
         self.star_tables: dict[str, Table] = {name: getattr(self, name) for name in Star._fields}
 
     def create(self) -> None:
@@ -125,14 +139,12 @@ class Warehouse:
         """The name of the last run that signalled completion."""
         return next((run for run in reversed(self.completed_loads.runs()) if run.startswith(LOAD)), None)
 
-    def last_load_time(self) -> datetime | None:
-        """The run time of the last completed load."""
-        run = self.last_completed_load()
-        if run is None:
-            return None
-        # Read as a number, since PySpark returns timestamps in the machine's own zone.
-        (since_epoch,) = self.completed_loads.written_by(run).select(F.unix_micros("run_time")).first()
-        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=since_epoch)
+    def last_load_time(self, wrote_to: Table | None = None) -> datetime | None:
+        """The run time of the last completed load, or of the last one that wrote to the given table."""
+        completed = [run for run in self.completed_loads.runs() if run.startswith(LOAD)]
+        runs = set(completed) & set(wrote_to.runs()) if wrote_to else completed
+        last = next((run for run in reversed(completed) if run in runs), None)
+        return first_instant(self.completed_loads.written_by(last), "run_time") if last else None
 
     def require_no_unfinished_load(self) -> None:
         """Refuse to go on while a load has written only some of its tables."""
@@ -162,25 +174,23 @@ class Warehouse:
         line, header = facts.LINE_COLUMNS, facts.HEADER_COLUMNS
         items = overlay(waiting.select(*line), items.select(*line), ["order_id", "product_id"])
         orders = overlay(waiting.select(*header).distinct(), orders.select(*header), ["order_id"])
+        products = self.dim_products.read()
+        loaded = self.fact_sales.read_matching(lookup(items, products, ["product_id"]), before=run)
         unloaded = facts.unloaded_sales(
-            facts.order_lines(items, orders),
-            self.fact_sales.read_candidates(orders, ["order_id"], before=run),
-            self.dim_date.read(),
-            self.dim_users.read(),
-            self.dim_products.read(),
+            facts.order_lines(items, orders), loaded, self.dim_date.read(), self.dim_users.read(), products
         )
         self._append_facts(unloaded, self.fact_sales, self.waiting_sales, run_time, run)
 
     def append_events(self, events: DataFrame, run_time: datetime, run: str) -> None:
         """Load newly staged events, and the events that were waiting for a dimension row."""
         events = overlay(self.waiting_events.read(before=run), events.select(EVENTS.fields.names), ["event_id"])
-        loaded = self.fact_events.read_candidates(events, ["event_id"], before=run)
+        loaded = self.fact_events.read_matching(events, before=run)
         unloaded = facts.unloaded_events(events, loaded, self.dim_date.read(), self.dim_users.read())
         self._append_facts(unloaded, self.fact_events, self.waiting_events, run_time, run)
 
     @staticmethod
     def _append_facts(unloaded: DataFrame, fact: Table, waiting: Table, run_time: datetime, run: str) -> None:
-        keyed = assign_keys(unloaded, fact.read(before=run), fact.layout.schema.names[0])
+        keyed = assign_keys(unloaded, fact.read_last_added(before=run), fact.layout.schema.names[0])
         ready = facts.has_all_keys(keyed)
         # Facts come first: a row leaves the waiting table only after it has been loaded.
         fact.append(_with_date_block(keyed.where(ready)).withColumn("loaded_at", instant(run_time)), run)
