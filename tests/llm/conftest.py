@@ -1,10 +1,10 @@
 """Fixtures for the corpus operators."""
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.comparing import connect
 from tests.llm.corpus import ODD_TEXTS, prose
 
 
@@ -30,7 +30,4 @@ def sample_rows(corpus_dir) -> list[dict]:
 @pytest.fixture(scope="session")
 def corpus_database(corpus_dir):
     """DuckDB over the tables of ``corpus_dir``."""
-    database = duckdb.connect()
-    for name in ("documents", "labels", "pages"):
-        database.sql(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
-    return database
+    return connect(corpus_dir)

@@ -30,13 +30,10 @@ def surviving_words(texts: dict[int, str | None], min_words: int = 50) -> dict[i
 
     holders, survivors = {}, {}
     for doc_id in sorted(texts):
-        words, runs = lowered(texts[doc_id]), set()
+        words, removed = lowered(texts[doc_id]), gone[doc_id]
         for start in range(len(words) - min_words + 1):
-            window = range(start, start + min_words)
-            if not gone[doc_id].issuperset(window):
-                if holders.setdefault(tuple(words[start : start + min_words]), doc_id) < doc_id:
-                    runs.update(window)
-        removed = gone[doc_id] | runs
+            if holders.setdefault(tuple(words[start : start + min_words]), doc_id) < doc_id:
+                removed.update(range(start, start + min_words))
         survivors[doc_id] = [word for place, word in enumerate(words_of(texts[doc_id])) if place not in removed]
     return survivors
 

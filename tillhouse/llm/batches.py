@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextvars import Context
+from itertools import chain
 from pathlib import Path
 from weakref import WeakSet
 
@@ -83,7 +84,7 @@ def map_groups(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         unfinished = None
-        for batch in batches:
+        for batch in chain.from_iterable(map(_portions, batches)):
             batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
             bounds = run_bounds(*(batch[key].to_numpy() for key in keys))[:-1]
             unfinished = batch.slice(bounds[-1])
@@ -134,6 +135,11 @@ def binary_slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    rows = max(batch.num_rows * BATCH_BYTES // batch.nbytes, 1)
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send the library's source to the executors once per application, so that they need not install it."""
     if spark.sparkContext in _contexts_with_package:

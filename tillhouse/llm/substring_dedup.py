@@ -5,19 +5,17 @@ component of linked paragraphs stays in its first document only. An exact check
 paragraphs cannot show: a passage pasted into the middle of one, or running over several short ones.
 """
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillhouse.llm.batches import binary_slices, bounds_of, map_texts
 from tillhouse.llm.linking import BLOCK_MEMBERS, SKETCH_VALUE, Banding, Linker
 from tillhouse.llm.tables import key_set, split_identified, stores_result, texts_of
-from tillhouse.llm.words import WORD, Words, covered, scramble, window_hashes
+from tillhouse.llm.words import Words, covered, range_hashes, scramble, window_hashes
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
 
@@ -28,7 +26,6 @@ PERCENT = 75
 MISS_CHANCE = 1e-4
 MAX_HASHES = 128
 
-_WORD = re.compile(WORD)
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -43,15 +40,14 @@ def repeated_passages(
     """What to remove: ``doc_id``, the words from ``start`` up to ``stop``, the ``kind`` and ``first_doc_id``.
 
     A ``paragraph`` is a line of at least ``min_words`` words whose component begins in a document with a
-    smaller id. A ``run`` is any other stretch of that many words which such a document holds word for
-    word and does not lose with a paragraph. Case in A-Z and the white space between words do not count.
-    Repeats within one document stay. Rows whose id is null or also stands for another text take no part.
+    smaller id. A ``run`` is any stretch of that many words which such a document holds word for word.
+    Passages may overlap. Case in A-Z and the white space between words do not count. Repeats within one
+    document stay. Rows whose id is null or also stands for another text take no part.
     """
     texts, _ = split_identified(texts_of(docs))
     banding = Banding.tuned(percent / 100, MISS_CHANCE, MAX_HASHES)
     linker = Linker(banding, _agreement, shingle_words, percent, block_members)
-    paragraphs = materialize(_repeated_paragraphs(texts, min_words, linker), "paragraphs")
-    runs = _repeated_runs(texts, paragraphs, min_words)
+    paragraphs, runs = _repeated_paragraphs(texts, min_words, linker), _repeated_runs(texts, min_words)
     return paragraphs.withColumn("kind", F.lit("paragraph")).unionByName(runs.withColumn("kind", F.lit("run")))
 
 
@@ -88,6 +84,7 @@ def _agreement(left: np.ndarray, right: np.ndarray, *_: np.ndarray) -> np.ndarra
     return (left == right).sum(axis=1, dtype=np.int32) / left.shape[1]
 
 
+@stores_result
 def _repeated_paragraphs(texts: DataFrame, min_words: int, linker: Linker) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> dict:
         lines = pc.split_pattern(pc.ascii_lower(batch["text"]), "\n")
@@ -119,44 +116,79 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, linker: Linker) -> Da
     return _after_first_holder(linked, ["component"]).where("doc_id > first_doc_id").drop("component")
 
 
-def _repeated_runs(texts: DataFrame, removed: DataFrame, min_words: int) -> DataFrame:
-    """Hash every window of ``min_words`` words, but only around anchors that several documents hold.
+def _repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of at least ``min_words`` words that an earlier document holds word for word.
 
-    An anchor is a stretch of about half that many words whose lowest-hashing shingle stands at one of its
-    ends (a closed syncmer, Edgar 2021). Its own words decide that, and every window holds one, so
-    documents that share a window share an anchor, although only one position in twelve starts one.
+    Where the whole context of a shared anchor has come before, it is such a stretch. Only where an anchor
+    has several different contexts are the single windows in each of them compared.
+    """
+
+    def list_windows(batch: pa.RecordBatch) -> dict:
+        words = Words.of(pc.ascii_lower(batch["text"]))
+        offsets = words.bounds[batch["ranges"].value_parent_indices().to_numpy()]
+        firsts, stops = (ends.to_numpy() + offsets for ends in batch["ranges"].flatten().flatten())
+        starts = np.flatnonzero(covered(firsts, stops - min_words + 1, len(words.codes)))
+        return _located(batch, words, starts, starts + min_words) | {
+            "hash": range_hashes(words.hashes, starts, starts + min_words),
+            "check": range_hashes(scramble(words.hashes), starts, starts + min_words).astype(np.int32),
+        }
+
+    anchors = _shared_anchors(texts, min_words)
+    contexts = materialize(anchors.groupBy("hash", "context").agg(F.min("doc_id").alias("first_doc_id")), "contexts")
+    contexts = lookup(contexts, contexts.groupBy("hash").agg(F.count("*").alias("variants")), ["hash"])
+    anchors = materialize(lookup(anchors, contexts, ["hash", "context"]).drop("hash", "context"), "anchors")
+
+    doubtful = materialize(_ranges_by_document(anchors.where("doc_id = first_doc_id AND variants > 1")), "doubtful")
+    suspects = texts.join(key_set(doubtful.select("doc_id")), "doc_id", "left_semi").distinct().join(doubtful, "doc_id")
+    windows = materialize(map_texts(suspects, list_windows, "doc_id long, start int, hash long, check int"), "windows")
+    windows = _after_first_holder(windows, ["hash", "check"]).withColumn("stop", F.col("start") + min_words)
+    runs = anchors.drop("variants").unionByName(windows.drop("hash", "check"))
+    return _united(runs.where("doc_id > first_doc_id"), min_words)
+
+
+@stores_result
+def _shared_anchors(texts: DataFrame, min_words: int) -> DataFrame:
+    """The anchors that occur more than once, each with the ``context`` of all the windows that hold it.
+
+    An anchor is a stretch of about half a window whose lowest-hashing shingle stands at one of its ends
+    (a closed syncmer, Edgar 2021). Its own words decide that, and every window holds one, so documents
+    that share a window share an anchor, although only one position in twelve starts one.
     """
     seed_words = min(3, min_words)
-    anchor_words = (min_words + seed_words + 1) // 2
+    width = (min_words + seed_words + 1) // 2
 
-    def anchor(batch: pa.RecordBatch) -> dict:
+    def list_anchors(batch: pa.RecordBatch) -> dict:
         words = Words.of(pc.ascii_lower(batch["text"]))
-        starts, seeds = words.window_starts(anchor_words), window_hashes(words.hashes, seed_words)
-        last = anchor_words - seed_words
+        starts, seeds, last = words.window_starts(width), window_hashes(words.hashes, seed_words), width - seed_words
         starts = starts[np.minimum(seeds[starts], seeds[starts + last]) == _sliding_minima(seeds, last + 1)[starts]]
-        return _windows(batch, words, starts, anchor_words)
+        starts = starts[words.counts[words.owners[starts]] >= min_words]
+        owners = words.owners[starts]
+        firsts = np.maximum(starts + width - min_words, words.bounds[owners])
+        stops = np.minimum(starts + min_words, words.bounds[owners + 1])
+        own, context = range_hashes(words.hashes, np.array([starts, firsts]), np.array([starts + width, stops]))
+        return _located(batch, words, firsts, stops) | {"hash": own, "context": context}
 
-    def widen(batch: pa.RecordBatch) -> dict:
-        words = Words.of(pc.ascii_lower(batch["text"]))
-        anchors = _positions(batch["anchors"], batch["anchors"].flatten(), words)
-        ranges = batch["ranges"].flatten()
-        gone = covered(*(_positions(batch["ranges"], ends, words) for ends in ranges.flatten()), len(words.codes))
-        suspect = covered(np.maximum(anchors + anchor_words - min_words, 0), anchors + 1, len(words.codes))
-        starts, left = words.window_starts(min_words), bounds_of(~gone)
-        starts = starts[suspect[starts] & (left[starts + min_words] > left[starts])]
-        check = window_hashes(scramble(words.hashes), min_words)[starts].astype(np.int32)
-        return _windows(batch, words, starts, min_words) | {"check": check}
-
-    schema = "doc_id long, start int, hash long"
-    anchors = _after_first_holder(materialize(map_texts(texts, anchor, schema), "anchors"), ["hash"])
-    anchors = materialize(anchors.groupBy("doc_id").agg(F.collect_set("start").alias("anchors")), "suspects")
-    suspects = texts.join(key_set(anchors.select("doc_id")), "doc_id", "left_semi").distinct()
-    suspects = suspects.join(anchors, "doc_id").join(_ranges_by_document(removed), "doc_id", "left")
-    windows = materialize(map_texts(suspects, widen, f"{schema}, check int"), "windows")
-    repeats = _after_first_holder(windows, ["hash", "check"]).where("doc_id > first_doc_id")
-    # Windows that start within one stride overlap, so they make one passage.
-    strides = repeats.groupBy("doc_id", "first_doc_id", F.floor(F.col("start") / min_words).alias("stride"))
-    return strides.agg(F.min("start").alias("start"), (F.max("start") + min_words).alias("stop")).drop("stride")
+    schema = "doc_id long, start int, stop int, hash long, context long"
+    anchors = materialize(map_texts(texts, list_anchors, schema), "anchors")
+    return lookup(anchors, anchors.groupBy("hash").count().where("count > 1"), ["hash"], "left_semi")
+
+
+def _united(passages: DataFrame, min_words: int) -> DataFrame:
+    """Unite the overlapping passages that a document has from the same earlier one.
+
+    Those that start within one stride overlap for sure, so a plain aggregate unites them first.
+    """
+    pair, ends = ["doc_id", "first_doc_id"], [F.min("start").alias("start"), F.max("stop").alias("stop")]
+    in_order = Window.partitionBy(*pair).orderBy("start")
+    return (
+        passages.groupBy(*pair, F.floor(F.col("start") / min_words))
+        .agg(*ends)
+        .withColumn("opens", F.col("start") > F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .groupBy(*pair, "number")
+        .agg(*ends)
+        .drop("number")
+    )
 
 
 def _after_first_holder(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -169,14 +201,11 @@ def _ranges_by_document(passages: DataFrame) -> DataFrame:
     return passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
 
 
-def _windows(batch: pa.RecordBatch, words: Words, starts: np.ndarray, width: int) -> dict:
-    owners, hashes = words.owners[starts], window_hashes(words.hashes, width)[starts].view(np.int64)
-    return {"doc_id": batch["doc_id"].take(owners), "start": starts - words.bounds[owners], "hash": hashes}
-
-
-def _positions(lists: pa.ListArray, values: pa.Array, words: Words) -> np.ndarray:
-    """Word numbers within each row's text as positions in the batch."""
-    return values.to_numpy() + words.bounds[lists.value_parent_indices().to_numpy()]
+def _located(batch: pa.RecordBatch, words: Words, starts: np.ndarray, stops: np.ndarray) -> dict:
+    """Ranges of the batch's words as ranges of each document's own."""
+    owners = words.owners[starts]
+    offsets = words.bounds[owners]
+    return {"doc_id": batch["doc_id"].take(owners), "start": starts - offsets, "stop": stops - offsets}
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -189,9 +218,10 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 def _cut(text: str, ranges: list[dict]) -> tuple[str, int, list[tuple[int, int]]]:
     """Take word ranges out of a text. The white space around a gap shrinks to one side's, a line break first."""
-    words = [word.span() for word in _WORD.finditer(text)]
+    characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    words = _stretches((characters != 0x20) & ((characters < 0x09) | (characters > 0x0D)))
     gone = covered(*np.array([(own["start"], own["stop"]) for own in ranges]).T, len(words))
-    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
+    edges = _stretches(gone)
     spans = [(words[start][0], words[stop - 1][1]) for start, stop in edges]
     parts, position = [], 0
     for (start, stop), (begin, end) in zip(edges, spans):
@@ -201,3 +231,8 @@ def _cut(text: str, ranges: list[dict]) -> tuple[str, int, list[tuple[int, int]]
         parts += [text[position:before], gap if start and stop < len(words) else ""]
         position = after
     return "".join(parts) + text[position:], int(gone.sum()), spans
+
+
+def _stretches(flags: np.ndarray) -> np.ndarray:
+    """A row with the start and the stop of each run of true values."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize, scratch_folder, scratch_scope
+from tillhouse.session import changed_settings
 
 # A set of numeric keys is broadcast up to this many rows, some 50 MB, and shuffled beyond.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Every step ends in a stored table, so its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def whole_text(column: str = "text") -> Column:
     """The text of a row, empty if null. Bytes that are not UTF-8 become replacement characters."""
@@ -42,13 +46,13 @@ def split_identified(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run an operator at once, keep its result in scratch space and remove its intermediate tables."""
+    """Run an operator at once, keep its result in scratch space and remove its intermediate tables and shuffles."""
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark = rows.sparkSession
         folder = f"{scratch_folder(spark, operator.__name__)}/result"
-        with scratch_scope(spark):
+        with scratch_scope(spark), changed_settings(spark, _FREE_SHUFFLES):
             result = operator(rows, *arguments, **options)
             result.write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tillhouse.llm.batches import balanced_ranges, bounds_of, spread
+from tillhouse.llm.batches import BATCH_BYTES, balanced_ranges, bounds_of, spread
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -77,7 +77,7 @@ class Words:
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The shingle set of each whole text, with A-Z in lower case."""
     sets = []
-    for start, stop in balanced_ranges(pc.binary_length(texts).to_numpy(), 8 << 20):
+    for start, stop in balanced_ranges(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
         words = Words.of(pc.ascii_lower(texts[start:stop]))
         sets += words.shingle_sets(width, words.bounds[:-1], words.bounds[1:])
     return sets
@@ -93,6 +93,14 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return scramble(combined)
 
 
+def range_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """One hash for each range of the values, at a cost that does not depend on its length."""
+    inverse = pow(int(GOLDEN_GAMMA), -1, 1 << 64)
+    powers, inverses = (np.full(len(hashes) + 1, factor, np.uint64).cumprod() for factor in (GOLDEN_GAMMA, inverse))
+    sums = np.cumsum(np.append(np.uint64(0), hashes) * powers)
+    return scramble((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit values in which every bit affects all others."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
