@@ -55,5 +55,12 @@ def test_one_of_repeated_null_and_long_rows_survives(spark):
     assert tuples(kept, "doc_id") == [(1,), (3,), (4,), (5,), (None,)]
 
 
+def test_a_plain_folder_is_streamed_where_it_lies_but_a_filtered_one_is_not(spark, tmp_path):
+    corpus(spark, [(1, "a"), (2, "a"), (3, "a")]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    assert set(docs.inputFiles()) <= set(drop_exact_duplicates(docs).inputFiles())
+    assert tuples(drop_exact_duplicates(docs.where("doc_id > 1")), "doc_id") == [(2,)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_exact_duplicates(corpus(spark, [])).collect() == []

@@ -8,14 +8,16 @@ again, both texts are read by their locators and compared byte by byte.
 
 from collections.abc import Callable
 from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.filesystem import finished_folders, locate
-from tillhouse.llm.tables import key_set, stores_result
+from tillhouse.llm.tables import key_set
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.session import changed_settings
@@ -71,7 +73,9 @@ class ExactDeduplicator:
         both = arrivals.withColumn("retained", F.lit(False)).union(retained.withColumn("retained", F.lit(True)))
         writer = both.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/state")
         writer = writer.foreachBatch(self._record).trigger(**trigger or {"availableNow": True})
-        with changed_settings(self.spark, _STATE_SETTINGS):
+        # A stream that only catches up would leave its stores open on the executors long after it has ended.
+        unloading = {"spark.sql.streaming.stateStore.unloadOnCommit": str(not trigger)}
+        with changed_settings(self.spark, _STATE_SETTINGS | unloading):
             return writer.start()
 
     def catch_up(self, batch_bytes: int = BATCH_BYTES) -> "ExactDeduplicator":
@@ -105,9 +109,9 @@ class ExactDeduplicator:
             *_LOCATOR,
         )
 
-    def survivors(self) -> DataFrame:
-        """The source's rows, with all their columns, without those found to be copies."""
-        rows = self.spark.read.parquet(self.source)
+    def survivors(self, columns: StructType | str = _SOURCE_SCHEMA) -> DataFrame:
+        """The given columns of the source's rows, without the rows that were found to be copies."""
+        rows = self.spark.read.schema(columns).parquet(self.source)
         copies = key_set(self.verdicts().where("NOT kept").select(*_LOCATOR))
         place = rows.metadataColumn("_metadata")
         same_row = [F.xxhash64(place["file_path"]) == copies["file"], place["row_index"] == copies["row"]]
@@ -160,13 +164,20 @@ def exact_duplicates_in(spark: SparkSession, source: str) -> DataFrame:
     return ExactDeduplicator(spark, source, scratch_folder(spark, "exact")).catch_up().verdicts().drop(*_LOCATOR)
 
 
-@stores_result
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each text, with all its columns. The rows are first written to files for the stream to read."""
-    spark = docs.sparkSession
-    folder = scratch_folder(spark, "exact")
-    docs.write.parquet(f"{folder}/source")
-    return ExactDeduplicator(spark, f"{folder}/source", folder).catch_up().survivors()
+    """One row of each text, with all its columns. Rows that are no plain Parquet folder are written to one first."""
+    folder, source = scratch_folder(docs.sparkSession, "exact"), _folder_of(docs)
+    if source is None:
+        docs.write.parquet(source := f"{folder}/source")
+    return ExactDeduplicator(docs.sparkSession, source, folder).catch_up().survivors(docs.schema)
+
+
+def _folder_of(docs: DataFrame) -> str | None:
+    """The Parquet folder of which the rows are a plain scan, if they are."""
+    spellings = [spelling for file in docs.inputFiles()[:1] for spelling in (file, file.removeprefix("file://"))]
+    folders = (unquote(file).rpartition("/")[0] for file in spellings if file.rpartition("/")[2].startswith("part-"))
+    reader = docs.sparkSession.read.schema(docs.schema)
+    return next((folder for folder in folders if docs.sameSemantics(reader.parquet(folder))), None)
 
 
 def _content() -> Column:

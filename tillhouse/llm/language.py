@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import bounds_of, byte_batches, map_task, map_texts, raw_bytes, segment_sums
-from tillhouse.llm.tables import key_set, texts_of, whole_text
-from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.llm.tables import key_set, stores_result, texts_of, whole_text, workspace
+from tillhouse.scratch import materialize
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -27,7 +27,7 @@ MIN_SCORE = 0.5
 _SPACE = ord(" ")
 _BATCH_BYTES = 2 << 20
 # A task hands over its counts once it holds so many.
-_PENDING_COUNTS = 2_000_000
+_PENDING_COUNTS = 1_000_000
 # ASCII digits, signs and white space say nothing about the language, and all count as a space.
 _FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 
@@ -127,7 +127,7 @@ def train_language_model(labelled: DataFrame, order: int = ORDER, max_nodes: int
         .groupBy("lang", "depth", F.expr("gram & (shiftleft(1L, 8 * depth + 8) - 1)").alias("gram"))
         .agg(F.sum("n").alias("n"))
     )
-    with scratch_scope(labelled.sparkSession):
+    with workspace(labelled.sparkSession):
         table = _most_frequent(materialize(nodes, "contexts"), max_nodes).toArrow()
     trees = {}
     for language in sorted(table["lang"].unique().to_pylist()):
@@ -148,12 +148,17 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, with all their columns, whose language is determined with a score of at least ``min_score``."""
-    doubtful = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
-    rejected = key_set(_predictions(docs, model).where(doubtful).select("doc_id", "text_hash"))
+    rejected = key_set(_rejected_rows(docs, model, min_score))
     same_row = [docs["doc_id"].eqNullSafe(rejected["doc_id"]), F.xxhash64(docs["text"]) == rejected["text_hash"]]
     return docs.join(rejected, same_row, "left_anti")
 
 
+@stores_result
+def _rejected_rows(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
+    doubtful = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
+    return _predictions(docs, model).where(doubtful).select("doc_id", "text_hash").distinct()
+
+
 def _predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -1,9 +1,10 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on the executors."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize, scratch_folder, scratch_scope
@@ -12,8 +13,12 @@ from tillhouse.session import changed_settings
 # A set of numeric keys is broadcast up to this many rows, some 50 MB, and shuffled beyond.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# Every step ends in a stored table, so its shuffle files need not wait for a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WORK_SETTINGS = {
+    # Every step ends in a stored table, so its shuffle files need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap, both by the executor and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -45,14 +50,21 @@ def split_identified(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return identified, texts.where("doc_id IS NULL").union(texts.join(ambiguous, "doc_id", "left_semi"))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """A block whose intermediate tables and shuffles do not outlast it."""
+    with scratch_scope(spark), changed_settings(spark, _WORK_SETTINGS):
+        yield
+
+
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run an operator at once, keep its result in scratch space and remove its intermediate tables and shuffles."""
+    """Run an operator at once in a :func:`workspace`, and keep only its result in scratch space."""
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark = rows.sparkSession
         folder = f"{scratch_folder(spark, operator.__name__)}/result"
-        with scratch_scope(spark), changed_settings(spark, _FREE_SHUFFLES):
+        with workspace(spark):
             result = operator(rows, *arguments, **options)
             result.write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)

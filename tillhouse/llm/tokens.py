@@ -9,7 +9,7 @@ import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 from string import ascii_letters
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import balanced_ranges, bounds_of, map_texts, raw_bytes, segment_sums
+from tillhouse.llm.batches import balanced_ranges, binary_slices, bounds_of, map_texts, raw_bytes, segment_sums
 from tillhouse.llm.tables import texts_of
 from tillhouse.llm.words import Words
 
@@ -27,10 +27,12 @@ ID_TYPE = np.dtype("<u4")
 PART_CHARS = 16_384
 # The libraries keep some hundred bytes per token while they encode, so they get less text than a task holds.
 ENCODER_BATCH_BYTES = 256 << 10
-# A worker remembers the ids of so many words, of at most so many characters: about 100 MB.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_CHARS = 32
+# A worker remembers the ids of so many words, of at most so many bytes: some 40 MB.
+REMEMBERED_WORDS = 1_200_000
+REMEMBERED_BYTES = 32
 
+# What one more part costs the libraries, in bytes of text.
+_BYTES_PER_PART = 16
 _CLOSING_SIGNS = "!\"#$%&()*+,-./:;?"
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _SPACE_BETWEEN_LETTERS = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
@@ -63,7 +65,7 @@ class Encoder:
 
     def __init__(self, encode: Callable[[list[str]], Sequence[list[int]]], cut: Callable[[pa.Array], Words]):
         self._encode, self._cut = encode, cut
-        self._remembered: dict[str, bytes] = {}
+        self._known_parts, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -78,19 +80,27 @@ class Encoder:
         return data.view(ID_TYPE), bounds[parts.bounds] // ID_TYPE.itemsize
 
     def _encode_distinct(self, parts: pa.Array) -> pa.Array:
-        if len(self._remembered) > REMEMBERED_WORDS:
-            # Frequent words tend to be seen first, so the older ones stay.
-            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_WORDS * 3 // 4))
-        spellings = parts.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._remembered.get, spellings))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for start, stop in balanced_ranges(pc.binary_length(parts).to_numpy()[new], ENCODER_BATCH_BYTES):
-            places = new[start:stop]
-            for place, ids in zip(places, self._encode(spellings[places].tolist())):
-                encoded[place] = np.array(ids, ID_TYPE).tobytes()
-                if len(spellings[place]) <= REMEMBERED_CHARS:
-                    self._remembered[spellings[place]] = encoded[place]
-        return pa.array(encoded, pa.large_binary())
+        """The ids of each part as bytes. Only the parts that are not remembered go to the tokenizer."""
+        parts = parts.cast(pa.string())
+        matches = pc.index_in(self._known_parts, parts)
+        known = matches.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(parts)), known, assume_unique=True)
+        new_parts = parts.take(new)
+        sizes, new_ids = pc.binary_length(new_parts).to_numpy(), [pa.array([], pa.binary())]
+        for start, stop in balanced_ranges(sizes + _BYTES_PER_PART, ENCODER_BATCH_BYTES):
+            ids = self._encode(new_parts[start:stop].to_numpy(zero_copy_only=False).tolist())
+            flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
+            new_ids.append(binary_slices(flat, bounds_of(list(map(len, ids)))).cast(pa.binary()))
+        encoded = pa.concat_arrays([self._known_ids.filter(matches.is_valid()), *new_ids])
+        is_short = sizes <= REMEMBERED_BYTES
+        self._remember(new_parts.filter(is_short), encoded[len(known) :].filter(is_short))
+        return encoded.take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, parts: pa.Array, ids: pa.Array) -> None:
+        # Frequent words tend to be seen first, so it is the newer ones that make room.
+        staying = REMEMBERED_WORDS * 3 // 4 if len(self._known_parts) > REMEMBERED_WORDS else None
+        self._known_parts = pa.concat_arrays([self._known_parts[:staying], parts])
+        self._known_ids = pa.concat_arrays([self._known_ids[:staying], ids])
 
 
 @lru_cache(maxsize=2)

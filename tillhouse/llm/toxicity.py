@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.abuse_grammar import SEED_WORDS, Symbol, clause_grammar
 from tillhouse.llm.batches import map_texts
-from tillhouse.llm.tables import key_set, texts_of
+from tillhouse.llm.tables import key_set, texts_of, workspace
 from tillhouse.llm.words import Words, window_hashes
-from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.scratch import materialize
 
 TRAINING_DOCUMENTS = 12_000
 MAX_STEMS = 50_000
@@ -61,7 +61,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_documents: int
     counts. Without any labels the result is the untrained model.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    with scratch_scope(docs.sparkSession):
+    with workspace(docs.sparkSession):
         present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
         chosen = key_set(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
         examples = materialize(texts_of(docs).join(chosen, "doc_id").distinct(), "examples")
