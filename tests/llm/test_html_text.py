@@ -38,6 +38,9 @@ LAYOUTS = {
         <div><h3>2 Comments</h3><p>{OTHER}<p>{OTHER}</div></article>""",
     "longer unnamed notice": f"<h1>Site</h1><div><h1>Title</h1>{PARAGRAPHS}</div><div><p>{prose(6, 250)}</div>",
     "cut off in a tag": f'<![if !old]><div><h1>Title</h1>{PARAGRAPHS}<a href="/ne',
+    "boxed headline": f"""<div class="site-header"><h1>Site</h1></div><div><div class="post-header"><h1>Title</h1></div>
+        <div><p>{ONE} <span class="ad">{OTHER}</span><p>{TWO}<p>{THREE}</div></div>""",
+    "teaser marked as an article": f"<div><h2>Title</h2>{PARAGRAPHS}</div><article><p>{OTHER}</article>",
     "bare paragraphs": f"<h1>Title{PARAGRAPHS}<!-- {OTHER} -->",
     "boxed paragraphs": f"<ul>{LINKS}</ul><div><h1>Title</h1><div>{ONE}</div><div>{TWO}</div><div>{THREE}</div></div>",
 }
@@ -48,6 +51,12 @@ def test_the_article_is_found(page):
     assert main_text(page) == f"Title {ONE} {TWO} {THREE}"
 
 
+def test_a_long_table_cell_does_not_displace_the_text_around_it():
+    cell = prose(7, 2000)
+    page = f'<div><h1>Title</h1><p>{THREE}<table><td>{cell}</table><div><a href="/buy">{OTHER}</a></div><p>End</div>'
+    assert main_text(page) == f"Title {THREE} {cell} End"
+
+
 def test_markup_within_the_article():
     page = """<article><h2>A &amp;amp; B</h2><p>un<b>brok</b>en <a href="/x">link</a>&#33;\n\t&lt;i&gt; caf&eacute;
         <ul><li>one<li>two</ul>after<table><tr><td>left<td>right</table><p><a href="/y">Only a link</a></article>"""

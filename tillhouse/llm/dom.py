@@ -43,6 +43,10 @@ class Node:
     text: str = ""
     emptied: bool = False
 
+    def holds(self, other: "Node") -> bool:
+        """Whether the other node is this one or lies within it."""
+        return self.index <= other.index < self.end
+
     def ancestors(self) -> Iterator["Node"]:
         """The elements around this node, the innermost first."""
         node = self

@@ -7,7 +7,9 @@ is selected. The lowest density on its path to the body is the threshold that ot
 
 import math
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,10 +25,11 @@ UNSHOWN_TAGS = frozenset(
 )
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright foot footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright foot footer header masthead
+    menu modal nav navbar navigation newsletter notice pagination popup related replies reply share sharing sidebar
+    social subscribe toolbar widget""".split()
 )
 FURNITURE_HEADINGS = re.compile(
     r"[\W\d]*((readers?'?|user) )?(comments?|replies|responses|leave a (comment|reply)|related (articles|posts)"
@@ -34,8 +37,8 @@ FURNITURE_HEADINGS = re.compile(
     re.IGNORECASE,
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
-# The density sum of the container that the headline opens counts so many times.
-HEADLINE_BONUS = 3.0
+# A container's density sum counts so many times for holding the headline, and again for being marked as the article.
+MARKUP_BONUS = 3.0
 # Unless the selected subtree has the headline, a part with this share of its density sum is taken as well.
 RIVAL_SHARE = 0.6
 
@@ -111,46 +114,79 @@ class _Page:
 
     def content_roots(self) -> list[Node]:
         """The subtrees that make up the main text, in page order."""
-        headlines = [node for node in self.shown if node.tag == "h1"]
-        marked = (outer for headline in headlines for outer in headline.ancestors() if outer.tag in ("article", "main"))
-        scope = next(marked, self.nodes[0])
-        best = self._densest_in(scope, {headline.parent for headline in headlines} - {self.nodes[0]})
-        path = [best, *best.ancestors()]
-        if article := next((node for node in path if node.tag == "article"), None):
-            return [article]
+        body, headlines = self.nodes[0], [node for node in self.shown if node.tag == "h1"]
+        # Where the page marks its article, that weighs in, but the densities decide.
+        marks = (outer for node in headlines for outer in node.ancestors() if outer.tag in ("article", "main"))
+        favours = Counter(node for mark in islice(marks, 1) for node in self.walk(mark))
+        favours.update({headline.parent for headline in headlines} - {body})
+        best = self._widened(self._densest_in(body, favours), headlines)
 
+        path = [best, *best.ancestors()]
         threshold = min(self.density[node.index] for node in path)
-        lacks_headline = not any(best.index <= headline.index < best.end for headline in headlines)
-        above, roots = set(path[1:]), []
-        for branch in self.walk(scope, above.__contains__):
-            if branch is best or (lacks_headline and branch.tag == "h1" and branch.index < best.index):
-                roots.append(branch)
-            elif branch not in above and self.chars[branch.index] and self.density[branch.index] >= threshold:
-                rival = self._densest_in(branch)
+        above, roots = set(path[1:]), [best]
+        lacks_headline = not any(best.holds(headline) for headline in headlines)
+        for branch in self.walk(body, above.__contains__):
+            if branch not in above and self.chars[branch.index] and self.density[branch.index] >= threshold:
+                rival = self._densest_in(branch, {})
                 is_weighty = self.density_sum[rival.index] >= RIVAL_SHARE * self.density_sum[best.index]
-                if _built_alike(rival, best) or (lacks_headline and is_weighty):
+                if branch is not best and (self._continues(rival, best, headlines) or (lacks_headline and is_weighty)):
                     roots.append(rival)
-        return roots
+        # A headline often stands just outside the text, alone or in a box of its own.
+        inner = above - {body}
+        near = [h for h in headlines if h.index < best.index and (h.parent in above or h.parent.parent in inner)]
+        if lacks_headline and near and not any(root.holds(near[-1]) for root in roots):
+            roots.append(near[-1])
+        return sorted(roots, key=lambda root: root.index)
 
     def is_link_list(self, node: Node) -> bool:
-        """Whether this is a box or list of several links and little else."""
+        """Whether this is a box or list of links and little else."""
         at = node.index
-        return node.tag in _LINK_LISTS and self.links[at] > 1 and 3 * self.link_chars[at] > 2 * self.chars[at]
+        return node.tag in _LINK_LISTS and 3 * self.link_chars[at] > 2 * self.chars[at]
 
-    def _densest_in(self, root: Node, favoured: Collection[Node] = ()) -> Node:
+    def _densest_in(self, root: Node, favours: Mapping[Node, int]) -> Node:
         """A single paragraph or a stretch of bold text is not an article, so only containers compete."""
         containers = (node for node in self.walk(root) if node is root or node.tag in CONTAINERS)
-        return max(containers, key=lambda node: self.density_sum[node.index] * HEADLINE_BONUS ** (node in favoured))
+        return max(containers, key=lambda node: self.density_sum[node.index] * MARKUP_BONUS ** favours.get(node, 0))
+
+    def _widened(self, densest: Node, headlines: list[Node]) -> Node:
+        """A dense box, cell or section may be only a part of its article."""
+        path = [densest, *densest.ancestors()][:-1]
+        opened = {headline.parent for headline in headlines}
+        articles = [node for node in path if node.tag == "article"]
+        articles += [node for node in path if node in opened and self._has_paragraphs(node)]
+        return articles[0] if articles else densest
+
+    def _continues(self, node: Node, best: Node, headlines: list[Node]) -> bool:
+        """Whether this is built like the selected subtree. Boxes without a class must stand under one headline."""
+        own_class = node.attributes.get("class")
+        if (node.tag, own_class) != (best.tag, best.attributes.get("class")):
+            return False
+        shared = node.parent if node.parent is best.parent and node.parent is not self.nodes[0] else None
+        under_headline = any(headline.parent is shared for headline in headlines)
+        return bool(own_class) or node.tag == "section" or (under_headline and self._has_paragraphs(node))
+
+    def _children(self, node: Node) -> Iterator[Node]:
+        return (child for child in self.walk(node, lambda inner: inner is node) if child is not node)
+
+    def _has_paragraphs(self, node: Node) -> bool:
+        return any(child.tag == "p" for child in self._children(node))
+
+    def _heads_a_text(self, header: Node, names: set[str]) -> bool:
+        """Whether a header is an article's or a section's own, and not the site's."""
+        is_named = header.tag in HEADINGS or not names.isdisjoint(ARTICLE_NAMES - {"main"})
+        is_inside = any(outer.tag in ("article", "main") for outer in header.ancestors())
+        return is_named or is_inside or (header.parent is not self.nodes[0] and self._has_paragraphs(header.parent))
 
     def _is_furniture(self, node: Node) -> bool:
-        names = set()
-        if node.attributes and node.tag in BLOCKS:
-            labels = f"{node.attributes.get('class')} {node.attributes.get('id')}"
-            names = set(map(str.lower, _NAME_PART.findall(labels)))
-        signs = {node.tag} & FURNITURE_TAGS | {node.attributes.get("role")} & FURNITURE_ROLES | names & FURNITURE_NAMES
-        if (node.tag == "article" or signs == {"header"}) and any(outer.tag == "article" for outer in node.ancestors()):
-            # An article's own header belongs to it, whereas an article within it is a comment on it.
-            signs = {node.tag} & {"article"}
+        labels = f"{node.attributes.get('class')} {node.attributes.get('id')}" if node.attributes else ""
+        names = set(map(str.lower, _NAME_PART.findall(labels)))
+        signs = {node.tag} & FURNITURE_TAGS | {node.attributes.get("role")} & FURNITURE_ROLES
+        signs |= names & (FURNITURE_NAMES if node.tag in BLOCKS else ADVERT_NAMES)
+        if signs == {"header"} and self._heads_a_text(node, names):
+            return False
+        # An article within another is a comment on it.
+        if node.tag == "article" and any(outer.tag == "article" for outer in node.ancestors()):
+            signs.add("comment")
         if not signs and not self._has_furniture_heading(node):
             return False
         # Names such as "with-sidebar", and even forms, are also found around the whole article.
@@ -159,8 +195,8 @@ class _Page:
         return not ("main" in inside or (node.tag != "header" and {"h1", "p"} <= inside and is_central))
 
     def _has_furniture_heading(self, node: Node) -> bool:
-        children = self.walk(node, lambda inner: inner is node) if node.tag in CONTAINERS else ()
-        first = next((child for child in children if child is not node and self.chars[child.index]), None)
+        children = self._children(node) if node.tag in CONTAINERS else ()
+        first = next((child for child in children if self.chars[child.index]), None)
         if first is None or first.tag not in HEADINGS - {"h1"}:
             return False
         return bool(FURNITURE_HEADINGS.fullmatch("".join(inner.text for inner in self.walk(first))))
@@ -187,8 +223,3 @@ class _Page:
 def _is_unshown(node: Node) -> bool:
     hidden = "hidden" in node.attributes or _HIDDEN_STYLE.search(node.attributes.get("style") or "")
     return node.tag in UNSHOWN_TAGS or bool(hidden)
-
-
-def _built_alike(node: Node, other: Node) -> bool:
-    named = node.tag == "section" or node.attributes.get("class")
-    return bool(named) and (node.tag, node.attributes.get("class")) == (other.tag, other.attributes.get("class"))
