@@ -19,14 +19,14 @@ from tillhouse.plans.delivery import publish_marts
 from tillhouse.plans.load import LoadRun, load_arrivals, load_documents, load_recent, new_arrivals
 from tillhouse.plans.reporting import load_and_refresh, refresh_marts
 from tillhouse.quality.tables import count_violations
-from tillhouse.schemas import EVENTS, ORDERS, USERS
+from tillhouse.schemas import EVENTS, ORDERS, STAR_SCHEMAS, USERS
 from tillhouse.sources.jdbc import embedded_database
 from tillhouse.sources.shop import ShopData
 from tillhouse.warehouse.dimensions import Versioning
 from tillhouse.warehouse.facts import with_user
 from tillhouse.warehouse.maintenance import collapse_versions, correct_sales
 from tillhouse.warehouse.queries import describe_sales, scratch_warehouse
-from tillhouse.warehouse.staging import Staging, staged_order_items, staged_orders
+from tillhouse.warehouse.staging import Staging, staged_order_items, staged_orders, staged_users
 from tillhouse.warehouse.store import Warehouse
 
 NEXT_NOON = at("2026-03-15 12:00")
@@ -199,6 +199,16 @@ def test_a_load_lists_a_table_only_at_first_and_after_writing_to_it(spark, tmp_p
     assert max(listings.values()) == 2
 
 
+@pytest.mark.parametrize("versioning", Versioning)
+def test_new_user_keys_lie_above_those_of_long_closed_versions(spark, tmp_path, versioning):
+    warehouse, version = Warehouse(spark, str(tmp_path)), user("old") | {"lifetime_value": Decimal(1)}
+    stored = [version | {"user_sk": 1, "is_current": True}, version | {"user_sk": 50, "is_current": False}]
+    warehouse.seed(dim_users=frame(spark, STAR_SCHEMAS["dim_users"], stored))
+    for number, users in enumerate([[], [], [user("new")]]):
+        warehouse.version_users(staged_users(documents(spark, USERS, users)), MAR_14, f"load-{number}", versioning)
+    assert tuples(warehouse.dim_users.read().where("user_sk > 50"), "user_id") == [("new",)]
+
+
 def test_a_new_run_cannot_go_back_in_time(spark, two_runs):
     with pytest.raises(ValueError, match="has been loaded up to"):
         load_documents(first_batch(spark), two_runs[0], at("2026-03-15 11:55"))

@@ -112,7 +112,7 @@ def test_compaction_rewrites_only_the_partitions_with_files_to_merge(divided, ro
         ("tens=0", "compact"),
         ("tens=1", "a"),
     ]
-    assert ("d", 4) in tuples(divided.read_last_added())
+    assert ("d", 4) in tuples(divided.read_latest_folders())
     divided.upsert(rows(a=5), "change")
     assert tuples(divided.read()) == [("a", 5), ("b", 2), ("c", 3), ("d", 4), ("z", 11)]
     assert tuples(divided.written_after("d")) == [("a", 5)]

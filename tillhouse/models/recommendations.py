@@ -23,11 +23,11 @@ class Settings:
     # A rule needs so many orders with both products, and this confidence. Weaker rules say no more than
     # popularity does, and they would tie nearly every product to every other.
     min_orders: int = 2
-    min_confidence: float = 0.05
+    min_confidence: float = 0.02
     # A rule's confidence is taken as if its product had this many more orders, which tames rare products.
-    prior_orders: int = 5
+    prior_orders: int = 20
     # The weight of a product's share of all purchases, against the summed confidence of its rules.
-    popularity_weight: float = 10.0
+    popularity_weight: float = 3.0
 
 
 def purchase_rules(history: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -93,12 +93,22 @@ class LoadRun:
         The counts are the valid documents submitted per collection, and the rows of each star table;
         for users, the current versions.
         """
-        tables = {name: table.read() for name, table in self.warehouse.star_tables.items()}
-        tables["dim_users"] = current_versions(tables["dim_users"])
-        valid = self.warehouse.rejection_log.written_by(self.name).where(F.col("measure") == "valid")
-        counts = count_rows(tables, "item").union(valid.select("collection", "documents")).repartition(1)
-        counts = counts.withColumns({"run": F.lit(self.name), "run_time": instant(self.run_time)})
-        self.warehouse.completed_loads.append(counts, self.name)
+        warehouse, tables, last = self.warehouse, self.warehouse.star_tables, self.warehouse.last_completed_load()
+        # A table that has only grown is counted on from the last load's figure.
+        grown = [name for name, table in tables.items() if table.has_only_grown_since(last)]
+        earlier = warehouse.completed_loads.written_by(last).where(F.col("item").isin(grown))
+        rows = {name: table.written_after(last) if name in grown else table.read() for name, table in tables.items()}
+        rows["dim_users"] = current_versions(rows["dim_users"])
+        valid = warehouse.rejection_log.written_by(self.name).where(F.col("measure") == "valid")
+        counts = (
+            count_rows(rows, "item")
+            .union(earlier.select("item", "row_count"))
+            .union(valid.select("collection", "documents"))
+            .groupBy("item")
+            .agg(F.sum("row_count").alias("row_count"))
+            .withColumns({"run": F.lit(self.name), "run_time": instant(self.run_time)})
+        )
+        warehouse.completed_loads.append(counts, self.name)
 
     def rejected(self, collection: str) -> DataFrame:
         """The ``errors`` of each document that the run did not stage."""

@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from datetime import timedelta
+from itertools import dropwhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -147,11 +148,15 @@ class Table:
         rows = read_buckets(self.path, folders, self._file_columns, buckets, hashes)
         return self._with_partition(rows).select(self.layout.schema.names)
 
-    def read_last_added(self, before: str | None = None) -> DataFrame:
-        """Few of the current rows, but all those of the last write that had any: where a rising key is highest."""
-        parts = self._live(before)
-        last = max((part.write.number for part in parts if part.partition and part.write.kind != "compact"), default=0)
-        return self._scan([part for part in parts if part.write.number >= last]).drop(CHANGED_IN)
+    def read_latest_folders(self, since: int | None = None) -> DataFrame:
+        """The current rows in the folders from a write's number on; by default, from the last that had rows.
+
+        A rising key is highest there, so the rest of the table need not be searched for it.
+        """
+        parts = self._live()
+        if since is None:
+            since = max((p.write.number for p in parts if p.partition and p.write.kind != "compact"), default=0)
+        return self._scan([part for part in parts if part.write.number >= since]).drop(CHANGED_IN)
 
     def written_by(self, *runs: str) -> DataFrame:
         """The rows that these runs added or changed, read from their own folders only."""
@@ -164,6 +169,11 @@ class Table:
         later = [part for part in self._live() if part.write.number > number]
         return self._scan(later, f"{CHANGED_IN} > {number}").drop(CHANGED_IN)
 
+    def has_only_grown_since(self, run: str | None) -> bool:
+        """Whether the run wrote to the table, and no row has been changed or removed since."""
+        kinds = [write.kind for write in dropwhile(lambda write: write.run != run, self._writes())]
+        return bool(kinds) and {"append", "compact"}.issuperset(kinds[1:])
+
     def runs(self) -> list[str]:
         """The runs that have written to the table, oldest first."""
         return [write.run for write in self._writes()]

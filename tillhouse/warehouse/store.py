@@ -27,7 +27,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.session import run_together
 from tillhouse.sources.shop import Star
-from tillhouse.sources.tables import CURRENT_APART, Layout, Partitioning, Table
+from tillhouse.sources.tables import CHANGED_IN, CURRENT_APART, Layout, Partitioning, Table
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.dimensions import Versioning
 from tillhouse.warehouse.staging import Staging
@@ -161,8 +161,11 @@ class Warehouse:
         self, staged: DataFrame, run_date: date, run: str, versioning: Versioning = Versioning.EVERY_RUN
     ) -> None:
         """Close and open user versions, both in one write."""
-        changes = dimensions.user_changes(self.dim_users.read(before=run), staged, run_date, versioning)
-        self.dim_users.upsert(changes, run)
+        # The versions that were closed before any current one was opened cannot hold the highest key.
+        current = dimensions.current_versions(self.dim_users.read_with_write_order())
+        (last_opened,) = current.select(CHANGED_IN).orderBy(F.desc(CHANGED_IN)).first() or (0,)
+        versions = self.dim_users.read_latest_folders(last_opened)
+        self.dim_users.upsert(dimensions.user_changes(versions, staged, run_date, versioning), run)
 
     def update_products(self, staged: DataFrame, run: str) -> None:
         """Add new products and overwrite the attributes of known ones."""
@@ -190,7 +193,7 @@ class Warehouse:
 
     @staticmethod
     def _append_facts(unloaded: DataFrame, fact: Table, waiting: Table, run_time: datetime, run: str) -> None:
-        keyed = assign_keys(unloaded, fact.read_last_added(before=run), fact.layout.schema.names[0])
+        keyed = assign_keys(unloaded, fact.read_latest_folders(), fact.layout.schema.names[0])
         ready = facts.has_all_keys(keyed)
         # Facts come first: a row leaves the waiting table only after it has been loaded.
         fact.append(_with_date_block(keyed.where(ready)).withColumn("loaded_at", instant(run_time)), run)
