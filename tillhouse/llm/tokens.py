@@ -33,6 +33,7 @@ REMEMBERED_BYTES = 32
 
 # What one more part costs the libraries, in bytes of text.
 _BYTES_PER_PART = 16
+_MAX_CHUNKS = 500
 _CLOSING_SIGNS = "!\"#$%&()*+,-./:;?"
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _SPACE_BETWEEN_LETTERS = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
@@ -65,7 +66,7 @@ class Encoder:
 
     def __init__(self, encode: Callable[[list[str]], Sequence[list[int]]], cut: Callable[[pa.Array], Words]):
         self._encode, self._cut = encode, cut
-        self._known_parts, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._known = pa.schema({"part": pa.string(), "ids": pa.binary()}).empty_table()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -82,7 +83,7 @@ class Encoder:
     def _encode_distinct(self, parts: pa.Array) -> pa.Array:
         """The ids of each part as bytes. Only the parts that are not remembered go to the tokenizer."""
         parts = parts.cast(pa.string())
-        matches = pc.index_in(self._known_parts, parts)
+        matches = pc.index_in(self._known["part"], parts)
         known = matches.drop_null().to_numpy()
         new = np.setdiff1d(np.arange(len(parts)), known, assume_unique=True)
         new_parts = parts.take(new)
@@ -91,16 +92,16 @@ class Encoder:
             ids = self._encode(new_parts[start:stop].to_numpy(zero_copy_only=False).tolist())
             flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
             new_ids.append(binary_slices(flat, bounds_of(list(map(len, ids)))).cast(pa.binary()))
-        encoded = pa.concat_arrays([self._known_ids.filter(matches.is_valid()), *new_ids])
-        is_short = sizes <= REMEMBERED_BYTES
-        self._remember(new_parts.filter(is_short), encoded[len(known) :].filter(is_short))
+        encoded = pa.concat_arrays([*self._known["ids"].filter(matches.is_valid()).chunks, *new_ids])
+        self._remember(pa.table({"part": new_parts, "ids": encoded[len(known) :]}).filter(sizes <= REMEMBERED_BYTES))
         return encoded.take(np.argsort(np.concatenate([known, new])))
 
-    def _remember(self, parts: pa.Array, ids: pa.Array) -> None:
+    def _remember(self, new: pa.Table) -> None:
         # Frequent words tend to be seen first, so it is the newer ones that make room.
-        staying = REMEMBERED_WORDS * 3 // 4 if len(self._known_parts) > REMEMBERED_WORDS else None
-        self._known_parts = pa.concat_arrays([self._known_parts[:staying], parts])
-        self._known_ids = pa.concat_arrays([self._known_ids[:staying], ids])
+        staying = REMEMBERED_WORDS * 3 // 4 if len(self._known) > REMEMBERED_WORDS else None
+        self._known = pa.concat_tables([self._known[:staying], new])
+        if self._known["part"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
 
 
 @lru_cache(maxsize=2)
