@@ -23,6 +23,12 @@ def test_a_day_of_scheduled_jobs(spark, data_dir, database, tmp_path, capsys):
     assert re.search(r"user_behavior\|.* KiB\|", capsys.readouterr().out)
     main(["sql", "SELECT sum(total_orders) FROM dm_daily_sales", warehouse, marts])
     assert re.search(rf"\| *{orders}\|", capsys.readouterr().out)
+    main(["rejections", warehouse])
+    assert "failed:device" in capsys.readouterr().out
+    main(["backfill", warehouse, marts, "--first-day=2025-10-01", "--last-day=2025-10-31"])
+    assert re.search(r"daily_sales\| *added\|", capsys.readouterr().out)
+    main(["superseded", warehouse, marts])
+    assert re.search(r"dim_users/write=\d+\.replace\.seed.*/is_current=true", capsys.readouterr().out)
 
 
 def test_a_stream_runs_until_it_has_caught_up(spark, data_dir, database, tmp_path):

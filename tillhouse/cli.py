@@ -87,11 +87,12 @@ def seed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load documents into staging, the dimensions and the facts."""
-    documents, warehouse = ShopData(spark, args.source, args.format).documents(), Warehouse(spark, args.warehouse)
+    shop, warehouse = ShopData(spark, args.source, args.format), Warehouse(spark, args.warehouse)
+    if args.take == "arrivals":
+        return load.load_arrivals(shop, warehouse, args.run_time, args.versioning)
     if args.take == "recent":
-        return load.load_recent(documents, warehouse, args.run_time, args.lookback_minutes, args.versioning)
-    job = load.load_arrivals if args.take == "arrivals" else load.load_documents
-    return job(documents, warehouse, args.run_time, args.versioning)
+        return load.load_recent(shop.documents(), warehouse, args.run_time, args.lookback_minutes, args.versioning)
+    return load.load_documents(shop.documents(), warehouse, args.run_time, args.versioning)
 
 
 def import_json(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

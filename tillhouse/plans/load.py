@@ -119,25 +119,23 @@ class LoadRun:
 
         Counting the few rejects spares a second validation of every document.
         """
-        n = F.col("n")
-        totals = count_rows(self.documents, "collection", "n")
-        reasons = stack({name: self.rejected(name) for name in self.documents}, "collection").withColumn("n", F.lit(1))
-        invalid, overflowing = reasons.where(F.col("errors") != OVERFLOW), reasons.where(F.col("errors") == OVERFLOW)
-        fields = invalid.withColumn("field", F.explode(F.split("errors", ",")))
-
-        def entries(rows: DataFrame, **factors: int) -> DataFrame:
-            amounts = F.map_from_arrays(F.lit(list(factors)), F.array(*(n * factor for factor in factors.values())))
-            return rows.select("collection", F.explode(amounts).alias("measure", "n"))
-
-        figures = union_all(
-            [
-                entries(totals, total=1, valid=1, invalid=0, overflow=0),
-                entries(invalid, valid=-1, invalid=1),
-                entries(overflowing, overflow=1),
-                fields.select("collection", F.concat(F.lit("failed:"), "field").alias("measure"), n),
-            ]
+        errors = F.col("errors")
+        rejects = stack({name: self.rejected(name) for name in self.documents}, "collection")
+        rows = union_all([stack({name: rows.select() for name, rows in self.documents.items()}, "collection"), rejects])
+        # Every document counts as valid at first, and an invalid reject takes that back.
+        failures = F.transform(F.split(errors, ","), lambda name: F.struct(F.concat(F.lit("failed:"), name), F.lit(1)))
+        amounts = (
+            F.when(errors.isNull(), F.expr("map('total', 1, 'valid', 1)"))
+            .when(errors == OVERFLOW, F.expr("map('overflow', 1)"))
+            .otherwise(F.map_concat(F.expr("map('invalid', 1, 'valid', -1)"), F.map_from_entries(failures)))
+        )
+        counted = rows.groupBy("collection", errors).count().select("*", F.explode(amounts).alias("measure", "amount"))
+        zeros = self.warehouse.spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(list(self.documents))).alias("collection"),
+            F.explode(F.lit(["total", "valid", "invalid", "overflow"])).alias("measure"),
         )
-        summed = figures.groupBy("collection", "measure").agg(F.sum(n).alias("documents"))
+        documents = F.zeroifnull(F.sum(F.col("count") * F.col("amount"))).alias("documents")
+        summed = union_all([counted, zeros]).groupBy("collection", "measure").agg(documents)
         self.warehouse.rejection_log.append(summed.withColumn("run_time", instant(self.run_time)), self.name)
 
     def _require_no_later_load(self) -> None:
