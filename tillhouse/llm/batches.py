@@ -33,8 +33,8 @@ def map_task(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([pa.array(columns[field.name], field.type) for field in arrow_schema], arrow_schema)
-            # Arrow would otherwise keep its freed memory from NumPy and from the worker's later tasks.
-            pa.default_memory_pool().release_unused()
+        # The worker lives on, and its next task may need the memory for something other than Arrow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 

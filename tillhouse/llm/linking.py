@@ -112,7 +112,8 @@ class Linker:
     def _bucket_members(self, sets: DataFrame) -> DataFrame:
         banded = sets.select("id", F.posexplode(self.banding.buckets("sketch")).alias("band", "bucket"))
         shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        return lookup(banded, shared, ["bucket"])
+        # The shared buckets are few and evenly spread, so hashing them spares sorting all the bands.
+        return lookup(banded, shared.hint("shuffle_hash"), ["bucket"])
 
     @staticmethod
     def _leader_tiles(members: DataFrame, crowds: DataFrame) -> DataFrame:

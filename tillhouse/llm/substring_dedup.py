@@ -119,8 +119,8 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, linker: Linker) -> Da
 def _repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
     """The stretches of at least ``min_words`` words that an earlier document holds word for word.
 
-    Where the whole context of a shared anchor has come before, it is such a stretch. Only where an anchor
-    has several different contexts are the single windows in each of them compared.
+    Where the whole context of a shared anchor has come before, it is such a stretch. Only where documents
+    bring different contexts to an anchor are the single windows in each of them compared.
     """
 
     def list_windows(batch: pa.RecordBatch) -> dict:
@@ -135,20 +135,21 @@ def _repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
 
     anchors = _shared_anchors(texts, min_words)
     contexts = materialize(anchors.groupBy("hash", "context").agg(F.min("doc_id").alias("first_doc_id")), "contexts")
-    contexts = lookup(contexts, contexts.groupBy("hash").agg(F.count("*").alias("variants")), ["hash"])
+    varies = (F.min("first_doc_id") < F.max("first_doc_id")).alias("varies")
+    contexts = lookup(contexts, contexts.groupBy("hash").agg(varies), ["hash"])
     anchors = materialize(lookup(anchors, contexts, ["hash", "context"]).drop("hash", "context"), "anchors")
 
-    doubtful = materialize(_ranges_by_document(anchors.where("doc_id = first_doc_id AND variants > 1")), "doubtful")
+    doubtful = materialize(_ranges_by_document(anchors.where("doc_id = first_doc_id AND varies")), "doubtful")
     suspects = texts.join(key_set(doubtful.select("doc_id")), "doc_id", "left_semi").distinct().join(doubtful, "doc_id")
     windows = materialize(map_texts(suspects, list_windows, "doc_id long, start int, hash long, check int"), "windows")
     windows = _after_first_holder(windows, ["hash", "check"]).withColumn("stop", F.col("start") + min_words)
-    runs = anchors.drop("variants").unionByName(windows.drop("hash", "check"))
+    runs = anchors.drop("varies").unionByName(windows.drop("hash", "check"))
     return _united(runs.where("doc_id > first_doc_id"), min_words)
 
 
 @stores_result
 def _shared_anchors(texts: DataFrame, min_words: int) -> DataFrame:
-    """The anchors that occur more than once, each with the ``context`` of all the windows that hold it.
+    """The anchors that several documents hold, each with the ``context`` of all the windows that hold it.
 
     An anchor is a stretch of about half a window whose lowest-hashing shingle stands at one of its ends
     (a closed syncmer, Edgar 2021). Its own words decide that, and every window holds one, so documents
@@ -170,7 +171,7 @@ def _shared_anchors(texts: DataFrame, min_words: int) -> DataFrame:
 
     schema = "doc_id long, start int, stop int, hash long, context long"
     anchors = materialize(map_texts(texts, list_anchors, schema), "anchors")
-    return lookup(anchors, anchors.groupBy("hash").count().where("count > 1"), ["hash"], "left_semi")
+    return _after_first_holder(anchors, ["hash"]).drop("first_doc_id")
 
 
 def _united(passages: DataFrame, min_words: int) -> DataFrame:
@@ -194,7 +195,8 @@ def _united(passages: DataFrame, min_words: int) -> DataFrame:
 def _after_first_holder(rows: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key several documents hold, with the smallest of these as ``first_doc_id``."""
     holders = rows.groupBy(*key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    return lookup(rows, holders.where("first_doc_id < last").drop("last"), key)
+    # The shared keys are few and evenly spread, so hashing them spares sorting all the rows.
+    return lookup(rows, holders.where("first_doc_id < last").drop("last").hint("shuffle_hash"), key)
 
 
 def _ranges_by_document(passages: DataFrame) -> DataFrame:
