@@ -20,11 +20,6 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # So does describing them in full at every adaptive step.
-    "spark.sql.ui.explainMode": "simple",
-    # Every load generates the same several hundred classes. They are compiled once, and for all streams alike.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -39,7 +34,6 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
