@@ -3,6 +3,7 @@
 import html
 import math
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -43,6 +44,21 @@ LAYOUTS = {
     "teaser marked as an article": f"<div><h2>Title</h2>{PARAGRAPHS}</div><article><p>{OTHER}</article>",
     "bare paragraphs": f"<h1>Title{PARAGRAPHS}<!-- {OTHER} -->",
     "boxed paragraphs": f"<ul>{LINKS}</ul><div><h1>Title</h1><div>{ONE}</div><div>{TWO}</div><div>{THREE}</div></div>",
+    "classes that describe the article": f"""<div class="has-sidebar"><article class="tag-ads comments-open">
+        <h2>Title</h2>{PARAGRAPHS}</article><div class="sidebar2">{OTHER}</div></div>""",
+    "form around a lesser heading": f"<form><ul>{LINKS}</ul><div><h2>Title</h2>{ONE}<br>{TWO}<br>{THREE}</div></form>",
+    "longer form": f"<div><h2>Title</h2>{PARAGRAPHS}</div><form><h2>Join</h2><p>{prose(6, 400)}</form>",
+    "unclosed header": f"<header><ul>{LINKS}</ul><article><h1>Title</h1>{PARAGRAPHS}</article>",
+    "names run together": f"""<div><h1>Title</h1>{PARAGRAPHS}<ol class="commentlist"><li><p>{prose(6, 400)}</ol>
+        <div class="cookiebar">{OTHER}</div><ins class="adbox">{OTHER}</ins></div>""",
+    "labels for screen readers": f"""<a class="skip-link" href="#text">Skip</a><h1>Title</h1>{PARAGRAPHS}
+        <div aria-label="Advertisement">{OTHER}</div><div aria-hidden="true">{OTHER}</div>""",
+    "comments between headings": f"""<article><h1>Title</h1><p>{ONE}<h2>3 Comments</h2><h3>Reader</h3><p>{OTHER}
+        <h2>{TWO}</h2><p>{THREE}</article>""",
+    "discussion inside and outside": f"""<article><h1 id="social-notice">Title</h1><p>{ONE}<p>{TWO}
+        <section id="discussion"><p>{THREE}</section></article><div class="discussion"><p>{prose(6, 4000)}</div>""",
+    "linked site name": f'<div><div><h1><a href="/">Site</a></h1></div><div><h2>Title</h2>{PARAGRAPHS}</div></div>',
+    "lesser heading and a notice": f"<article><h2>Title</h2>{PARAGRAPHS}</article><div><p>{prose(6, 200)}</div>",
 }
 
 
@@ -77,6 +93,17 @@ def test_any_tag_soup_gives_a_trimmed_text(parts):
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<li><ul><b>", '<div class="post sidebar-left">'])
+@pytest.mark.parametrize("repeated", ["<article></article>", "<header></header>", "<li></li>"])
+def test_time_grows_in_step_with_the_depth(opening, repeated):
+    def seconds(depth: int) -> float:
+        started = time.process_time()
+        assert main_text(f"{opening * depth}{repeated * depth}<div><h1>Title</h1><p>{ONE}") == f"Title {ONE}"
+        return time.process_time() - started
+
+    assert seconds(4000) < 32 * seconds(500) + 0.5
+
+
 def test_odd_deep_and_long_pages(spark):
     long = prose(1, 200_000)
     pages = {None: "", "": "", "<nav>menu</nav>": "", "plain": "plain", f"&#{'9' * 5000};": "\ufffd"}

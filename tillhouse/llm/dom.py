@@ -1,8 +1,8 @@
 """A forgiving element tree on top of the standard library's HTML tokenizer."""
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -73,7 +73,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = [Node("body", None, 0, 1, {})]
         self.path = self.nodes.copy()
-        self.open = Counter()
+        self.open: dict[str, list[int]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag in ("html", "head", "body"):
@@ -83,14 +83,13 @@ class _TreeBuilder(HTMLParser):
             if self.path[-1].tag in HEADINGS:
                 self._end(self.path[-1].tag)
         if tag in _ENDS and any(map(self.open.get, _ENDS[tag][0])):
-            ended, limits = _ENDS[tag]
-            nearest = next(node.tag for node in reversed(self.path) if node.tag in ended or node.tag in limits)
-            if nearest in ended:
-                self._end(nearest)
+            ended, limit = map(self._innermost, _ENDS[tag])
+            if ended > limit:
+                self._end(self.nodes[ended].tag)
         node = self._add(tag, dict(attributes))
         if tag not in VOID:
             self.path.append(node)
-            self.open[tag] += 1
+            self.open[tag].append(node.index)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in ("p", "br") and not self.open.get(tag):
@@ -109,10 +108,14 @@ class _TreeBuilder(HTMLParser):
         self.nodes.append(node)
         return node
 
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The index of the innermost open element with one of the tags, or that of the body."""
+        return max((indices[-1] for indices in map(self.open.get, tags) if indices), default=0)
+
     def _end(self, tag: str) -> None:
         while self.open.get(tag):
             node = self.path.pop()
             node.end = len(self.nodes)
-            self.open[node.tag] -= 1
+            self.open[node.tag].pop()
             if node.tag == tag:
                 break

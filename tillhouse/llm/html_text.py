@@ -6,8 +6,8 @@ is selected. The lowest density on its path to the body is the threshold that ot
 """
 
 import math
-import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from itertools import islice
 
@@ -17,34 +17,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_texts
 from tillhouse.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Node, parse
+from tillhouse.llm.furniture import ARTICLE_NAMES, FURNITURE_HEADINGS, furniture_signs, is_unshown, names_of
 from tillhouse.llm.tables import whole_text
 
-# Elements whose content is no text of the page, and the tags, roles and names of what surrounds an article.
-UNSHOWN_TAGS = frozenset(
-    "audio button canvas iframe noframes noscript object script select style svg template textarea title video".split()
-)
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
-FURNITURE_NAMES = ADVERT_NAMES | frozenset(
-    """banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright foot footer header masthead
-    menu modal nav navbar navigation newsletter notice pagination popup related replies reply share sharing sidebar
-    social subscribe toolbar widget""".split()
-)
-FURNITURE_HEADINGS = re.compile(
-    r"[\W\d]*((readers?'?|user) )?(comments?|replies|responses|leave a (comment|reply)|related (articles|posts)"
-    r"|kommentare|commentaires|comentarios)[\W\d]*",
-    re.IGNORECASE,
-)
-ARTICLE_NAMES = frozenset("article content entry main post story".split())
 # A container's density sum counts so many times for holding the headline, and again for being marked as the article.
 MARKUP_BONUS = 3.0
 # Unless the selected subtree has the headline, a part with this share of its density sum is taken as well.
 RIVAL_SHARE = 0.6
 
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LINK_LISTS = CONTAINERS - {"td"} | {"dl", "ol", "ul"}
+# A heading of more nodes than this is no short label such as "Comments".
+_MAX_HEADING_NODES = 16
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -93,7 +76,9 @@ class _Page:
 
     def __init__(self, nodes: list[Node]):
         self.nodes = nodes
-        self._empty(_is_unshown)
+        self.article_around, self.mark_around = self._enclosing("article"), self._enclosing("article", "main")
+        self._empty(is_unshown)
+        self._empty_headed_furniture()
         self._empty(self._is_furniture)
         link_share = self.link_chars[0] / max(self.chars[0], 1)
         self.density, self.density_sum = [0.0] * len(nodes), [0.0] * len(nodes)
@@ -114,12 +99,13 @@ class _Page:
 
     def content_roots(self) -> list[Node]:
         """The subtrees that make up the main text, in page order."""
-        body, headlines = self.nodes[0], [node for node in self.shown if node.tag == "h1"]
+        body, headlines = self.nodes[0], self._headlines()
+        opened = {headline.parent for headline in headlines} - {body}
         # Where the page marks its article, that weighs in, but the densities decide.
-        marks = (outer for node in headlines for outer in node.ancestors() if outer.tag in ("article", "main"))
+        marks = filter(None, (self.mark_around[headline.index] for headline in headlines))
         favours = Counter(node for mark in islice(marks, 1) for node in self.walk(mark))
-        favours.update({headline.parent for headline in headlines} - {body})
-        best = self._widened(self._densest_in(body, favours), headlines)
+        favours.update(opened)
+        best = self._widened(self._densest_in(body, favours), opened)
 
         path = [best, *best.ancestors()]
         threshold = min(self.density[node.index] for node in path)
@@ -129,7 +115,7 @@ class _Page:
             if branch not in above and self.chars[branch.index] and self.density[branch.index] >= threshold:
                 rival = self._densest_in(branch, {})
                 is_weighty = self.density_sum[rival.index] >= RIVAL_SHARE * self.density_sum[best.index]
-                if branch is not best and (self._continues(rival, best, headlines) or (lacks_headline and is_weighty)):
+                if branch is not best and (self._continues(rival, best, opened) or (lacks_headline and is_weighty)):
                     roots.append(rival)
         # A headline often stands just outside the text, alone or in a box of its own.
         inner = above - {body}
@@ -143,71 +129,105 @@ class _Page:
         at = node.index
         return node.tag in _LINK_LISTS and 3 * self.link_chars[at] > 2 * self.chars[at]
 
+    def _headlines(self) -> list[Node]:
+        """The first-rank headings or, without any, those of articles. A teaser's heading is a link and no headline."""
+        headings = self._all(*HEADINGS)
+        own = [node for node in headings if self.article_around[node.index] and not self.link_chars[node.index]]
+        return self._all("h1") or own
+
     def _densest_in(self, root: Node, favours: Mapping[Node, int]) -> Node:
         """A single paragraph or a stretch of bold text is not an article, so only containers compete."""
         containers = (node for node in self.walk(root) if node is root or node.tag in CONTAINERS)
         return max(containers, key=lambda node: self.density_sum[node.index] * MARKUP_BONUS ** favours.get(node, 0))
 
-    def _widened(self, densest: Node, headlines: list[Node]) -> Node:
+    def _widened(self, densest: Node, opened: set[Node]) -> Node:
         """A dense box, cell or section may be only a part of its article."""
         path = [densest, *densest.ancestors()][:-1]
-        opened = {headline.parent for headline in headlines}
         articles = [node for node in path if node.tag == "article"]
-        articles += [node for node in path if node in opened and self._has_paragraphs(node)]
+        articles += [node for node in path if node in opened and node in self.with_paragraphs]
         return articles[0] if articles else densest
 
-    def _continues(self, node: Node, best: Node, headlines: list[Node]) -> bool:
+    def _continues(self, node: Node, best: Node, opened: set[Node]) -> bool:
         """Whether this is built like the selected subtree. Boxes without a class must stand under one headline."""
         own_class = node.attributes.get("class")
         if (node.tag, own_class) != (best.tag, best.attributes.get("class")):
             return False
-        shared = node.parent if node.parent is best.parent and node.parent is not self.nodes[0] else None
-        under_headline = any(headline.parent is shared for headline in headlines)
-        return bool(own_class) or node.tag == "section" or (under_headline and self._has_paragraphs(node))
+        under_headline = node.parent is best.parent and node.parent in opened
+        return bool(own_class) or node.tag == "section" or (under_headline and node in self.with_paragraphs)
 
     def _children(self, node: Node) -> Iterator[Node]:
         return (child for child in self.walk(node, lambda inner: inner is node) if child is not node)
 
-    def _has_paragraphs(self, node: Node) -> bool:
-        return any(child.tag == "p" for child in self._children(node))
+    def _enclosing(self, *tags: str) -> list[Node | None]:
+        """For each node, the innermost element around it that has one of the tags."""
+        around = [None]
+        for node in islice(self.nodes, 1, None):
+            around.append(node.parent if node.parent.tag in tags else around[node.parent.index])
+        return around
 
-    def _heads_a_text(self, header: Node, names: set[str]) -> bool:
-        """Whether a header is an article's or a section's own, and not the site's."""
-        is_named = header.tag in HEADINGS or not names.isdisjoint(ARTICLE_NAMES - {"main"})
-        is_inside = any(outer.tag in ("article", "main") for outer in header.ancestors())
-        return is_named or is_inside or (header.parent is not self.nodes[0] and self._has_paragraphs(header.parent))
+    def _all(self, *tags: str) -> list[Node]:
+        return [self.nodes[at] for at in sorted(at for tag in tags for at in self.places[tag])]
+
+    def _count(self, root: Node, *tags: str) -> int:
+        """How many shown elements of a subtree have one of the tags."""
+        return sum(bisect_left(self.places[tag], root.end) - bisect_left(self.places[tag], root.index) for tag in tags)
 
     def _is_furniture(self, node: Node) -> bool:
-        labels = f"{node.attributes.get('class')} {node.attributes.get('id')}" if node.attributes else ""
-        names = set(map(str.lower, _NAME_PART.findall(labels)))
-        signs = {node.tag} & FURNITURE_TAGS | {node.attributes.get("role")} & FURNITURE_ROLES
-        signs |= names & (FURNITURE_NAMES if node.tag in BLOCKS else ADVERT_NAMES)
-        if signs == {"header"} and self._heads_a_text(node, names):
+        signs, in_article = furniture_signs(node), self.article_around[node.index]
+        if (signs == {"header"} and self._heads_a_text(node)) or (signs == {"discussion"} and in_article):
             return False
         # An article within another is a comment on it.
-        if node.tag == "article" and any(outer.tag == "article" for outer in node.ancestors()):
-            signs.add("comment")
-        if not signs and not self._has_furniture_heading(node):
-            return False
-        # Names such as "with-sidebar", and even forms, are also found around the whole article.
-        inside = {inner.tag for inner in self.walk(node)}
-        is_central = 2 * self.chars[node.index] > self.chars[0] or not ARTICLE_NAMES.isdisjoint({node.tag, *names})
-        return not ("main" in inside or (node.tag != "header" and {"h1", "p"} <= inside and is_central))
-
-    def _has_furniture_heading(self, node: Node) -> bool:
-        children = self._children(node) if node.tag in CONTAINERS else ()
-        first = next((child for child in children if self.chars[child.index]), None)
-        if first is None or first.tag not in HEADINGS - {"h1"}:
+        if signs or (node.tag == "article" and in_article):
+            return not self._wraps_the_article(node)
+        return node.tag == "h1" and self._is_site_name(node)
+
+    def _heads_a_text(self, header: Node) -> bool:
+        """Whether a header is an article's or a section's own, and not the site's."""
+        is_named = header.tag in HEADINGS or not names_of(header).isdisjoint(ARTICLE_NAMES - {"main"})
+        is_beside_text = header.parent is not self.nodes[0] and header.parent in self.with_paragraphs
+        return is_named or is_beside_text or bool(self.mark_around[header.index])
+
+    def _wraps_the_article(self, node: Node) -> bool:
+        """Names such as "sidebar-left", forms and unclosed headers are also found around the whole article."""
+        is_most = 2 * self.chars[node.index] > self.chars[0]
+        if self._count(node, "main"):
+            return True
+        if node.tag == "form" and is_most and self._count(node, *HEADINGS) == self._count(self.nodes[0], *HEADINGS) > 0:
+            return True
+        needed = ("h1", "p", "article") if node.tag == "header" else ("h1", "p")
+        is_central = is_most or not ARTICLE_NAMES.isdisjoint({node.tag, *names_of(node)})
+        return is_central and all(self._count(node, tag) for tag in needed)
+
+    def _is_site_name(self, heading: Node) -> bool:
+        links_home = any(child.attributes.get("href") == "/" for child in self._children(heading))
+        return links_home and self.link_chars[heading.index] == self.chars[heading.index]
+
+    def _empty_headed_furniture(self) -> None:
+        """A heading such as "3 Comments" takes along what follows it, up to the next heading of its rank."""
+        for parent in {heading.parent for heading in self._all(*HEADINGS) if self._announces_furniture(heading)}:
+            rank = ""
+            for child in self._children(parent):
+                if child.tag in HEADINGS and (not rank or child.tag <= rank):
+                    rank = child.tag if self._announces_furniture(child) else ""
+                elif rank and self._count(child, "h1", "main"):
+                    rank = ""
+                child.emptied = child.emptied or bool(rank)
+
+    def _announces_furniture(self, heading: Node) -> bool:
+        if heading.tag == "h1" or heading.end - heading.index > _MAX_HEADING_NODES:
             return False
-        return bool(FURNITURE_HEADINGS.fullmatch("".join(inner.text for inner in self.walk(first))))
+        return bool(FURNITURE_HEADINGS.fullmatch("".join(inner.text for inner in self.walk(heading))))
 
     def _empty(self, unwanted: Callable[[Node], bool]) -> None:
         """Empty the unwanted elements, and count what is left."""
-        self.shown = []
+        self.shown, places = [], defaultdict(list)
         for node in self.walk(self.nodes[0]):
             node.emptied = node.emptied or bool(node.tag and node.parent and unwanted(node))
             if not node.emptied:
                 self.shown.append(node)
+                places[node.tag].append(node.index)
+        self.places = places
+        self.with_paragraphs = {paragraph.parent for paragraph in self._all("p")}
         self.chars, self.tags, self.link_chars, self.links = ([0] * len(self.nodes) for _ in range(4))
         for node in reversed(self.shown[1:]):
             at, parent, is_link = node.index, node.parent.index, node.tag == "a" and "href" in node.attributes
@@ -218,8 +238,3 @@ class _Page:
             self.tags[parent] += self.tags[at] + bool(node.tag)
             self.link_chars[parent] += self.link_chars[at]
             self.links[parent] += self.links[at] + is_link
-
-
-def _is_unshown(node: Node) -> bool:
-    hidden = "hidden" in node.attributes or _HIDDEN_STYLE.search(node.attributes.get("style") or "")
-    return node.tag in UNSHOWN_TAGS or bool(hidden)
