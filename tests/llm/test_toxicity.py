@@ -26,6 +26,15 @@ CLAUSES = {
     "I will kill you.": (AIMED_THREAT, True),
     "I won’t hurt you.": (AIMED_THREAT * NEGATED, False),
     "You can kill the process.": (UNTARGETED[Symbol.THREAT_HEAD], False),
+    "No, you idiot": (AIMED_INSULT, True),
+    "You're not slow but stupid": (AIMED_INSULT, True),
+    "You, sir, are an idiot": (AIMED_INSULT, True),
+    "I told you I will kill you": (AIMED_THREAT, True),
+    "They said hello but you are an idiot": (AIMED_INSULT, True),
+    "The note read “Go away. You idiot.”": (AIMED_INSULT * REPORTED, False),
+    "“Go away. You idiot. Now.” Yes. You idiot.": (AIMED_INSULT * (1 + REPORTED), True),
+    'A 5" nail. You idiot': (AIMED_INSULT, True),
+    "If the engine should burn, you must stop": (UNTARGETED[Symbol.THREAT_HEAD], False),
     "A foolproof plan for you.": (0.0, False),
 }
 

@@ -11,7 +11,11 @@ from dataclasses import dataclass
 from enum import IntEnum
 from functools import cache, reduce
 
-Symbol = IntEnum("Symbol", "WORD INSULT THREAT TARGET NEGATION REPORT QUOTE END INSULT_HEAD THREAT_HEAD", start=0)
+Symbol = IntEnum(
+    "Symbol",
+    "WORD INSULT THREAT TARGET NEGATION REPORT SPEAKER CONTRAST QUOTE PAUSE END INSULT_HEAD THREAT_HEAD",
+    start=0,
+)
 Arc = tuple[Symbol, Hashable, float]
 
 # English words of each class. Insults in any language are also learned from labelled documents.
@@ -22,6 +26,8 @@ SEED_WORDS = {
     Symbol.TARGET: "you you're your yourself yourselves him her them",
     Symbol.NEGATION: "ain't aren't cannot didn't doesn't don't isn't never no nobody not wasn't weren't won't wouldn't",
     Symbol.REPORT: "alleged called claimed claims quoted quotes reported said says shouted told tweeted wrote",
+    Symbol.SPEAKER: "i i'd i've we we'd we've",
+    Symbol.CONTRAST: "although but however though whereas",
 }
 
 TARGET_DISTANCE = 4
@@ -75,7 +81,7 @@ def clause_grammar() -> Transducer:
         Transducer(False, _threat, final=float),
         Transducer((None, 0), _target, final=lambda state: UNTARGETED.get(state[0], 1.0)),
         Transducer(0, _negation),
-        Transducer((False, False), _reported_speech),
+        Transducer((False, False, False), _reported_speech),
     ]
     return reduce(Transducer.compose, stages)
 
@@ -107,6 +113,8 @@ def _target(state: tuple[Symbol | None, int], symbol: Symbol) -> Iterator[Arc]:
         yield (symbol, (None, 0), TARGETED[symbol]) if reach else (symbol, (symbol, 2), 1.0)
     elif symbol == Symbol.THREAT_HEAD:
         yield symbol, (symbol, 1), 1.0
+    elif symbol == Symbol.PAUSE and waiting != Symbol.THREAT_HEAD:
+        yield symbol, state, 1.0
     elif reach > 1:
         yield symbol, (waiting, reach - 1), 1.0
     else:
@@ -114,13 +122,14 @@ def _target(state: tuple[Symbol | None, int], symbol: Symbol) -> Iterator[Arc]:
 
 
 def _negation(reach: int, symbol: Symbol) -> Iterator[Arc]:
-    """Nearly cancels a head that shortly follows a negation."""
-    following = NEGATION_DISTANCE if symbol == Symbol.NEGATION else max(reach - 1, 0)
+    """Nearly cancels a head that shortly follows a negation, unless a comma or a "but" stands between them."""
+    following = {Symbol.NEGATION: NEGATION_DISTANCE, Symbol.PAUSE: 0, Symbol.CONTRAST: 0}.get(symbol, max(reach - 1, 0))
     yield symbol, following, NEGATED if reach and symbol in TARGETED else 1.0
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Iterator[Arc]:
-    """Weakens a head that is quoted, or follows a verb of saying in its clause."""
-    reported, quoted = state
-    following = (reported or symbol == Symbol.REPORT, quoted != (symbol == Symbol.QUOTE))
+def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Iterator[Arc]:
+    """Weakens a head that is quoted, or follows a verb of saying up to the next "but". "I said" reports nobody else."""
+    reported, quoted, after_speaker = state
+    reporting = (reported and symbol != Symbol.CONTRAST) or (symbol == Symbol.REPORT and not after_speaker)
+    following = (reporting, quoted != (symbol == Symbol.QUOTE), symbol == Symbol.SPEAKER)
     yield symbol, following, REPORTED if (reported or quoted) and symbol in TARGETED else 1.0

@@ -33,15 +33,18 @@ FULL_ODDS_RATIO = 300.0
 # The curve without any labels, over 1, log(1 + weight) and log(1 + weight per hundred words), and its pull.
 PRIOR_CURVE = (-4.0, 2.5, 2.5)
 PRIOR_STRENGTH = 0.5
+# A quotation carries on into further clauses only if it closes within so many tokens. Else its mark is a stray one.
+MAX_QUOTATION_TOKENS = 80
 
 _SYMBOLS = {word: symbol for symbol, words in SEED_WORDS.items() for word in words.split()}
-_SYMBOLS |= {".": Symbol.END, '"': Symbol.QUOTE}
-# Rewritings that part a run of non-spaces into words, clause ends and quotation marks.
+_SYMBOLS |= {".": Symbol.END, ",": Symbol.PAUSE, '"': Symbol.QUOTE}
+# Rewritings that part a run of non-spaces into words, clause ends, commas and quotation marks.
 _TOKEN_RULES = (
     ("\N{RIGHT SINGLE QUOTATION MARK}", "'"),
     ("[.!?;\0]+", " . "),
     ('["“”„«»]', ' " '),
-    (r"""[^\p{L}\p{M}'."]+""", " "),
+    (",+", " , "),
+    (r"""[^\p{L}\p{M}'.,"]+""", " "),
     (r"(^| )'+|'+( |$)", " "),
 )
 
@@ -93,12 +96,14 @@ def weigh_clauses(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         clauses = np.unique(np.searchsorted(borders, np.flatnonzero(weights), "right") - 1)
         counts, totals, heaviest = np.zeros((3, batch.num_rows))
         worst, seen, grammar = {}, set(), clause_grammar()
-        for start, stop in zip(borders[clauses].tolist(), borders[clauses + 1].tolist()):
+        starts, stops = borders[clauses], borders[clauses + 1]
+        for start, stop, quoted in zip(starts.tolist(), stops.tolist(), _quoted(tokens, symbols, starts).tolist()):
             row, clause = tokens.owners[start], tokens.codes[start:stop]
-            if (row, clause.tobytes()) in seen:
+            if (row, quoted, clause.tobytes()) in seen:
                 continue
-            seen.add((row, clause.tobytes()))
-            weight = grammar.weigh(symbols[start:stop].tolist(), weights[start:stop].tolist())
+            seen.add((row, quoted, clause.tobytes()))
+            string = [Symbol.QUOTE] * quoted + symbols[start:stop].tolist()
+            weight = grammar.weigh(string, [0.0] * quoted + weights[start:stop].tolist())
             counts[row] += 1
             totals[row] += weight
             if weight > heaviest[row]:
@@ -111,8 +116,16 @@ def weigh_clauses(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(texts_of(docs), weigh, schema)
 
 
+def _quoted(tokens: Words, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which of the places lie within a quotation that opened before them and closes in the same text."""
+    marks, owners = np.append(np.flatnonzero(symbols == Symbol.QUOTE), len(symbols)), tokens.owners[places]
+    first, closing = np.searchsorted(marks, tokens.bounds[owners]), np.searchsorted(marks, places)
+    limit = np.minimum(tokens.bounds[owners + 1], marks[closing - 1] + MAX_QUOTATION_TOKENS)
+    return ((closing - first) % 2 == 1) & (marks[closing] < limit)
+
+
 def _tokens(texts: pa.Array) -> Words:
-    """Lower-case words, "." for every clause end or line break, and quotation marks."""
+    """Lower-case words, "." for every clause end or line break, commas and quotation marks."""
     runs = Words.of(pc.replace_substring(texts, "\n", " \0 "))
     spellings = pc.utf8_lower(runs.vocabulary)
     for pattern, replacement in _TOKEN_RULES:
