@@ -52,10 +52,11 @@ def plain_code_length(text: str, training: list[str], order: int) -> float:
     return bits
 
 
-def test_code_lengths_are_exact(model):
+@pytest.mark.parametrize("slice_grams", [1, 7, 10_000])
+def test_code_lengths_are_exact(model, slice_grams):
     texts = [prose(3, 40, "abcdé"), "", "g", "  Fed, FED; zz 語", prose(4, 40, "abcdefgh"), "..."]
     expected = [[plain_code_length(text, training, 3) for text in texts] for training in TRAINING.values()]
-    assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
+    assert model.code_lengths(pa.array(texts), slice_grams) == pytest.approx(np.array(expected))
 
 
 def test_a_pruned_tree_keeps_its_bound_and_is_still_a_distribution(labelled):

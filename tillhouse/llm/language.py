@@ -26,6 +26,8 @@ MIN_SCORE = 0.5
 
 _SPACE = ord(" ")
 _BATCH_BYTES = 2 << 20
+# A gram takes some thirty bytes while it is scored, so a very long text is worked on in slices of so many.
+_SLICE_GRAMS = 2 * _BATCH_BYTES
 # A task hands over its counts once it holds so many.
 _PENDING_COUNTS = 1_000_000
 # ASCII digits, signs and white space say nothing about the language, and all count as a space.
@@ -85,17 +87,17 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+    def code_lengths(self, texts: pa.Array, slice_grams: int = _SLICE_GRAMS) -> np.ndarray:
         """The bits of every text, in columns, under every language, in rows."""
-        grams, bounds = _grams(texts, self.order)
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        ascending = np.argsort(distinct)
-        bits, lengths = np.empty(len(distinct)), []
-        for tree in self.trees.values():
-            bits[ascending] = tree.code_lengths(distinct[ascending])
-            lengths.append(segment_sums(bits[codes], bounds))
-        return np.array(lengths)
+        lengths = np.zeros((len(self.trees), len(texts)))
+        for grams, bounds in _gram_slices(texts, self.order, slice_grams):
+            encoded = pa.array(grams).dictionary_encode()
+            distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            ascending, bits = np.argsort(distinct), np.empty(len(distinct))
+            for own, tree in zip(lengths, self.trees.values()):
+                bits[ascending] = tree.code_lengths(distinct[ascending])
+                own += segment_sums(bits[codes], bounds)
+        return lengths
 
 
 def train_language_model(labelled: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES) -> LanguageModel:
@@ -109,14 +111,12 @@ def train_language_model(labelled: DataFrame, order: int = ORDER, max_nodes: int
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         pending, held = defaultdict(list), 0
-        for batch in batches:
-            for language in batch["lang"].unique():
-                for own in byte_batches([batch.filter(pc.equal(batch["lang"], language))], max_bytes=_BATCH_BYTES):
-                    pending[language.as_py()].append(counts := pc.value_counts(_grams(own["text"], order)[0]))
-                    held += len(counts)
-                    if held > _PENDING_COUNTS:
-                        yield from _merged_counts(pending)
-                        pending, held = defaultdict(list), 0
+        for language, grams in _grams_by_language(batches, order):
+            pending[language].append(counts := pc.value_counts(grams))
+            held += len(counts)
+            if held > _PENDING_COUNTS:
+                yield from _merged_counts(pending)
+                pending, held = defaultdict(list), 0
         yield from _merged_counts(pending)
 
     texts = labelled.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
@@ -195,8 +195,19 @@ def _merged_counts(pending: dict[str, list[pa.StructArray]]) -> Iterator[dict]:
         yield {"lang": pa.repeat(language, len(grams)), "gram": grams, "n": sums}
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """A gram for each byte of the lower-cased, folded texts, and the texts' bounds. Spaces precede a text."""
+def _grams_by_language(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[str, np.ndarray]]:
+    for batch in batches:
+        for language in batch["lang"].unique():
+            for own in byte_batches([batch.filter(pc.equal(batch["lang"], language))], max_bytes=_BATCH_BYTES):
+                for grams, _ in _gram_slices(own["text"], order, _SLICE_GRAMS):
+                    yield language.as_py(), grams
+
+
+def _gram_slices(texts: pa.Array, order: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A gram for each byte of the lower-cased, folded texts, ``size`` at a time, with the texts' bounds among them.
+
+    Spaces precede a text, and contexts reach back across the start of a slice.
+    """
     data, bounds = raw_bytes(pc.utf8_lower(texts))
     data = _FOLDED[data]
     letter = data != _SPACE
@@ -206,12 +217,15 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = data[kept], bounds_of(segment_sums(kept, bounds))
 
     padded = np.concatenate([np.zeros(8, np.uint8), data])
-    grams = _last_bytes(np.ndarray(len(data), ">i8", padded, offset=1, strides=(1,)), order + 1)
+    windows = np.ndarray(len(data), ">i8", padded, offset=1, strides=(1,))
     spaces = int.from_bytes(b" " * (order + 1))
-    for seen in range(1, order + 1):
-        early = bounds[:-1][np.diff(bounds) >= seen] + seen - 1
-        grams[early] = _last_bytes(grams[early], seen) | (spaces >> 8 * seen << 8 * seen)
-    return grams, bounds
+    for start in range(0, len(data), size):
+        grams = _last_bytes(windows[start : start + size], order + 1)
+        for seen in range(1, order + 1):
+            early = bounds[:-1][np.diff(bounds) >= seen] + seen - 1 - start
+            early = early[(early >= 0) & (early < len(grams))]
+            grams[early] = _last_bytes(grams[early], seen) | (spaces >> 8 * seen << 8 * seen)
+        yield grams, np.clip(bounds - start, 0, len(grams))
 
 
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
