@@ -14,7 +14,7 @@ from tillhouse.llm.batches import balanced_ranges
 from tillhouse.llm.queries import TOKENIZER, token_counts
 from tillhouse.llm.tokens import count_tokens, load_encoder, split_long_text, tokenizer_path
 
-FRAGMENTS = [*"a7  \n\t.é\u0301\xa0Σ語", "Be", "  ", "'s", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*"a7  \n\t.é\u0301\xa0Σ語。+-か\u3099", "Be", "  ", "'s", "<|endoftext|>", "<s>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text()
 
 
@@ -58,6 +58,15 @@ def test_long_texts_are_cut_only_between_letters():
     assert list(split_long_text("aaaa bb  cc, dd ee f", 3, keep_space=True)) == ["aaaa", " bb  cc, dd", " ee", " f"]
 
 
+def test_a_long_text_without_white_space_reaches_the_tokenizer_in_short_parts(monkeypatch):
+    path, text = tokenizer_path(TOKENIZER), prose(1, 5_000, "日本語かカaZ7").replace(" ", "。")
+    encoder, parts = load_encoder(path), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda batch: parts.extend(batch) or encode(batch))
+    assert encoder.lengths(pa.array([text])) == [len(Tokenizer.from_file(path).encode(text, add_special_tokens=False))]
+    assert max(map(len, parts)) <= 8
+
+
 @given(weights=st.lists(st.integers(0, 50), max_size=40), limit=st.integers(1, 100))
 def test_batches_cover_every_row_and_keep_their_limit(weights, limit):
     ranges = list(balanced_ranges(np.array(weights, int), limit))

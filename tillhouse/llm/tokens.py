@@ -8,7 +8,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from string import ascii_letters
 
@@ -36,6 +36,8 @@ _BYTES_PER_PART = 16
 _MAX_CHUNKS = 500
 _CLOSING_SIGNS = "!\"#$%&()*+,-./:;?"
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+# A closing sign before an ASCII letter or digit, a kana or a Chinese character, which never combine with it.
+_SIGN_BEFORE_LETTER = f"([{re.escape(_CLOSING_SIGNS)}、。！，？])([0-9A-Za-zぁ-ゖァ-ヺ一-龥])"
 _SPACE_BETWEEN_LETTERS = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
 
@@ -129,7 +131,8 @@ def load_encoder(tokenizer_file: str, part_chars: int = PART_CHARS) -> Encoder:
 
     settings = json.loads(tokenizer.to_str())
     if _drops_white_space(settings):
-        return Encoder(encode, _bare_words if _ignores_case_and_parts_signs(settings) else Words.of)
+        at_signs = partial(_bare_words, part_chars=part_chars)
+        return Encoder(encode, at_signs if _ignores_case_and_parts_signs(settings) else Words.of)
     return Encoder(encode, _cutter(part_chars if _is_plain_byte_level(settings) else None, keep_space=True))
 
 
@@ -142,10 +145,16 @@ def split_long_text(text: str, part_chars: int | None, keep_space: bool) -> Iter
     yield text[start:]
 
 
-def _bare_words(texts: pa.Array) -> Words:
-    """As the words, but "Word," becomes "word" and ",", which leaves far fewer distinct ones to encode."""
+def _bare_words(texts: pa.Array, part_chars: int) -> Words:
+    """As the words, but "Word," becomes "word" and ",", which leaves far fewer distinct ones to encode.
+
+    A long run without white space, such as Chinese prose or encoded data, is also cut after its signs.
+    """
     words = Words.of(texts)
     spellings = words.vocabulary.cast(pa.string())
+    is_long = pc.greater(pc.binary_length(spellings), part_chars)
+    spaced = pc.replace_substring_regex(spellings.filter(is_long), _SIGN_BEFORE_LETTER, r"\1 \2")
+    spellings = pc.replace_with_mask(spellings, is_long, spaced) if len(spaced) else spellings
     letters, signs = pc.ascii_rtrim(spellings, _CLOSING_SIGNS), pc.ascii_ltrim(spellings, ascii_letters)
     parted = pc.binary_join_element_wise(pc.ascii_lower(letters), signs, " ")
     return words.respelled(pc.if_else(pc.ascii_is_alpha(letters), parted, spellings))
@@ -198,10 +207,11 @@ def _drops_white_space(settings: dict) -> bool:
 
 def _ignores_case_and_parts_signs(settings: dict) -> bool:
     could_be_a_word = {*ascii_letters, *_CLOSING_SIGNS}.issuperset
+    added = [token["content"] for token in settings["added_tokens"]]
     return (
         {"type": "Lowercase"} in _steps(settings["normalizer"], "normalizers")
         and _steps(settings["pre_tokenizer"], "pretokenizers")[0] != {"type": "WhitespaceSplit"}
-        and not any(could_be_a_word(token["content"]) for token in settings["added_tokens"])
+        and not any(could_be_a_word(token) or re.search(_SIGN_BEFORE_LETTER, token) for token in added)
     )
 
 
