@@ -166,19 +166,34 @@ def test_each_load_logs_what_it_took_and_rejected(two_runs):
     assert tuples(users, "run_time", "measure", "documents") == expected
 
 
-def test_a_document_is_staged_once_however_late_its_file_appears(spark, tmp_path):
+def deliver(shop: ShopData, first_seq: int, *users: dict) -> None:
+    for name, rows in batch(shop.spark, first_seq, users=list(users)).items():
+        rows.coalesce(1).write.parquet(f"{shop.folder}/shop_{name}.parquet", "append")
+
+
+def test_a_file_that_appears_between_claim_and_scan_is_left_to_the_next_run(spark, tmp_path):
+    class BusyShop(ShopData):
+        def documents(self):
+            deliver(self, 20, user("unclaimed"))
+            return super().documents()
+
     shop, warehouse = ShopData(spark, f"{tmp_path}/shop"), Warehouse(spark, f"{tmp_path}/warehouse")
+    deliver(shop, 0)
+    LoadRun(new_arrivals(shop, warehouse, at("2026-03-01")), warehouse, at("2026-03-01")).signal_completion()
+    deliver(shop, 10, user("claimed"))
+    taken = new_arrivals(BusyShop(spark, shop.folder), warehouse, NEXT_NOON)
+    assert tuples(taken["users"], "user_id") == [("claimed",)]
 
-    def deliver(first_seq: int, *users: dict) -> None:
-        for name, rows in batch(spark, first_seq, users=list(users)).items():
-            rows.coalesce(1).write.parquet(f"{shop.folder}/shop_{name}.parquet", "append")
 
-    deliver(0, user("on time"), user("ahead", arrived_at=at("2026-03-14 14:30")))
+def test_a_document_is_staged_once_however_late_its_file_appears(spark, tmp_path):
+    shop, warehouse = ShopData(spark, f"{tmp_path}/shop"), Warehouse(spark, f"{tmp_path}/warehouse")
+
+    deliver(shop, 0, user("on time"), user("ahead", arrived_at=at("2026-03-14 14:30")))
     load_arrivals(shop, warehouse, at("2026-03-14 13:00"))
-    deliver(10, user("late file"))
+    deliver(shop, 10, user("late file"))
     load_recent(shop.documents(), warehouse, at("2026-03-14 15:00"))
     LoadRun(new_arrivals(shop, warehouse, NEXT_NOON), warehouse, NEXT_NOON).stage()
-    deliver(20, user("during the stop"))
+    deliver(shop, 20, user("during the stop"))
     for run_time in (NEXT_NOON, at("2026-03-16")):
         load_arrivals(shop, warehouse, run_time)
 

@@ -1,9 +1,12 @@
-"""Remembering which files the loads have taken, so that a file counts however late it appears."""
+"""Remembering which files the loads have taken, so that a file counts however late it appears.
+
+Files are named by filters, which Spark applies to a scan's listing, so it does not open the other files.
+None stands for no file.
+"""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.tables import Table
@@ -13,31 +16,39 @@ from tillhouse.warehouse.store import Warehouse
 _FILE = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
-class Claim(NamedTuple):
-    """Filters for a scan of the files that are new to a run, and of those known before. None stands for no file.
+def claim_files(warehouse: Warehouse, ledger: Table, paths: Sequence[str], run: str) -> Column | None:
+    """Record the files at the paths that no completed load has taken as this run's. Scan them only afterwards.
 
-    Spark applies them to its listing, so it does not open the other files.
+    A restarted run keeps its first claim, and leaves the files that have come since to the next one.
+    The claim of a run that never completes lapses.
     """
+    ledger.append(_untaken(warehouse, ledger, _listing(warehouse.spark, paths)).withColumn("run", F.lit(run)), run)
+    claimed = _numbers(ledger.written_by(run))
+    return _is_among(claimed) if claimed else None
 
-    new: Column | None
-    known: Column | None
 
+def known_files(warehouse: Warehouse, ledger: Table, paths: Sequence[str]) -> Column | None:
+    """The files that completed loads have taken, for a scan that was opened before this call.
 
-def claim_files(warehouse: Warehouse, ledger: Table, paths: Sequence[str], run: str) -> Claim:
-    """Record the files at the paths that no completed load has taken as this run's. Scan them only afterwards.
-
-    A restarted run keeps its first claim, and leaves the files that have come since to the next one.
-    The claim of a run that never completes lapses.
+    The filter names only the few other files, so in a later scan a brand-new file would pass as known.
     """
-    listing = warehouse.spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    listing = _listing(warehouse.spark, paths)
+    unknown = _numbers(_untaken(warehouse, ledger, listing))
+    return None if len(unknown) == listing.count() else ~_is_among(unknown)
+
+
+def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).selectExpr(f"{_FILE} AS file", "path")
+
+
+def _untaken(warehouse: Warehouse, ledger: Table, listing: DataFrame) -> DataFrame:
     taken = ledger.read().join(warehouse.completed_loads.read(), "run", "left_semi")
-    untaken = listing.selectExpr(f"{_FILE} AS file", "path").join(taken, "file", "left_anti")
-    ledger.append(untaken.withColumn("run", F.lit(run)), run)
-    # One number per new file, which is less than the listing itself holds.
-    claimed = [row.file for row in ledger.written_by(run).select("file").collect()]
-    unknown = [row.file for row in untaken.select("file").collect()]
-    known = None if len(unknown) == listing.count() else ~_is_among(unknown)
-    return Claim(_is_among(claimed) if claimed else None, known)
+    return listing.join(taken, "file", "left_anti")
+
+
+def _numbers(new_files: DataFrame) -> list[int]:
+    """One number per new file, which is less than the listing itself holds."""
+    return [row.file for row in new_files.select("file").collect()]
 
 
 def _is_among(files: list[int]) -> Column:

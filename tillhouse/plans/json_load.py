@@ -54,7 +54,7 @@ def load_export_folder(
     """
     spark = warehouse.spark
     folders = list(collection_folders(spark, source))
-    new, _ = claim_files(warehouse, warehouse.taken_export_files, folders, run_name(LOAD, run_time))
+    new = claim_files(warehouse, warehouse.taken_export_files, folders, run_name(LOAD, run_time))
     with scratch_scope(spark):
         screened = _screened(read_exported_documents(spark, source, F.lit(False) if new is None else new))
         return _ExportLoad(screened, warehouse, run_time, versioning).execute()

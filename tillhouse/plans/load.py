@@ -17,7 +17,7 @@ from tillhouse.clock import as_utc, run_name
 from tillhouse.documents.extraction import LOOKBACK_MINUTES, arrived_between, extract_recent
 from tillhouse.functions.dates import instant
 from tillhouse.operators.frames import count_rows, stack, union_all
-from tillhouse.plans.intake import claim_files
+from tillhouse.plans.intake import claim_files, known_files
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import run_together
 from tillhouse.sources.shop import Documents, ShopData
@@ -180,11 +180,13 @@ def new_arrivals(shop: ShopData, warehouse: Warehouse, run_time: datetime) -> Do
     """
     ledger = warehouse.taken_source_files
     since = warehouse.last_load_time(wrote_to=ledger)
-    claim = claim_files(warehouse, ledger, shop.document_paths(), run_name(LOAD, run_time))
-    starts = [(files, start) for files, start in ((claim.new, None), (claim.known, since)) if files is not None]
+    new = claim_files(warehouse, ledger, shop.document_paths(), run_name(LOAD, run_time))
+    documents = shop.documents()
+    known = known_files(warehouse, ledger, shop.document_paths())
+    starts = [(files, start) for files, start in ((new, None), (known, since)) if files is not None]
 
     def claimed(rows: DataFrame) -> DataFrame:
         parts = [arrived_between(rows.where(files), start, run_time) for files, start in starts]
         return union_all(parts) if parts else rows.limit(0)
 
-    return {name: claimed(rows) for name, rows in shop.documents().items()}
+    return {name: claimed(rows) for name, rows in documents.items()}
