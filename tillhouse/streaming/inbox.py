@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import COLLECTIONS, RAW_DOCUMENT, STAR_SCHEMAS
+from tillhouse.scratch import COMPRESSION
 from tillhouse.session import run_together
 from tillhouse.streaming.job import StreamJob, Streams
 
@@ -33,7 +34,10 @@ class Inbox:
 
     def deliver(self, delivery: Mapping[str, DataFrame]) -> None:
         """Add the rows to their streams."""
-        writes = [partial(rows.write.parquet, f"{self.folder}/{name}", "append") for name, rows in delivery.items()]
+        writes = [
+            partial(rows.write.parquet, f"{self.folder}/{name}", "append", compression=COMPRESSION)
+            for name, rows in delivery.items()
+        ]
         run_together(self.spark, writes)
 
     def feed(self, job: StreamJob, delivery: Mapping[str, DataFrame]) -> None:

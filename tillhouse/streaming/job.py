@@ -19,7 +19,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.merge import first_per_key
 from tillhouse.plans.compaction import compact_tables
 from tillhouse.schemas import TIMESTAMP, schema
-from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.scratch import COMPRESSION, materialize, scratch_scope
 from tillhouse.sources.tables import Layout, Table, listed_once
 
 Streams = Mapping[str, DataFrame]
@@ -112,7 +112,7 @@ def combine(streams: Streams) -> DataFrame:
 
 def separate(batch: DataFrame) -> dict[str, DataFrame]:
     """A batch of a combined stream as one frame per stream. The sources are read only once."""
-    stored = materialize(batch, "batch")
+    stored = materialize(batch, "batch", COMPRESSION)
     return {name: stored.where(F.col("stream") == name).select(f"{name}.*") for name in batch.columns[1:]}
 
 
