@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.marts.store import Marts
 from tillhouse.operators.frames import count_rows, stack
-from tillhouse.operators.joins import lookup
-from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.operators.joins import key_table, lookup
+from tillhouse.scratch import scratch_scope
 from tillhouse.session import run_together
 from tillhouse.sources.tables import Table
 from tillhouse.warehouse.store import Warehouse
@@ -67,8 +67,8 @@ def erase_users(warehouse: Warehouse, marts: Marts, users: DataFrame) -> Erasure
     warehouse.require_no_unfinished_load()
     spark, staging, run = warehouse.spark, warehouse.staging, f"erase-{uuid4().hex[:12]}"
     with scratch_scope(spark):
-        ids = materialize(users.select("user_id").where(F.col("user_id") != ERASED).distinct(), "erased")
-        versions = materialize(warehouse.dim_users.read().join(ids, "user_id", "left_semi").select("user_sk"))
+        ids = key_table(users.select("user_id").where(F.col("user_id") != ERASED).distinct())
+        versions = key_table(warehouse.dim_users.read().join(ids, "user_id", "left_semi").select("user_sk"))
         changes = {
             "stg_users": _Change(staging.users, ids),
             "stg_orders": _Change(staging.orders, ids, MASKED_BUYER),
