@@ -10,13 +10,14 @@ from tillhouse.clock import LOAD_TIME, run_name
 from tillhouse.documents.extraction import arrived_between
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import key_table
 from tillhouse.operators.keys import highest_key
 from tillhouse.schemas import EVENTS, ORDERS, PRODUCTS, USERS, Collection
 from tillhouse.scratch import scratch_folder
 from tillhouse.session import run_together
 from tillhouse.sources.shop import ShopData
 from tillhouse.warehouse import maintenance
-from tillhouse.warehouse.dimensions import Versioning
+from tillhouse.warehouse.dimensions import Versioning, current_versions
 from tillhouse.warehouse.facts import with_date, with_product, with_user
 from tillhouse.warehouse.staging import (
     Staging,
@@ -123,8 +124,9 @@ def load_fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     warehouse.append_events(warehouse.staging.events.read(), LOAD_TIME, RUN)
-    appended = with_date(warehouse.fact_events.written_by(RUN), warehouse.dim_date.read())
-    return with_user(appended, warehouse.dim_users.written_by(RUN)).select(
+    appended = with_date(warehouse.fact_events.written_by(RUN), F.broadcast(warehouse.dim_date.read()))
+    users = key_table(current_versions(warehouse.dim_users.written_by(RUN)).select("user_sk", "user_id"))
+    return with_user(appended, users).select(
         *("event_sk", "date_sk", "user_sk", "event_id", "user_id"),
         F.col("date").alias("event_date"),
         *("event_type", "session_id", "page", "device", "browser", "referrer"),
