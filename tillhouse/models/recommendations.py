@@ -14,6 +14,8 @@ from tillhouse.session import run_together
 
 # Ranks are listed in pages of this size, so that no single row has to hold a long list.
 PAGE_SIZE = 1024
+# A task adds up the scores of about so many offers at most.
+OFFERS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,7 @@ def recommend(history: DataFrame, count: int = 10, settings: Settings = Settings
     ]
     candidates = (
         union_all([*offers, owned.withColumn("is_owned", F.lit(True))])
+        .repartition(_scoring_tasks(rules, popular, count), "user_id", "product_id")
         .groupBy("user_id", "product_id")
         .agg((F.zeroifnull(F.sum("confidence")) + F.max("popularity")).alias("score"), F.max("is_owned").alias("own"))
         .where(F.col("own").isNull())
@@ -86,10 +89,20 @@ def count_hits(lists: DataFrame, later_purchases: DataFrame) -> int:
 
 def _by_popularity(owned: DataFrame, weight: float) -> DataFrame:
     share = F.count("*") / max(owned.count(), 1)
-    products = owned.groupBy("product_id").agg((weight * share).alias("popularity"))
+    products = owned.groupBy("product_id").agg((weight * share).alias("popularity"), F.count("*").alias("buyers"))
     order = [-F.col("popularity"), "product_id"]
     ranked = sliced_window(range_slices(products, order), [], order, place=row_number())
-    return materialize(ranked.select("product_id", "popularity", "place"), "popular")
+    return materialize(ranked.select("product_id", "popularity", "buyers", "place"), "popular")
+
+
+def _scoring_tasks(rules: DataFrame, popular: DataFrame, count: int) -> int:
+    """Enough tasks for the offers. Spark would size them by the far fewer rows that the offers are made from.
+
+    A purchase brings an offer per rule of its product, itself, and at most ``count + 1`` best sellers.
+    """
+    by_rules = lookup(rules.select(F.col("bought").alias("product_id")), popular, ["product_id"]).select("buyers")
+    (offers,) = by_rules.union(popular.select(F.col("buyers") * (count + 2))).agg(F.sum("buyers")).first()
+    return (offers or 0) // OFFERS_PER_TASK + 1
 
 
 def _with_places(rows: DataFrame, depth: Column) -> DataFrame:
