@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import first_instant, instant
 from tillhouse.operators.frames import stack
-from tillhouse.operators.merge import first_per_key
+from tillhouse.operators.joins import key_table
+from tillhouse.operators.repeats import drop_repeats
 from tillhouse.plans.compaction import compact_tables
 from tillhouse.schemas import TIMESTAMP, schema
 from tillhouse.scratch import COMPRESSION, materialize, scratch_scope
@@ -119,7 +120,8 @@ def separate(batch: DataFrame) -> dict[str, DataFrame]:
 def first_copies(table: Table, batch: DataFrame, run: str, order: Sequence[str] = ("doc_seq",)) -> DataFrame:
     """The batch's first row of each key that the table did not hold before the run."""
     key = list(table.layout.key)
-    return first_per_key(batch, key, order).join(table.read_matching(batch, before=run), key, "left_anti")
+    known = key_table(table.read_matching(batch, before=run).select(key))
+    return drop_repeats(batch, key, order).join(known, key, "left_anti")
 
 
 def append_first_copies(table: Table, batch: DataFrame, run: str, order: Sequence[str] = ("doc_seq",)) -> DataFrame:

@@ -10,7 +10,7 @@ from tillhouse.documents.validation import valid_documents
 from tillhouse.functions.dates import instant, utc_date
 from tillhouse.marts.store import Marts
 from tillhouse.operators.frames import conform, union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import key_table, lookup
 from tillhouse.operators.windows import Next, RunningSum, changes_only, sliced_window
 from tillhouse.plans.compaction import growing_tables
 from tillhouse.plans.load import LoadRun
@@ -31,7 +31,7 @@ from tillhouse.schemas import (
     schema,
     without,
 )
-from tillhouse.scratch import materialize
+from tillhouse.scratch import COMPRESSION, materialize
 from tillhouse.session import run_together
 from tillhouse.sources.tables import BY_ARRIVAL, CURRENT_APART, Layout, by_days, keyed
 from tillhouse.streaming.job import StreamJob, Streams, append_first_copies, combine, first_copies, separate
@@ -163,7 +163,8 @@ class EventsAwaitingUsers(StreamJob):
         append_first_copies(self.users, documents[USERS.name], run)
         events = documents[EVENTS.name].unionByName(self.waiting.read(before=run))
         users = self.users.read_matching(events).select("user_id", F.col("arrived_at").alias("known_at"))
-        tried = materialize(lookup(first_copies(self.loaded, events, run), users, ["user_id"], "left"))
+        tried = lookup(first_copies(self.loaded, events, run), key_table(users), ["user_id"], "left")
+        tried = materialize(tried, "tried", COMPRESSION)
         ready = tried.where(F.col("known_at").isNotNull()).withColumns(
             {"ready_at": F.greatest("arrived_at", "known_at"), "waited": F.col("known_at") > F.col("arrived_at")}
         )
