@@ -43,6 +43,7 @@ def measured(spark, settings, tmp_path_factory):
         tasks = [entry["Task Metrics"] for entry in entries if "Task Metrics" in entry]
         moved.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
         moved.written = sum(task["Output Metrics"]["Bytes Written"] for task in tasks)
+        moved.most_rows_written = max(task["Output Metrics"]["Records Written"] for task in tasks)
         moved.most_rows_received = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
     return block
